@@ -20,7 +20,7 @@ def patient_identity_groups(patients: DataFrame, studies: DataFrame, responses:
     components = connected_components(linked.select("patient_id", "first")).toDF("patient_id", "component")
 
     ids = (
-        stack(linked, patients.select("patient_id"))
+        stack(linked, require_keys(patients.select("patient_id"), "patient_id"))
         .groupBy("patient_id")
         .agg(
             F.count_if(F.col("patient_id") == F.col("first")).alias("studies_held_first"),

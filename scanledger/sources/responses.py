@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from scanledger.operators.records import ACQUISITION_TAGS, TagMap, patient_records, series_records, study_records
 from scanledger.schemas import RESPONSES, TEXT, struct
+from scanledger.sources.tables import load
 
 FORMATS = ("parquet", "json")
 REQUIRED_FIELDS = ("seq", "run_id", "level", "status", "received_at")
@@ -17,7 +18,7 @@ def read_responses(spark: SparkSession, path: str, file_format: str = "parquet")
         raise ValueError(f"format {file_format!r} is not one of {', '.join(FORMATS)}")
     if file_format == "json":
         return read_response_lines(spark, path).filter("whole").select(*RESPONSES.names)
-    return spark.read.schema(RESPONSES).parquet(path)
+    return load(spark, path, RESPONSES)
 
 
 def read_response_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -122,6 +122,12 @@ def _is_whole(folder: str) -> bool:
     return folder.endswith(f"-{_WHOLE}")
 
 
+def load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a versioned table without a key, or plain Parquet files that some other program wrote."""
+    table = Table(spark, path, schema)
+    return table.read() if table.is_written() else spark.read.schema(schema).parquet(path)
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the newest version of the table at `path`, and return them as written."""
     return Table(rows.sparkSession, path).replace(rows, partition_by)

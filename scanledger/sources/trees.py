@@ -128,11 +128,11 @@ def _read_headers(files: Iterator[Record]) -> Iterator[Record]:
 
 
 def index_tree(spark: SparkSession, root: str, previous: DataFrame | None = None) -> DataFrame:
-    """A file table of a tree with each file's header tags; empty if the root does not exist yet.
+    """A file table of a tree with each file's header tags.
 
     Files that an earlier index lists with the same size and time are not opened again.
     """
-    listing = list_tree(spark, root, missing_ok=True)
+    listing = list_tree(spark, root)
     parts, files = [listing.filter("is_dir")], listing.filter(~F.col("is_dir"))
     if previous is not None:
         parts.append(files.join(previous.select(*FILE_INDEX.names), LISTING.names))
@@ -186,14 +186,14 @@ def unpack_files(files: DataFrame, root: str) -> DataFrame:
     """Write every row of a file table, folders included, to its own path below `root`, now."""
     is_dir = F.col("is_dir") if "is_dir" in files.columns else F.lit(False)
     work = _shared_out(files).select("path", F.col("path").alias("dest"), is_dir.alias("is_dir"), *byte_columns(files))
-    Location(files.sparkSession, root).make_folder()
     return _write_files(work, ["dest"], root, overwrite=True)
 
 
 def _write_files(work: DataFrame, kept: list[str], root: str, overwrite: bool) -> DataFrame:
-    uri = Location(work.sparkSession, root).uri()
+    location = Location(work.sparkSession, root)
+    location.make_folder()
     schema = struct(work.select(*kept).schema, n_bytes=LONG, dest_md5=TEXT)
-    return materialize(map_records(work, partial(_copy_all, uri, overwrite), schema))
+    return materialize(map_records(work, partial(_copy_all, location.uri(), overwrite), schema))
 
 
 def _copy_all(uri: str, overwrite: bool, files: Iterator[Record]) -> Iterator[Record]:
@@ -228,5 +228,8 @@ def _fingerprint(source: BinaryIO, copy_to: BinaryIO | None = None) -> Record:
 
 
 def _shared_out(files: DataFrame) -> DataFrame:
-    """Spread a list of paths over all cores: its rows are small, but each stands for a file's worth of work."""
-    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession), "path")
+    """Spread files over all cores, unless that would shuffle packed bytes that keep the cores busy as they are."""
+    spark = files.sparkSession
+    if "content" in files.columns and files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return files
+    return files.repartition(task_count(spark), "path")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import is_filled
+from scanledger.functions.times import timestamp
 from scanledger.operators import merge, records
 from scanledger.operators.cohort import Cohort, cohort_filter
 from scanledger.operators.inventory import catalog_outline
@@ -20,10 +21,11 @@ RECORD = ["level", "record_key"]
 
 
 class CatalogSyncStream(StreamJob):
-    """Folds responses into the catalog in whatever order they land.
+    """Folds responses into the catalog, and ends where one batch sync would, in whatever order they land.
 
     A study or series whose parent is not catalogued yet is held and tried again with every batch. The
     `seq` last applied to each record is kept, so that an older response that comes late changes nothing.
+    Studies from before the stream keep their `studyid`; the others take that of their newest response.
     """
 
     def __init__(self, catalog: Catalog, cohort: Cohort, folder: str, clock: Clock = datetime.now):
@@ -33,6 +35,12 @@ class CatalogSyncStream(StreamJob):
         self.clock = clock
         self.applied = self.table("applied", struct(level=TEXT, record_key=TEXT, last_seq=LONG), RECORD)
         self.held = self.table("held", struct(RESPONSES, record_key=TEXT))
+        self.earlier_studies = self.table("earlier_studies", struct(studyinstanceuid=TEXT, earlier_id=TEXT))
+
+    def prepare(self) -> None:
+        if not self.earlier_studies.is_written():
+            studies = self.catalog.studies.read()
+            self.earlier_studies.replace(studies.select("studyinstanceuid", F.col("studyid").alias("earlier_id")))
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The matches that lack nothing but perhaps a parent."""
@@ -47,31 +55,53 @@ class CatalogSyncStream(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         newest_per_parent = latest_per_key(stack(self.held.read(), batch), [*RECORD, "query_key"])
-        candidates = materialize(_newer_than(newest_per_parent, self.applied.read()))
-        applied = self.applied.amend(self._upsert(candidates))
-        self.held.replace(_newer_than(candidates.filter(F.col("level") != PATIENT), applied))
+        responses, now = materialize(_newer_than(newest_per_parent, self.applied.read())), self.clock()
+        levels = {PATIENT: self._amend_patients, STUDY: self._amend_studies, SERIES: self._amend_series}
+        written = [_applied_at(level, amend(responses, now)) for level, amend in levels.items()]
+        applied = self.applied.amend(stack(*written))
+        self.held.replace(_newer_than(responses.filter(F.col("level") != PATIENT), applied))
 
     def result(self) -> DataFrame:
         """Every record of the catalog, with the `seq` last applied to it."""
         return catalog_outline(*self.catalog.read(), "numberofimages").join(self.applied.read(), RECORD, "left")
 
-    def _upsert(self, responses: DataFrame) -> DataFrame:
-        """Amend the three tables, each seeing the one above, and return what was applied."""
-        patients, studies, series, now = self.catalog.patients, self.catalog.studies, self.catalog.series, self.clock()
-
+    def _amend_patients(self, responses: DataFrame, now: datetime) -> DataFrame:
         batch = cohort_filter(records.patient_records(responses), self.cohort)
-        to_patients = _amend(patients, PATIENT, merge.upsert_patients(patients.read(), batch, now))
+        return _amend(self.catalog.patients, merge.upsert_patients(self.catalog.patients.read(), batch, now))
+
+    def _amend_studies(self, responses: DataFrame, now: datetime) -> DataFrame:
+        studies, earlier = self.catalog.studies, self.earlier_studies.read()
+        batch = (
+            records.studies_of_known_patients(records.study_records(responses), self.catalog.patients.read())
+            .join(earlier, "studyinstanceuid", "left")
+            .withColumn("studyid", F.coalesce("earlier_id", "studyid"))
+        )
+        written = _amend(studies, merge.upsert(studies.read(), batch, "studyinstanceuid", now))
+        self._pass_on_study_ids(written.join(earlier, "studyinstanceuid", "left_anti"), now)
+        return written
+
+    def _pass_on_study_ids(self, studies: DataFrame, now: datetime) -> None:
+        """Correct the series that took a study's id before a newer response changed it."""
+        streamed = self.applied.read().filter(F.col("level") == SERIES)
+        stale = (
+            self.catalog.series.read()
+            .join(studies.select("studyinstanceuid", F.col("studyid").alias("new_id")), "studyinstanceuid")
+            .filter(F.col("studyid") != F.col("new_id"))
+            .join(streamed, F.col("seriesinstanceuid") == F.col("record_key"), "left_semi")
+        )
+        if not stale.isEmpty():
+            self.catalog.series.amend(stale.withColumns({"studyid": F.col("new_id"), "date_modified": timestamp(now)}))
+
+    def _amend_series(self, responses: DataFrame, now: datetime) -> DataFrame:
+        batch = records.attach_study_id(records.series_records(responses), self.catalog.studies.read())
+        return _amend(self.catalog.series, merge.upsert_series(self.catalog.series.read(), batch, now))
 
-        batch = records.studies_of_known_patients(records.study_records(responses), patients.read())
-        to_studies = _amend(studies, STUDY, merge.upsert_studies(studies.read(), batch, now))
 
-        batch = records.attach_study_id(records.series_records(responses), studies.read())
-        to_series = _amend(series, SERIES, merge.upsert_series(series.read(), batch, now))
-        return stack(to_patients, to_studies, to_series)
+def _amend(table: Table, merged: DataFrame) -> DataFrame:
+    return table.amend(merged.filter(F.col("action") != merge.KEPT))
 
 
-def _amend(table: Table, level: str, merged: DataFrame) -> DataFrame:
-    written = table.amend(merged.filter(F.col("action") != merge.KEPT))
+def _applied_at(level: str, written: DataFrame) -> DataFrame:
     key = F.col(records.KEY_COLUMNS[level])
     return written.select(F.lit(level).alias("level"), key.alias("record_key"), F.col("seq").alias("last_seq"))
 
