@@ -24,7 +24,8 @@ def name_of(path: ColumnOrName) -> Column:
 
 def folder_of(path: ColumnOrName) -> Column:
     """A path without its last segment; '' at the top."""
-    return F.left(path, F.length(path) - F.length(name_of(path)) - 1)
+    length = F.octet_length(path) - F.octet_length(name_of(path)) - 1
+    return F.substring(as_column(path).cast("binary"), 1, length).cast("string")
 
 
 def top_folder_of(path: ColumnOrName) -> Column:
@@ -47,9 +48,8 @@ def with_ancestors(folder: ColumnOrName) -> Column:
 
 
 def has_suffix(path: ColumnOrName, suffix: str = IMAGE_SUFFIX, ignore_case: bool = False) -> Column:
-    if ignore_case:
-        return F.right(path, F.lit(len(suffix))).rlike("(?i)" + re.escape(suffix))
-    return as_column(path).endswith(suffix)
+    exact = as_column(path).endswith(suffix)
+    return exact | F.right(path, F.lit(len(suffix))).rlike("(?i)" + re.escape(suffix)) if ignore_case else exact
 
 
 def is_plain_path(path: ColumnOrName) -> Column:

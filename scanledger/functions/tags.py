@@ -4,15 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import finite
-from scanledger.functions.text import ColumnOrName, as_column, blank_as, blank_to_null
+from scanledger.functions.text import ColumnOrName, as_column, blank_to_null
 
 # Spark's casts accept more than the DICOM value representations IS, DS, DA and TM allow
 # ("NaN", "1d", tabs, a sixtieth second), so text is matched before it is cast.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DOUBLE = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _HEX = r"\A[0-9A-Fa-f]+\z"
-_DATE = r"\A(?!0000)[0-9]{8}\z"
-_TIME = r"\A([01][0-9]|2[0-3])([0-5][0-9]([0-5][0-9](\.[0-9]{1,6})?)?)?\z"
+_DATE = r"(?!0000)[0-9]{8}"
+_TIME = r"([01][0-9]|2[0-3])([0-5][0-9]([0-5][0-9](\.[0-9]{1,6})?)?)?"
+_PADDED_FIELDS = r"(....)(..)(..)T(..)(..)(..)(\.[0-9]{6})?.*"
 
 
 def parse_integer(text: ColumnOrName) -> Column:
@@ -48,15 +49,9 @@ def combine_date_time(date: ColumnOrName, time: ColumnOrName) -> Column:
 
     A blank time means midnight. A missing date, or a malformed or impossible part, gives null.
     """
-    date, time = as_column(date), blank_as(time, "00")
-    clock = F.rpad(time, 6, "0")
-    iso = F.concat(
-        F.concat_ws("-", date.substr(1, 4), date.substr(5, 2), date.substr(7, 2)),
-        F.lit(" "),
-        F.concat_ws(":", clock.substr(1, 2), clock.substr(3, 2), clock.substr(5, 2)),
-        time.substr(7, 7),
-    )
-    return F.when(date.rlike(_DATE) & time.rlike(_TIME), iso.try_cast("timestamp_ntz"))
+    text = F.concat(date, F.lit("T"), F.coalesce(time, F.lit("")))
+    iso = F.regexp_replace(F.concat(text, F.lit("000000")), _PADDED_FIELDS, "$1-$2-$3 $4:$5:$6$7")
+    return F.when(text.rlike(rf"\A{_DATE}T({_TIME})?\z"), iso.try_cast("timestamp_ntz"))
 
 
 def date_time_text(date: ColumnOrName, time: ColumnOrName) -> Column:

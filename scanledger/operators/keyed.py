@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.scratch import materialize
+
 
 def once_per_seq(log: DataFrame, *columns: str) -> DataFrame:
     """`seq` and the given columns of a log in which rows with the same `seq` are copies."""
@@ -37,6 +39,17 @@ def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) ->
     return joined.withColumn(flag, F.col("_member").isNotNull()).drop("_member")
 
 
+def possible_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that share their non-null `column` with another row, and by a hash collision perhaps a few more.
+
+    Where most values are unique, this spares later steps from shuffling and sorting nearly all rows:
+    only hashes are counted, and Spark sees how few repeat before it plans the join.
+    """
+    hashed = rows.filter(F.col(column).isNotNull()).withColumn("_hash", F.xxhash64(column))
+    repeated = materialize(hashed.groupBy("_hash").count().filter(F.col("count") > 1).select("_hash"))
+    return hashed.join(repeated, "_hash").drop("_hash")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

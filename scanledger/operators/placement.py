@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions import paths
+from scanledger.functions.codegen import computed_once
 from scanledger.functions.text import is_blank
 from scanledger.operators.files import is_image, readable_images, with_digest
-from scanledger.operators.keyed import join_summary, latest_per_key
+from scanledger.operators.keyed import join_summary, latest_per_key, possible_repeats
 from scanledger.operators.records import require_keys
 
 LAYOUT_TAGS = ("patient_id", "seriesdescription", "seriesinstanceuid")
@@ -50,7 +51,8 @@ def ingest_winners(routes: DataFrame) -> DataFrame:
 
 def ingest_manifest(routes: DataFrame, written: DataFrame, existing: DataFrame) -> DataFrame:
     """What became of each received file, given the `written` winners and the paths `existing` before."""
-    winners = _flag_taken(written.select("dest", F.col("src").alias("winner"), "dest_md5"), existing)
+    taken = existing.select(F.col("path").alias("dest"), F.lit(True).alias("taken"))
+    winners = written.select("dest", F.col("src").alias("winner"), "dest_md5").join(taken, "dest", "left")
     action = (
         F.when(F.col("dest_md5").isNull(), "rejected")
         .when(F.col("src") != F.col("winner"), "superseded")
@@ -89,8 +91,9 @@ def resolve_layout_collisions(routes: DataFrame, existing: DataFrame, layout: La
     The first file moves unless `existing` has its destination. Every other one overwrites what is
     there or is dropped, as the layout says.
     """
-    firsts = routes.filter(F.col("dest").isNotNull()).groupBy("dest").agg(F.min("src").alias("first"))
-    return _with_action(routes, _flag_taken(firsts, existing), layout).select(*routes.columns, "action")
+    contests = possible_repeats(routes, "dest").groupBy("dest").agg(F.min("src").alias("first"))
+    taken = existing.select(F.col("path").alias("dest"))
+    return _with_action(routes, contests, taken, layout).select(*routes.columns, "action")
 
 
 def layout_winners(routes: DataFrame, layout: Layout) -> DataFrame:
@@ -103,20 +106,13 @@ def layout_dry_run(index: DataFrame, organized: DataFrame) -> DataFrame:
     """Plan the lenient regrouping, and flag the dropped sources that differ from the file that stays."""
     routes = layout_routes(with_digest(index), LENIENT).select("src", "dest", "skip_reason", "digest")
     in_place = with_digest(organized).select(F.col("path").alias("dest"), F.col("digest").alias("in_place"))
-    staying = (
-        routes.filter(F.col("dest").isNotNull())
+    contests = (
+        possible_repeats(routes, "dest")
         .groupBy("dest")
         .agg(F.min("src").alias("first"), F.min_by("digest", "src").alias("arriving"))
-        .join(in_place, "dest", "left")
-        .select(
-            "dest",
-            "first",
-            F.col("in_place").isNotNull().alias("taken"),
-            F.coalesce("in_place", "arriving").alias("staying"),
-        )
     )
-    loses_data = (F.col("action") == "drop_source") & (F.col("digest") != F.col("staying"))
-    return _with_action(routes, staying, LENIENT).select(
+    loses_data = (F.col("action") == "drop_source") & (F.col("digest") != F.coalesce("in_place", "arriving"))
+    return _with_action(routes, contests, in_place, LENIENT).select(
         "src", "dest", "action", "skip_reason", loses_data.alias("loses_data")
     )
 
@@ -132,19 +128,24 @@ def layout_folder_conflicts(index: DataFrame) -> DataFrame:
         F.lit("strip"),
         paths.layout_folder_strip(*LAYOUT_TAGS),
     )
-    # Folders are named once per series; only the files of mixed folders are then looked at by name.
-    placed = tagged.groupBy(*LAYOUT_TAGS).count().select("*", F.explode(folders).alias("layout", "folder"))
+    in_each_layout = F.explode(folders).alias("layout", "folder")
     mixed = (
-        placed.groupBy("layout", "folder")
+        tagged.groupBy(*LAYOUT_TAGS)
+        .count()
+        .select("*", in_each_layout)
+        .groupBy("layout", "folder")
         .agg(F.count_distinct("seriesinstanceuid").alias("n_series"), F.sum("count").alias("n_files"))
         .filter(F.col("n_series") > 1)
     )
-    names = (
-        tagged.join(join_summary(placed, mixed, ["layout", "folder"], "inner"), list(LAYOUT_TAGS))
-        .groupBy(*mixed.columns, paths.name_of("path"))
+    clashes = (
+        possible_repeats(tagged.withColumn("name", paths.name_of("path")), "name")
+        .select("name", "seriesinstanceuid", in_each_layout)
+        .groupBy("layout", "folder", "name")
         .agg((F.min("seriesinstanceuid") != F.max("seriesinstanceuid")).alias("clash"))
+        .groupBy("layout", "folder")
+        .agg(F.count_if("clash").alias("name_clashes"))
     )
-    return names.groupBy(*mixed.columns).agg(F.count_if("clash").alias("name_clashes"))
+    return mixed.join(clashes, ["layout", "folder"], "left").fillna({"name_clashes": 0})
 
 
 def _header_problem(*required: str) -> Column:
@@ -154,24 +155,19 @@ def _header_problem(*required: str) -> Column:
 
 def _route(headers: DataFrame, dest: Column, reason: str) -> DataFrame:
     """Give `dest` to the files without a `reason`, unless their tags would lead outside the root."""
-    unsafe = F.when(~paths.is_plain_path("dest"), "unsafe_path")
-    return (
-        headers.withColumn("dest", dest)
-        .withColumn(reason, F.coalesce(reason, unsafe))
-        .withColumn("dest", F.when(F.col(reason).isNull(), F.col("dest")))
-        .withColumnRenamed("path", "src")
-    )
-
-
-def _flag_taken(destinations: DataFrame, existing: DataFrame) -> DataFrame:
-    taken = existing.select(F.col("path").alias("dest"), F.lit(True).alias("taken"))
-    return destinations.join(taken, "dest", "left").fillna({"taken": False})
+    problem = F.coalesce(reason, F.when(~paths.is_plain_path("_wanted"), "unsafe_path"))
+    checked = headers.withColumn("_wanted", dest).withColumn("_problem", problem).drop(reason)
+    route = F.struct(F.when(F.col("_problem").isNull(), F.col("_wanted")).alias("dest"), F.col("_problem").alias(reason))
+    return checked.select("*", computed_once(route)).drop("_wanted", "_problem").withColumnRenamed("path", "src")
 
 
-def _with_action(routes: DataFrame, destinations: DataFrame, layout: Layout) -> DataFrame:
+def _with_action(routes: DataFrame, contests: DataFrame, taken: DataFrame, layout: Layout) -> DataFrame:
+    """`contests` has the `first` source of each destination that several want; `taken` lists existing files."""
+    is_first = F.col("first").isNull() | (F.col("src") == F.col("first"))
     action = (
         F.when(F.col("dest").isNull(), "skip")
-        .when((F.col("src") == F.col("first")) & ~F.col("taken"), "move")
+        .when(is_first & F.col("taken").isNull(), "move")
         .otherwise("overwrite" if layout.overwrite else "drop_source")
     )
-    return join_summary(routes, destinations, "dest").withColumn("action", action)
+    collisions = contests.join(taken.withColumn("taken", F.lit(True)), "dest", "full")
+    return routes.join(collisions, "dest", "left").withColumn("action", action)

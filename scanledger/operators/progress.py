@@ -38,7 +38,7 @@ def download_progress(
         .groupBy("patient_id")
         .agg(F.sum("total").alias("total_series"), F.sum("done").alias("series_downloaded"))
     )
-    return per_patient.join(patients.select("patient_id"), "patient_id").withColumn(
+    return per_patient.join(patients, "patient_id", "left_semi").withColumn(
         "percentage_downloaded", percent_complete("series_downloaded", "total_series")
     )
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.codegen import compiled_apart
 from scanledger.functions.tags import combine_date_time, date_time_text, tag_value
 from scanledger.functions.text import blank_to_null, is_filled, labels_where
 from scanledger.operators.keyed import join_summary
@@ -119,7 +120,7 @@ def series_records(responses: DataFrame, tag_map: TagMap = ACQUISITION_TAGS) ->
         "tags",
         "seq",
         F.col("query_key").alias("studyinstanceuid"),
-        tag("SeriesInstanceUID").alias("seriesinstanceuid"),
+        compiled_apart(tag("SeriesInstanceUID")).alias("seriesinstanceuid"),
         combine_date_time(date, time).alias("series_datetime"),
         *[tag(*source).alias(column) for column, source in tags.items()],
     )

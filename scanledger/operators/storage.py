@@ -8,7 +8,7 @@ from scanledger.functions.paths import depth_of, folder_of, ingest_folder, with_
 from scanledger.functions.text import blank_to_null, is_blank
 from scanledger.functions.times import epoch_micros
 from scanledger.operators.files import is_image, readable_images, slices, with_digest
-from scanledger.operators.keyed import stack
+from scanledger.operators.keyed import possible_repeats, stack
 from scanledger.operators.progress import is_downloaded
 from scanledger.operators.records import require_keys
 
@@ -53,12 +53,10 @@ def storage_rollup(index: DataFrame) -> DataFrame:
 
 def duplicate_instances(index: DataFrame) -> DataFrame:
     """Images stored more than once: the newest copy to keep, and the space that its exact copies take."""
-    images = require_keys(readable_images(index), "sopinstanceuid")
+    images = possible_repeats(require_keys(readable_images(with_digest(index)), "sopinstanceuid"), "sopinstanceuid")
     preference = F.struct(-epoch_micros("modified_at"), "path", "length")
-    versions = (
-        with_digest(images)
-        .groupBy("sopinstanceuid", "digest")
-        .agg(F.count("*").alias("copies"), F.sum("length").alias("bytes"), F.min(preference).alias("best"))
+    versions = images.groupBy("sopinstanceuid", "digest").agg(
+        F.count("*").alias("copies"), F.sum("length").alias("bytes"), F.min(preference).alias("best")
     )
     duplicated = (
         versions.groupBy("sopinstanceuid")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.codegen import compiled_apart
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import is_blank, labels_where
 from scanledger.operators.cohort import Cohort, cohort_filter, with_cohort_decision
@@ -73,16 +74,13 @@ def _differences(level: str, table: DataFrame, records: DataFrame) -> DataFrame:
     newest = latest_per_key(records.select(key, "seq", F.struct(*compared).alias("new")), [key])
     changed = {name: ~F.col(name).eqNullSafe(F.col("new")[name]) for name in compared}
     erased = [(F.col(name).isNotNull() & F.col("new")[name].isNull()).cast("int") for name in compared]
-    return (
-        table.join(newest, key)
-        .select(
-            F.lit(level).alias("level"),
-            F.col(key).alias("record_key"),
-            "seq",
-            labels_where(changed).alias("changed_columns"),
-            sum(erased).alias("n_erased"),
-        )
-        .filter(F.col("changed_columns") != "")
+    different = table.join(newest, key).filter(F.struct(*compared) != F.col("new"))
+    return different.select(
+        F.lit(level).alias("level"),
+        F.col(key).alias("record_key"),
+        compiled_apart(F.col("seq")).alias("seq"),
+        labels_where(changed).alias("changed_columns"),
+        sum(erased).alias("n_erased"),
     )
 
 

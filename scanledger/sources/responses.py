@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from scanledger.functions.codegen import computed_once
 from scanledger.operators.records import ACQUISITION_TAGS, TagMap, patient_records, series_records, study_records
 from scanledger.schemas import RESPONSES, TEXT, struct
 from scanledger.sources.tables import load
@@ -35,8 +36,7 @@ def read_response_lines(spark: SparkSession, path: str) -> DataFrame:
         struct(objects=ArrayType(RESPONSES), unparsed=TEXT),
         {"columnNameOfCorruptRecord": "unparsed"},
     )
-    # A generator keeps the optimizer from repeating the parse for each column and filter that uses it.
-    objects = lines.select("*", F.inline(F.array(parsed)))
+    objects = lines.select("*", computed_once(parsed))
     response = F.get("objects", 0)
     whole = F.col("unparsed").isNull() & (F.size("objects") == 1)
     for name in REQUIRED_FIELDS:
