@@ -10,7 +10,9 @@ from scanledger.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="scanledger", description="Catalog, store, validate and archive medical images.")
+    parser = argparse.ArgumentParser(
+        prog="scanledger", description="Catalog, store, validate and archive medical images."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), options)

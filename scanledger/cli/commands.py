@@ -131,8 +131,9 @@ def store_instances(run: Run) -> None:
 @command(*CATALOG, "attempts", *INBOX, "downloads", "reports", "max-retries", "now")
 def transfer_series(run: Run) -> None:
     """Store the images of pending series and record how each transfer ended."""
+    args = run.args
     transfer.transfer_series(
-        run.catalog(), run.attempts(), run.inbox(), run.args.downloads, run.args.reports, run.now(), run.args.max_retries
+        run.catalog(), run.attempts(), run.inbox(), args.downloads, args.reports, run.now(), args.max_retries
     )
 
 
@@ -182,8 +183,8 @@ def publish_inventory(run: Run) -> None:
 @command("source", "dest", "layout", "dry-run", "removable", "output")
 def regroup_images(run: Run) -> None:
     """Copy images into one folder per patient and series."""
-    args = run.args
-    manifest = regroup.regroup_images(run.spark, args.source, args.dest, args.output, LAYOUTS[args.layout], args.dry_run)
+    args, layout = run.args, LAYOUTS[run.args.layout]
+    manifest = regroup.regroup_images(run.spark, args.source, args.dest, args.output, layout, args.dry_run)
     if args.removable and not args.dry_run:
         save(regroup.removable_sources(manifest, args.source, args.dest), args.removable)
 
@@ -216,7 +217,8 @@ def stream_download_progress(run: Run) -> None:
 def stream_archives_due(run: Run) -> None:
     """Announce each archive once, when landing status events complete its patient."""
     existing = list_archives(run.spark, run.args.archives)
-    _stream(run, status.ArchivesDueStream(run.catalog(), existing, run.args.state, run.args.delimiter), schemas.STATUS_EVENTS)
+    job = status.ArchivesDueStream(run.catalog(), existing, run.args.state, run.args.delimiter)
+    _stream(run, job, schemas.STATUS_EVENTS)
 
 
 @command(*STREAM)
@@ -253,8 +255,11 @@ def stream_slice_counts(run: Run) -> None:
 def concurrent_stages(run: Run) -> None:
     """Run catalog sync, transfer and archiving side by side on landing Parquet files, until SIGTERM or SIGINT."""
     args = run.args
-    landings = {args.responses: schemas.RESPONSES, args.events: schemas.STATUS_EVENTS, args.inbox: schemas.INBOX_FILES}
-    feeds = Feeds(*[read_landed(run.spark, folder, schema, args.files_per_batch) for folder, schema in landings.items()])
+    feeds = Feeds(
+        responses=read_landed(run.spark, args.responses, schemas.RESPONSES, args.files_per_batch),
+        events=read_landed(run.spark, args.events, schemas.STATUS_EVENTS, args.files_per_batch),
+        inbox=read_landed(run.spark, args.inbox, schemas.INBOX_FILES, args.files_per_batch),
+    )
     line = AssemblyLine(run.catalog(), run.site(), feeds, run.cohort())
     if args.every is None:
         line.run()

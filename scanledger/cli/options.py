@@ -40,13 +40,21 @@ def _positive(text: str) -> int:
 OPTIONS = {
     "catalog": {"help": "folder of the catalog tables"},
     "seed": {"help": "export that unwritten catalog tables start from", "default": None},
-    "now": {"help": "ISO time to stamp rows with (default: the clock)", "type": datetime.fromisoformat, "default": None},
+    "now": {
+        "help": "ISO time to stamp rows with (default: the clock)",
+        "type": datetime.fromisoformat,
+        "default": None,
+    },
     "responses": {"help": "landed responses of the remote archive"},
     "format": {"help": "format of the landed responses", "choices": FORMATS, "default": "parquet"},
     "allowlist": {"help": "Parquet table of patient ids admitted by hand", "default": None},
     "cohort-limit": {"help": "cohort numbers lie below this", "type": int, "default": COHORT_LIMIT},
     "tag": {"help": "COLUMN=TAG: read a column from another tag", "type": _tag, "action": "append", "default": []},
-    "study-key": {"help": "what links series to studies", "choices": (STUDY_KEY, "studyinstanceuid"), "default": STUDY_KEY},
+    "study-key": {
+        "help": "what links series to studies",
+        "choices": (STUDY_KEY, "studyinstanceuid"),
+        "default": STUDY_KEY,
+    },
     "dump": {"help": "CSV dump of the study batch"},
     "quarantine": {"help": "table of broken lines"},
     "attempts": {"help": "Parquet log of transfer attempts"},

@@ -17,10 +17,20 @@ SMOOTHING = 0.01
 
 
 def predict_body_part(series: DataFrame) -> DataFrame:
-    """Predict held-out ('test') and 'unlabelled' series by naive Bayes over description words and settings."""
+    """Predict held-out ('test') and 'unlabelled' series by naive Bayes over description words and settings.
+
+    While no series has a label to learn from, nothing is predicted.
+    """
     label = blank_to_null(F.upper(F.trim("bodypartexamined")))
     examples = series.select("series_id", label.alias("label"), "seriesdescription", *SETTINGS)
     training, unknown = split_examples(examples, "label")
+    role = F.when(F.col("label").isNull(), "unlabelled").otherwise("test")
+    return _predict(training, unknown).select("series_id", role.alias("role"), "label", "predicted", "confidence")
+
+
+def _predict(training: DataFrame, unknown: DataFrame) -> DataFrame:
+    if training.isEmpty():
+        return unknown.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
 
     # Scanners repeat a few protocols, so alike series are counted before any text is processed.
     profiles = _with_features(training.groupBy("label", "seriesdescription", *SETTINGS).count())
@@ -29,13 +39,7 @@ def predict_body_part(series: DataFrame) -> DataFrame:
 
     scored = model.transform(_with_features(unknown))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels).transform(scored)
-    return named.select(
-        "series_id",
-        F.when(F.col("label").isNull(), "unlabelled").otherwise("test").alias("role"),
-        "label",
-        "predicted",
-        F.round(F.array_max(vector_to_array("probability")), PLACES).alias("confidence"),
-    )
+    return named.withColumn("confidence", F.round(F.array_max(vector_to_array("probability")), PLACES))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

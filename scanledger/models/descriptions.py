@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.text import blank_to_null
 from scanledger.models.features import fold_text
 from scanledger.models.vocabulary import VOCABULARY, WITHOUT_CONTRAST, Vocabulary
-from scanledger.operators.keyed import join_summary
+from scanledger.operators.keyed import skew_join
 from scanledger.scratch import checkpoint
 
 _THICKNESS = r"[0-9]+[.,][0-9]+(?: ?mm)?|[0-9]+ ?mm"
@@ -30,9 +30,8 @@ def harmonize_descriptions(
     total = descriptions.agg(F.sum("n_series")).first()[0] or 0
 
     text = F.regexp_replace(fold_text("seriesdescription"), WITHOUT_CONTRAST, " noncontrast ")
-    words = descriptions.select(
-        "*", F.explode_outer(F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_THICKNESS}|{_WORD}"), 0))).alias("word")
-    )
+    tokens = F.regexp_extract_all(text, F.lit(f"{_THICKNESS}|{_WORD}"), 0)
+    words = descriptions.withColumn("word", F.explode_outer(F.array_distinct(tokens)))
     usage = words.groupBy("word").agg((F.max("n_series") >= max(routine_share * total, routine_count)).alias("routine"))
     meanings = _with_terms(usage, _spellings(series.sparkSession, vocabulary))
 
@@ -40,7 +39,7 @@ def harmonize_descriptions(
     millimetres = F.translate("word", ",m ", ".").try_cast("double")
     is_other = F.col("term").isNull() & ~is_thickness
     parsed = (
-        join_summary(words, meanings, "word")
+        skew_join(words, meanings, "word")
         .groupBy("seriesdescription", "n_series")
         .agg(
             F.sort_array(F.collect_set("term")).alias("terms"),

@@ -37,13 +37,15 @@ def cluster_acquisitions(series: DataFrame, families: int = FAMILIES) -> DataFra
         assigned = _best_model(points, distinct, families).transform(points)
     else:
         assigned = points.withColumn("family", F.lit(0))
+    return scans.join(_with_distance(assigned), SETTINGS).select("series_id", "family", "family_size", "distance")
+
+
+def _with_distance(points: DataFrame) -> DataFrame:
     size = F.sum("weight")
-    means = assigned.groupBy("family").agg(
-        size.alias("family_size"), *[(F.sum(F.col(axis) * F.col("weight")) / size).alias(f"mean_{axis}") for axis in AXES]
-    )
+    means = [(F.sum(F.col(axis) * F.col("weight")) / size).alias(f"mean_{axis}") for axis in AXES]
+    families = points.groupBy("family").agg(size.alias("family_size"), *means)
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    placed = assigned.join(means, "family").select(*SETTINGS, "family", "family_size", F.round(distance, 10).alias("distance"))
-    return scans.join(placed, SETTINGS).select("series_id", "family", "family_size", "distance")
+    return points.join(F.broadcast(families), "family").withColumn("distance", F.round(distance, 10))
 
 
 def _standardized(settings: DataFrame, scans: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def _standardized(settings: DataFrame, scans: DataFrame) -> DataFrame:
 
 def _best_model(points: DataFrame, count: int, families: int) -> KMeansModel:
     # Seeding draws by position, so the points' layout must depend on nothing but their values.
-    laid_out = checkpoint(points.repartition(count // POINTS_PER_PARTITION + 1, *SETTINGS).sortWithinPartitions(*SETTINGS))
+    partitions = count // POINTS_PER_PARTITION + 1
+    laid_out = checkpoint(points.repartition(partitions, *SETTINGS).sortWithinPartitions(*SETTINGS))
     variance = laid_out.agg(F.sum(F.col("weight") * sum(F.col(axis) ** 2 for axis in AXES))).first()[0]
     models = []
     for seed in SEEDS:

@@ -24,8 +24,6 @@ def split_examples(examples: DataFrame, target: str) -> tuple[DataFrame, DataFra
     """The rows to train on, and the rows to predict: those held out and those without a `target`."""
     examples = checkpoint(examples)
     trains = F.col(target).isNotNull() & ~is_held_out()
-    if examples.filter(trains).isEmpty():
-        raise ValueError(f"no series has a known {target} to learn from")
     return examples.filter(trains), examples.filter(~trains)
 
 

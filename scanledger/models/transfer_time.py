@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.text import is_blank
 from scanledger.functions.times import seconds_between
 from scanledger.models.features import category, split_examples
+from scanledger.operators.status import NETWORK_TIMEOUT
 from scanledger.schemas import FINISHED
 
 CATEGORIES = ("modality", "institutionname")
@@ -22,6 +23,7 @@ def predict_transfer_time(series: DataFrame, attempts: DataFrame) -> DataFrame:
 
     The model is a ridge regression on logarithms: time grows as a power of the image count, and each
     modality and site scales it by a factor. That also keeps a few very slow transfers from dominating.
+    While no transfer has finished, the estimate is the network timeout.
     """
     finished = attempts.filter((F.col("outcome") == FINISHED) & (F.col("ended_at") > F.col("started_at")))
     seconds = seconds_between("started_at", "ended_at").cast("double")
@@ -32,16 +34,18 @@ def predict_transfer_time(series: DataFrame, attempts: DataFrame) -> DataFrame:
         .select("series_id", "actual_seconds", "numberofimages", *CATEGORIES)
     )
     training, unknown = split_examples(examples, "actual_seconds")
+    role = F.when(F.col("actual_seconds").isNull(), "pending").otherwise("test")
+    return _predict(training, unknown).select("series_id", role.alias("role"), "actual_seconds", "predicted_seconds")
+
+
+def _predict(training: DataFrame, unknown: DataFrame) -> DataFrame:
+    if training.isEmpty():
+        return unknown.withColumn("predicted_seconds", F.lit(NETWORK_TIMEOUT.total_seconds()))
 
     regression = LinearRegression(labelCol="log_seconds", solver="normal", regParam=0.001)
     model = regression.fit(_with_features(training).withColumn("log_seconds", F.log("actual_seconds")))
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST)), F.lit(LONGEST))
-    return model.transform(_with_features(unknown)).select(
-        "series_id",
-        F.when(F.col("actual_seconds").isNull(), "pending").otherwise("test").alias("role"),
-        "actual_seconds",
-        F.round(estimate, 3).alias("predicted_seconds"),
-    )
+    return model.transform(_with_features(unknown)).withColumn("predicted_seconds", F.round(estimate, 3))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ from scanledger.functions.text import blank_to_null, is_blank
 from scanledger.models.features import PLACES, split_examples
 from scanledger.operators.progress import is_downloaded
 from scanledger.schemas import COMPLETE, DROPPED, FAILED, FINISHED, REFUSED
+from scanledger.scratch import checkpoint
 
 
 def predict_validation_failure(series: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Score held-out ('test') and 'unchecked' downloads by logistic regression on how their transfers went."""
+    """Score held-out ('test') and 'unchecked' downloads by logistic regression on how their transfers went.
+
+    While no download has a verdict to learn from, all rank the same.
+    """
     transfers = attempts.groupBy("seriesinstanceuid").agg(
         F.bool_or(F.col("outcome") == DROPPED).alias("was_dropped"),
         F.bool_or(F.col("outcome") == REFUSED).alias("was_refused"),
@@ -31,18 +35,21 @@ def predict_validation_failure(series: DataFrame, attempts: DataFrame) -> DataFr
         )
     )
     training, unknown = split_examples(examples, "failed")
+    role = F.when(F.col("failed").isNull(), "unchecked").otherwise("test")
+    return _predict(training, unknown, list(signs)).select("series_id", role.alias("role"), "failed", "risk")
+
+
+def _predict(training: DataFrame, unknown: DataFrame, signs: list[str]) -> DataFrame:
+    if training.isEmpty():
+        return unknown.withColumn("risk", F.lit(0.5))
 
     # The signs are yes or no, so any number of series counts down to at most 128 weighted rows.
     profiles = training.groupBy(F.col("failed").cast("double").alias("label"), *signs).count()
-    assembler = VectorAssembler(inputCols=list(signs), outputCol="features")
+    profiles = checkpoint(profiles.repartition(1).sortWithinPartitions(*profiles.columns))
+    assembler = VectorAssembler(inputCols=signs, outputCol="features")
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4)
-    model = regression.fit(assembler.transform(profiles.repartition(1).sortWithinPartitions(*profiles.columns)))
-    return model.transform(assembler.transform(unknown)).select(
-        "series_id",
-        F.when(F.col("failed").isNull(), "unchecked").otherwise("test").alias("role"),
-        "failed",
-        F.round(vector_to_array("probability")[1], PLACES).alias("risk"),
-    )
+    scored = regression.fit(assembler.transform(profiles)).transform(assembler.transform(unknown))
+    return scored.withColumn("risk", F.round(vector_to_array("probability")[1], PLACES))
 
 
 def _warning_signs() -> dict[str, Column]:

@@ -75,12 +75,11 @@ def protocol_summary(series: DataFrame) -> DataFrame:
         .agg(F.min_by("kernel", F.struct(-F.col("count"), "kernel")).alias("top_kernel"))
     )
     medians = exact_median(scans, group, "thickness").withColumnRenamed("median", "median_thickness")
+    thickness = ["min_thickness", "median_thickness", "max_thickness"]
     return (
         totals.join(medians, group, "left")
         .join(kernels, group, "left")
-        .select(
-            *group, "n_series", "n_studies", "min_thickness", "median_thickness", "max_thickness", "mean_kvp", "top_kernel"
-        )
+        .select(*group, "n_series", "n_studies", *thickness, "mean_kvp", "top_kernel")
     )
 
 
@@ -125,14 +124,12 @@ def latest_phantom_scan(series: DataFrame, studies: DataFrame, allowlist: DataFr
         _dated_ct(series)
         .filter(is_filled("institutionname"))
         .join(flag_members(owners, "patient_id", phantom_ids(allowlist), "is_phantom"), "studyinstanceuid")
-        .select(
-            "institutionname", "series_datetime", "seriesinstanceuid", "patient_id", (~F.col("is_phantom")).alias("is_person")
-        )
+        .withColumn("is_person", ~F.col("is_phantom"))
+        .select("institutionname", "series_datetime", "seriesinstanceuid", "patient_id", "is_person")
     )
     calibration = F.when(~F.col("is_person"), F.struct("series_datetime", "seriesinstanceuid"))
-    timeline = with_running(
-        scans, ["institutionname"], ["series_datetime", "is_person", "seriesinstanceuid"], phantom=max_before(calibration)
-    )
+    phantoms_first = ["series_datetime", "is_person", "seriesinstanceuid"]
+    timeline = with_running(scans, ["institutionname"], phantoms_first, phantom=max_before(calibration))
     phantom_datetime = F.col("phantom.series_datetime")
     return timeline.filter("is_person").select(
         "seriesinstanceuid",

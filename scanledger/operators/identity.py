@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.operators.keyed import join_summary, stack
+from scanledger.operators.keyed import skew_join, stack
 from scanledger.operators.records import require_keys, study_records
 from scanledger.scratch import checkpoint, materialize
 
@@ -16,7 +16,7 @@ def patient_identity_groups(patients: DataFrame, studies: DataFrame, responses:
 
     # Linking each holder to the study's first holder connects them all without forming pairs.
     first_holders = holdings.groupBy("studyinstanceuid").agg(F.min("patient_id").alias("first"))
-    linked = join_summary(holdings, first_holders, "studyinstanceuid", "inner")
+    linked = skew_join(holdings, first_holders, "studyinstanceuid", "inner")
     components = connected_components(linked.select("patient_id", "first")).toDF("patient_id", "component")
 
     ids = (
@@ -35,7 +35,7 @@ def patient_identity_groups(patients: DataFrame, studies: DataFrame, responses:
         F.count("*").alias("group_size"),
         F.sum("studies_held_first").alias("group_studies"),
     )
-    return join_summary(ids, groups, "component", "inner").select(
+    return skew_join(ids, groups, "component", "inner").select(
         "patient_id", "group_id", "group_size", "group_studies", "in_catalog"
     )
 
@@ -69,5 +69,5 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = join_summary(rows, labels.toDF(column, "_label"), column)
+    joined = skew_join(rows, labels.toDF(column, "_label"), column)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

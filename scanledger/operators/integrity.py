@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import blank_to_null
-from scanledger.operators.keyed import flag_members, join_summary, latest_per_key, stack
+from scanledger.operators.keyed import flag_members, latest_per_key, skew_join, stack
 from scanledger.operators.records import patient_records, require_keys, series_records, study_records
 from scanledger.schemas import PATIENT, STUDY
 from scanledger.scratch import checkpoint
@@ -70,7 +70,7 @@ def check_constraints(
 def _waiting_records(table: DataFrame, records: DataFrame, rules: Rules) -> DataFrame:
     key = rules.keys[0]
     checked = [name for name in records.columns if name in {*rules.keys, *rules.parents, *rules.max_lengths}]
-    unseen = require_keys(records.select("seq", *checked), key).join(table, key, "left_anti")
+    unseen = skew_join(require_keys(records.select("seq", *checked), key), table, key, "left_anti")
     return checkpoint(latest_per_key(unseen, [key])).withColumn("waiting", F.lit(True))
 
 
@@ -114,9 +114,8 @@ def cascade_delete(
 
     flagged = flag_members(studies, "studyinstanceuid", targets(STUDY), "_named")
     flagged = flag_members(flagged, "patient_id", patient_fates.filter(removed).select("patient_id"), "_inherited")
-    study_fates = checkpoint(
-        flagged.select(*studies.columns, F.when(named, REQUESTED).when(inherited, CASCADED).otherwise(KEPT).alias("fate"))
-    )
+    fate = F.when(named, REQUESTED).when(inherited, CASCADED).otherwise(KEPT)
+    study_fates = checkpoint(flagged.select(*studies.columns, fate.alias("fate")))
 
     lost_ids = study_fates.groupBy("studyid").agg(F.bool_and(removed).alias("lost")).filter("lost").select("studyid")
     lost_uids = study_fates.filter(removed).select("studyinstanceuid")
@@ -139,21 +138,26 @@ def deletion_report(patients: DataFrame, studies: DataFrame, series: DataFrame)
 
 def study_id_collisions(studies: DataFrame, responses: DataFrame, series: DataFrame) -> DataFrame:
     """The study ids that stand for several studies, catalogued or reported, and what they mix up."""
-    keys = ["studyid", "studyinstanceuid", "patient_id"]
-    claims = stack(studies.select(*keys, F.lit(True).alias("catalogued")), study_records(responses).select(*keys))
+    claims = stack(studies, study_records(responses)).select("studyid", "studyinstanceuid", "patient_id")
     collisions = (
         require_keys(claims, "studyid", "studyinstanceuid")
         .groupBy("studyid")
         .agg(
             F.count_distinct("studyinstanceuid").alias("n_studies"),
             F.count_distinct(blank_to_null("patient_id")).alias("n_patients"),
-            F.count("catalogued").alias("n_catalogued"),
             F.min("studyinstanceuid").alias("first_uid"),
         )
         .filter(F.col("n_studies") > 1)
     )
-    return collisions.join(series.groupBy("studyid").count(), "studyid", "left").select(
-        "studyid", "n_studies", "n_patients", "n_catalogued", or_zero("count").alias("n_series"), "first_uid"
+    holders = (
+        stack(studies.select("studyid"), series.select("studyid", "series_id"))
+        .groupBy("studyid")
+        .agg(F.count_if(F.col("series_id").isNull()).alias("n_catalogued"), F.count("series_id").alias("n_series"))
+    )
+    return (
+        collisions.join(holders, "studyid", "left")
+        .select("studyid", "n_studies", "n_patients", "n_catalogued", "n_series", "first_uid")
+        .fillna(0)
     )
 
 
@@ -179,8 +183,8 @@ def study_key_mismatches(series: DataFrame, studies: DataFrame) -> DataFrame:
         .when(F.col("id_by_uid") != F.col("studyid"), "different_study")
         .when(F.col("studies_by_id") > 1, "shared_id")
     )
-    mismatched = join_summary(keys, by_id, "studyid").withColumn("problem", problem).filter(F.col("problem").isNotNull())
-    return join_summary(mismatched, holders, ["studyid", "patient_by_uid"]).select(
+    mismatched = skew_join(keys, by_id, "studyid").withColumn("problem", problem).filter(F.col("problem").isNotNull())
+    return skew_join(mismatched, holders, ["studyid", "patient_by_uid"]).select(
         "seriesinstanceuid",
         "problem",
         or_zero("studies_by_id").alias("studies_by_id"),

@@ -23,20 +23,27 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (
     return rows.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("row")).select(*key, "row.*")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join rows, which may have a hot key, to an aggregate that is grouped by the join key.
+def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """An equi-join in which adaptive execution is free to split a hot key of `rows`.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate on the join key would feed the join without one, so it is rebalanced first.
+    Spark does not split a join that shares its partitioning with an aggregate on the same key, whether
+    that aggregate feeds the join or follows it. Joining on the key's hash as well changes no result, but
+    gives the join a partitioning of its own. The keys must have the same types on both sides.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, other))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean `flag`: whether `column` occurs in the single column of `members`."""
-    known = members.toDF("_member").distinct().hint("rebalance")
-    joined = rows.join(known, F.col(column) == F.col("_member"), "left")
-    return joined.withColumn(flag, F.col("_member").isNotNull()).drop("_member")
+    known = members.toDF(column).distinct().withColumn(flag, F.lit(True))
+    return skew_join(rows, known, column).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def restrict_to(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` has a value that it also has in `other`. The value may be hot on both sides."""
+    return skew_join(rows, other.select(column).distinct(), column, "left_semi").select(*rows.columns)
 
 
 def possible_repeats(rows: DataFrame, column: str) -> DataFrame:

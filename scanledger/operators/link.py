@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import blank_as
 from scanledger.functions.times import epoch_micros, seconds_between, start_of_hour, start_of_minute
-from scanledger.operators.keyed import join_summary, once_per_seq
+from scanledger.operators.keyed import once_per_seq, skew_join
 from scanledger.operators.ordered import sum_before, with_position, with_running
 from scanledger.schemas import DROPPED, FINISHED, REFUSED
 
@@ -149,18 +149,17 @@ def _overlaps_between_workers(spans: DataFrame) -> DataFrame:
         .filter("contested")
     )
     span = F.struct("seq", "worker", "finished", "start", "end")
-    candidates = join_summary(spans, contested, "seriesinstanceuid", "inner").distinct()
+    candidates = skew_join(spans, contested, "seriesinstanceuid", "inner").distinct()
 
     def cell(micros: str) -> Column:
         return F.call_function("div", F.col(micros) - F.pmod(micros, "width"), F.col("width"))
 
-    running = candidates.select(
-        "seriesinstanceuid", "width", span.alias("earlier"), F.explode(F.sequence(cell("start"), cell("end"))).alias("cell")
-    )
+    covered = F.sequence(cell("start"), cell("end"))
+    running = candidates.select("seriesinstanceuid", "width", span.alias("earlier"), F.explode(covered).alias("cell"))
     starting = candidates.withColumn("width", F.explode("widths")).select(
         "seriesinstanceuid", "width", span.alias("later"), cell("start").alias("cell")
     )
-    return running.join(starting, ["seriesinstanceuid", "width", "cell"]).filter(
+    return running.join(starting.hint("merge"), ["seriesinstanceuid", "width", "cell"]).filter(
         (F.col("earlier.worker") != F.col("later.worker"))
         & (F.struct("earlier.start", "earlier.seq") < F.struct("later.start", "later.seq"))
         & (F.col("later.start") < F.col("earlier.end"))

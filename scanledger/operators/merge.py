@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.times import timestamp
-from scanledger.operators.keyed import latest_per_key, stack
+from scanledger.operators.keyed import latest_per_key, skew_join, stack
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -62,13 +62,16 @@ def upsert(
     return stamp_audit_columns(stack(known, new), now).select(*table.columns, "action", "seq")
 
 
-def update_rows(table: DataFrame, changes: DataFrame, key: str | list[str], now: datetime) -> DataFrame:
+def update_rows(
+    table: DataFrame, changes: DataFrame, key: str | list[str], now: datetime, key_repeats: bool = False
+) -> DataFrame:
     """Set the other columns of `changes`, which has one row per key, on the rows with that key.
 
     These rows get a new `date_modified` and are flagged `updated`. Unknown keys change nothing.
+    Say `key_repeats` if many rows of the table can share a key.
     """
     modified = F.when(F.col("updated"), timestamp(now)).otherwise(F.col("date_modified"))
-    return _overwrite(table, changes, key).withColumn("date_modified", modified)
+    return _overwrite(table, changes, key, key_repeats).withColumn("date_modified", modified)
 
 
 def stamp_audit_columns(rows: DataFrame, now: datetime) -> DataFrame:
@@ -95,10 +98,11 @@ def assign_series_ids(series: DataFrame, new_rows: DataFrame) -> DataFrame:
     return numbered.withColumn("series_id", highest + F.col("series_id")).drop("_bucket")
 
 
-def _overwrite(table: DataFrame, changes: DataFrame, key: str | list[str]) -> DataFrame:
+def _overwrite(table: DataFrame, changes: DataFrame, key: str | list[str], key_repeats: bool = False) -> DataFrame:
     keys = [key] if isinstance(key, str) else key
     values = [name for name in changes.columns if name not in keys]
-    joined = table.join(changes.select(*keys, F.struct(*values).alias("_new")), keys, "left")
+    packed = changes.select(*keys, F.struct(*values).alias("_new"))
+    joined = skew_join(table, packed, keys) if key_repeats else table.join(packed, keys, "left")
     matched = F.col("_new").isNotNull()
     old = {name: F.col(name) for name in table.columns}
     new = {name: F.when(matched, F.col("_new")[name]).otherwise(old.get(name)) for name in values}

@@ -76,7 +76,7 @@ def with_running(
     inside = sliced.withColumns(
         {name: running.over(running.value, [_SLICE, *group_by], order_by) for name, running in columns.items()}
     )
-    carried = F.broadcast(_carried_between_slices(sliced, columns))
+    carried = F.broadcast(_carried_between_slices(_outer_groups(sliced) if group_by else sliced, columns))
     return inside.join(carried, [_SLICE, _GROUP], "left").select(
         *rows.columns,
         *[running.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()],
@@ -92,18 +92,16 @@ def _add(inside: Column, carried: Column) -> Column:
     return or_zero(inside) + or_zero(carried)
 
 
-def _carried_between_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-    """What a group brings into a slice from other slices.
+def _outer_groups(sliced: DataFrame) -> DataFrame:
+    """The rows of each slice's first and last group, the only ones that can reach into other slices."""
+    ends = sliced.groupBy(_SLICE).agg(F.explode(F.array(F.min(_GROUP), F.max(_GROUP))).alias(_GROUP))
+    return sliced.join(F.broadcast(ends), [_SLICE, _GROUP], "left_semi")
 
-    Only the first and the last group of a slice can reach beyond it, so there are at most two rows
-    per slice however large the input is.
-    """
-    bounds = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("ends"))
-    outer_groups = bounds.select(_SLICE, F.explode("ends").alias(_GROUP))
-    totals = (
-        sliced.join(F.broadcast(outer_groups), [_SLICE, _GROUP], "left_semi")
-        .groupBy(_SLICE, _GROUP)
-        .agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
+
+def _carried_between_slices(outer: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    """What a group brings into a slice from other slices: at most two rows per slice, whatever the input's size."""
+    totals = outer.groupBy(_SLICE, _GROUP).agg(
+        *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
     )
     carried = [running.over(name, [_GROUP], [_SLICE]).alias(name) for name, running in columns.items()]
     return totals.select(_SLICE, _GROUP, F.struct(*carried).alias("_carried"))

@@ -14,7 +14,7 @@ from scanledger.functions import paths
 from scanledger.functions.codegen import computed_once
 from scanledger.functions.text import is_blank
 from scanledger.operators.files import is_image, readable_images, with_digest
-from scanledger.operators.keyed import join_summary, latest_per_key, possible_repeats
+from scanledger.operators.keyed import latest_per_key, possible_repeats
 from scanledger.operators.records import require_keys
 
 LAYOUT_TAGS = ("patient_id", "seriesdescription", "seriesinstanceuid")
@@ -79,10 +79,11 @@ def require_layout_tags(headers: DataFrame, layout: Layout) -> DataFrame:
     return headers.withColumn("skip_reason", _header_problem(*LAYOUT_TAGS))
 
 
-def layout_routes(headers: DataFrame, layout: Layout) -> DataFrame:
-    """Route the image files of a tree into the regrouped tree. They keep their names."""
+def layout_routes(headers: DataFrame, layout: Layout, *kept: str) -> DataFrame:
+    """Route the image files of a tree into the regrouped tree, under their own names and with any `kept` columns."""
     checked = require_layout_tags(headers.filter(is_image(layout.ignore_case)), layout)
-    return _route(checked, layout.path(*LAYOUT_TAGS, paths.name_of("path")), "skip_reason")
+    dest = layout.path(*LAYOUT_TAGS, paths.name_of("path"))
+    return _route(checked, dest, "skip_reason").select("src", "dest", "skip_reason", *kept)
 
 
 def resolve_layout_collisions(routes: DataFrame, existing: DataFrame, layout: Layout) -> DataFrame:
@@ -104,7 +105,7 @@ def layout_winners(routes: DataFrame, layout: Layout) -> DataFrame:
 
 def layout_dry_run(index: DataFrame, organized: DataFrame) -> DataFrame:
     """Plan the lenient regrouping, and flag the dropped sources that differ from the file that stays."""
-    routes = layout_routes(with_digest(index), LENIENT).select("src", "dest", "skip_reason", "digest")
+    routes = layout_routes(with_digest(index), LENIENT, "digest")
     in_place = with_digest(organized).select(F.col("path").alias("dest"), F.col("digest").alias("in_place"))
     contests = (
         possible_repeats(routes, "dest")
@@ -157,7 +158,8 @@ def _route(headers: DataFrame, dest: Column, reason: str) -> DataFrame:
     """Give `dest` to the files without a `reason`, unless their tags would lead outside the root."""
     problem = F.coalesce(reason, F.when(~paths.is_plain_path("_wanted"), "unsafe_path"))
     checked = headers.withColumn("_wanted", dest).withColumn("_problem", problem).drop(reason)
-    route = F.struct(F.when(F.col("_problem").isNull(), F.col("_wanted")).alias("dest"), F.col("_problem").alias(reason))
+    granted = F.when(F.col("_problem").isNull(), F.col("_wanted"))
+    route = F.struct(granted.alias("dest"), F.col("_problem").alias(reason))
     return checked.select("*", computed_once(route)).drop("_wanted", "_problem").withColumnRenamed("path", "src")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import or_zero, percent_complete
 from scanledger.functions.text import blank_as, is_blank
-from scanledger.operators.keyed import join_summary
+from scanledger.operators.keyed import skew_join, stack
 from scanledger.operators.ordered import min_after, sum_before, with_running
 from scanledger.schemas import COMPLETE, FAILED, IN_PROGRESS
 
@@ -34,7 +34,7 @@ def download_progress(
     """
     per_key = series.groupBy(study_key).agg(F.count("*").alias("total"), F.count_if(is_downloaded()).alias("done"))
     per_patient = (
-        join_summary(studies.select("patient_id", study_key), per_key, study_key, "inner")
+        skew_join(studies.select("patient_id", study_key), per_key, study_key, "inner")
         .groupBy("patient_id")
         .agg(F.sum("total").alias("total_series"), F.sum("done").alias("series_downloaded"))
     )
@@ -61,7 +61,9 @@ def progress_rollup(series: DataFrame) -> DataFrame:
     pairs = series.groupBy(
         blank_as("institutionname").alias("institution"), blank_as("modality").alias("modality")
     ).agg(*[measure.alias(name) for name, measure in measures.items()])
-    totals = pairs.cube("institution", "modality").agg(*[F.sum(name).alias(name) for name in measures])
+    sums = [or_zero(F.sum(name)).alias(name) for name in measures]
+    scopes = [["institution", "modality"], ["institution"], ["modality"]]
+    totals = stack(pairs.groupingSets(scopes, *scopes[0]).agg(*sums), pairs.agg(*sums))
 
     by_institution, by_modality = F.col("institution").isNotNull(), F.col("modality").isNotNull()
     scope = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.codegen import compiled_apart
 from scanledger.functions.tags import combine_date_time, date_time_text, tag_value
 from scanledger.functions.text import blank_to_null, is_filled, labels_where
-from scanledger.operators.keyed import join_summary
+from scanledger.operators.keyed import skew_join
 from scanledger.schemas import PATIENT, SERIES, STUDY
 
 
@@ -144,7 +144,7 @@ def study_lookup(studies: DataFrame) -> DataFrame:
 def attach_study_id(records: DataFrame, studies: DataFrame) -> DataFrame:
     """The series records that have a UID and a catalogued study, with that study's `studyid`."""
     keyed = require_keys(records, "seriesinstanceuid")
-    joined = join_summary(keyed, study_lookup(studies), "studyinstanceuid", "inner")
+    joined = skew_join(keyed, study_lookup(studies), "studyinstanceuid", "inner")
     return joined.select(*records.columns, "studyid")
 
 

@@ -48,7 +48,7 @@ def transfer_outcomes(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> Da
 
 def latest_events(events: DataFrame) -> DataFrame:
     """Each series' newest event by `ts`, then `seq`, so that a late arrival loses. Works on streams too."""
-    return latest_per_key(events.select("seriesinstanceuid", "status", "ts", "seq"), ["seriesinstanceuid"], ["ts", "seq"])
+    return latest_per_key(events, ["seriesinstanceuid"], ["ts", "seq"])
 
 
 def with_statuses(series: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -133,10 +133,8 @@ def approx_crowded_folders(index: DataFrame, share: float = 0.005) -> DataFrame:
     quarters of `share` therefore misses no crowded folder and includes none below half of it.
     """
     most_reported = int(2 / share)
-    summary = index.filter(~F.col("is_dir")).agg(
-        F.call_function("approx_top_k", folder_of("path"), F.lit(most_reported), F.lit(10 * most_reported)).alias("top"),
-        F.count("*").alias("total_files"),
-    )
+    top = F.call_function("approx_top_k", folder_of("path"), F.lit(most_reported), F.lit(10 * most_reported))
+    summary = index.filter(~F.col("is_dir")).agg(top.alias("top"), F.count("*").alias("total_files"))
     return summary.select(F.inline("top").alias("folder", "n_files"), "total_files").filter(
         F.col("n_files") >= F.col("total_files") * (0.75 * share)
     )

@@ -7,7 +7,7 @@ from scanledger.functions.codegen import compiled_apart
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import is_blank, labels_where
 from scanledger.operators.cohort import Cohort, cohort_filter, with_cohort_decision
-from scanledger.operators.keyed import flag_members, join_summary, latest_per_key, once_per_seq, stack
+from scanledger.operators.keyed import flag_members, latest_per_key, once_per_seq, skew_join, stack
 from scanledger.operators.ordered import count_before, max_before, min_after, sum_after, with_running
 from scanledger.operators.records import (
     KEY_COLUMNS,
@@ -134,14 +134,21 @@ def vanished_records(responses: DataFrame, studies: DataFrame, series: DataFrame
         .groupBy("level", "parent_key")
         .agg(F.max("run_id").alias("run_id"))
     )
-    listing_key = ["level", "record_key", "parent_key", "run_id"]
-    listings = keep_match_responses(answers).withColumn("record_key", record_key()).select(*listing_key).distinct()
-    last_seen = listings.groupBy("level", "record_key").agg(F.max("run_id").alias("last_seen_run"))
+    asked = checkpoint(skew_join(catalogued, last_success, ["level", "parent_key"], "inner"))
+
+    record, request = ["level", "record_key"], F.struct("parent_key", "run_id")
+    listings = keep_match_responses(answers).select(
+        "level", record_key().alias("record_key"), request.alias("listed_in")
+    )
+    sightings = (
+        skew_join(listings, asked, record, "inner")
+        .groupBy(*record)
+        .agg(F.max("listed_in.run_id").alias("last_seen_run"), F.bool_or(F.col("listed_in") == request).alias("listed"))
+    )
     return (
-        join_summary(catalogued, last_success, ["level", "parent_key"], "inner")
-        .join(listings, listing_key, "left_anti")
-        .join(last_seen, ["level", "record_key"], "left")
-        .select(*listing_key, "last_seen_run")
+        asked.join(sightings, record, "left")
+        .filter(~F.col("listed").eqNullSafe(True))
+        .select(*record, "parent_key", "run_id", "last_seen_run")
     )
 
 

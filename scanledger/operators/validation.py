@@ -9,13 +9,15 @@ from scanledger.functions.numbers import or_zero
 from scanledger.functions.paths import download_folder, folder_of
 from scanledger.functions.text import blank_to_null, is_blank
 from scanledger.operators.files import frames, is_image, readable_images, slices
-from scanledger.operators.keyed import join_summary, stack
+from scanledger.operators.keyed import skew_join, stack
 from scanledger.operators.merge import update_rows
 from scanledger.operators.ordered import max_before, with_running
 from scanledger.operators.progress import STUDY_KEY, is_downloaded, study_links
 from scanledger.schemas import COMPLETE, FAILED, FINISHED
 from scanledger.scratch import checkpoint
 
+_BLOCK = 64
+
 
 def awaiting_validation(series: DataFrame) -> DataFrame:
     """The downloaded series that have no verdict yet."""
@@ -56,7 +58,7 @@ def downloaded_slices(index: DataFrame) -> DataFrame:
 def reconcile_slices(expected: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Expected beside stored slices. `stored` is null if the folder is missing and 0 if it is empty."""
     located = expected.withColumn("folder", download_folder("patient_id", "seriesdescription"))
-    return join_summary(located, downloaded, "folder").select("patient_id", "seriesdescription", "expected", "stored")
+    return skew_join(located, downloaded, "folder").select("patient_id", "seriesdescription", "expected", "stored")
 
 
 def validation_verdict(reconciled: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def validation_targets(
     series: DataFrame, studies: DataFrame, verdicts: DataFrame, study_key: str = STUDY_KEY
 ) -> DataFrame:
     """The series that a verdict applies to, with that `verdict`: all namesakes of its patient, in any state."""
-    return join_summary(
+    return skew_join(
         series, _verdict_per_name(series, studies, verdicts, study_key), [study_key, "seriesdescription"], "inner"
     ).select(*series.columns, "verdict")
 
@@ -106,7 +108,7 @@ def set_validation_status(
 ) -> DataFrame:
     """The series table with each verdict written to its `validation_targets`."""
     changes = _verdict_per_name(series, studies, verdicts, study_key).withColumnRenamed("verdict", "validation")
-    return update_rows(series, changes.hint("rebalance"), [study_key, "seriesdescription"], now)
+    return update_rows(series, changes, [study_key, "seriesdescription"], now, key_repeats=True)
 
 
 def _verdict_per_name(series: DataFrame, studies: DataFrame, verdicts: DataFrame, study_key: str) -> DataFrame:
@@ -191,7 +193,7 @@ def hidden_shortfalls(series: DataFrame, studies: DataFrame, index: DataFrame) -
         .filter(F.col("own_slices") < F.col("expected"))
     )
     return (
-        join_summary(short, folders, "folder", "inner")
+        skew_join(short, folders, "folder", "inner")
         .filter(F.col("folder_slices") >= F.col("expected"))
         .select("seriesinstanceuid", "folder", "expected", "own_slices", "folder_slices", "validation")
     )
@@ -205,31 +207,49 @@ def missing_instance_ranges(series: DataFrame, index: DataFrame) -> DataFrame:
     expected = series.filter(is_downloaded() & (F.col("numberofimages") >= 1)).select(
         "seriesinstanceuid", F.col("numberofimages").cast("long").alias("last")
     )
-    number = F.col("number")
+    blocks = checkpoint(_numbers_in_blocks(readable_images(index), expected))
+    totals = blocks.groupBy("seriesinstanceuid").agg(
+        F.sum(F.bit_count("bits")).alias("present"), F.bool_or(F.col("block").isNull()).alias("unnumbered")
+    )
+    with_gaps = expected.join(totals, "seriesinstanceuid", "left").filter(
+        ~F.col("unnumbered").eqNullSafe(True) & (or_zero("present") < F.col("last"))
+    )
     present = (
-        readable_images(index)
-        .select("seriesinstanceuid", F.when(frames() <= 1, F.col("instance_number").cast("long")).alias("number"))
-        .distinct()
-        .join(expected, "seriesinstanceuid")
-        .filter(number.isNull() | number.between(1, F.col("last")))
+        skew_join(blocks, with_gaps, "seriesinstanceuid", "left_semi")
+        .select("*", F.explode(F.lit(list(range(_BLOCK)))).alias("bit"))
+        .filter(F.bit_get("bits", "bit") == 1)
+        .select("seriesinstanceuid", (F.col("block") + F.col("bit") + 1).alias("number"))
     )
     # The number after the last expected one closes a gap at the end, and gives empty series a row.
-    marks = checkpoint(stack(present, expected.withColumn("number", F.col("last") + 1)))
-    with_gaps = (
-        marks.groupBy("seriesinstanceuid")
-        .agg((F.bool_and(number.isNotNull()) & (F.count("*") <= F.max("last"))).alias("has_gaps"))
-        .filter("has_gaps")
-    )
-    ordered = with_running(
-        join_summary(marks, with_gaps, "seriesinstanceuid", "left_semi"),
-        ["seriesinstanceuid"],
-        ["number"],
-        previous=max_before("number"),
-    )
-    first_missing = or_zero("previous") + 1
+    marks = stack(present, with_gaps.select("seriesinstanceuid", (F.col("last") + 1).alias("number")))
+    ordered = with_running(marks, ["seriesinstanceuid"], ["number"], previous=max_before("number"))
+
+    number, first_missing = F.col("number"), or_zero("previous") + 1
     return ordered.filter(number > first_missing).select(
         "seriesinstanceuid",
         first_missing.cast("int").alias("first_missing"),
         (number - 1).cast("int").alias("last_missing"),
         (number - first_missing).cast("int").alias("n_missing"),
     )
+
+
+def _numbers_in_blocks(images: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each series' expected instance numbers that are present, as bit masks: mostly one row per series.
+
+    Bit `n` of `bits` stands for the number `block + n + 1`. Images that cannot be placed have no block.
+    """
+    index = F.when(frames() <= 1, F.col("instance_number").cast("long") - 1)
+    bit = F.pmod(index, F.lit(_BLOCK))
+    expected_bits = F.col("last") - F.col("block")
+    mask = F.when(expected_bits >= _BLOCK, -1).otherwise(F.bitwise_not(_shifted(-1, expected_bits)))
+    return (
+        images.groupBy("seriesinstanceuid", (index - bit).alias("block"))
+        .agg(F.bit_or(_shifted(1, bit)).alias("bits"))
+        .transform(skew_join, expected, "seriesinstanceuid", "inner")
+        .filter(F.col("block").isNull() | F.col("block").between(0, F.col("last") - 1))
+        .select("seriesinstanceuid", "block", F.col("bits").bitwiseAND(mask).alias("bits"))
+    )
+
+
+def _shifted(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), places.cast("int"))

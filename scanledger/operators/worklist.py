@@ -83,9 +83,8 @@ def balanced_download_shards(worklist: DataFrame, shards: int = SHARDS) -> DataF
     middle = F.col("start") + F.col("load") / 2
     cuts = list(accumulate(_room_up_to_level(loads, total)))[:-1]
     cuts_passed = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= middle))
-    return weighted.join(line.select("patient_id", F.coalesce("shard", cuts_passed).alias("shard")), "patient_id").select(
-        "seriesinstanceuid", "patient_id", "weight", "shard"
-    )
+    assigned = line.select("patient_id", F.coalesce("shard", cuts_passed).alias("shard"))
+    return weighted.join(assigned, "patient_id").select(*weighted.columns, "shard")
 
 
 def _room_up_to_level(loads: Sequence[int], total: int) -> list[float]:

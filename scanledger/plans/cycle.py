@@ -11,7 +11,7 @@ from scanledger.functions.numbers import or_zero
 from scanledger.operators.archives import WRITTEN
 from scanledger.operators.cohort import Cohort
 from scanledger.operators.files import overlay
-from scanledger.operators.keyed import join_summary
+from scanledger.operators.keyed import skew_join
 from scanledger.operators.progress import is_downloaded
 from scanledger.plans.archive import fill_orders, order_archives
 from scanledger.plans.publish import publish_inventory
@@ -97,7 +97,7 @@ def _patient_states(patients: DataFrame, studies: DataFrame, series: DataFrame,
     }
     per_study_id = series.groupBy("studyid").agg(*[count.alias(name) for name, count in counts.items()])
     per_patient = (
-        join_summary(studies, per_study_id, "studyid")
+        skew_join(studies, per_study_id, "studyid")
         .groupBy("patient_id")
         .agg(*[F.sum(name).alias(name) for name in counts], F.sum(F.coalesce("total_series", F.lit(1))).alias("rows"))
     )

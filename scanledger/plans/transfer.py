@@ -20,7 +20,9 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     return save(assigned, path, partition_by=["shard"])
 
 
-def store_instances(inbox: DataFrame, download_root: str, manifest_path: str, index: DataFrame | None = None) -> DataFrame:
+def store_instances(
+    inbox: DataFrame, download_root: str, manifest_path: str, index: DataFrame | None = None
+) -> DataFrame:
     """File every received image in the download tree by its own tags, and write what became of each.
 
     An `index` of the tree tells which files are replaced. Without one, the destinations are looked up.
@@ -74,8 +76,9 @@ def _transfers(pending: DataFrame, series: DataFrame, outcomes: DataFrame, writt
         F.count("n_bytes").alias("files_stored"), F.sum("n_bytes").alias("bytes_stored")
     )
     new_status = F.when(F.col("status") != PENDING, F.col("status")).otherwise(F.col("download_status"))
+    old_statuses = worklist.pending_download(series).select("seriesinstanceuid", "download_status")
     return (
-        pending.join(worklist.pending_download(series).select("seriesinstanceuid", "download_status"), "seriesinstanceuid")
+        pending.join(old_statuses, "seriesinstanceuid")
         .join(outcomes, "seriesinstanceuid", "left")
         .join(stored, "seriesinstanceuid", "left")
         .select(

@@ -14,7 +14,8 @@ from scanledger.streaming.assembly_line import AssemblyLine, Feeds
 def archive_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each patient's archive has, or will have, for their present series count."""
     progress = download_progress(*Export(spark, data_dir).hierarchy())
-    return progress.select("patient_id", "total_series", names.archive_name("patient_id", "total_series").alias("archive_name"))
+    name = names.archive_name("patient_id", "total_series")
+    return progress.select("patient_id", "total_series", name.alias("archive_name"))
 
 
 def archive_source_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,8 @@ def archives_due(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the due zips and their manifest."""
     export = Export(spark, data_dir)
-    return archive.archive_patients(
-        export.catalog(), export["stored_files"], export.output("archives"), export.output("manifest"), export["archive_files"]
-    )
+    folder, manifest = export.output("archives"), export.output("manifest")
+    return archive.archive_patients(export.catalog(), export["stored_files"], folder, manifest, export["archive_files"])
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the matches that a catalog run would leave out, with the reason."""
     export = Export(spark, data_dir)
-    rejected = sync_audit.rejected_responses(export["responses"], export["patients"], export["studies"], export.cohort())
+    patients, studies, _ = export.hierarchy()
+    rejected = sync_audit.rejected_responses(export["responses"], patients, studies, export.cohort())
     return save(rejected, export.output("quarantine")).select("seq", "level", "query_key", "record_key", "reason")
 
 

@@ -30,7 +30,8 @@ def extract_image_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the inbox as a real folder tree: every file and folder, with the files' header tags."""
     export = Export(spark, data_dir)
-    return upkeep.refresh_file_index(spark, export.tree("inbox_files"), export.output("index")).drop("modified_at", "root")
+    index = upkeep.refresh_file_index(spark, export.tree("inbox_files"), export.output("index"))
+    return index.drop("modified_at", "root")
 
 
 def store_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def require_layout_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_layout_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict rule would do with each stored image, given the files already regrouped."""
     export = Export(spark, data_dir)
-    routes = placement.layout_routes(export["stored_files"], placement.STRICT).select("src", "dest", "skip_reason")
+    routes = placement.layout_routes(export["stored_files"], placement.STRICT)
     return placement.resolve_layout_collisions(routes, export["organized_files"], placement.STRICT)
 
 
@@ -88,7 +89,7 @@ def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup the packed inbox by the lenient rule straight into a new tree, without unpacking it first."""
     export, layout = Export(spark, data_dir), placement.LENIENT
     inbox, root = export["inbox_files"].withColumn("is_dir", F.lit(False)), export.output("organized")
-    routes = materialize(placement.layout_routes(trees.read_headers(inbox), layout).select("src", "dest", "skip_reason"))
+    routes = materialize(placement.layout_routes(trees.read_headers(inbox), layout))
     plan = placement.resolve_layout_collisions(routes, trees.list_tree(spark, root, missing_ok=True), layout)
     return regroup.apply_layout(plan, inbox, root, layout)
 

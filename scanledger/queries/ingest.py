@@ -110,8 +110,8 @@ def stamp_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = _series_batch(export).select("seriesinstanceuid", F.lit(True).alias("reported")).distinct()
     rows = export["series"].join(reported, "seriesinstanceuid", "full")
     action = F.when(F.col("series_id").isNull(), merge.INSERTED).when(F.col("reported"), merge.UPDATED)
-    judged = rows.select("seriesinstanceuid", action.otherwise(merge.KEPT).alias("action"), "date_created", "date_modified")
-    return merge.stamp_audit_columns(judged, AS_OF)
+    stamped = merge.stamp_audit_columns(rows.withColumn("action", action.otherwise(merge.KEPT)), AS_OF)
+    return stamped.select("seriesinstanceuid", "action", "date_created", "date_modified")
 
 
 def sync_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def validation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' state as a validation run would leave it. Nothing is written."""
     export, verdicts = Export(spark, data_dir), reconcile_slices(spark, data_dir)
-    return validation.set_validation_status(export["series"], export["studies"], verdicts, AS_OF).select(*_STATE_COLUMNS)
+    series = validation.set_validation_status(export["series"], export["studies"], verdicts, AS_OF)
+    return series.select(*_STATE_COLUMNS)
 
 
 def validate_slices(spark: SparkSession, data_dir: str) -> DataFrame:

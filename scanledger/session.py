@@ -1,9 +1,12 @@
 """The Spark session settings that the jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets longer methods instead of compiling them, so have Spark split such code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a stream generates more than the default 100 classes, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,5 +31,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost Spark cannot tell from its bytes, such as lists of paths."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+    return max(spark.sparkContext.defaultParallelism, _chosen_partitions(spark) or 1)
+
+
+@contextmanager
+def shuffles_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Use one shuffle partition per core, unless the session has chosen a number.
+
+    A stream keeps the number that it first starts with as its number of state stores, and every store
+    writes files in every batch. Adaptive execution cannot shrink Spark's default of 200 there.
+    """
+    if _chosen_partitions(spark):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
+
+
+def _chosen_partitions(spark: SparkSession) -> int | None:
+    """The session's shuffle partitions if they were set, or if the present cores say nothing about later ones."""
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    is_set = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS)) if is_set or is_elastic else None

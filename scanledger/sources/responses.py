@@ -41,7 +41,8 @@ def read_response_lines(spark: SparkSession, path: str) -> DataFrame:
     whole = F.col("unparsed").isNull() & (F.size("objects") == 1)
     for name in REQUIRED_FIELDS:
         whole &= response[name].isNotNull()
-    return objects.select("file", "line", whole.alias("whole"), *[response[name].alias(name) for name in RESPONSES.names])
+    fields = [response[name].alias(name) for name in RESPONSES.names]
+    return objects.select("file", "line", whole.alias("whole"), *fields)
 
 
 def response_line() -> Column:

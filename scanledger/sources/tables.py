@@ -111,11 +111,12 @@ class Table(Versioned):
         return any(folder.endswith(f"-{label}") for folder in self.current_folders()[-1:])
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
-        if not paths:
+        if paths:
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            return reader.parquet(*paths)
+        if self.schema is None:
             raise FileNotFoundError(f"no version of {self.path} has been written")
-        return self.spark.read.parquet(*paths)
+        return empty_frame(self.spark, self.schema)
 
 
 def _is_whole(folder: str) -> bool:

@@ -74,8 +74,8 @@ def _walk(uri: str, budget: int, folders: Iterator[Record]) -> Iterator[Record]:
             if name.endswith(PARTIAL_SUFFIX):
                 continue
             path = posixpath.join(folder, name)
-            length = 0 if is_dir else size
-            yield {"path": path, "is_dir": is_dir, "length": length, "modified_at": modified_ns // 1000, "unvisited": False}
+            length, modified_at = 0 if is_dir else size, modified_ns // 1000
+            yield {"path": path, "is_dir": is_dir, "length": length, "modified_at": modified_at, "unvisited": False}
             budget -= 1
             if is_dir and budget > 0:
                 queue.append(path)
@@ -94,7 +94,8 @@ def list_image_files(
 
 def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     """The files of an inbox folder as a file table. A file was received when it was last modified."""
-    return list_tree(spark, root).filter(~F.col("is_dir")).select("path", F.col("modified_at").alias("received_at"), "root")
+    files = list_tree(spark, root).filter(~F.col("is_dir"))
+    return files.select("path", F.col("modified_at").alias("received_at"), "root")
 
 
 def read_headers(files: DataFrame) -> DataFrame:

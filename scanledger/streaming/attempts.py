@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scanledger.operators.keyed import stack
+from scanledger.operators.keyed import restrict_to, stack
 from scanledger.operators.link import transfer_windows
 from scanledger.operators.status import MAX_RETRIES
 from scanledger.schemas import DROPPED, FINISHED, FLAG, LONG, TEXT, TIME, struct
 from scanledger.scratch import materialize
 from scanledger.streaming.job import StreamJob
 
-WINDOWS = struct(window_start=TIME, window_end=TIME, worker=TEXT, attempts=LONG, finished=LONG, failed=LONG, images=LONG)
+WINDOWS = struct(
+    window_start=TIME, window_end=TIME, worker=TEXT, attempts=LONG, finished=LONG, failed=LONG, images=LONG
+)
 BUDGETS = struct(
     seriesinstanceuid=TEXT, dropped=LONG, finished=FLAG, first_drops=ArrayType(struct(seq=LONG, started_at=TIME))
 )
@@ -69,8 +71,7 @@ class RetryBudgetStream(StreamJob):
             (~was_dropped).alias("finished"),
             F.when(was_dropped, F.array(F.struct("seq", "started_at"))).alias("first_drops"),
         )
-        touched = attempts.select("seriesinstanceuid").distinct()
-        parts = stack(self.budgets.read().join(touched, "seriesinstanceuid", "left_semi"), arrived)
+        parts = stack(restrict_to(self.budgets.read(), attempts, "seriesinstanceuid"), arrived)
 
         counts = parts.groupBy("seriesinstanceuid").agg(
             F.sum("dropped").alias("dropped"), F.bool_or("finished").alias("finished")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators.files import frames, readable_images
-from scanledger.operators.keyed import join_summary, stack
+from scanledger.operators.keyed import restrict_to, stack
 from scanledger.operators.placement import ingest_routes, ingest_winners
 from scanledger.operators.records import require_keys
 from scanledger.schemas import INT, LONG, TEXT, TIME, struct
@@ -63,12 +63,14 @@ class SliceCountStream(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.instances.amend(batch).select("seriesinstanceuid").distinct()
+        changed = self.instances.amend(batch)
         counts = (
-            join_summary(self.instances.read(), touched, "seriesinstanceuid", "left_semi")
+            restrict_to(self.instances.read(), changed, "seriesinstanceuid")
             .groupBy("seriesinstanceuid")
             .agg(
-                F.count("*").alias("instances"), F.sum("frames").alias("slices"), F.max("arrived_at").alias("last_arrival")
+                F.count("*").alias("instances"),
+                F.sum("frames").alias("slices"),
+                F.max("arrived_at").alias("last_arrival"),
             )
         )
         expected = self.series.read().select("seriesinstanceuid", F.col("numberofimages").alias("expected"))

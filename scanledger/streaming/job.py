@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from scanledger.session import shuffles_sized_to_cluster
 from scanledger.sources.tables import Table
 
 Clock = Callable[[], datetime]
@@ -28,14 +29,15 @@ class StreamJob(ABC):
         """Run a batch every `interval`, such as "1 minute"; without one, stop when the source is drained."""
         self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(source)
             .writeStream.outputMode("update")
             .foreachBatch(self.commit)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with shuffles_sized_to_cluster(self.spark):
+            return writer.start()
 
     def drain(self, source: DataFrame) -> DataFrame:
         """Take in all that has landed, and return the `result`."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from scanledger.functions.names import DELIMITER
 from scanledger.operators.archives import archives_due
-from scanledger.operators.keyed import join_summary
+from scanledger.operators.keyed import restrict_to, skew_join
 from scanledger.operators.progress import complete_patients, download_progress
 from scanledger.operators.status import NETWORK_TIMEOUT, apply_statuses, latest_events, transfer_timeouts, with_statuses
 from scanledger.schemas import COMPLETE, DOUBLE, FLAG, LONG, STATUS_EVENTS, TEXT, TIME, struct
@@ -16,6 +16,7 @@ from scanledger.sources.catalog import Catalog
 from scanledger.streaming.job import Clock, StreamJob
 
 PROGRESS = struct(patient_id=TEXT, total_series=LONG, series_downloaded=LONG, percentage_downloaded=DecimalType(5, 2))
+COMPLETIONS = struct(seriesinstanceuid=TEXT, status=TEXT)
 ANNOUNCEMENTS = struct(patient_id=TEXT, total_series=LONG, archive_name=TEXT, by_events=FLAG)
 PAIRS = struct(
     start_seq=LONG, seriesinstanceuid=TEXT, started_at=TIME, completed_at=TIME, wait_seconds=DOUBLE, timed_out=FLAG
@@ -53,11 +54,9 @@ class DownloadStatusStream(LatestEventStream):
 
     def result(self) -> DataFrame:
         """Each series' status, and the event that it comes from."""
-        return (
-            self.series.read()
-            .join(self.latest.read(), "seriesinstanceuid", "left")
-            .select("seriesinstanceuid", "download_status", F.col("ts").alias("status_ts"), F.col("seq").alias("status_seq"))
-        )
+        events = self.latest.read().withColumnsRenamed({"ts": "status_ts", "seq": "status_seq"})
+        joined = self.series.read().join(events, "seriesinstanceuid", "left")
+        return joined.select("seriesinstanceuid", "download_status", "status_ts", "status_seq")
 
 
 class DownloadProgressStream(LatestEventStream):
@@ -88,7 +87,7 @@ class ArchivesDueStream(StreamJob):
         self.catalog = catalog
         self.archives = archives
         self.delimiter = delimiter
-        self.completed = self.table("completed_series", struct(seriesinstanceuid=TEXT, status=TEXT), ["seriesinstanceuid"])
+        self.completed = self.table("completed_series", COMPLETIONS, ["seriesinstanceuid"])
         self.announcements = self.table("announcements", ANNOUNCEMENTS, ["archive_name"])
 
     def prepare(self) -> None:
@@ -113,10 +112,9 @@ class ArchivesDueStream(StreamJob):
 def _progress_of_owners(catalog: Catalog, changed: DataFrame, statuses: DataFrame) -> DataFrame:
     """The progress of the patients who own a `changed` series, with `statuses` in place of the catalog's."""
     patients, studies, series = catalog.read()
-    study_ids = series.join(changed, "seriesinstanceuid", "left_semi").select("studyid").distinct()
-    owners = studies.join(study_ids, "studyid", "left_semi").select("patient_id").distinct()
-    their_studies = studies.join(owners, "patient_id", "left_semi")
-    their_series = series.join(their_studies.select("studyid").distinct(), "studyid", "left_semi")
+    changed_studies = restrict_to(studies, series.join(changed, "seriesinstanceuid", "left_semi"), "studyid")
+    their_studies = restrict_to(studies, changed_studies, "patient_id")
+    their_series = restrict_to(series, their_studies, "studyid")
     return download_progress(patients, their_studies, with_statuses(their_series, statuses))
 
 
@@ -138,7 +136,7 @@ class TransferTimeoutStream(StreamJob):
         stretches = arrived.groupBy("seriesinstanceuid").agg(
             (F.min("ts") - self.timeout).alias("first_start"), F.max("ts").alias("last_start")
         )
-        nearby = join_summary(self.log.read(), stretches, "seriesinstanceuid", "inner").filter(
+        nearby = skew_join(self.log.read(), stretches, "seriesinstanceuid", "inner").filter(
             F.col("ts").between(F.col("first_start"), F.col("last_start") + self.timeout)
             & ((F.col("status") == COMPLETE) | (F.col("ts") <= F.col("last_start")))
         )

@@ -94,7 +94,15 @@ def open_sequence(tag, content, explicit=True, form=b"SQ"):
 
 
 def image(
-    patient_id="P", description="Scan", uid="s1", instance="i1", frames=None, syntax=EXPLICIT, utf8=True, extra=b"", pixels=b"px"
+    patient_id="P",
+    description="Scan",
+    uid="s1",
+    instance="i1",
+    frames=None,
+    syntax=EXPLICIT,
+    utf8=True,
+    extra=b"",
+    pixels=b"px",
 ):
     """A DICOM file. A tag that is None is left out; `extra` goes in before the patient id."""
     explicit = syntax != IMPLICIT
@@ -136,7 +144,9 @@ def members(path):
 
 def rows(table, *columns):
     """The rows as a sorted list of tuples."""
-    return sorted(map(tuple, table.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(
+        map(tuple, table.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row]
+    )
 
 
 def run_sql(export, statement):
@@ -151,8 +161,12 @@ def assert_same_table(actual, expected):
 
     def bag(table):
         records = zip(*[column.to_pylist() for column in table.columns])
-        return Counter(tuple(f"{value:.10g}" if isinstance(value, float) else value for value in row) for row in records)
+        return Counter(
+            tuple(f"{value:.10g}" if isinstance(value, float) else value for value in row) for row in records
+        )
 
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert (sorted(surplus, key=str)[:3], sorted(missing, key=str)[:3]) == ([], [])

@@ -10,9 +10,32 @@ from datetime import datetime, timedelta
 from scanledger.operators.records import ACQUISITION_TAGS
 from tests import builders as b
 
-PATIENTS = ["0001-A", "0002-B", "0002-B/x", " 616-C", "-123-D", "", "PHANTOM", '0003-"q",', *[f"01{n:02}-P" for n in range(24)]]
+PATIENTS = [
+    "0001-A",
+    "0002-B",
+    "0002-B/x",
+    " 616-C",
+    "-123-D",
+    "",
+    "PHANTOM",
+    '0003-"q",',
+    *[f"01{n:02}-P" for n in range(24)],
+]
 STRANGERS = ["0009-NEW", "4999-NEW", "5000-X", "ABCD-12", "0042-", "00042-A", "12\t3-A", "+ 12-A", "LISTED", None]
-DESCRIPTIONS = ["Scout", "Head CT", " Scout", "", None, "w/o", "../up", "/abs", "Cráneo", "Cráneo", 'a,"b"\r\nc', "é" * 130]
+DESCRIPTIONS = [
+    "Scout",
+    "Head CT",
+    " Scout",
+    "",
+    None,
+    "w/o",
+    "../up",
+    "/abs",
+    "Cráneo",
+    "Cráneo",
+    'a,"b"\r\nc',
+    "é" * 130,
+]
 STUDY_IDS = ["1", "007", "7", " 1", "NA", "", 'x,"y"\n', "9" * 70]
 STATUSES = ["complete"] * 7 + [None, "", "in_progress", " "]
 INTEGERS = ["3", " 4 ", "+2", "-1", "0", "", "many", "2147483648", "1.0", "5\n", "٣", None]
@@ -61,7 +84,9 @@ class _Generator(random.Random):
         return value if self.random() < 0.8 else self.choice(others)
 
     def moment(self):
-        return START + timedelta(days=self.choice([0, 0, 0, 2, 112]), seconds=self.randrange(40) * self.choice([30, 100.5]))
+        return START + timedelta(
+            days=self.choice([0, 0, 0, 2, 112]), seconds=self.randrange(40) * self.choice([30, 100.5])
+        )
 
     def log(self, make, size):
         entries = [make(seq) for seq in range(size)]
@@ -127,7 +152,10 @@ class _Generator(random.Random):
             **dict.fromkeys(["StudyDate", "SeriesDate"], self.choice(DATES)),
             **dict.fromkeys(["StudyTime", "SeriesTime"], self.choice(TIMES)),
         }
-        parents = {"STUDY": self.mostly(known["patient_id"], STRANGERS), "SERIES": self.choice([*self.study_uids, None])}
+        parents = {
+            "STUDY": self.mostly(known["patient_id"], STRANGERS),
+            "SERIES": self.choice([*self.study_uids, None]),
+        }
         status = self.mostly(b.MATCH, [0xFF01, 0, 0, 0, 0xA700])
         sent = {key: value for key, value in tags.items() if value is not None or seq % 2}
         entry = b.response(seq, level, parents.get(level), status, self.randrange(3))
@@ -137,7 +165,13 @@ class _Generator(random.Random):
         started = self.moment()
         seconds = self.choice([-1, 0, 0.000001, 0.5, 30, 45, 60, 4000, 200_000, None])
         uid = self.hot(self.series_uids)
-        outcomes = ["dropped"] * 4 + ["refused"] if uid == "nodot" else ["finished", "dropped", "refused", "refused", "odd"]
+        outcomes = ["dropped"] * 4 + ["refused"] if uid == "nodot" else [
+            "finished",
+            "dropped",
+            "refused",
+            "refused",
+            "odd",
+        ]
         return b.attempt(
             seq,
             uid,
@@ -159,7 +193,9 @@ class _Generator(random.Random):
         for number in range(400):
             series = self.hot(self.series)
             owner, description = owners.get(series["studyinstanceuid"]), series["seriesdescription"]
-            segments = [part for part in f"{owner}/{description}".split("/") if part not in ("", "..") and len(part) < 99]
+            segments = [
+                part for part in f"{owner}/{description}".split("/") if part not in ("", "..") and len(part) < 99
+            ]
             for depth in range(len(segments)):
                 folder = "/".join(segments[: depth + 1])
                 entries[folder] = b.stored(f"{folder}/", length=4096)
@@ -170,7 +206,9 @@ class _Generator(random.Random):
                 modified_at=self.moment(),
                 patient_id=self.mostly(owner, [None, "", "..", "0001-A"]),
                 seriesdescription=self.mostly(description, DESCRIPTIONS),
-                seriesinstanceuid=self.mostly(series["seriesinstanceuid"], [*self.series_uids[:4], "", None, "unknown"]),
+                seriesinstanceuid=self.mostly(
+                    series["seriesinstanceuid"], [*self.series_uids[:4], "", None, "unknown"]
+                ),
                 sopinstanceuid=self.mostly(f"i{number}", ["i0", "i1", "", None]),
                 instance_number=self.choice([None, 2**31 - 1, *range(8)] + [1, 2, 3] * 9),
                 number_of_frames=self.mostly(None, [0, 1, 1, 3]),

@@ -57,7 +57,9 @@ def test_an_archive_joined_from_segments_equals_its_files(spark, tmp_path):
     chance = random.Random(5)
     files = {f"P/sé {n % 7}/{n}.dcm": chance.randbytes(chance.randrange(900)) * 3 for n in range(200)}
     files["P/large.dcm"] = chance.randbytes(3_000_000)
-    packed = b.frame(spark, "stored_files", *[b.stored(path, content=data, length=len(data)) for path, data in files.items()])
+    packed = b.frame(
+        spark, "stored_files", *[b.stored(path, content=data, length=len(data)) for path, data in files.items()]
+    )
     packed = packed.withColumn("archive_name", F.lit("P.zip"))
 
     counts = write_zips(packed.select("archive_name").distinct(), packed, str(tmp_path), segment_bytes=200_000)

@@ -47,7 +47,9 @@ def test_linking_by_study_uid_keeps_patients_apart(catalog):
 def test_repeated_and_null_keys_are_breaches(spark):
     patients = b.frame(spark, "patients", b.patient("A"), b.patient("A"), b.patient(None))
     studies = b.frame(spark, "studies", b.study("u", "A", studyid="1"), b.study("u", None, studyid="2"))
-    series = b.frame(spark, "series", b.series(1, None), b.series(1, None, seriesinstanceuid=None), b.series(None, None))
+    series = b.frame(
+        spark, "series", b.series(1, None), b.series(1, None, seriesinstanceuid=None), b.series(None, None)
+    )
     assert rows(check_constraints(patients, studies, series).distinct().drop("waiting")) == [
         ("patients", None, "null_key", "patient_id"),
         ("patients", "A", "duplicate_key", "patient_id"),

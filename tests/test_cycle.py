@@ -21,7 +21,9 @@ def export(spark, tmp_path):
     responses = [
         b.response(1, "PATIENT", PatientID="0001-A"),
         b.response(2, "STUDY", "0001-A", StudyInstanceUID="st", StudyID="1"),
-        b.response(3, "SERIES", "st", SeriesInstanceUID="s1", SeriesDescription="Scan", NumberOfSeriesRelatedInstances="2"),
+        b.response(
+            3, "SERIES", "st", SeriesInstanceUID="s1", SeriesDescription="Scan", NumberOfSeriesRelatedInstances="2"
+        ),
     ]
     attempts = [b.attempt(1, "s1", "finished")]
     return Export(spark, b.write_export(tmp_path / "export", responses=responses, transfer_attempts=attempts))

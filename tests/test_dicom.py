@@ -57,7 +57,13 @@ def test_a_cut_matters_only_before_the_pixel_data():
 
 @pytest.mark.parametrize(
     "content",
-    [b"", b"plain text" * 30, bytes(128) + b"DICM", image(syntax=BIG_ENDIAN), image(extra=open_sequence(0x00081140, b"")[:-8])],
+    [
+        b"",
+        b"plain text" * 30,
+        bytes(128) + b"DICM",
+        image(syntax=BIG_ENDIAN),
+        image(extra=open_sequence(0x00081140, b"")[:-8]),
+    ],
     ids=["empty", "text", "no syntax", "big-endian", "unclosed sequence"],
 )
 def test_other_files_are_unreadable(content):

@@ -36,7 +36,9 @@ def exact(export, query):
 
 
 def test_census_is_within_five_percent(spark, any_export):
-    distinct = ", ".join(f"count(DISTINCT nullif({tag}, ''))" for tag in ("patient_id", "seriesinstanceuid", "sopinstanceuid"))
+    distinct = ", ".join(
+        f"count(DISTINCT nullif({tag}, ''))" for tag in ("patient_id", "seriesinstanceuid", "sopinstanceuid")
+    )
     truth = exact(
         any_export,
         f"""SELECT coalesce(month, 'all'), count(*), sum(length), {distinct}
@@ -87,7 +89,9 @@ def test_transfer_times_beat_the_median_without_seeing_held_out_durations(spark,
     actual, predicted = np.array(rows(predictions.filter("role = 'test'"), "actual_seconds", "predicted_seconds")).T
     assert np.abs(actual - predicted).mean() <= 0.75 * np.abs(actual - np.median(actual)).mean()
 
-    attempts = sample["transfer_attempts"].join(sample["series"].select("seriesinstanceuid", "series_id"), "seriesinstanceuid")
+    attempts = sample["transfer_attempts"].join(
+        sample["series"].select("seriesinstanceuid", "series_id"), "seriesinstanceuid"
+    )
     slower = F.col("started_at") + (F.col("ended_at") - F.col("started_at")) * F.when(is_held_out(), 9).otherwise(1)
     blind = predict_transfer_time(sample["series"].repartition(5), attempts.withColumn("ended_at", slower))
     assert rows(blind.drop("actual_seconds")) == rows(predictions.drop("actual_seconds"))
@@ -113,9 +117,12 @@ def test_predictions_stay_in_range_on_odd_rows(spark, hostile_export):
     assert risks and all(0 <= risk <= 1 for (risk,) in risks)
 
 
-def test_a_model_needs_something_to_learn_from(spark):
-    with pytest.raises(ValueError, match="to learn from"):
-        predict_body_part(b.frame(spark, "series", b.series(5, "st", bodypartexamined="HEAD"), b.series(6, "st")))
+def test_models_answer_without_anything_to_learn_from(spark):
+    held_out = b.series(5, "st", bodypartexamined="HEAD", download_status="complete", validation="failed")
+    series, attempts = b.frame(spark, "series", held_out, b.series(6, "st")), b.frame(spark, "transfer_attempts")
+    assert rows(predict_body_part(series)) == [(5, "test", "HEAD", None, 0.0), (6, "unlabelled", None, None, 0.0)]
+    assert rows(predict_transfer_time(series, attempts)) == [(6, "pending", None, 3000.0)]
+    assert rows(predict_validation_failure(series, attempts)) == [(5, "test", True, 0.5)]
 
 
 def test_families_are_tight_and_independent_of_partitioning(spark, any_export):

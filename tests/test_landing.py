@@ -22,7 +22,17 @@ def line(seq, **changes):
 def test_broken_lines_are_kept_apart_and_a_rerun_adds_nothing(spark, tmp_path):
     # Made-up deliveries, damaged on purpose.
     cut = line(3)[:40]
-    broken = [cut, cut, line(4) + line(5), f"{line(6)},{line(7)}", line(8, tags=5), line(None), f"[{line(9)}]", "null", ""]
+    broken = [
+        cut,
+        cut,
+        line(4) + line(5),
+        f"{line(6)},{line(7)}",
+        line(8, tags=5),
+        line(None),
+        f"[{line(9)}]",
+        "null",
+        "",
+    ]
     landing = write_tree(tmp_path / "in", {"a.jsonl": "\n".join([line(1), *broken, line(1), line(2) + "\r"]).encode()})
     for _ in range(2):
         counts = load_landed_responses(spark, landing, f"{tmp_path}/table", f"{tmp_path}/quarantine")
@@ -61,9 +71,16 @@ def test_a_text_key_is_read_in_even_ranges(database):
 def test_an_import_seeds_a_catalog(spark, database, tmp_path):
     import_catalog_database(database, f"{tmp_path}/seed")
     patients, studies, series = Catalog(spark, f"{tmp_path}/catalog", seed=f"{tmp_path}/seed").read()
-    assert rows(patients, "patient_id", "date_created")[:2] == [(None, None), ("o'0", datetime(2024, 1, 1, 10, 0, 0, 500_000))]
+    assert rows(patients, "patient_id", "date_created")[:2] == [
+        (None, None),
+        ("o'0", datetime(2024, 1, 1, 10, 0, 0, 500_000)),
+    ]
     assert (patients.count(), studies.count()) == (41, 0)
-    assert rows(series, "series_id", "modality", "kvp") == [(1, "CT", None), (2, "CT", None), (2_000_000_000, "MR", None)]
+    assert rows(series, "series_id", "modality", "kvp") == [
+        (1, "CT", None),
+        (2, "CT", None),
+        (2_000_000_000, "MR", None),
+    ]
 
 
 def test_chosen_columns_of_a_view_are_imported(database, tmp_path):

@@ -121,7 +121,9 @@ def test_progress_rises_and_falls(catalog, landing, state):
 def test_an_archive_is_announced_once_in_the_batch_that_completes_it(spark, catalog, landing, state):
     job, events = status.ArchivesDueStream(catalog, b.frame(spark, "archive_files"), state), landing("status_events")
     assert rows(job.drain(events.deliver(b.event(1, "s1", "complete"))), "patient_id") == [("DONE",)]
-    drain_with_repeat(job, events.deliver(b.event(2, "s1", "in_progress"), *[b.event(3, f"s{n}", "complete") for n in (2, 3)]))
+    drain_with_repeat(
+        job, events.deliver(b.event(2, "s1", "in_progress"), *[b.event(3, f"s{n}", "complete") for n in (2, 3)])
+    )
     everything_written = spark.read.parquet(*job.announcements.current_folders())
     assert rows(everything_written, "patient_id", "by_events") == [("DONE", False), ("P", True)]
 
@@ -147,7 +149,10 @@ def test_a_window_takes_rows_that_are_months_late(spark, landing, state):
     job, attempts = TransferWindowStream(spark, state), landing("transfer_attempts")
     job.drain(attempts.deliver(b.attempt(1, "s1", "finished"), b.attempt(2, "s1", "finished", started_at=NOW)))
     final = drain_with_repeat(job, attempts.deliver(b.attempt(1, "s1", "finished"), b.attempt(3, "s1", "dropped")))
-    assert rows(final, "window_start", "attempts", "failed")[:2] == [(BEFORE - timedelta(minutes=30), 2, 1), (BEFORE, 2, 1)]
+    assert rows(final, "window_start", "attempts", "failed")[:2] == [
+        (BEFORE - timedelta(minutes=30), 2, 1),
+        (BEFORE, 2, 1),
+    ]
 
 
 def test_only_a_newer_image_replaces_a_stored_one(spark, landing, state, tmp_path):
@@ -169,7 +174,9 @@ def test_a_copy_of_an_instance_adds_no_slices(catalog, landing, state):
 
 def test_the_line_converges_when_statuses_precede_series_and_images(catalog, landing, tmp_path):
     responses, events, inbox = map(landing, ("responses", "status_events", "inbox_files"))
-    line = AssemblyLine(catalog, Site.below(str(tmp_path)), Feeds(responses.stream, events.stream, inbox.stream), Cohort())
+    line = AssemblyLine(
+        catalog, Site.below(str(tmp_path)), Feeds(responses.stream, events.stream, inbox.stream), Cohort()
+    )
     events.deliver(*[b.event(number, f"s{number}", "complete") for number in (1, 2, 4)])
     inbox.deliver(b.received("a", b.image(instance="a")))
     line.transfer_pass()

@@ -24,7 +24,9 @@ def catalog(spark, tmp_path):
         tmp_path,
         patients=[b.patient("0001-A", patient_name="OLD"), b.patient("outsider")],
         studies=[b.study("st1", "0001-A", studyid="1")],
-        series=[b.series(40, "st1", studyid="1", numberofimages=3, download_status="complete", validation="failed", kvp=80.0)],
+        series=[
+            b.series(40, "st1", studyid="1", numberofimages=3, download_status="complete", validation="failed", kvp=80.0),
+        ],
     )
 
 
@@ -112,7 +114,9 @@ def test_synced_series_equal_their_statement_but_for_new_ids(request, spark, que
     assert by_id == sorted(by_id, key=lambda row: row[1]) and by_id[-1][1]
 
     without_new_ids = table.withColumn("series_id", F.when(F.col("action") != "inserted", F.col("series_id")))
-    b.assert_same_table(without_new_ids.toArrow(), b.run_sql(folder, statement("series_after_upsert")).select(table.columns))
+    b.assert_same_table(
+        without_new_ids.toArrow(), b.run_sql(folder, statement("series_after_upsert")).select(table.columns)
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -122,5 +126,7 @@ def test_study_counts_are_written_most_frequent_first(spark, tmp_path):
     write_studies_csv(staged, f"{tmp_path}/dump")
     sync.diagnose_study_ids(spark, f"{tmp_path}/dump", f"{tmp_path}/counts")
     files = sorted(Path(tmp_path, "counts").rglob("part-*.csv"))
-    lines = [(line["StudyID"], line["Count"]) for file in files for line in csv.DictReader(file.read_text().splitlines())]
+    lines = [
+        (line["StudyID"], line["Count"]) for file in files for line in csv.DictReader(file.read_text().splitlines())
+    ]
     assert lines == [("a,b", "3"), ("NA", "2"), (" 1", "1"), ("007", "1"), ("7", "1")]

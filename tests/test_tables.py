@@ -72,7 +72,26 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
 
 def test_csv_keeps_any_text(spark, tmp_path):
     # Made-up values that CSV dialects tend to damage.
-    texts = [None, "", " ", " a ", "007", "NA", "null", '"', '""', 'a"b', "a\\", '\\"', "#x", "a,b", "a\r\nb", "\r", "\n", "é"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "007",
+        "NA",
+        "null",
+        '"',
+        '""',
+        'a"b',
+        "a\\",
+        '\\"',
+        "#x",
+        "a,b",
+        "a\r\nb",
+        "\r",
+        "\n",
+        "é",
+    ]
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     table = spark.createDataFrame([(text, moment, text) for text in texts], "a string, t timestamp_ntz, b string")
     assert rows(CsvReport(spark, str(tmp_path)).replace(table)) == rows(table)

@@ -1,5 +1,4 @@
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 
 import pytest

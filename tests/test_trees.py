@@ -82,7 +82,10 @@ def test_storing_twice_gives_the_same_tree(spark, tmp_path):
     for action in ("stored", "replaced"):
         manifest = store_instances(trees.list_inbox(spark, inbox), f"{tmp_path}/tree", f"{tmp_path}/manifest")
         assert rows(manifest, "src", "action") == [("a", action), ("b", "superseded"), ("c", action), ("d", "rejected")]
-        assert read_tree(tmp_path / "tree") == {"P/Scan/i1.dcm": FIRST, "P/Unknown_Series/i1.dcm": image(description=None)}
+        assert read_tree(tmp_path / "tree") == {
+            "P/Scan/i1.dcm": FIRST,
+            "P/Unknown_Series/i1.dcm": image(description=None),
+        }
 
 
 def test_a_blocked_destination_is_reported_and_fails_nothing(spark, tmp_path):

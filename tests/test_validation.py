@@ -72,9 +72,24 @@ def test_verdicts_by_series_follow_the_headers(catalog, index, tmp_path):
 def test_ranges_of_a_huge_expected_count_are_not_enumerated(spark):
     last = 2**31 - 1
     series = b.frame(spark, "series", downloaded(1, "x", last))
-    images = [b.stored(f"{n}.dcm", seriesinstanceuid="s1", instance_number=n) for n in (-1, 2, 3, 9)]
+    images = [b.stored(f"{n}.dcm", seriesinstanceuid="s1", instance_number=n) for n in (-1, 2, 3, 9, 64, 65, last - 1)]
     assert rows(validation.missing_instance_ranges(series, b.frame(spark, "stored_files", *images))) == [
         ("s1", 1, 1, 1),
         ("s1", 4, 8, 5),
-        ("s1", 10, last, last - 9),
+        ("s1", 10, 63, 54),
+        ("s1", 66, last - 2, last - 67),
+        ("s1", last, last, 1),
+    ]
+
+
+@pytest.mark.parametrize("last", [63, 64, 65, 128])
+def test_a_surplus_number_does_not_make_up_for_a_missing_one(spark, last):
+    series = b.frame(spark, "series", downloaded(1, "whole", last), downloaded(2, "shifted", last))
+    images = [
+        b.stored(f"{uid}/{n}.dcm", seriesinstanceuid=uid, instance_number=n + shift)
+        for shift, uid in enumerate(["s1", "s2"], 1)
+        for n in range(last)
+    ]
+    assert rows(validation.missing_instance_ranges(series, b.frame(spark, "stored_files", *images))) == [
+        ("s2", 1, 1, 1),
     ]
