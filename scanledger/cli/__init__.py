@@ -11,7 +11,10 @@ from scanledger.session import build_session
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
-        prog="scanledger", description="Catalog, store, validate and archive medical images."
+        prog="scanledger",
+        description="Catalog, store, validate and archive medical images.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():

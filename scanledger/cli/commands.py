@@ -17,7 +17,6 @@ from scanledger.plans import archive, cycle, landing, publish, regroup, sync, tr
 from scanledger.queries import archiving, catalog, downloads, images, ingest, research, slices, streams
 from scanledger.sources.database import Database
 from scanledger.sources.tables import Versioned, load, save
-from scanledger.sources.trees import list_tree
 from scanledger.sources.zips import list_archives
 from scanledger.streaming import status
 from scanledger.streaming.assembly_line import AssemblyLine, Feeds
@@ -34,7 +33,7 @@ CATALOG = ("catalog", "seed")
 RESPONSES = ("responses", "format")
 COHORT = ("allowlist", "cohort-limit")
 INBOX = ("inbox", "packed")
-SITE = ("downloads", "archives", "inventory", "state")
+SITE = (*CATALOG, *COHORT, "downloads", "archives", "delimiter", "inventory", "state")
 STREAM = ("source", "state", "every", "files-per-batch")
 
 
@@ -128,13 +127,11 @@ def store_instances(run: Run) -> None:
     transfer.store_instances(run.inbox(), run.args.downloads, run.args.output)
 
 
-@command(*CATALOG, "attempts", *INBOX, "downloads", "reports", "max-retries", "now")
+@command(*CATALOG, "attempts", *INBOX, "downloads", "reports", "max-retries", "include-stalled", "now")
 def transfer_series(run: Run) -> None:
     """Store the images of pending series and record how each transfer ended."""
-    args = run.args
-    transfer.transfer_series(
-        run.catalog(), run.attempts(), run.inbox(), args.downloads, args.reports, run.now(), args.max_retries
-    )
+    args, inputs = run.args, (run.catalog(), run.attempts(), run.inbox())
+    transfer.transfer_series(*inputs, args.downloads, args.reports, run.now(), args.max_retries, args.include_stalled)
 
 
 @command(*CATALOG, "events", "now")
@@ -155,10 +152,10 @@ def refresh_file_index(run: Run) -> None:
     upkeep.refresh_file_index(run.spark, run.args.source, run.args.output)
 
 
-@command(*CATALOG, "downloads", "index", "reports", "study-key", "now")
+@command(*CATALOG, "downloads", "reports", "study-key", "now")
 def validate_slices(run: Run) -> None:
     """Validate newly downloaded series by the slices in their folders."""
-    validate.validate_slices(run.catalog(), run.file_index(), run.args.reports, run.now(), run.args.study_key)
+    validate.validate_slices(run.catalog(), run.downloads(), run.args.reports, run.now(), run.args.study_key)
 
 
 @command(*CATALOG, "downloads", "index", "output", "now")
@@ -170,8 +167,8 @@ def validate_by_series(run: Run) -> None:
 @command(*CATALOG, "downloads", "archives", "delimiter", "output")
 def archive_patients(run: Run) -> None:
     """Write a zip for each complete patient who has none for their series count."""
-    tree = list_tree(run.spark, run.args.downloads)
-    archive.archive_patients(run.catalog(), tree, run.args.archives, run.args.output, delimiter=run.args.delimiter)
+    args = run.args
+    archive.archive_patients(run.catalog(), run.downloads(), args.archives, args.output, delimiter=args.delimiter)
 
 
 @command(*CATALOG, "inventory", "study-key", "now")
@@ -189,10 +186,10 @@ def regroup_images(run: Run) -> None:
         save(regroup.removable_sources(manifest, args.source, args.dest), args.removable)
 
 
-@command(*CATALOG, *SITE, *RESPONSES, *COHORT, "attempts", *INBOX, "now")
+@command(*SITE, *RESPONSES, "attempts", *INBOX, "include-stalled", "now")
 def full_cycle(run: Run) -> None:
     """Sync, transfer, validate, archive and publish. The same --now resumes a stopped run."""
-    cycle.full_cycle(run.catalog(), run.site(), run.responses(), run.attempts(), run.inbox(), run.cohort(), run.now())
+    cycle.full_cycle(run.site(), run.responses(), run.attempts(), run.inbox(), run.now(), run.args.include_stalled)
 
 
 @command(*CATALOG, *COHORT, *STREAM)
@@ -251,7 +248,7 @@ def stream_slice_counts(run: Run) -> None:
     _stream(run, SliceCountStream(run.catalog(), run.args.state), schemas.FILE_INDEX)
 
 
-@command(*CATALOG, *SITE, *COHORT, "responses", "events", "inbox", "every", "files-per-batch")
+@command(*SITE, "responses", "events", "inbox", "every", "files-per-batch")
 def concurrent_stages(run: Run) -> None:
     """Run catalog sync, transfer and archiving side by side on landing Parquet files, until SIGTERM or SIGINT."""
     args = run.args
@@ -260,7 +257,7 @@ def concurrent_stages(run: Run) -> None:
         events=read_landed(run.spark, args.events, schemas.STATUS_EVENTS, args.files_per_batch),
         inbox=read_landed(run.spark, args.inbox, schemas.INBOX_FILES, args.files_per_batch),
     )
-    line = AssemblyLine(run.catalog(), run.site(), feeds, run.cohort())
+    line = AssemblyLine(run.site(), feeds)
     if args.every is None:
         line.run()
         return

@@ -18,9 +18,11 @@ from scanledger.operators.worklist import BATCH_SIZE, SHARDS
 from scanledger.plans.cycle import Site
 from scanledger.plans.upkeep import refresh_file_index
 from scanledger.sources.catalog import Catalog
+from scanledger.sources.downloads import DownloadTree
+from scanledger.sources.listing import list_inbox
 from scanledger.sources.responses import FORMATS, read_responses
 from scanledger.sources.tables import load
-from scanledger.sources.trees import index_tree, list_inbox
+from scanledger.sources.trees import index_tree
 
 
 def _tag(text: str) -> tuple[str, Tag]:
@@ -61,6 +63,7 @@ OPTIONS = {
     "events": {"help": "Parquet log of status events"},
     "requests": {"help": "Parquet table of delete requests"},
     "max-retries": {"help": "dropped attempts that a series may have", "type": _positive, "default": MAX_RETRIES},
+    "include-stalled": {"help": "also take up series left in progress", "action": "store_true", "default": False},
     "size": {"help": "series per batch", "type": _positive, "default": BATCH_SIZE},
     "shards": {"help": "number of workers", "type": _positive, "default": SHARDS},
     "inbox": {"help": "received image files"},
@@ -109,7 +112,11 @@ class Run:
         return Catalog(self.spark, self.args.catalog, self.args.seed)
 
     def site(self) -> Site:
-        return Site(self.args.downloads, self.args.archives, self.args.inventory, self.args.state)
+        folders = self.args.archives, self.args.inventory, self.args.state
+        return Site(self.catalog(), self.downloads(), *folders, self.cohort(), self.args.delimiter)
+
+    def downloads(self) -> DownloadTree:
+        return DownloadTree(self.args.downloads)
 
     def cohort(self) -> Cohort:
         allowlist = load(self.spark, self.args.allowlist, schemas.COHORT_ALLOWLIST) if self.args.allowlist else None

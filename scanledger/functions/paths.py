@@ -28,11 +28,6 @@ def folder_of(path: ColumnOrName) -> Column:
     return F.substring(as_column(path).cast("binary"), 1, length).cast("string")
 
 
-def top_folder_of(path: ColumnOrName) -> Column:
-    """The first segment of a path."""
-    return F.substring_index(path, "/", 1)
-
-
 def depth_of(folder: ColumnOrName) -> Column:
     """The number of segments; 0 for the root ''."""
     return F.when(as_column(folder) == "", 0).otherwise(F.size(F.split(folder, "/")))

@@ -1,5 +1,6 @@
 """Maps hand-typed series descriptions to standard names."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +55,12 @@ def harmonize_descriptions(
 def _spellings(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     terms = [(facet, name, spellings) for facet, names in vocabulary.items() for name, spellings in names.items()]
     rows = [
-        (spelling, (rank, facet, name))
+        {"spelling": spelling, "rank": rank, "facet": facet, "name": name}
         for rank, (facet, name, spellings) in enumerate(terms)
         for spelling in spellings.split()
     ]
-    return spark.createDataFrame(rows, "spelling string, term struct<rank: int, facet: string, name: string>")
+    term = F.struct("rank", "facet", "name").alias("term")
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).select("spelling", term)
 
 
 def _with_terms(words: DataFrame, spellings: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def upsert(
     known = _overwrite(table, winners.drop(*insert_only), key).withColumn(
         "action", F.when(F.col("updated"), UPDATED).otherwise(KEPT)
     )
-    new = complete_new(winners.join(table, key, "left_anti")).withColumn("action", F.lit(INSERTED))
+    # Spark would push an anti join below the aggregate, and then read the batch twice instead of reusing it.
+    unknown = winners.join(table.select(key, F.lit(True).alias("_known")), key, "left").filter(F.col("_known").isNull())
+    new = complete_new(unknown).withColumn("action", F.lit(INSERTED))
     return stamp_audit_columns(stack(known, new), now).select(*table.columns, "action", "seq")
 
 

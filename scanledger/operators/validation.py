@@ -76,11 +76,8 @@ def validation_verdict(reconciled: DataFrame) -> DataFrame:
     return reconciled.withColumn("reason", reason).withColumn("verdict", F.when(failed, FAILED).when(passed, COMPLETE))
 
 
-def folder_verdicts(
-    patients: DataFrame, studies: DataFrame, series: DataFrame, index: DataFrame, study_key: str = STUDY_KEY
-) -> DataFrame:
-    """The verdict on every download folder that awaits validation."""
-    expected = expected_slices(patients, studies, series, study_key)
+def folder_verdicts(expected: DataFrame, index: DataFrame) -> DataFrame:
+    """The verdict on each folder of `expected_slices`, by the files that the index has in it."""
     return validation_verdict(reconcile_slices(expected, downloaded_slices(index)))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ STALL_AFTER = timedelta(days=1)
 
 # So many of the heaviest patients are placed one by one. Each of the others has under 0.5% of the load.
 PLACED_SINGLY = 200
+_PLACEMENTS = pa.schema({"patient_id": pa.string(), "shard": pa.int32()})
 
 
 def pending_download(series: DataFrame, include_stalled: bool = False) -> DataFrame:
@@ -73,8 +75,8 @@ def balanced_download_shards(worklist: DataFrame, shards: int = SHARDS) -> DataF
     for patient_id, load in patients.orderBy(F.desc("load"), "patient_id").take(PLACED_SINGLY):
         lightest = loads.index(min(loads))
         loads[lightest] += load
-        placed.append((patient_id, lightest))
-    heavy = worklist.sparkSession.createDataFrame(placed, "patient_id string, shard int")
+        placed.append({"patient_id": patient_id, "shard": lightest})
+    heavy = worklist.sparkSession.createDataFrame(pa.Table.from_pylist(placed, _PLACEMENTS))
 
     unplaced_load = F.when(F.col("shard").isNull(), F.col("load"))
     line = with_running(

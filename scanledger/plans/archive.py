@@ -1,6 +1,6 @@
 """The archive run: one versioned zip for each fully downloaded patient."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.names import DELIMITER
@@ -8,43 +8,41 @@ from scanledger.operators import archives
 from scanledger.operators.keyed import stack
 from scanledger.scratch import materialize
 from scanledger.sources.catalog import COMPLETE_VIEW, Catalog
+from scanledger.sources.downloads import DownloadTree
 from scanledger.sources.tables import save
 from scanledger.sources.zips import list_archives, write_zips
 
 
 def archive_patients(
     catalog: Catalog,
-    index: DataFrame,
+    downloads: DownloadTree,
     archive_folder: str,
     manifest_path: str,
-    known_archives: DataFrame | None = None,
+    shipped: DataFrame | None = None,
     delimiter: str = DELIMITER,
 ) -> DataFrame:
     """Zip the folder of each complete patient who has no whole archive for their series count.
 
-    `index` is a file table of the download tree. `known_archives` lists zips that count although they
-    are not in `archive_folder`, such as those shipped to another site. Older versions stay.
+    Older versions stay. Returns the manifest, which has one row per due patient.
     """
-    orders = order_archives(catalog.scan(COMPLETE_VIEW), index, archive_folder, known_archives, delimiter)
-    return save(fill_orders(materialize(orders), index, archive_folder), manifest_path)
+    due = due_patients(catalog, existing_archives(catalog.spark, archive_folder, shipped), delimiter)
+    return save(write_archives(due, downloads, archive_folder), manifest_path)
 
 
-def order_archives(
-    complete: DataFrame,
-    index: DataFrame,
-    archive_folder: str,
-    known_archives: DataFrame | None = None,
-    delimiter: str = DELIMITER,
-) -> DataFrame:
-    """The archives to write now."""
-    existing = list_archives(complete.sparkSession, archive_folder)
-    if known_archives is not None:
-        existing = stack(existing, known_archives)
-    return archives.archive_orders(archives.archives_due(complete, existing, delimiter), index)
+def existing_archives(spark: SparkSession, archive_folder: str, shipped: DataFrame | None = None) -> DataFrame:
+    """The zips in the folder, and those in the listing `shipped`, which count although they lie elsewhere."""
+    present = list_archives(spark, archive_folder)
+    return present if shipped is None else stack(present, shipped)
+
+
+def due_patients(catalog: Catalog, existing: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    return archives.archives_due(catalog.scan(COMPLETE_VIEW), existing, delimiter).filter("due").drop("state", "due")
 
 
-def fill_orders(orders: DataFrame, index: DataFrame, archive_folder: str) -> DataFrame:
-    """Write the ordered zips and return their manifest."""
+def write_archives(due: DataFrame, downloads: DownloadTree, archive_folder: str) -> DataFrame:
+    """Write the zip of each due patient, and return them with its `outcome` and contents."""
+    files = downloads.files_below(due.select("patient_id"))
+    orders = materialize(archives.archive_orders(due, files))
     wanted = orders.filter(F.col("outcome") == archives.WRITTEN).select("patient_id", "archive_name")
-    zips = write_zips(wanted, archives.files_of_patients(index, wanted), archive_folder)
+    zips = write_zips(wanted, archives.files_of_patients(files, wanted), archive_folder)
     return archives.archive_manifest(orders, zips)

@@ -1,7 +1,6 @@
 """The full cycle: every batch stage in order, over one set of paths."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,83 +8,57 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import or_zero
 from scanledger.operators.archives import WRITTEN
-from scanledger.operators.cohort import Cohort
-from scanledger.operators.files import overlay
 from scanledger.operators.keyed import skew_join
 from scanledger.operators.progress import is_downloaded
-from scanledger.plans.archive import fill_orders, order_archives
+from scanledger.plans.archive import due_patients, existing_archives, write_archives
 from scanledger.plans.publish import publish_inventory
+from scanledger.plans.site import Site
 from scanledger.plans.sync import sync_catalog
 from scanledger.plans.transfer import transfer_series
-from scanledger.plans.upkeep import refresh_file_index
 from scanledger.plans.validate import validate_slices
 from scanledger.schemas import FAILED
-from scanledger.sources.catalog import COMPLETE_VIEW, Catalog
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Site:
-    """The folders of one installation, besides its catalog. `state` holds indexes, reports and checkpoints."""
-
-    downloads: str
-    archives: str
-    inventory: str
-    state: str
-
-    @classmethod
-    def below(cls, root: str) -> "Site":
-        return cls(*[f"{root}/{field.name}" for field in fields(cls)])
-
-
-@dataclass(frozen=True)
-class Holdings:
-    """What a site has besides its folders: an index of packed images, and a listing of zips kept elsewhere."""
-
-    files: DataFrame | None = None
-    archives: DataFrame | None = None
-
-    def with_files(self, index: DataFrame) -> DataFrame:
-        return index if self.files is None else overlay(self.files, index)
-
-
 def full_cycle(
-    catalog: Catalog,
     site: Site,
     responses: DataFrame,
     attempts: DataFrame,
     inbox: DataFrame,
-    cohort: Cohort,
     now: datetime,
-    holdings: Holdings = Holdings(),
+    include_stalled: bool = False,
 ) -> DataFrame:
     """Sync, transfer, validate, archive and publish. Returns each patient's state afterwards.
 
     `now` identifies the run. Called again with the same value, the cycle goes on with the first stage
     that had not finished. The run's reports lie in `<state>/runs/<now>`.
     """
-    spark = catalog.spark
+    catalog, spark = site.catalog, site.catalog.spark
     run = f"{site.state}/runs/{now:%Y-%m-%d_%H-%M-%S}"
-    index = Table(spark, f"{site.state}/file_index")
-    orders, manifest = Table(spark, f"{run}/archive_orders"), Table(spark, f"{run}/archive_manifest")
-
-    def stage(name: str, work: Callable[[], object]) -> None:
+    due, manifest = Table(spark, f"{run}/archives_due"), Table(spark, f"{run}/archive_manifest")
+
+    def transfer() -> None:
+        transfer_series(catalog, attempts, inbox, site.downloads.root, run, now, include_stalled=include_stalled)
+
+    def archive() -> None:
+        # The list is kept, or a restart would take this run's first zips for old ones and not report them.
+        if not due.is_written():
+            due.replace(due_patients(catalog, existing_archives(spark, site.archives, site.shipped), site.delimiter))
+        manifest.replace(write_archives(due.read(), site.downloads, site.archives))
+
+    stages: dict[str, Callable[[], object]] = {
+        "sync": lambda: sync_catalog(catalog, responses, site.cohort, f"{run}/staged_studies", now),
+        "transfer": transfer,
+        "validate": lambda: validate_slices(catalog, site.downloads, run, now),
+        "archive": archive,
+        "publish": lambda: publish_inventory(catalog, site.inventory, now),
+    }
+    for name, stage in stages.items():
         marker = Location(spark, f"{run}/{name}.done")
         if not marker.exists():
-            work()
+            stage()
             marker.touch()
-
-    stage("sync", lambda: sync_catalog(catalog, responses, cohort, f"{run}/staged_studies", now))
-    stage("transfer", lambda: transfer_series(catalog, attempts, inbox, site.downloads, run, now))
-    stage("index", lambda: refresh_file_index(spark, site.downloads, index.path))
-    files = holdings.with_files(index.read())
-    stage("validate", lambda: validate_slices(catalog, files, run, now))
-    # The orders are kept, or a restart would take this run's first zips for old ones and not report them.
-    complete = catalog.scan(COMPLETE_VIEW)
-    stage("order", lambda: orders.replace(order_archives(complete, files, site.archives, holdings.archives)))
-    stage("archive", lambda: manifest.replace(fill_orders(orders.read(), files, site.archives)))
-    stage("publish", lambda: publish_inventory(catalog, site.inventory, now))
     return _patient_states(*catalog.read(), manifest.read())
 
 

@@ -29,7 +29,7 @@ def store_instances(
     """
     routes = materialize(ingest_routes(read_headers(inbox)))
     winners = ingest_winners(routes).select("src", "dest")
-    existing = existing_destinations(winners, download_root) if index is None else index
+    existing = existing_destinations(routes, download_root) if index is None else index
     return save(ingest_manifest(routes, copy_files(winners, inbox, download_root), existing), manifest_path)
 
 
@@ -41,15 +41,16 @@ def transfer_series(
     reports: str,
     now: datetime,
     max_retries: int = status.MAX_RETRIES,
+    include_stalled: bool = False,
 ) -> DataFrame:
     """Store the images that arrived for pending series, then give those series their new status.
 
     The catalog is written last. A stopped run therefore leaves its series pending, and no series is ever
     complete without its images. Writes `worklist`, `refused_files` and `transfers` below `reports`, and
-    returns the last.
+    returns the last. `include_stalled` also takes up the series that an earlier run left in progress.
     """
     patients, studies, series = catalog.read()
-    pending = save(worklist.download_worklist(patients, studies, series), f"{reports}/worklist")
+    pending = save(worklist.download_worklist(patients, studies, series, include_stalled), f"{reports}/worklist")
 
     routes = materialize(ingest_routes(read_headers(inbox)))
     routes = flag_members(routes, "seriesinstanceuid", pending.select("seriesinstanceuid"), "wanted")
@@ -76,7 +77,7 @@ def _transfers(pending: DataFrame, series: DataFrame, outcomes: DataFrame, writt
         F.count("n_bytes").alias("files_stored"), F.sum("n_bytes").alias("bytes_stored")
     )
     new_status = F.when(F.col("status") != PENDING, F.col("status")).otherwise(F.col("download_status"))
-    old_statuses = worklist.pending_download(series).select("seriesinstanceuid", "download_status")
+    old_statuses = series.select("seriesinstanceuid", "download_status")
     return (
         pending.join(old_statuses, "seriesinstanceuid")
         .join(outcomes, "seriesinstanceuid", "left")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.paths import download_folder
 from scanledger.operators import validation
 from scanledger.operators.merge import update_rows
 from scanledger.operators.placement import ingest_routes, ingest_winners
@@ -12,12 +13,13 @@ from scanledger.operators.progress import STUDY_KEY
 from scanledger.scratch import materialize
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.csv_files import CsvReport
+from scanledger.sources.downloads import DownloadTree
 from scanledger.sources.tables import save
 from scanledger.sources.trees import copy_files, index_tree, read_headers
 
 
 def validate_slices(
-    catalog: Catalog, index: DataFrame, reports: str, now: datetime, study_key: str = STUDY_KEY
+    catalog: Catalog, downloads: DownloadTree, reports: str, now: datetime, study_key: str = STUDY_KEY
 ) -> DataFrame:
     """Validate the newly downloaded series folder by folder. Returns the series table with an `updated` flag.
 
@@ -25,7 +27,9 @@ def validate_slices(
     has its verdict is not looked at again. A run that reaches no verdict keeps the last `missing_slices`.
     """
     patients, studies, series = catalog.read()
-    verdicts = materialize(validation.folder_verdicts(patients, studies, series, index, study_key))
+    expected = validation.expected_slices(patients, studies, series, study_key)
+    index = downloads.headers_in(expected.select(download_folder("patient_id", "seriesdescription")))
+    verdicts = materialize(validation.folder_verdicts(expected, index))
     is_open = F.col("verdict").isNull()
     has_verdicts = not verdicts.filter(~is_open).isEmpty()
 

@@ -6,8 +6,10 @@ from scanledger.functions import names
 from scanledger.operators import archives
 from scanledger.operators.progress import download_progress
 from scanledger.plans import archive, cycle
+from scanledger.plans.site import Site
 from scanledger.queries.export import AS_OF, Export
 from scanledger.sources.catalog import COMPLETE_VIEW, register_views
+from scanledger.sources.downloads import DownloadTree
 from scanledger.streaming.assembly_line import AssemblyLine, Feeds
 
 
@@ -34,7 +36,8 @@ def archive_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the due zips and their manifest."""
     export = Export(spark, data_dir)
     folder, manifest = export.output("archives"), export.output("manifest")
-    return archive.archive_patients(export.catalog(), export["stored_files"], folder, manifest, export["archive_files"])
+    downloads = DownloadTree(index=export["stored_files"])
+    return archive.archive_patients(export.catalog(), downloads, folder, manifest, export["archive_files"])
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,27 +49,25 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage in order, from responses and raw images to archives and inventory. One row per patient."""
     export = Export(spark, data_dir)
-    return cycle.full_cycle(
-        export.catalog(),
-        cycle.Site.below(export.workspace),
-        export["responses"],
-        export["transfer_attempts"],
-        export["inbox_files"],
-        export.cohort(),
-        AS_OF,
-        cycle.Holdings(export["stored_files"], export["archive_files"]),
-    )
+    inputs = export["responses"], export["transfer_attempts"], export["inbox_files"]
+    return cycle.full_cycle(_site(export), *inputs, now=AS_OF)
 
 
 def concurrent_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run catalog sync, transfer and archiving side by side. One row per patient with series."""
     export = Export(spark, data_dir)
-    line = AssemblyLine(
-        export.catalog(),
-        cycle.Site.below(export.workspace),
-        Feeds(export.stream("responses"), export.stream("status_events"), export.stream("inbox_files")),
-        export.cohort(),
-        cycle.Holdings(export["stored_files"], export["archive_files"]),
-        clock=lambda: AS_OF,
+    feeds = Feeds(export.stream("responses"), export.stream("status_events"), export.stream("inbox_files"))
+    return AssemblyLine(_site(export), feeds, clock=lambda: AS_OF).run()
+
+
+def _site(export: Export) -> Site:
+    """A site in the workspace that starts with the export's catalog, stored files and archives."""
+    return Site(
+        catalog=export.catalog(),
+        cohort=export.cohort(),
+        downloads=DownloadTree(export.output("downloads"), export["stored_files"]),
+        archives=export.output("archives"),
+        inventory=export.output("inventory"),
+        state=export.output("state"),
+        shipped=export["archive_files"],
     )
-    return line.run()

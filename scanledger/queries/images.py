@@ -10,13 +10,13 @@ from scanledger.operators.keyed import stack
 from scanledger.plans import regroup, transfer, upkeep
 from scanledger.queries.export import Export
 from scanledger.scratch import materialize
-from scanledger.sources import trees
+from scanledger.sources import listing, trees
 from scanledger.sources.tables import save
 
 
 def list_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the inbox as a real folder tree, with its folders, hidden names and empty files."""
-    return trees.list_image_files(spark, Export(spark, data_dir).tree("inbox_files"))
+    return listing.list_image_files(spark, Export(spark, data_dir).tree("inbox_files"))
 
 
 def extract_image_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     export, layout = Export(spark, data_dir), placement.LENIENT
     inbox, root = export["inbox_files"].withColumn("is_dir", F.lit(False)), export.output("organized")
     routes = materialize(placement.layout_routes(trees.read_headers(inbox), layout))
-    plan = placement.resolve_layout_collisions(routes, trees.list_tree(spark, root, missing_ok=True), layout)
+    plan = placement.resolve_layout_collisions(routes, trees.existing_destinations(routes, root), layout)
     return regroup.apply_layout(plan, inbox, root, layout)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanledger.operators import validation
 from scanledger.plans import validate
 from scanledger.queries.export import AS_OF, Export
+from scanledger.sources.downloads import DownloadTree
 
 _STATE_COLUMNS = ("series_id", "seriesinstanceuid", "download_status", "validation", "date_modified", "updated")
 
@@ -26,8 +27,7 @@ def downloaded_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected beside stored slices for every folder awaiting validation, with the verdict and its reason."""
-    export = Export(spark, data_dir)
-    return validation.folder_verdicts(*export.hierarchy(), export["stored_files"])
+    return validation.folder_verdicts(expected_slices(spark, data_dir), Export(spark, data_dir)["stored_files"])
 
 
 def missing_slices_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def set_validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation run: write folder verdicts to the catalog and report the shortfalls."""
     export = Export(spark, data_dir)
-    series = validate.validate_slices(export.catalog(), export["stored_files"], export.output("reports"), AS_OF)
+    downloads = DownloadTree(index=export["stored_files"])
+    series = validate.validate_slices(export.catalog(), downloads, export.output("reports"), AS_OF)
     return series.select(*_STATE_COLUMNS)
 
 

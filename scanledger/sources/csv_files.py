@@ -1,7 +1,5 @@
 """CSV reports that keep text exactly: '' apart from null, padding, quotes, line breaks and leading zeros."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,7 +29,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST")
 
 
-@dataclass(frozen=True)
 class CsvReport(Versioned):
     """A report of which each run writes a new version, as a folder of CSV files with headers."""
 

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from itertools import islice
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scanledger.session import task_count
+
 Record = dict[str, Any]
 
 # A file is written under this suffix and renamed when whole. Listings leave such names out.
@@ -46,6 +48,17 @@ def map_records(
     return rows.mapInArrow(run, schema)
 
 
+def shared_out(files: DataFrame) -> DataFrame:
+    """Spread a file table over all cores: its rows may be small, but each stands for a file's worth of work.
+
+    Packed files are left where they are if they keep the cores busy there, which spares shuffling their bytes.
+    """
+    spark = files.sparkSession
+    if "content" in files.columns and files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return files
+    return files.repartition(task_count(spark), "path")
+
+
 def byte_columns(files: DataFrame) -> list[Column]:
     """`root` and `content` of a file table, with null for the one it lacks."""
     if not {"root", "content"} & set(files.columns):
@@ -56,6 +69,12 @@ def byte_columns(files: DataFrame) -> list[Column]:
     ]
 
 
+class Entry(NamedTuple):
+    is_dir: bool
+    size: int
+    modified_ns: int
+
+
 class Tree:
     """A folder on a mounted, Hadoop or cloud file system, given by its full URI."""
 
@@ -68,21 +87,26 @@ class Tree:
             scheme = "s3" if scheme == "s3a" else scheme
             self._files, self._base = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
-    def entries(self, folder: str) -> Iterator[tuple[str, bool, int, int]]:
-        """Name, whether it is a folder, size, and modification time in nanoseconds, of a folder's entries.
+    def entries(self, folder: str) -> Iterator[tuple[str, Entry]]:
+        """The names in a folder with what they are; none if there is no such folder.
 
         Mounted folders are streamed, so they may be of any size, and links to folders are not followed.
         """
         if not self._is_mounted:
-            for info in self._files.get_file_info(fs.FileSelector(self._full(folder))):
-                yield info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0
+            for info in self._files.get_file_info(fs.FileSelector(self._full(folder), allow_not_found=True)):
+                yield info.base_name, Entry(not info.is_file, info.size or 0, info.mtime_ns or 0)
             return
-        with os.scandir(self._full(folder)) as entries:
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._full(folder).encode()) as entries:
             for entry in entries:
-                is_folder = entry.is_dir(follow_symlinks=False)
+                is_dir = entry.is_dir(follow_symlinks=False)
                 with suppress(FileNotFoundError):
-                    if is_folder or entry.is_file():
-                        yield entry.name, is_folder, entry.stat().st_size, entry.stat().st_mtime_ns
+                    if is_dir or entry.is_file():
+                        status = entry.stat()
+                        yield entry.name.decode(errors="replace"), Entry(is_dir, status.st_size, status.st_mtime_ns)
+
+    def folder_entry(self, path: str) -> Entry | None:
+        info = self._files.get_file_info(self._full(path))
+        return Entry(True, 0, info.mtime_ns or 0) if info.type == fs.FileType.Directory else None
 
     def has_file(self, path: str) -> bool:
         return self._files.get_file_info(self._full(path)).is_file
@@ -90,12 +114,12 @@ class Tree:
     def is_blocked(self, path: str) -> bool:
         """Whether no file can be made at `path`, because it is a folder or lies below a file."""
         segments = path.split("/")
-        is_folder = self._files.get_file_info(self._full(path)).type == fs.FileType.Directory
-        return is_folder or any(self.has_file("/".join(segments[:depth])) for depth in range(1, len(segments)))
+        parents = ("/".join(segments[:depth]) for depth in range(1, len(segments)))
+        return self.folder_entry(path) is not None or any(map(self.has_file, parents))
 
     def open(self, path: str) -> BinaryIO:
         if self._is_mounted:
-            return open(self._full(path), "rb")
+            return open(self._full(path).encode(), "rb")
         return io.BufferedReader(self._files.open_input_file(self._full(path)), _BUFFER_BYTES)
 
     def make_folder(self, path: str) -> None:

@@ -1,19 +1,18 @@
 """Parquet tables that a stopped job cannot damage.
 
-Every write goes to a new numbered folder below the table's path and counts once Spark has put
-`_SUCCESS` there. Nothing is overwritten or removed, so a job can read a table while it writes the next
-version, and readers never see half of one. A table has one writer at a time.
+Every write goes to a new numbered folder below the table's path, and counts once that folder holds
+`_SUCCESS`. Nothing is overwritten or removed, so a job can read a table while it writes the next version,
+and readers never see half of one.
 """
 
 import re
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanledger.operators.keyed import latest_per_key
 from scanledger.sources.locations import Location
 
 # A keyed table is written whole again once it has so many amendments, which bounds the cost of a read.
@@ -21,25 +20,26 @@ MAX_AMENDMENTS = 16
 
 _VERSION = re.compile(r"v([0-9]{10})-.+")
 _WHOLE = "whole"
+_MARKER = "_SUCCESS"
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote a table after this one had read it. Nothing was lost, and the job can be run again."""
 
 
-@dataclass(frozen=True)
 class Versioned:
     """A folder of versions named `v<number>-<kind>`: whole copies, and the amendments that follow them."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
 
     def current_folders(self) -> list[str]:
         """The committed folders that make up the present state, oldest first."""
         folders = []
-        for folder in reversed(self._folders()):
-            if (Location(self.spark, folder) / "_SUCCESS").exists():
+        for name in reversed(self._names()):
+            folder = f"{self.path}/{name}"
+            if Location(self.spark, f"{folder}/{_MARKER}").exists():
                 folders.insert(0, folder)
                 if _is_whole(folder):
                     break
@@ -47,69 +47,86 @@ class Versioned:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
-        current = self.current_folders()
-        return [folder for folder in self._folders() if current and folder < current[0]]
+        current, folders = self.current_folders(), [f"{self.path}/{name}" for name in self._names()]
+        return [folder for folder in folders if current and folder < current[0]]
 
     def is_written(self) -> bool:
         return bool(self.current_folders())
 
-    def _commit(self, writer: DataFrameWriter, kind: str = _WHOLE) -> str:
-        numbers = [int(_VERSION.fullmatch(folder.rpartition("/")[2])[1]) for folder in self._folders()]
-        folder = f"{self.path}/v{max(numbers, default=0) + 1:010d}-{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    def _commit(self, writer: DataFrameWriter, kind: str = _WHOLE, based_on: list[str] | None = None) -> str:
+        """Write the next version. It does not count if the current folders are no longer those it is `based_on`."""
+        last = max((int(_VERSION.fullmatch(name)[1]) for name in self._names()), default=0)
+        folder = f"{self.path}/v{last + 1:010d}-{kind}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(folder)
+        if based_on is not None and based_on != self.current_folders():
+            raise ConcurrentWriteError(f"{self.path} was changed by another job")
+        Location(self.spark, f"{folder}/{_MARKER}").touch()
         return folder
 
-    def _folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if _VERSION.fullmatch(name)]
+    def _names(self) -> list[str]:
+        return [name for name in Location(self.spark, self.path).names() if _VERSION.fullmatch(name)]
 
 
-@dataclass(frozen=True)
 class Table(Versioned):
     """A versioned Parquet table.
 
     With a `key`, an amendment replaces the rows that have its keys; without one, it adds rows. `seed`
     is a plain Parquet path that stands in for the first whole version and is only ever read.
+
+    A table is meant to have one writer at a time. As a safety net, not a lock, a write fails if someone
+    else has written since this thread last read the table.
     """
 
-    schema: StructType | None = None
-    key: Sequence[str] = ()
-    seed: str | None = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        key: Sequence[str] = (),
+        seed: str | None = None,
+    ):
+        super().__init__(spark, path)
+        self.schema = schema
+        self.key = list(key)
+        self.seed = seed
+        self._last_read = threading.local()
 
     def read(self) -> DataFrame:
         """The present rows; none if the table has a schema but was never written."""
-        folders = self.current_folders()
-        base = folders.pop(0) if folders and _is_whole(folders[0]) else self.seed
-        if not folders or not self.key:
-            return self._scan([base, *folders] if base else folders)
-        version = F.regexp_extract("_metadata.file_path", r"/v([0-9]{10})-[^/]+/[^/]+\z", 1)
-        amended = self._scan(folders)
-        if len(folders) > 1:
-            amended = latest_per_key(amended.withColumn("_version", version), self.key, ["_version"]).select(
-                *amended.columns
-            )
-        if base is None:
-            return amended
-        unchanged = self._scan([base]).join(self._scan(folders), list(self.key), "left_anti")
-        return amended.unionByName(unchanged)
+        self._last_read.folders = folders = self.current_folders()
+        return self._rows_of(folders)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as written.
 
         Columns beyond the table's schema are stored as an audit trail, but `read` leaves them out.
         """
-        folder = self._commit(rows.write.format("parquet").partitionBy(*partition_by))
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        return self._write(rows, _WHOLE, partition_by)
 
     def amend(self, rows: DataFrame, label: str = "amendment") -> DataFrame:
         """Write only new or changed rows, one per key, and return them as written."""
-        if self.key and len(self.current_folders()) > MAX_AMENDMENTS:
-            self.replace(self.read())
-        folder = self._commit(rows.write.format("parquet"), label)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        folders = self.current_folders()
+        if self.key and len(folders) > MAX_AMENDMENTS:
+            self.replace(self._rows_of(folders))
+        return self._write(rows, label)
 
     def was_last_amended_by(self, label: str) -> bool:
         return any(folder.endswith(f"-{label}") for folder in self.current_folders()[-1:])
 
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        based_on = getattr(self._last_read, "folders", None)
+        folder = self._commit(rows.write.format("parquet").partitionBy(*partition_by), kind, based_on)
+        self._last_read.folders = None
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+    def _rows_of(self, folders: list[str]) -> DataFrame:
+        base, *amendments = folders if folders and _is_whole(folders[0]) else [self.seed, *folders]
+        if not amendments or not self.key:
+            return self._scan([base, *amendments] if base else amendments)
+        amended = self._scan(amendments)
+        newest = _from_newest_folder(amended, self.key) if len(amendments) > 1 else amended
+        return newest.unionByName(self._scan([base]).join(amended, self.key, "left_anti")) if base else newest
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if paths:
             reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
@@ -123,6 +140,18 @@ def _is_whole(folder: str) -> bool:
     return folder.endswith(f"-{_WHOLE}")
 
 
+def _from_newest_folder(amendments: DataFrame, key: list[str]) -> DataFrame:
+    """A key has at most one row per amendment, so its window is small."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_folder")))
+    located = amendments.withColumn("_folder", F.substring_index("_metadata.file_path", "/", -2))
+    return located.withColumn("_age", age).filter(F.col("_age") == 1).select(*amendments.columns)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a versioned table without a key, or plain Parquet files that some other program wrote."""
     table = Table(spark, path, schema)

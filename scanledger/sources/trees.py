@@ -1,9 +1,7 @@
-"""Listing, indexing and writing image trees, spread over the cluster."""
+"""Reading and writing the files of image trees, spread over the cluster."""
 
 import hashlib
 import io
-import posixpath
-from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
@@ -12,91 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.tags import parse_integer
-from scanledger.operators.files import describe_listing
 from scanledger.operators.keyed import stack
-from scanledger.schemas import BYTES, FILE_INDEX, FLAG, LONG, TEXT, TIME, struct
+from scanledger.schemas import BYTES, FILE_INDEX, LONG, TEXT, struct
 from scanledger.scratch import materialize
 from scanledger.session import task_count
 from scanledger.sources.dicom import TAGS, UnreadableHeader, read_tags
-from scanledger.sources.file_tasks import (
-    CHUNK_BYTES,
-    PARTIAL_SUFFIX,
-    FileOpener,
-    Record,
-    Tree,
-    byte_columns,
-    map_records,
-)
+from scanledger.sources.file_tasks import CHUNK_BYTES, FileOpener, Record, Tree, byte_columns, map_records, shared_out
+from scanledger.sources.listing import LISTING, list_tree
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import empty_frame
 
-LISTING = struct(path=TEXT, is_dir=FLAG, length=LONG, modified_at=TIME)
-
-# A task hands its unvisited folders back after listing so many entries. The first pass is one task,
-# so it stops as soon as there is enough to share out.
-FIRST_PASS_ENTRIES = 1_000
-PASS_ENTRIES = 200_000
-
-
-def list_tree(spark: SparkSession, root: str, recursive: bool = True, missing_ok: bool = False) -> DataFrame:
-    """A file table of every file and folder below `root`, with modification times in UTC.
-
-    Spark's `binaryFile` source would skip empty files and names that start with '.' or '_', and it
-    gathers the whole listing on one machine. Here tasks walk the tree in passes, and the folders that
-    one pass leaves unvisited are shared out anew, so a huge subtree does not stay with one task.
-    """
-    location = Location(spark, root)
-    if not location.exists():
-        if not missing_ok:
-            raise FileNotFoundError(root)
-        return empty_frame(spark, struct(LISTING, root=TEXT))
-
-    uri, passes = location.uri(), []
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    budget = FIRST_PASS_ENTRIES if recursive else 0
-    while True:
-        found = materialize(map_records(folders, partial(_walk, uri, budget), struct(LISTING, unvisited=FLAG)))
-        passes.append(found.filter(~F.col("unvisited")))
-        folders = found.filter("unvisited").select("path")
-        if not recursive or folders.isEmpty():
-            return stack(*passes).select(*LISTING.names, F.lit(uri).alias("root"))
-        folders, budget = folders.repartition(task_count(spark), "path"), PASS_ENTRIES
-
-
-def _walk(uri: str, budget: int, folders: Iterator[Record]) -> Iterator[Record]:
-    tree = Tree(uri)
-    queue = deque(folder["path"] for folder in folders)
-    assigned = len(queue)
-    while queue and (assigned > 0 or budget > 0):
-        folder = queue.popleft()
-        assigned -= 1
-        for name, is_dir, size, modified_ns in tree.entries(folder):
-            if name.endswith(PARTIAL_SUFFIX):
-                continue
-            path = posixpath.join(folder, name)
-            length, modified_at = 0 if is_dir else size, modified_ns // 1000
-            yield {"path": path, "is_dir": is_dir, "length": length, "modified_at": modified_at, "unvisited": False}
-            budget -= 1
-            if is_dir and budget > 0:
-                queue.append(path)
-            elif is_dir:
-                yield {"path": path, "unvisited": True}
-    for folder in queue:
-        yield {"path": folder, "unvisited": True}
-
-
-def list_image_files(
-    spark: SparkSession, root: str, suffix: str | None = None, ignore_case: bool = False, recursive: bool = True
-) -> DataFrame:
-    """All folders below `root`, and its files: all of them, or those whose name ends in `suffix`."""
-    return describe_listing(list_tree(spark, root, recursive), suffix, ignore_case)
-
-
-def list_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """The files of an inbox folder as a file table. A file was received when it was last modified."""
-    files = list_tree(spark, root).filter(~F.col("is_dir"))
-    return files.select("path", F.col("modified_at").alias("received_at"), "root")
-
 
 def read_headers(files: DataFrame) -> DataFrame:
     """The rows of a file table without `content`, but with their `length`, header tags and `error`.
@@ -106,7 +29,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     replaced = {"content", "length", "error", *TAGS.values()}
     kept = struct(**{field.name: field.dataType for field in files.schema if field.name not in replaced})
     schema = struct(kept, length=LONG, **dict.fromkeys(TAGS.values(), TEXT), error=TEXT)
-    sources = _shared_out(files).select(*[name for name in kept.names if name != "root"], *byte_columns(files))
+    sources = shared_out(files).select(*[name for name in kept.names if name != "root"], *byte_columns(files))
     return map_records(sources, _read_headers, schema).withColumns(
         {name: parse_integer(name) for name in ("instance_number", "number_of_frames")}
     )
@@ -129,11 +52,12 @@ def _read_headers(files: Iterator[Record]) -> Iterator[Record]:
 
 
 def index_tree(spark: SparkSession, root: str, previous: DataFrame | None = None) -> DataFrame:
-    """A file table of a tree with each file's header tags.
+    """A file table of a whole tree with each file's header tags."""
+    return index_listing(list_tree(spark, root), previous)
 
-    Files that an earlier index lists with the same size and time are not opened again.
-    """
-    listing = list_tree(spark, root)
+
+def index_listing(listing: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Add each file's header tags. Files that a `previous` index has with the same size and time are not opened."""
     parts, files = [listing.filter("is_dir")], listing.filter(~F.col("is_dir"))
     if previous is not None:
         parts.append(files.join(previous.select(*FILE_INDEX.names), LISTING.names))
@@ -144,7 +68,7 @@ def index_tree(spark: SparkSession, root: str, previous: DataFrame | None = None
 def read_digests(files: DataFrame) -> DataFrame:
     """The files of a file table with the SHA-256 `digest` of their bytes, to compare copies across trees."""
     files = files.filter(~F.col("is_dir"))
-    sources = _shared_out(files).select("path", *byte_columns(files))
+    sources = shared_out(files).select("path", *byte_columns(files))
     return files.join(materialize(map_records(sources, _read_digests, struct(path=TEXT, digest=BYTES))), "path")
 
 
@@ -161,7 +85,7 @@ def existing_destinations(routes: DataFrame, root: str) -> DataFrame:
     location = Location(spark, root)
     if not location.exists():
         return empty_frame(spark, schema)
-    paths = _shared_out(routes.select(F.col("dest").alias("path")))
+    paths = shared_out(routes.select(F.col("dest").alias("path")).dropna().distinct())
     return materialize(map_records(paths, partial(_keep_existing, location.uri()), schema))
 
 
@@ -186,7 +110,7 @@ def copy_files(routes: DataFrame, files: DataFrame, root: str, overwrite: bool =
 def unpack_files(files: DataFrame, root: str) -> DataFrame:
     """Write every row of a file table, folders included, to its own path below `root`, now."""
     is_dir = F.col("is_dir") if "is_dir" in files.columns else F.lit(False)
-    work = _shared_out(files).select("path", F.col("path").alias("dest"), is_dir.alias("is_dir"), *byte_columns(files))
+    work = shared_out(files).select("path", F.col("path").alias("dest"), is_dir.alias("is_dir"), *byte_columns(files))
     return _write_files(work, ["dest"], root, overwrite=True)
 
 
@@ -226,11 +150,3 @@ def _fingerprint(source: BinaryIO, copy_to: BinaryIO | None = None) -> Record:
         if copy_to is not None:
             copy_to.write(chunk)
     return {"n_bytes": size, "dest_md5": digest.hexdigest()}
-
-
-def _shared_out(files: DataFrame) -> DataFrame:
-    """Spread files over all cores, unless that would shuffle packed bytes that keep the cores busy as they are."""
-    spark = files.sparkSession
-    if "content" in files.columns and files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return files
-    return files.repartition(task_count(spark), "path")

@@ -15,19 +15,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.operators import archives
-from scanledger.operators.cohort import Cohort
-from scanledger.operators.keyed import stack
+from scanledger.operators.archives import WRITTEN, archives_due, files_of_patients
 from scanledger.operators.progress import complete_patients, download_progress
 from scanledger.operators.status import apply_statuses, with_statuses
-from scanledger.plans.archive import fill_orders
-from scanledger.plans.cycle import Holdings, Site
+from scanledger.plans.archive import existing_archives, write_archives
+from scanledger.plans.site import Site
 from scanledger.schemas import ARCHIVE_FILES, LONG, TEXT, struct
 from scanledger.scratch import materialize
-from scanledger.sources.catalog import Catalog
-from scanledger.sources.tables import Table, empty_frame
-from scanledger.sources.trees import list_tree
-from scanledger.sources.zips import list_archives
+from scanledger.sources.locations import Location
+from scanledger.sources.tables import Table
 from scanledger.streaming.catalog import CatalogSyncStream
 from scanledger.streaming.images import StoreInstancesStream
 from scanledger.streaming.job import Clock
@@ -35,7 +31,7 @@ from scanledger.streaming.status import LatestEventStream
 
 log = logging.getLogger(__name__)
 
-ARCHIVED = struct(archive_name=TEXT, patient_id=TEXT, total_series=LONG, n_files=LONG, contents=LONG)
+ARCHIVED = struct(archive_name=TEXT, patient_id=TEXT, total_series=LONG, outcome=TEXT, n_files=LONG, arrivals=LONG)
 
 
 @dataclass(frozen=True)
@@ -50,19 +46,12 @@ class Feeds:
 class AssemblyLine:
     """Three stages over one catalog and site. A *pass* of a stage takes in all that is waiting for it."""
 
-    def __init__(
-        self,
-        catalog: Catalog,
-        site: Site,
-        feeds: Feeds,
-        cohort: Cohort,
-        holdings: Holdings = Holdings(),
-        clock: Clock = datetime.now,
-    ):
-        self.spark = spark = catalog.spark
-        self.catalog, self.site, self.feeds, self.holdings, self.clock = catalog, site, feeds, holdings, clock
-        self.responses = CatalogSyncStream(catalog, cohort, f"{site.state}/responses", clock)
-        self.images = StoreInstancesStream(spark, site.downloads, f"{site.state}/images")
+    def __init__(self, site: Site, feeds: Feeds, clock: Clock = datetime.now):
+        self.site, self.feeds, self.clock = site, feeds, clock
+        self.catalog = site.catalog
+        self.spark = spark = site.catalog.spark
+        self.responses = CatalogSyncStream(site.catalog, site.cohort, f"{site.state}/responses", clock)
+        self.images = StoreInstancesStream(spark, site.downloads.root, f"{site.state}/images")
         self.events = LatestEventStream(spark, f"{site.state}/events")
         self.earlier_archives = Table(spark, f"{site.state}/earlier_archives", ARCHIVE_FILES)
         self.archived = Table(spark, f"{site.state}/archived", ARCHIVED, ["archive_name"])
@@ -95,26 +84,21 @@ class AssemblyLine:
             self.catalog.series.amend(apply_statuses(series, news, self.clock()).filter("updated"))
 
     def archive_pass(self) -> None:
-        """Zip the complete patients. A zip of this line is made again if the patient's files have changed since."""
+        """Zip the complete patients. A zip of this line is made again if images have arrived for it since."""
+        site = self.site
         if not self.earlier_archives.is_written():
-            elsewhere = self.holdings.archives or empty_frame(self.spark, ARCHIVE_FILES)
-            self.earlier_archives.replace(stack(list_archives(self.spark, self.site.archives), elsewhere))
-        due = archives.archives_due(complete_patients(self._progress()), self.earlier_archives.read())
-        index = self.holdings.with_files(list_tree(self.spark, self.site.downloads, missing_ok=True))
-        possible = archives.archive_orders(due, index).filter(F.col("outcome") == archives.WRITTEN)
-
-        possible = materialize(possible)
-        contents = archives.files_of_patients(index, possible).groupBy("archive_name").agg(
-            F.bit_xor(F.xxhash64("path", "length", "modified_at")).alias("contents")
-        )
-        current = possible.join(contents, "archive_name", "left").fillna({"contents": 0})
-        orders = materialize(current.join(self.archived.read(), ["archive_name", "contents"], "left_anti"))
-        if not orders.isEmpty():
-            self.archived.amend(fill_orders(orders, index, self.site.archives))
+            Location(self.spark, site.downloads.root).make_folder()
+            self.earlier_archives.replace(existing_archives(self.spark, site.archives, site.shipped))
+        states = archives_due(complete_patients(self._progress()), self.earlier_archives.read(), site.delimiter)
+        wanted = self._with_arrivals(materialize(states.filter("due")))
+        due = materialize(wanted.join(self.archived.read(), ["archive_name", "arrivals"], "left_anti"))
+        if not due.isEmpty():
+            self.archived.amend(write_archives(due, site.downloads, site.archives))
 
     def report(self) -> DataFrame:
         """Each patient's progress, and for complete ones the current zip if this line wrote it."""
-        zips = self.archived.read().select(
+        written = self.archived.read().filter(F.col("outcome") == WRITTEN)
+        zips = written.select(
             "patient_id",
             "total_series",
             F.col("total_series").alias("series_downloaded"),
@@ -127,6 +111,17 @@ class AssemblyLine:
         patients, studies, series = self.catalog.read()
         return download_progress(patients, studies, with_statuses(series, self.events.result()))
 
+    def _with_arrivals(self, patients: DataFrame) -> DataFrame:
+        """Add `arrivals`, a fingerprint of the images that this line has stored for the patient."""
+        stored = self.images.result()
+        files = stored.select(F.col("dest").alias("path"), F.lit(False).alias("is_dir"), "dest_md5")
+        fingerprints = (
+            files_of_patients(files, patients)
+            .groupBy("patient_id")
+            .agg(F.bit_xor(F.xxhash64("path", "dest_md5")).alias("arrivals"))
+        )
+        return patients.join(fingerprints, "patient_id", "left").fillna({"arrivals": 0})
+
 
 def run_side_by_side(
     stages: Mapping[str, Callable[[], None]],

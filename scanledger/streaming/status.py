@@ -13,6 +13,7 @@ from scanledger.operators.progress import complete_patients, download_progress
 from scanledger.operators.status import NETWORK_TIMEOUT, apply_statuses, latest_events, transfer_timeouts, with_statuses
 from scanledger.schemas import COMPLETE, DOUBLE, FLAG, LONG, STATUS_EVENTS, TEXT, TIME, struct
 from scanledger.sources.catalog import Catalog
+from scanledger.sources.tables import save
 from scanledger.streaming.job import Clock, StreamJob
 
 PROGRESS = struct(patient_id=TEXT, total_series=LONG, series_downloaded=LONG, percentage_downloaded=DecimalType(5, 2))
@@ -68,8 +69,9 @@ class DownloadProgressStream(LatestEventStream):
         self.progress = self.table("progress", PROGRESS, ["patient_id"])
 
     def prepare(self) -> None:
+        """Count everyone, since the catalog may have changed while the stream was down."""
         patients, studies, series = self.catalog.read()
-        self.progress.replace(download_progress(patients, studies, with_statuses(series, self.latest.read())))
+        save(download_progress(patients, studies, with_statuses(series, self.latest.read())), self.progress.path)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.latest.amend(batch)

@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from scanledger.plans.site import Site
 from scanledger.schemas import TABLES
 from scanledger.sources.catalog import Catalog
+from scanledger.sources.downloads import DownloadTree
 
 BEFORE = datetime(2024, 1, 1)
 NOW = datetime(2024, 7, 1)
@@ -43,6 +45,11 @@ def seeded_catalog(spark, folder, **tables):
     return Catalog(spark, f"{folder}/catalog", seed=write_export(f"{folder}/seed", **tables))
 
 
+def site_in(folder, catalog):
+    folders = [f"{folder}/{name}" for name in ("archives", "inventory", "state")]
+    return Site(catalog, DownloadTree(f"{folder}/downloads"), *folders)
+
+
 def patient(patient_id, **columns):
     return {"patient_id": patient_id, "date_created": BEFORE, "date_modified": BEFORE, **columns}
 

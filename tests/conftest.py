@@ -10,13 +10,14 @@ from tests.hostile_export import write_hostile_export
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any result that depends on the session's zone.
+    # The 2 lets a failed task run again, as on a cluster.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanledger.plans.archive import archive_patients
-from scanledger.sources.trees import list_tree
+from scanledger.sources.downloads import DownloadTree
 from scanledger.sources.zips import write_zips
 from tests import builders as b
 from tests.builders import members, read_tree, rows, write_tree
@@ -26,8 +26,8 @@ def run_archive(spark, tmp_path):
     root = write_tree(tmp_path / "tree", FILES)
     for folder in ("EMPTY", ids[-1]):
         (tmp_path / "tree" / folder).mkdir()
-    index = list_tree(spark, root)
-    return lambda **options: archive_patients(catalog, index, f"{tmp_path}/zips", f"{tmp_path}/manifest", **options)
+    tree = DownloadTree(root)
+    return lambda **options: archive_patients(catalog, tree, f"{tmp_path}/zips", f"{tmp_path}/manifest", **options)
 
 
 def test_each_due_patient_gets_one_zip_once(run_archive, tmp_path):

@@ -3,12 +3,12 @@
 import pytest
 
 from scanledger.cli import main
-from scanledger.operators.cohort import Cohort
 from scanledger.plans import cycle
 from scanledger.queries.export import Export
 from scanledger.sources.catalog import Catalog
+from scanledger.sources.listing import list_inbox
+from scanledger.sources.responses import write_response_lines
 from scanledger.sources.tables import Table
-from scanledger.sources.trees import list_inbox
 from tests import builders as b
 from tests.builders import NOW, members, rows
 
@@ -33,16 +33,16 @@ def test_a_cycle_that_is_stopped_in_every_stage_ends_like_any_other(spark, expor
     def stop_once_after(name):
         job = getattr(cycle, name)
 
-        def stopping(*arguments):
-            job(*arguments)
+        def stopping(*arguments, **options):
+            job(*arguments, **options)
             monkeypatch.setattr(cycle, name, job)
             raise InterruptedError(name)
 
         monkeypatch.setattr(cycle, name, stopping)
 
     inputs = export["responses"], export["transfer_attempts"], list_inbox(spark, f"{tmp_path}/inbox")
-    arguments = Catalog(spark, f"{tmp_path}/catalog"), cycle.Site.below(str(tmp_path)), *inputs, Cohort(), NOW
-    for name in ("sync_catalog", "transfer_series", "validate_slices", "fill_orders", "publish_inventory"):
+    arguments = b.site_in(tmp_path, Catalog(spark, f"{tmp_path}/catalog")), *inputs, NOW
+    for name in ("sync_catalog", "transfer_series", "validate_slices", "write_archives", "publish_inventory"):
         stop_once_after(name)
         with pytest.raises(InterruptedError, match=name):
             cycle.full_cycle(*arguments)
@@ -54,32 +54,70 @@ def test_a_cycle_that_is_stopped_in_every_stage_ends_like_any_other(spark, expor
     assert shortfalls.read_text().splitlines()[1:] == ["0001-A,Scan,2,1"]
 
 
-def test_the_commands_take_a_patient_from_response_to_archive(spark, export, tmp_path, capsys):
-    def run(line):
-        main([word.replace("@", f"{tmp_path}/") for word in line.split()])
-
-    sync = "sync-catalog --catalog @catalog --responses @export/responses.parquet --dump @dump"
-    run(f"{sync} --cohort-limit 1")
-    run(f"{sync} --tag protocol_name=SeriesDescription --now 2024-07-01")
-    run("next-download-batch --catalog @catalog --shards 2 --output @worklists")
-    run("transfer-series --catalog @catalog --attempts @export/transfer_attempts.parquet --inbox @inbox"
-        " --downloads @downloads --reports @reports")
-    run("validate-slices --catalog @catalog --downloads @downloads --index @index --reports @reports")
-    run("archive-patients --catalog @catalog --downloads @downloads --archives @zips --output @manifest")
-    run("publish-inventory --catalog @catalog --inventory @inventory")
-    run("regroup-images --source @downloads --dest @sorted --layout strict --output @plan --removable @removable")
-    run("diagnose-study-ids --dump @dump --output @counts")
-    run("scan-catalog --catalog @catalog --name series --columns protocol_name validation date_created --output @scan")
-    run("query --name transfer_outcomes --data-dir @export --output @outcomes")
-    run("list-superseded --source @catalog/patients")
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command line in which ~ stands for the test's folder."""
+    return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
+
+
+def test_the_commands_take_a_patient_from_response_to_archive(spark, export, run, tmp_path, capsys):
+    catalog, downloads = "--catalog ~/catalog", "--downloads ~/downloads"
+    responses, attempts = "--responses ~/export/responses.parquet", "--attempts ~/export/transfer_attempts.parquet"
+    run(f"sync-catalog {catalog} {responses} --dump ~/dump --cohort-limit 1")
+    run(f"sync-patients {catalog} {responses}")
+    run(f"sync-studies {catalog} {responses} --dump ~/dump")
+    run(f"sync-series {catalog} {responses} --tag protocol_name=SeriesDescription --now 2024-07-01")
+    run(f"next-download-batch {catalog} --shards 2 --output ~/batch")
+    run(f"balanced-download-shards {catalog} --output ~/shards")
+    run(f"transfer-series {catalog} {attempts} --inbox ~/inbox {downloads} --reports ~/reports")
+    run(f"validate-slices {catalog} {downloads} --reports ~/reports")
+    run(f"archive-patients {catalog} {downloads} --archives ~/zips --output ~/manifest")
+    run(f"publish-inventory {catalog} --inventory ~/inventory")
+    run(f"scan-catalog {catalog} --name series --columns protocol_name validation date_created --output ~/scan")
+    run(f"requeue-series {catalog} {attempts} {responses} --output ~/requeued")
+    run(f"check-constraints {catalog} --output ~/breaches")
+    run("regroup-images --source ~/downloads --dest ~/sorted --layout strict --output ~/plan --removable ~/removable")
+    run("diagnose-study-ids --dump ~/dump --output ~/counts")
+    run("query --name transfer_outcomes --data-dir ~/export --output ~/outcomes")
+    run("list-superseded --source ~/catalog/patients")
 
     assert rows(Table(spark, f"{tmp_path}/scan").read()) == [("Scan", "failed", NOW)]
-    assert rows(Table(spark, f"{tmp_path}/outcomes").read(), "status") == [("complete",)]
+    sizes = {"batch": 1, "shards": 1, "requeued": 1, "breaches": 0, "removable": 1, "outcomes": 1}
+    assert {name: Table(spark, f"{tmp_path}/{name}").read().count() for name in sizes} == sizes
     assert members(tmp_path / "zips/0001-A__seriesCount1.zip") == {"0001-A/Scan/i1.dcm": IMAGE}
     assert b.read_tree(tmp_path / "sorted") == {"0001-A/Scan___s1/i1.dcm": IMAGE}
     assert capsys.readouterr().out == f"{tmp_path}/catalog/patients/v0000000001-whole\n"
 
 
+def test_a_later_cycle_can_take_up_a_stalled_series(spark, export, run, tmp_path):
+    b.write_export(tmp_path / "earlier", transfer_attempts=[b.attempt(0, "s1", "dropped")])
+    folders = [
+        f"--{name}={tmp_path}/{name}" for name in ("catalog", "downloads", "archives", "inventory", "state", "inbox")
+    ]
+    (tmp_path / "site.args").write_text("\n".join([*folders, f"--responses={export.path('responses')}"]))
+
+    run("full-cycle @~/site.args --attempts ~/earlier/transfer_attempts.parquet --now 2024-07-01")
+    assert rows(Catalog(spark, f"{tmp_path}/catalog").scan("series"), "download_status") == [("in_progress",)]
+    run("full-cycle @~/site.args --attempts ~/export/transfer_attempts.parquet --include-stalled --delimiter _v")
+    assert members(tmp_path / "archives/0001-A_v1.zip") == {"0001-A/Scan/i1.dcm": IMAGE}
+
+
+def test_stream_and_upkeep_commands_share_a_catalog(spark, export, run, tmp_path):
+    write_response_lines(export["responses"], f"{tmp_path}/lines")
+    b.frame(spark, "status_events", b.event(1, "s1", "complete")).write.parquet(f"{tmp_path}/events")
+    b.frame(spark, "delete_requests", {"level": "STUDY", "target_key": "st"}).write.parquet(f"{tmp_path}/requests")
+
+    run("load-responses --source ~/lines --output ~/responses --quarantine ~/quarantine")
+    run("sync-catalog --catalog ~/catalog --responses ~/responses --dump ~/dump")
+    run("store-instances --inbox ~/inbox --downloads ~/downloads --output ~/manifest")
+    run("stream-download-status --catalog ~/catalog --source ~/events --state ~/state --files-per-batch 9")
+    run("validate-by-series --catalog ~/catalog --downloads ~/downloads --index ~/index --output ~/verdicts")
+    run("cascade-delete --catalog ~/catalog --requests ~/requests --output ~/deletions")
+
+    assert rows(Table(spark, f"{tmp_path}/verdicts").read()) == [("s1", 2, 1, 1, "failed")]
+    assert [table.count() for table in Catalog(spark, f"{tmp_path}/catalog").read()] == [1, 0, 0]
+
+
 @pytest.mark.parametrize("line", ["sync-series --catalog c", "sync-series --catalog c --responses r --tag colour=1"])
 def test_bad_arguments_stop_before_spark_starts(line):
     with pytest.raises(SystemExit):

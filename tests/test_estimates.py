@@ -66,7 +66,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, any_export):
 
 
 def test_crowded_folders_stand_out_of_more_folders_than_the_sketch_holds(spark):
-    folder = "CASE WHEN id % 2 = 0 THEN '' WHEN id % 200 = 1 THEN 'just/' WHEN id % 500 = 3 THEN 'under/' ELSE id || '/' END"
+    folder = "if(id % 2 = 0, '', if(id % 200 = 1, 'just/', if(id % 500 = 3, 'under/', id || '/')))"
     index = spark.range(400_000).selectExpr(f"{folder} || id AS path", "false AS is_dir")
     crowded = approx_crowded_folders(index)
     assert rows(crowded, "folder", "total_files") == [("", 400_000), ("just", 400_000)]

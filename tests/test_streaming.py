@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scanledger.operators.cohort import Cohort
-from scanledger.plans.cycle import Site
 from scanledger.plans.sync import sync_catalog
 from scanledger.queries.export import Export
 from scanledger.schemas import TABLES
@@ -174,9 +173,7 @@ def test_a_copy_of_an_instance_adds_no_slices(catalog, landing, state):
 
 def test_the_line_converges_when_statuses_precede_series_and_images(catalog, landing, tmp_path):
     responses, events, inbox = map(landing, ("responses", "status_events", "inbox_files"))
-    line = AssemblyLine(
-        catalog, Site.below(str(tmp_path)), Feeds(responses.stream, events.stream, inbox.stream), Cohort()
-    )
+    line = AssemblyLine(b.site_in(tmp_path, catalog), Feeds(responses.stream, events.stream, inbox.stream))
     events.deliver(*[b.event(number, f"s{number}", "complete") for number in (1, 2, 4)])
     inbox.deliver(b.received("a", b.image(instance="a")))
     line.transfer_pass()

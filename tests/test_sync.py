@@ -19,14 +19,13 @@ from tests.builders import BEFORE, LATER, NOW, rows
 
 @pytest.fixture
 def catalog(spark, tmp_path):
+    state = {"download_status": "complete", "validation": "failed"}
     return b.seeded_catalog(
         spark,
         tmp_path,
         patients=[b.patient("0001-A", patient_name="OLD"), b.patient("outsider")],
         studies=[b.study("st1", "0001-A", studyid="1")],
-        series=[
-            b.series(40, "st1", studyid="1", numberofimages=3, download_status="complete", validation="failed", kvp=80.0),
-        ],
+        series=[b.series(40, "st1", studyid="1", numberofimages=3, kvp=80.0, **state)],
     )
 
 

@@ -40,6 +40,16 @@ def test_a_failed_write_leaves_the_previous_version(table, pairs):
     assert rows(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_a_write_that_would_undo_another_job_fails(spark, table, pairs):
+    table.replace(pairs((1, "a")))
+    outdated = table.read()
+    Table(spark, table.path, SCHEMA, ["key"]).amend(pairs((2, "b")))
+    with pytest.raises(tables.ConcurrentWriteError):
+        table.replace(outdated)
+    table.replace(table.read())
+    assert rows(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_the_newest_amendment_wins_also_with_null(table, pairs):
     table.replace(pairs((1, "a"), (2, "b")))
     table.amend(pairs((2, "c"), (3, "d")))

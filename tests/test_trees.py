@@ -8,7 +8,7 @@ from scanledger.operators.storage import duplicate_instances
 from scanledger.plans.regroup import regroup_images, removable_sources
 from scanledger.plans.transfer import store_instances
 from scanledger.plans.upkeep import refresh_file_index
-from scanledger.sources import trees
+from scanledger.sources import listing, trees
 from scanledger.sources.file_tasks import PARTIAL_SUFFIX, Tree
 from tests import builders as b
 from tests.builders import image, read_tree, rows, write_tree
@@ -17,8 +17,8 @@ FIRST, SECOND = image(pixels=b"1111"), image(pixels=b"2222")
 
 
 def test_a_listing_hides_nothing_but_partial_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(trees, "FIRST_PASS_ENTRIES", 3)
-    monkeypatch.setattr(trees, "PASS_ENTRIES", 4)
+    monkeypatch.setattr(listing, "ROOT_PASS_ENTRIES", 3)
+    monkeypatch.setattr(listing, "PASS_ENTRIES", 4)
     files = {f"_d{n % 3}/.e {n % 2}/[é]%20:/{n}.dcm": bytes(n) for n in range(30)}
     write_tree(tmp_path, files | {f"left{PARTIAL_SUFFIX}": b""})
     (tmp_path / "empty/inside").mkdir(parents=True)
@@ -28,7 +28,7 @@ def test_a_listing_hides_nothing_but_partial_files(spark, tmp_path, monkeypatch)
         if path.suffix != PARTIAL_SUFFIX
     ]
     (tmp_path / "loop").symlink_to(tmp_path)
-    assert rows(trees.list_tree(spark, str(tmp_path)), "path", "is_dir", "length") == sorted(expected)
+    assert rows(listing.list_tree(spark, str(tmp_path)), "path", "is_dir", "length") == sorted(expected)
 
 
 @pytest.mark.parametrize(
@@ -41,7 +41,30 @@ def test_a_listing_hides_nothing_but_partial_files(spark, tmp_path, monkeypatch)
 )
 def test_listing_options(spark, tmp_path, options, expected):
     root = write_tree(tmp_path, dict.fromkeys(["a.dcm", "b.DCM", "adcm", "z.zip", "d/c.dcm"], b""))
-    assert rows(trees.list_image_files(spark, root, **options), "path") == [(path,) for path in expected]
+    assert rows(listing.list_image_files(spark, root, **options), "path") == [(path,) for path in expected]
+
+
+def test_chosen_folders_are_listed_once_and_others_not_at_all(spark, tmp_path):
+    write_tree(tmp_path, dict.fromkeys(["root/a/1", "root/a/b/2", "root/other/3", "root/file", "outside/4"], b""))
+    wanted = ["a", "a", "a/b", "absent", "file", "file/below", "../outside", "", None]
+    found = listing.list_folders(spark.createDataFrame([(path,) for path in wanted], "f string"), f"{tmp_path}/root")
+    assert rows(found, "path", "is_dir") == [("a", True), ("a/1", False), ("a/b", True), ("a/b/2", False)]
+
+
+def test_a_name_that_is_not_utf8_is_reported(spark, tmp_path):
+    (tmp_path / os.fsdecode(b"caf\xe9.dcm")).write_bytes(image())
+    index = trees.index_tree(spark, str(tmp_path))
+    assert rows(index, "path", "error") == [("caf\ufffd.dcm", "cannot be opened: FileNotFoundError")]
+
+
+def test_a_tree_works_without_being_mounted():
+    tree = Tree("mock:///")
+    with tree.create("a b/x.dcm.gz") as stream:
+        stream.write(FIRST)
+    assert [(name, entry.size) for name, entry in tree.entries("a b")] == [("x.dcm.gz", len(FIRST))]
+    assert list(tree.entries("absent")) == [] and tree.is_blocked("a b")
+    with tree.open("a b/x.dcm.gz") as stream:
+        assert stream.read() == FIRST
 
 
 def test_a_missing_root_is_an_error_and_not_an_empty_tree(spark, tmp_path):
@@ -80,7 +103,7 @@ def test_storing_twice_gives_the_same_tree(spark, tmp_path):
     inbox = write_tree(tmp_path / "inbox", {"a": FIRST, "b": SECOND, "c": image(description=None), "d": b""})
     os.utime(f"{inbox}/b", (0, 0))
     for action in ("stored", "replaced"):
-        manifest = store_instances(trees.list_inbox(spark, inbox), f"{tmp_path}/tree", f"{tmp_path}/manifest")
+        manifest = store_instances(listing.list_inbox(spark, inbox), f"{tmp_path}/tree", f"{tmp_path}/manifest")
         assert rows(manifest, "src", "action") == [("a", action), ("b", "superseded"), ("c", action), ("d", "rejected")]
         assert read_tree(tmp_path / "tree") == {
             "P/Scan/i1.dcm": FIRST,
@@ -140,6 +163,6 @@ def test_a_tree_is_not_regrouped_into_itself(spark, tmp_path):
 def test_content_audits_also_run_on_real_trees(spark, unsorted):
     source, dest = unsorted
     index = trees.read_digests(trees.index_tree(spark, source))
-    plan = layout_dry_run(index, trees.read_digests(trees.list_tree(spark, dest)))
+    plan = layout_dry_run(index, trees.read_digests(listing.list_tree(spark, dest)))
     assert rows(plan.filter("loses_data"), "src") == [("b/.taken.dcm",), ("b/x.dcm",)]
     assert rows(duplicate_instances(index), "copies", "folders", "versions") == [(3, 2, 2)]

@@ -5,6 +5,7 @@ import pytest
 
 from scanledger.operators import validation
 from scanledger.plans.validate import validate_by_series, validate_slices
+from scanledger.sources.downloads import DownloadTree
 from tests import builders as b
 from tests.builders import BEFORE, LATER, NOW, rows
 
@@ -48,7 +49,7 @@ def report(folder):
 
 def test_folder_verdicts_reach_all_namesakes_and_a_second_run_changes_nothing(catalog, index, tmp_path):
     for now in (NOW, LATER):
-        validate_slices(catalog, index, f"{tmp_path}/reports", now)
+        validate_slices(catalog, DownloadTree(index=index), f"{tmp_path}/reports", now)
         assert rows(catalog.series.read(), "series_id", "validation", "date_modified") == [
             (1, "complete", NOW),
             (2, "failed", NOW),
@@ -62,6 +63,20 @@ def test_folder_verdicts_reach_all_namesakes_and_a_second_run_changes_nothing(ca
         assert [line[-1] for line in report(tmp_path / "reports/without_verdict")] == ["no_description", "no_count"]
 
 
+def test_a_real_tree_gives_the_same_verdicts_as_its_index(catalog, tmp_path):
+    files = {
+        "frames/1.dcm": b.image(frames="3"),
+        "short/1.dcm": b.image(),
+        "short/2.DCM": b.image(),
+        "short/3.dcm": b"",
+    }
+    b.write_tree(tmp_path / "tree/P", files | {"empty/deeper/4.dcm": b.image(), "uncounted/5.dcm": b.image()})
+    validated = validate_slices(catalog, DownloadTree(f"{tmp_path}/tree"), f"{tmp_path}/reports", NOW)
+    verdicts = ["complete", "failed", "failed", "failed", None, None, "complete"]
+    assert rows(validated, "series_id", "validation") == list(enumerate(verdicts, 1))
+    assert report(tmp_path / "reports/missing_slices") == [("P", "empty", "3", "0"), ("P", "short", "3", "1")]
+
+
 def test_verdicts_by_series_follow_the_headers(catalog, index, tmp_path):
     validate_by_series(catalog, index, f"{tmp_path}/verdicts", NOW)
     states = rows(catalog.series.read(), "series_id", "validation", "date_modified")
