@@ -97,7 +97,8 @@ def exact_median(rows: DataFrame, group: list[str], value: str) -> DataFrame:
 def patient_dose_totals(patients: DataFrame, studies: DataFrame, series: DataFrame) -> DataFrame:
     """Dose-length products per patient.
 
-    Several series of a study repeat the same exposure, so a study counts with its greatest dose.
+    Several series of a study repeat the same exposure, so a study counts with its greatest dose. Totals
+    keep nine places, so that they do not depend on the order in which tasks add them up.
     """
     dose = blank_to_null(F.regexp_extract("comments_on_radiation_dose", DOSE_PATTERN, 1)).cast("double")
     per_study = series.groupBy("studyinstanceuid").agg(F.max(dose).alias("dose"))
@@ -107,7 +108,7 @@ def patient_dose_totals(patients: DataFrame, studies: DataFrame, series: DataFra
         .agg(
             F.count("*").alias("n_studies"),
             F.count("dose").alias("n_with_dose"),
-            F.sum("dose").alias("total_dlp"),
+            F.round(F.sum("dose"), 9).alias("total_dlp"),
             F.max("dose").alias("max_dlp"),
         )
         .join(patients, "patient_id", "left_semi")

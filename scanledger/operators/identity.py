@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.keyed import skew_join, stack
 from scanledger.operators.records import require_keys, study_records
-from scanledger.scratch import checkpoint, materialize
+from scanledger.scratch import materialize
 
 
 def patient_identity_groups(patients: DataFrame, studies: DataFrame, responses: DataFrame) -> DataFrame:
     """Group the ids that ever held the same study, directly or through a chain of any length."""
     pair = ["patient_id", "studyinstanceuid"]
     claims = stack(studies.select(*pair), study_records(responses).select(*pair))
-    holdings = checkpoint(require_keys(claims, *pair).distinct())
+    holdings = materialize(require_keys(claims, *pair).distinct())
 
     # Linking each holder to the study's first holder connects them all without forming pairs.
     first_holders = holdings.groupBy("studyinstanceuid").agg(F.min("patient_id").alias("first"))
@@ -29,7 +29,7 @@ def patient_identity_groups(patients: DataFrame, studies: DataFrame, responses:
         .join(components, "patient_id", "left")
         .withColumn("component", F.coalesce("component", "patient_id"))
     )
-    ids = checkpoint(ids)
+    ids = materialize(ids)
     groups = ids.groupBy("component").agg(
         F.min("patient_id").alias("group_id"),
         F.count("*").alias("group_size"),
@@ -50,11 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, merges = _both_ways(links), []
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        own, best = (F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("id")) for end in edges.columns)
-        merged = edges.groupBy("node").agg(F.least(own, F.min(best))["id"].alias("component"))
+        merged = _merge_targets(edges, seed=len(merges))
         merges.append(merged)
-        edges = _both_ways(_relabel(_relabel(edges, "node", merged), "neighbour", merged))
+        edges = _both_ways(_relabel(_relabel(edges.filter("node < neighbour"), "node", merged), "neighbour", merged))
 
     labels = merges.pop()
     while merges:
@@ -62,6 +60,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns)
+    return materialize(edges.groupBy("node").agg(F.least(own, F.min(neighbour))["id"].alias("component")))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     left, right = map(F.col, links.columns)
     edges = links.filter(left != right).select(F.stack(F.lit(2), left, right, right, left).alias("node", "neighbour"))
@@ -69,5 +72,5 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = skew_join(rows, labels.toDF(column, "_label"), column)
+    joined = rows.join(labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -10,7 +10,7 @@ from scanledger.functions.text import blank_to_null
 from scanledger.operators.keyed import flag_members, latest_per_key, skew_join, stack
 from scanledger.operators.records import patient_records, require_keys, series_records, study_records
 from scanledger.schemas import PATIENT, STUDY
-from scanledger.scratch import checkpoint
+from scanledger.scratch import materialize
 
 REQUESTED, CASCADED, KEPT = "requested", "cascaded", "kept"
 
@@ -71,7 +71,7 @@ def _waiting_records(table: DataFrame, records: DataFrame, rules: Rules) -> Data
     key = rules.keys[0]
     checked = [name for name in records.columns if name in {*rules.keys, *rules.parents, *rules.max_lengths}]
     unseen = skew_join(require_keys(records.select("seq", *checked), key), table, key, "left_anti")
-    return checkpoint(latest_per_key(unseen, [key])).withColumn("waiting", F.lit(True))
+    return materialize(latest_per_key(unseen, [key])).withColumn("waiting", F.lit(True))
 
 
 def _breaches(table_name: str, rows: DataFrame, rules: Rules, parents: DataFrame | None) -> DataFrame:
@@ -115,7 +115,7 @@ def cascade_delete(
     flagged = flag_members(studies, "studyinstanceuid", targets(STUDY), "_named")
     flagged = flag_members(flagged, "patient_id", patient_fates.filter(removed).select("patient_id"), "_inherited")
     fate = F.when(named, REQUESTED).when(inherited, CASCADED).otherwise(KEPT)
-    study_fates = checkpoint(flagged.select(*studies.columns, fate.alias("fate")))
+    study_fates = materialize(flagged.select(*studies.columns, fate.alias("fate")))
 
     lost_ids = study_fates.groupBy("studyid").agg(F.bool_and(removed).alias("lost")).filter("lost").select("studyid")
     lost_uids = study_fates.filter(removed).select("studyinstanceuid")

@@ -35,6 +35,15 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+    """A left join in which one parent may have very many children.
+
+    Spark cannot split the right side of a left join, but it can split both sides of an inner one.
+    """
+    childless = skew_join(parents, children.select(on).distinct(), on, "left_anti")
+    return stack(skew_join(parents, children, on, "inner"), childless)
+
+
 def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean `flag`: whether `column` occurs in the single column of `members`."""
     known = members.toDF(column).distinct().withColumn(flag, F.lit(True))

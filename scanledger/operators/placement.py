@@ -65,7 +65,7 @@ def ingest_manifest(routes: DataFrame, written: DataFrame, existing: DataFrame)
 
 
 def unroute_blocked(copied: DataFrame, reason: str) -> DataFrame:
-    """Take back the routes that got no `dest_md5` because a file and a folder claimed the same name."""
+    """Take back the routes that got no `dest_md5` because no file can be made at their destination."""
     blocked = F.col("dest").isNotNull() & F.col("dest_md5").isNull()
     return copied.withColumns(
         {reason: F.when(blocked, "blocked_path").otherwise(F.col(reason)), "dest": F.when(~blocked, F.col("dest"))}

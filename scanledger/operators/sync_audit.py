@@ -23,13 +23,13 @@ from scanledger.operators.records import (
     tag,
 )
 from scanledger.schemas import PATIENT, SERIES, STUDY
-from scanledger.scratch import checkpoint
+from scanledger.scratch import materialize
 
 
 def rejected_responses(responses: DataFrame, patients: DataFrame, studies: DataFrame, cohort: Cohort) -> DataFrame:
     """The matches that a catalog run would leave out, once each, with their `record_key` and `reason`."""
     admitted_patients = stack(patients, cohort_filter(patient_records(responses), cohort)).select("patient_id")
-    admitted_patients = checkpoint(require_keys(admitted_patients, "patient_id").distinct())
+    admitted_patients = materialize(require_keys(admitted_patients, "patient_id").distinct())
     admitted_studies = stack(studies, studies_of_known_patients(study_records(responses), admitted_patients))
 
     def matches(level: str) -> DataFrame:
@@ -40,7 +40,7 @@ def rejected_responses(responses: DataFrame, patients: DataFrame, studies: DataF
         return rows.select(*responses.columns, "record_key", reason.alias("reason"))
 
     orphan = ~F.col("has_parent")
-    judged = stack(
+    checked = stack(
         with_reason(
             with_cohort_decision(matches(PATIENT).withColumn("patient_id", F.col("record_key")), cohort),
             F.when(~F.col("in_cohort"), "outside_cohort"),
@@ -54,7 +54,7 @@ def rejected_responses(responses: DataFrame, patients: DataFrame, studies: DataF
             F.when(orphan, "unknown_study"),
         ),
     )
-    return judged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
+    return checked.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
 
 def catalog_change_preview(
@@ -134,7 +134,7 @@ def vanished_records(responses: DataFrame, studies: DataFrame, series: DataFrame
         .groupBy("level", "parent_key")
         .agg(F.max("run_id").alias("run_id"))
     )
-    asked = checkpoint(skew_join(catalogued, last_success, ["level", "parent_key"], "inner"))
+    asked = materialize(skew_join(catalogued, last_success, ["level", "parent_key"], "inner"))
 
     record, request = ["level", "record_key"], F.struct("parent_key", "run_id")
     listings = keep_match_responses(answers).select(

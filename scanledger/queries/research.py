@@ -30,18 +30,18 @@ def latest_phantom_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_body_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested body part for unlabelled series, and for held-out ones to judge the model by."""
+    """A suggested body part for unlabelled series, and for held-out ones to measure the model on."""
     return body_part.predict_body_part(Export(spark, data_dir)["series"])
 
 
 def predict_transfer_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated download time of pending series, and of held-out ones to judge the model by."""
+    """The estimated download time of pending series, and of held-out ones to measure the model on."""
     export = Export(spark, data_dir)
     return transfer_time.predict_transfer_time(export["series"], export["transfer_attempts"])
 
 
 def predict_validation_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that unchecked downloads fail validation, and that of held-out ones to judge the model by."""
+    """The risk that unchecked downloads fail validation, and that of held-out ones to measure the model on."""
     export = Export(spark, data_dir)
     return validation_risk.predict_validation_failure(export["series"], export["transfer_attempts"])
 

@@ -4,7 +4,8 @@ WITH spans AS (
             WHERE e.seriesinstanceuid = s.seriesinstanceuid AND status = 'complete') AS completed_on
     FROM series s
 ), days AS (
-    SELECT CAST(unnest(generate_series(min(added_on), max(greatest(added_on, completed_on)), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT CAST(unnest(generate_series(min(added_on), max(greatest(added_on, completed_on)), INTERVAL 1 DAY)) AS DATE)
+           AS day
     FROM spans
 )
 SELECT day, count(*) FILTER (added_on = day) AS added, count(*) FILTER (completed_on = day) AS completed,

@@ -1,6 +1,7 @@
 WITH p AS (
     SELECT patient_id,
-           if(patient_id IN (SELECT target_key FROM delete_requests WHERE level = 'PATIENT'), 'requested', 'kept') AS fate
+           if(patient_id IN (SELECT target_key FROM delete_requests WHERE level = 'PATIENT'), 'requested', 'kept')
+               AS fate
     FROM patients
 ), st AS (
     SELECT studyinstanceuid, studyid,

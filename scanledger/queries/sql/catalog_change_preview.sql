@@ -1,6 +1,7 @@
 -- uses: scan_patient_records, scan_study_records, scan_series_records
 WITH pairs AS (
-    (SELECT DISTINCT ON (patient_id) 'PATIENT' AS level, patient_id AS record_key, seq, to_json(t) AS old, to_json(r) AS new
+    (SELECT DISTINCT ON (patient_id) 'PATIENT' AS level, patient_id AS record_key, seq, to_json(t) AS old,
+           to_json(r) AS new
      FROM patients t JOIN scan_patient_records r USING (patient_id) ORDER BY seq DESC)
     UNION ALL
     (SELECT DISTINCT ON (studyinstanceuid) 'STUDY', studyinstanceuid, seq, to_json(t), to_json(r)

@@ -5,6 +5,6 @@ SELECT worker, CAST(hour(if(seconds >= 0, ended_at, started_at)) AS INTEGER) AS
        count(*) FILTER (outcome = 'finished') AS finished,
        (refused + dropped) / count(*) AS failure_rate,
        sum(coalesce(images_received, 0)) FILTER (seconds >= 0 AND outcome = 'finished')
-           / nullif(sum(seconds) FILTER (seconds >= 0 AND outcome = 'finished'), 0) AS images_per_second
+           / nullif(round(sum(seconds) FILTER (seconds >= 0 AND outcome = 'finished'), 6), 0) AS images_per_second
 FROM attempts
 GROUP BY 1, 2

@@ -7,7 +7,8 @@ WITH log AS (
     SELECT minute AS outage_start FROM bad WHERE minute - INTERVAL 1 MINUTE NOT IN (SELECT minute FROM bad)
 )
 SELECT outage_start, max(minute) + INTERVAL 1 MINUTE AS outage_end, count(DISTINCT minute) AS minutes,
-       count(*) AS failed_attempts, count(DISTINCT seriesinstanceuid) AS series_hit, count(DISTINCT worker) AS workers_hit
+       count(*) AS failed_attempts, count(DISTINCT seriesinstanceuid) AS series_hit,
+       count(DISTINCT worker) AS workers_hit
 FROM log JOIN bad USING (minute) ASOF JOIN starts ON minute >= outage_start
 WHERE failed
 GROUP BY outage_start

@@ -4,7 +4,8 @@ SELECT ['pair', 'institution', 'modality', 'all'][grouping(institution, modality
        count(*) FILTER (download_status = 'in_progress') AS in_progress,
        count(*) FILTER (download_status = 'complete') AS downloaded,
        count(*) FILTER (validation = 'failed') AS failed_validation,
-       CAST(coalesce(sum(numberofimages) FILTER (download_status IS DISTINCT FROM 'complete'), 0) AS BIGINT) AS images_left,
+       CAST(coalesce(sum(numberofimages) FILTER (download_status IS DISTINCT FROM 'complete'), 0) AS BIGINT)
+           AS images_left,
        CAST((20000 * downloaded + total_series) // nullif(2 * total_series, 0) * 0.01 AS DECIMAL(5, 2))
            AS percentage_downloaded
 FROM (SELECT * REPLACE (coalesce(nullif(modality, ''), '(none)') AS modality),

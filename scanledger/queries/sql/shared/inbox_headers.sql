@@ -6,17 +6,20 @@ WITH RECURSIVE dumps AS (
     UNION ALL
     SELECT path,
            CASE WHEN at_pixels THEN position WHEN undefined THEN start ELSE start + size END,
-           depth + CASE WHEN at_pixels THEN 0 WHEN undefined THEN 1 WHEN id IN ('FFFEE00D', 'FFFEE0DD') THEN -1 ELSE 0 END,
+           depth + CASE WHEN at_pixels THEN 0 WHEN undefined THEN 1 WHEN id IN ('FFFEE00D', 'FFFEE0DD') THEN -1
+               ELSE 0 END,
            if(id = '00020010', trimmed, syntax),
            if(depth = 0, id, ''),
            trimmed
     FROM (SELECT path, position, depth, syntax,
                  rpad(substr(dump, 2 * position + 1, 24), 24, '0') AS head,
                  head[3:4] || head[1:2] || head[7:8] || head[5:6] AS id,
-                 CASE WHEN id LIKE 'FFFE%' OR (id NOT LIKE '0002%' AND syntax = hex('1.2.840.10008.1.2')) THEN 'implicit'
+                 CASE WHEN id LIKE 'FFFE%' OR (id NOT LIKE '0002%'
+                     AND syntax = hex('1.2.840.10008.1.2')) THEN 'implicit'
                       WHEN CAST(unhex(head[9:12]) AS VARCHAR) SIMILAR TO 'O[BDFLVW]|S[QV]|U[CNRTV]' THEN 'long'
                       ELSE 'short' END AS form,
-                 CASE form WHEN 'implicit' THEN head[9:16] WHEN 'long' THEN head[17:24] ELSE head[13:16] || '0000' END AS le,
+                 CASE form WHEN 'implicit' THEN head[9:16] WHEN 'long' THEN head[17:24] ELSE head[13:16] || '0000' END
+                     AS le,
                  CAST('0x' || le[7:8] || le[5:6] || le[3:4] || le[1:2] AS BIGINT) AS size,
                  position + if(form = 'long', 12, 8) AS start,
                  le = 'FFFFFFFF' AS undefined,
@@ -29,7 +32,7 @@ WITH RECURSIVE dumps AS (
            bool_or(tag = '00080005' AND value = hex('ISO_IR 192')) AS is_utf8
     FROM walk
     GROUP BY path
-), judged AS (
+), checked AS (
     SELECT * EXCLUDE (dump),
            CASE WHEN stop IS NULL THEN 'not a DICOM file'
                 WHEN syntax NOT IN (hex('1.2.840.10008.1.2'), hex('1.2.840.10008.1.2.1'), '')
@@ -42,7 +45,7 @@ WITH RECURSIVE dumps AS (
         CASE WHEN is_utf8 OR value = '' THEN decode(unhex(value))
              ELSE array_to_string([chr(CAST('0x' || b AS INTEGER)) FOR b IN regexp_extract_all(value, '..')], '') END
     )) AS tags
-    FROM walk JOIN judged USING (path)
+    FROM walk JOIN checked USING (path)
     WHERE error IS NULL AND tag IN ('00100020', '0008103E', '0020000E', '00080018', '00200013', '00280008')
     GROUP BY path
 )
@@ -51,4 +54,4 @@ SELECT path, received_at, length, md5(content) AS md5, error,
        tags['0020000E'] AS seriesinstanceuid, tags['00080018'] AS sopinstanceuid,
        try_cast(regexp_extract(tags['00200013'], '^ *[+-]?\d+$') AS INTEGER) AS instance_number,
        try_cast(regexp_extract(tags['00280008'], '^ *[+-]?\d+$') AS INTEGER) AS number_of_frames
-FROM judged LEFT JOIN texts USING (path)
+FROM checked LEFT JOIN texts USING (path)

@@ -1,7 +1,8 @@
 -- uses: images
 SELECT seriesinstanceuid, count(*) AS instances, CAST(sum(frames) AS BIGINT) AS slices, max(arrived_at) AS last_arrival,
        numberofimages AS expected,
-       CASE WHEN numberofimages IS NULL THEN 'unknown' WHEN slices < numberofimages THEN 'short' ELSE 'reached' END AS state
+       CASE WHEN numberofimages IS NULL THEN 'unknown' WHEN slices < numberofimages THEN 'short' ELSE 'reached' END
+           AS state
 FROM (SELECT seriesinstanceuid, sopinstanceuid, max(slices) AS frames, min(modified_at) AS arrived_at
       FROM images
       WHERE seriesinstanceuid <> '' AND sopinstanceuid <> ''

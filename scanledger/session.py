@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +19,9 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One batch of a stream generates more than the default 100 classes, and would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state has a row per series or image, more than executor memory holds.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

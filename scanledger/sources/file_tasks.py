@@ -29,6 +29,9 @@ Record = dict[str, Any]
 # A file is written under this suffix and renamed when whole. Listings leave such names out.
 PARTIAL_SUFFIX = ".scanledger-partial"
 
+# Linux allows 4,096 bytes, of which the name of a partial file needs some.
+_MAX_PATH_BYTES = 4000
+
 CHUNK_BYTES = 1 << 20
 _BUFFER_BYTES = 1 << 16
 _RECORDS_PER_BATCH = 4096
@@ -70,9 +73,12 @@ def byte_columns(files: DataFrame) -> list[Column]:
 
 
 class Entry(NamedTuple):
+    """A file or folder. `length` and `modified_at`, in microseconds, are None while they have not been looked up."""
+
+    path: str
     is_dir: bool
-    size: int
-    modified_ns: int
+    length: int | None = None
+    modified_at: int | None = None
 
 
 class Tree:
@@ -80,6 +86,7 @@ class Tree:
 
     def __init__(self, uri: str):
         scheme, _, rest = uri.partition(":")
+        self._last_folder: str | None = None
         self._is_mounted = scheme == "file"
         if self._is_mounted:
             self._files, self._base = fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -87,35 +94,34 @@ class Tree:
             scheme = "s3" if scheme == "s3a" else scheme
             self._files, self._base = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
-    def entries(self, folder: str) -> Iterator[tuple[str, Entry]]:
-        """The names in a folder with what they are; none if there is no such folder.
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """What a folder holds, without partial files; nothing if there is no such folder.
 
-        Mounted folders are streamed, so they may be of any size, and links to folders are not followed.
+        A mounted folder is streamed, so it may be of any size. It gives only names, and its links to
+        folders are not followed.
         """
-        if not self._is_mounted:
-            for info in self._files.get_file_info(fs.FileSelector(self._full(folder), allow_not_found=True)):
-                yield info.base_name, Entry(not info.is_file, info.size or 0, info.mtime_ns or 0)
-            return
-        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._full(folder).encode()) as entries:
-            for entry in entries:
-                is_dir = entry.is_dir(follow_symlinks=False)
-                with suppress(FileNotFoundError):
-                    if is_dir or entry.is_file():
-                        status = entry.stat()
-                        yield entry.name.decode(errors="replace"), Entry(is_dir, status.st_size, status.st_mtime_ns)
+        if self._is_mounted:
+            found = self._mounted_entries(folder)
+        else:
+            infos = self._files.get_file_info(fs.FileSelector(self._full(folder), allow_not_found=True))
+            found = (_entry(posixpath.join(folder, info.base_name), info) for info in infos)
+        return (entry for entry in found if not entry.path.endswith(PARTIAL_SUFFIX))
 
-    def folder_entry(self, path: str) -> Entry | None:
+    def look_up(self, path: str) -> Entry | None:
+        if self._is_too_long(path):
+            return None
         info = self._files.get_file_info(self._full(path))
-        return Entry(True, 0, info.mtime_ns or 0) if info.type == fs.FileType.Directory else None
+        return None if info.type == fs.FileType.NotFound else _entry(path, info)
 
     def has_file(self, path: str) -> bool:
-        return self._files.get_file_info(self._full(path)).is_file
+        entry = self.look_up(path)
+        return entry is not None and not entry.is_dir
 
     def is_blocked(self, path: str) -> bool:
-        """Whether no file can be made at `path`, because it is a folder or lies below a file."""
-        segments = path.split("/")
+        """Whether no file can be made at `path`, because it is too long, is a folder or lies below a file."""
+        segments, entry = path.split("/"), self.look_up(path)
         parents = ("/".join(segments[:depth]) for depth in range(1, len(segments)))
-        return self.folder_entry(path) is not None or any(map(self.has_file, parents))
+        return self._is_too_long(path) or (entry is not None and entry.is_dir) or any(map(self.has_file, parents))
 
     def open(self, path: str) -> BinaryIO:
         if self._is_mounted:
@@ -123,7 +129,9 @@ class Tree:
         return io.BufferedReader(self._files.open_input_file(self._full(path)), _BUFFER_BYTES)
 
     def make_folder(self, path: str) -> None:
-        self._files.create_dir(self._full(path))
+        if path != self._last_folder:
+            self._files.create_dir(self._full(path))
+            self._last_folder = path
 
     @contextmanager
     def create(self, path: str) -> Iterator[BinaryIO]:
@@ -140,12 +148,30 @@ class Tree:
                 self._files.delete_file(partial)
             raise
 
+    def _mounted_entries(self, folder: str) -> Iterator[Entry]:
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._full(folder).encode()) as entries:
+            for entry in entries:
+                is_dir = entry.is_dir(follow_symlinks=False)
+                if is_dir or entry.is_file():
+                    yield Entry(posixpath.join(folder, entry.name.decode(errors="replace")), is_dir)
+
+    def _is_too_long(self, path: str) -> bool:
+        return len(self._full(path).encode()) > _MAX_PATH_BYTES
+
     def _full(self, path: str) -> str:
         if path.startswith("/") or ".." in path.split("/"):
             raise ValueError("a path must stay below its root")
         return posixpath.join(self._base, path) if path else self._base
 
 
+def _entry(path: str, info: fs.FileInfo) -> Entry:
+    return Entry(path, info.type == fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000)
+
+
+class UnopenableFile(Exception):
+    """A listed file is gone or may not be read. Unlike other I/O failures, a retry would not help."""
+
+
 class FileOpener:
     """Opens the rows of a file table, connecting to each root once."""
 
@@ -158,4 +184,7 @@ class FileOpener:
             return io.BytesIO(file["content"] or b"")
         if root not in self._trees:
             self._trees[root] = Tree(root)
-        return self._trees[root].open(file["path"])
+        try:
+            return self._trees[root].open(file["path"])
+        except (FileNotFoundError, PermissionError) as cause:
+            raise UnopenableFile(f"cannot be opened: {type(cause).__name__}") from cause

@@ -1,11 +1,10 @@
 """Exact listings of large folder trees, made by executors.
 
 Spark's `binaryFile` source would skip empty files and names that start with '.' or '_', and it gathers
-the whole listing on one machine. Here tasks walk the tree in passes. The folders that one pass leaves
-unvisited are shared out anew, so a huge subtree does not stay with one task.
+the whole listing on one machine. Here tasks walk the tree in passes. What one pass leaves over is shared
+out anew, so neither a huge subtree nor the look-ups in a huge folder stay with one task.
 """
 
-import posixpath
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
@@ -16,30 +15,31 @@ from pyspark.sql import functions as F
 from scanledger.functions.paths import is_plain_path
 from scanledger.operators.files import describe_listing
 from scanledger.operators.keyed import stack
-from scanledger.schemas import FLAG, LONG, TEXT, TIME, struct
+from scanledger.schemas import FLAG, INT, LONG, TEXT, TIME, struct
 from scanledger.scratch import materialize
-from scanledger.sources.file_tasks import PARTIAL_SUFFIX, Entry, Record, Tree, map_records, shared_out
+from scanledger.sources.file_tasks import Entry, Record, Tree, map_records, shared_out
 from scanledger.sources.locations import Location
 
 LISTING = struct(path=TEXT, is_dir=FLAG, length=LONG, modified_at=TIME)
 
-# A task hands its unvisited folders back after listing so many entries. The pass that starts at the root
-# is one task, so it stops as soon as there is enough to share out.
-ROOT_PASS_ENTRIES = 1_000
+# A task leaves further folders to the next pass after seeing so many entries, and further files after
+# seeing so many in one folder. The pass at the root is one task, so it stops once there is enough to share.
 PASS_ENTRIES = 100_000
+ROOT_PASS_ENTRIES = 1_000
+
+_ALL_LEVELS = 2**31 - 1
 
 
 def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """A file table of every file and folder below `root`, with modification times in UTC."""
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    return _list_from(top, root, ROOT_PASS_ENTRIES if recursive else 0)
+    return _list_from(top, root, recursive, ROOT_PASS_ENTRIES).filter(F.col("path") != "")
 
 
 def list_folders(folders: DataFrame, root: str, recursive: bool = True) -> DataFrame:
     """Like `list_tree`, but only for those paths in the single column of `folders` that are folders below `root`."""
-    starts = folders.toDF("path").filter(is_plain_path("path")).distinct()
-    listing = _list_from(shared_out(starts), root, PASS_ENTRIES if recursive else 0, with_starts=True)
-    return listing.dropDuplicates(["path"])
+    starts = shared_out(folders.toDF("path").filter(is_plain_path("path")).distinct())
+    return _list_from(starts, root, recursive, PASS_ENTRIES).dropDuplicates(["path"])
 
 
 def list_image_files(
@@ -55,49 +55,57 @@ def list_inbox(spark: SparkSession, root: str) -> DataFrame:
     return files.select("path", F.col("modified_at").alias("received_at"), "root")
 
 
-def _list_from(folders: DataFrame, root: str, budget: int, with_starts: bool = False) -> DataFrame:
-    """List `folders`, and with a `budget` above 0 all that lies below them."""
+def _list_from(folders: DataFrame, root: str, recursive: bool, budget: int) -> DataFrame:
+    """Rows with `levels` are work that is left over: a path to look up, and how far to descend from it."""
     location = Location(folders.sparkSession, root)
     if not location.exists():
         raise FileNotFoundError(root)
     uri, passes = location.uri(), []
-    walk = partial(_walk, uri, budget, with_starts)
+    work = folders.withColumns({"is_dir": F.lit(True), "levels": F.lit(_ALL_LEVELS if recursive else 1)})
     while True:
-        found = materialize(map_records(folders, walk, struct(LISTING, unvisited=FLAG)))
-        passes.append(found.filter(~F.col("unvisited")))
-        unvisited = found.filter("unvisited").select("path")
-        if budget == 0 or unvisited.isEmpty():
+        found = materialize(map_records(work, partial(_walk, uri, budget, PASS_ENTRIES), struct(LISTING, levels=INT)))
+        passes.append(found.filter(F.col("levels").isNull()))
+        left_over = found.filter(F.col("levels").isNotNull())
+        if left_over.isEmpty():
             return stack(*passes).select(*LISTING.names, F.lit(uri).alias("root"))
-        folders, walk = shared_out(unvisited), partial(_walk, uri, PASS_ENTRIES, False)
+        work, budget = shared_out(left_over), PASS_ENTRIES
 
 
-def _walk(uri: str, budget: int, with_starts: bool, starts: Iterator[Record]) -> Iterator[Record]:
-    """List each of `starts`, and their subfolders too until `budget` entries have been seen."""
+def _walk(uri: str, budget: int, files_per_folder: int, work: Iterator[Record]) -> Iterator[Record]:
+    """Do the task's own work, and go on into subfolders until `budget` entries have been seen."""
     tree, subfolders = Tree(uri), deque()
 
-    def visit(folder: str) -> Iterator[Record]:
+    def visit(entry: Entry, levels: int) -> Iterator[Record]:
         nonlocal budget
-        for name, entry in tree.entries(folder):
-            if name.endswith(PARTIAL_SUFFIX):
-                continue
-            path = posixpath.join(folder, name)
+        found = _looked_up(tree, entry)
+        if found is None:
+            return
+        yield found._asdict()
+        for number, child in enumerate(tree.entries(found.path) if found.is_dir and levels else ()):
             budget -= 1
-            yield _row(path, entry)
-            if entry.is_dir and budget > 0:
-                subfolders.append(path)
-            elif entry.is_dir:
-                yield {"path": path, "unvisited": True}
-
-    for start in starts:
-        if with_starts and (entry := tree.folder_entry(start["path"])):
-            yield _row(start["path"], entry)
-        yield from visit(start["path"])
+            if child.is_dir and budget > 0:
+                subfolders.append((child, levels - 1))
+            elif child.is_dir or (child.length is None and number >= files_per_folder):
+                yield child._asdict() | {"levels": levels - 1}
+            else:
+                yield from visit(child, 0)
+
+    for record in work:
+        yield from visit(Entry(record["path"], record["is_dir"]), record["levels"])
     while subfolders and budget > 0:
-        yield from visit(subfolders.popleft())
-    for path in subfolders:
-        yield {"path": path, "unvisited": True}
-
-
-def _row(path: str, entry: Entry) -> Record:
-    length, modified_at = 0 if entry.is_dir else entry.size, entry.modified_ns // 1000
-    return {"path": path, "is_dir": entry.is_dir, "length": length, "modified_at": modified_at, "unvisited": False}
+        yield from visit(*subfolders.popleft())
+    for folder, levels in subfolders:
+        yield folder._asdict() | {"levels": levels}
+
+
+def _looked_up(tree: Tree, entry: Entry) -> Entry | None:
+    """The entry with its size and time, or None if it is gone.
+
+    A name that was not UTF-8 cannot be found again. It stays in the listing, so that jobs report it.
+    """
+    if entry.length is not None:
+        return entry
+    found = tree.look_up(entry.path)
+    if found is None:
+        return entry if "\N{REPLACEMENT CHARACTER}" in entry.path and not entry.is_dir else None
+    return found if found.is_dir == entry.is_dir else None

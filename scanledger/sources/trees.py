@@ -15,7 +15,16 @@ from scanledger.schemas import BYTES, FILE_INDEX, LONG, TEXT, struct
 from scanledger.scratch import materialize
 from scanledger.session import task_count
 from scanledger.sources.dicom import TAGS, UnreadableHeader, read_tags
-from scanledger.sources.file_tasks import CHUNK_BYTES, FileOpener, Record, Tree, byte_columns, map_records, shared_out
+from scanledger.sources.file_tasks import (
+    CHUNK_BYTES,
+    FileOpener,
+    Record,
+    Tree,
+    UnopenableFile,
+    byte_columns,
+    map_records,
+    shared_out,
+)
 from scanledger.sources.listing import LISTING, list_tree
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import empty_frame
@@ -43,10 +52,8 @@ def _read_headers(files: Iterator[Record]) -> Iterator[Record]:
                 file["length"] = stream.seek(0, io.SEEK_END)
                 stream.seek(0)
                 file |= read_tags(stream, file["length"])
-        except UnreadableHeader as problem:
+        except (UnreadableHeader, UnopenableFile) as problem:
             file["error"] = str(problem)
-        except (FileNotFoundError, PermissionError) as problem:
-            file["error"] = f"cannot be opened: {type(problem).__name__}"
         del file["content"]
         yield file
 
@@ -98,8 +105,7 @@ def copy_files(routes: DataFrame, files: DataFrame, root: str, overwrite: bool =
     """Copy the file at each route's `src` to its `dest` below `root`, now. Destinations must be unique.
 
     Returns the routes with the `n_bytes` and `dest_md5` of the file that is there afterwards. Both are
-    null if the destination is a folder or lies below a file. Other failures are raised, so that Spark
-    retries the task.
+    null if the destination is blocked. Other failures are raised, so that Spark retries the task.
     """
     sources = files.select(F.col("path").alias("src"), "path", *byte_columns(files))
     # The routes are the hash side: packed bytes cross the network once, and are not sorted or broadcast.

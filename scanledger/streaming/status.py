@@ -96,7 +96,7 @@ class ArchivesDueStream(StreamJob):
         self._announce(download_progress(*self.catalog.read()), by_events=False)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.filter(F.col("status") == COMPLETE).select("seriesinstanceuid", "status").dropDuplicates()
+        return source.filter(F.col("status") == COMPLETE).groupBy(*COMPLETIONS.names).count()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.completed.amend(batch)

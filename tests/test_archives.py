@@ -1,3 +1,4 @@
+import os
 import random
 from contextlib import closing
 
@@ -47,6 +48,12 @@ def test_each_due_patient_gets_one_zip_once(run_archive, tmp_path):
     assert len(written) == 3
 
 
+def test_a_file_that_cannot_be_opened_stops_only_its_own_archive(run_archive, tmp_path):
+    (tmp_path / "tree/A" / os.fsdecode(b"not utf-8 \xe9")).touch()
+    assert dict(rows(run_archive(), "patient_id", "outcome"))["A"] == "unreadable_file"
+    assert list(read_tree(tmp_path / "zips")) == ["EMPTY__seriesCount1.zip"]
+
+
 def test_a_cut_zip_is_made_again(run_archive, tmp_path):
     write_tree(tmp_path / "zips", {"A-v1.zip": b"PK\3\4 and no more"})
     run_archive(delimiter="-v")

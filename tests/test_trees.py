@@ -61,7 +61,7 @@ def test_a_tree_works_without_being_mounted():
     tree = Tree("mock:///")
     with tree.create("a b/x.dcm.gz") as stream:
         stream.write(FIRST)
-    assert [(name, entry.size) for name, entry in tree.entries("a b")] == [("x.dcm.gz", len(FIRST))]
+    assert [entry[:3] for entry in tree.entries("a b")] == [("a b/x.dcm.gz", False, len(FIRST))]
     assert list(tree.entries("absent")) == [] and tree.is_blocked("a b")
     with tree.open("a b/x.dcm.gz") as stream:
         assert stream.read() == FIRST
@@ -113,11 +113,13 @@ def test_storing_twice_gives_the_same_tree(spark, tmp_path):
 
 def test_a_blocked_destination_is_reported_and_fails_nothing(spark, tmp_path):
     root = write_tree(tmp_path / "tree", {"A": b"a file", "B/Scan/i1.dcm/inside": b""})
-    inbox = b.frame(spark, "inbox_files", *[b.received(owner, image(owner)) for owner in "ABC"])
+    endless = b.received("D", image("D", "/".join(["x" * 200] * 30)))
+    inbox = b.frame(spark, "inbox_files", *[b.received(owner, image(owner)) for owner in "ABC"], endless)
     assert rows(store_instances(inbox, root, f"{tmp_path}/manifest"), "src", "action", "reason") == [
         ("A", "rejected", "blocked_path"),
         ("B", "rejected", "blocked_path"),
         ("C", "stored", None),
+        ("D", "rejected", "blocked_path"),
     ]
 
 
