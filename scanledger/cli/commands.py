@@ -1,6 +1,5 @@
 """One function per command. Results go to files; rows hold personal data and are never printed."""
 
-import inspect
 import json
 import signal
 import threading
@@ -14,7 +13,7 @@ from scanledger.cli.options import Run
 from scanledger.operators import integrity, worklist
 from scanledger.operators.placement import LAYOUTS
 from scanledger.plans import archive, cycle, landing, publish, regroup, sync, transfer, upkeep, validate
-from scanledger.queries import archiving, catalog, downloads, images, ingest, research, slices, streams
+from scanledger.queries.registry import all_queries
 from scanledger.sources.database import Database
 from scanledger.sources.tables import Versioned, load, save
 from scanledger.sources.zips import list_archives
@@ -177,6 +176,18 @@ def publish_inventory(run: Run) -> None:
     publish.publish_inventory(run.catalog(), run.args.inventory, run.now(), study_key=run.args.study_key)
 
 
+@command(*CATALOG, "limit", "study-key", "output")
+def cap_inventory(run: Run) -> None:
+    """Write as much of the inventory as fits into one spreadsheet, as one CSV file."""
+    publish.write_spreadsheet(run.catalog(), run.args.output, run.args.limit, run.args.study_key)
+
+
+@command(*CATALOG, "output")
+def export_catalog(run: Run) -> None:
+    """Write the catalog as plain Parquet tables, which the query command can read."""
+    publish.export_catalog(run.catalog(), run.args.output)
+
+
 @command("source", "dest", "layout", "dry-run", "removable", "output")
 def regroup_images(run: Run) -> None:
     """Copy images into one folder per patient and series."""
@@ -270,12 +281,7 @@ def concurrent_stages(run: Run) -> None:
 @command("name", "data-dir", "output")
 def query(run: Run) -> None:
     """Run one of the functions of scanledger.queries on an export."""
-    known = {
-        name: function
-        for module in (ingest, catalog, downloads, slices, images, archiving, streams, research)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    known = all_queries()
     if run.args.name not in known:
         raise SystemExit(f"unknown query; choose from {', '.join(sorted(known))}")
     save(known[run.args.name](run.spark, run.args.data_dir), run.args.output)

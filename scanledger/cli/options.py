@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanledger import schemas
 from scanledger.functions.names import DELIMITER
 from scanledger.operators.cohort import COHORT_LIMIT, Cohort
+from scanledger.operators.inventory import SPREADSHEET_ROWS
 from scanledger.operators.placement import LAYOUTS
 from scanledger.operators.progress import STUDY_KEY
 from scanledger.operators.records import ACQUISITION_TAGS, Tag, TagMap
@@ -73,6 +74,7 @@ OPTIONS = {
     "archives": {"help": "folder of the patient zips"},
     "delimiter": {"help": "text between patient id and series count in zip names", "default": DELIMITER},
     "inventory": {"help": "folder of the inventory snapshots"},
+    "limit": {"help": "most rows to write", "type": _positive, "default": SPREADSHEET_ROWS},
     "source": {"help": "folder to read"},
     "dest": {"help": "root of the regrouped tree"},
     "layout": {"help": "naming rule", "choices": list(LAYOUTS), "default": "lenient"},

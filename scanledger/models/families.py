@@ -1,5 +1,7 @@
 """Sorts CT series into families of similar acquisition settings."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -12,12 +14,12 @@ FAMILIES = 8
 SETTINGS = ["slice_thickness", "kvp", "numberofimages"]
 AXES = ["x", "y", "z"]
 
-# k-means can settle in a poor grouping. Further seeds are tried while more than this share of the
-# variance lies within families.
+# k-means can settle in a poor grouping, so it starts from several seeds and the tightest result counts.
 SEEDS = range(5)
-GOOD_ENOUGH = 0.25
 
-POINTS_PER_PARTITION = 200_000
+PIECES_PER_POINT = 20
+MAX_PIECES = 1_000_000
+PIECES_PER_PARTITION = 20_000
 
 
 def cluster_acquisitions(series: DataFrame, families: int = FAMILIES) -> DataFrame:
@@ -30,11 +32,11 @@ def cluster_acquisitions(series: DataFrame, families: int = FAMILIES) -> DataFra
     for name in SETTINGS:
         scans = scans.filter(finite(name) > 0)
     settings = checkpoint(scans.groupBy(*SETTINGS).agg(F.count("*").alias("weight")))
-    distinct = settings.count()
+    distinct, total = settings.agg(F.count("*"), F.sum("weight")).first()
     points = VectorAssembler(inputCols=AXES, outputCol="features").transform(_standardized(settings, scans))
 
     if distinct > 1:
-        assigned = _best_model(points, distinct, families).transform(points)
+        assigned = _best_model(_training_set(points, distinct, total), families).transform(points)
     else:
         assigned = points.withColumn("family", F.lit(0))
     return scans.join(_with_distance(assigned), SETTINGS).select("series_id", "family", "family_size", "distance")
@@ -61,14 +63,21 @@ def _standardized(settings: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
-def _best_model(points: DataFrame, count: int, families: int) -> KMeansModel:
-    # Seeding draws by position, so the points' layout must depend on nothing but their values.
-    partitions = count // POINTS_PER_PARTITION + 1
-    laid_out = checkpoint(points.repartition(partitions, *SETTINGS).sortWithinPartitions(*SETTINGS))
-    variance = laid_out.agg(F.sum(F.col("weight") * sum(F.col(axis) ** 2 for axis in AXES))).first()[0]
-    models = []
-    for seed in SEEDS:
-        models.append(KMeans(k=families, seed=seed, weightCol="weight", predictionCol="family").fit(laid_out))
-        if models[-1].summary.trainingCost <= GOOD_ENOUGH * variance:
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _training_set(points: DataFrame, distinct: int, total: int) -> DataFrame:
+    """The points, each cut into pieces of about equal weight, in a layout that depends only on their values.
+
+    MLlib draws its first centres by position and ignores weights while doing so. Without the pieces, the
+    many rare settings of a large catalog would attract most centres.
+    """
+    size = min(PIECES_PER_POINT * distinct, total, MAX_PIECES)
+    pieces = F.ceil(F.col("weight") * (size / total))
+    cut = points.withColumns({"piece": F.explode(F.sequence(F.lit(1), pieces)), "weight": F.col("weight") / pieces})
+    partitions, layout = (size + distinct) // PIECES_PER_PARTITION + 1, [*SETTINGS, "piece"]
+    return checkpoint(cut.repartition(partitions, *layout).sortWithinPartitions(*layout))
+
+
+def _best_model(training: DataFrame, families: int) -> KMeansModel:
+    starts = [KMeans(k=families, seed=seed, weightCol="weight", predictionCol="family") for seed in SEEDS]
+    with ThreadPoolExecutor(len(starts)) as pool:
+        models = list(pool.map(lambda start: start.fit(training), starts))
+    return min(models, key=lambda model: round(model.summary.trainingCost, 3))

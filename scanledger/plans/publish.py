@@ -1,4 +1,4 @@
-"""Publishing the inventory as timestamped CSV snapshots."""
+"""Publishing the catalog for people and programs outside these jobs."""
 
 import re
 from datetime import datetime
@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanledger.functions.names import SNAPSHOT_PREFIX, snapshot_name
 from scanledger.functions.times import timestamp
-from scanledger.operators.inventory import SPREADSHEET_ROWS, inventory
+from scanledger.operators.inventory import SPREADSHEET_ROWS, cap_inventory, inventory
 from scanledger.operators.progress import STUDY_KEY
-from scanledger.sources.catalog import Catalog
-from scanledger.sources.csv_files import csv_writer, read_csv
+from scanledger.sources.catalog import TABLE_NAMES, Catalog
+from scanledger.sources.csv_files import CsvReport, csv_writer, read_csv
 from scanledger.sources.locations import Location
 
 _SNAPSHOT = re.compile(SNAPSHOT_PREFIX + r"_\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d\.csv")
@@ -38,4 +38,18 @@ def publish_inventory(
 def snapshots(spark: SparkSession, folder: str) -> list[str]:
     """The whole snapshots in a folder, oldest first. A retention policy may expire all but the last."""
     location = Location(spark, folder)
-    return [(location / name).path for name in location.names() if _SNAPSHOT.fullmatch(name)]
+    return [(location / name).path for name in location.names(f"{SNAPSHOT_PREFIX}_*") if _SNAPSHOT.fullmatch(name)]
+
+
+def write_spreadsheet(
+    catalog: Catalog, path: str, limit: int = SPREADSHEET_ROWS, study_key: str = STUDY_KEY
+) -> DataFrame:
+    """Write the first `limit` inventory rows, in order, as a single CSV file, and return them as read back."""
+    rows = cap_inventory(*catalog.read(), limit, study_key)
+    return CsvReport(catalog.spark, path).replace(rows.repartition(1).sortWithinPartitions("position").drop("position"))
+
+
+def export_catalog(catalog: Catalog, folder: str) -> None:
+    """Write the three tables as plain `<folder>/<name>.parquet`, for queries, for other tools or as a seed."""
+    for name, rows in zip(TABLE_NAMES, catalog.read()):
+        Location(catalog.spark, f"{folder}/{name}.parquet").publish(rows.write.format("parquet"))

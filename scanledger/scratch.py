@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/scanledger-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """The URI of a new scratch folder that is removed again afterwards, for bulky files that no result refers to."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_folder(spark, label))
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem.mkdirs(path)
+    try:
+        yield filesystem.makeQualified(path).toString()
+    finally:
+        filesystem.delete(path, True)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet, and read them back in their own session or in `spark`.
 

@@ -8,6 +8,7 @@ from scanledger.operators.progress import complete_patients, download_progress
 from scanledger.schemas import TABLES
 from scanledger.sources.tables import Table
 
+TABLE_NAMES = ("patients", "studies", "series")
 PROGRESS_VIEW = "series_download_status"
 COMPLETE_VIEW = "patients_with_complete_downloads"
 
@@ -37,10 +38,9 @@ class Catalog:
 
     def scan(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Chosen columns of a table or view."""
-        patients, studies, series = self.read()
-        relations = {"patients": patients, "studies": studies, "series": series}
+        relations = dict(zip(TABLE_NAMES, self.read()))
         if name not in relations:
-            relations |= views(patients, studies, series)
+            relations |= views(**relations)
         if name not in relations:
             raise ValueError(f"{name!r} is not one of {', '.join(relations)}")
         return relations[name].select(*columns)

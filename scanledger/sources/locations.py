@@ -25,12 +25,13 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of a small folder; none if it is absent."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a glob pattern, which must be few; none if it is absent."""
         filesystem, path = self._resolve()
         if not filesystem.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+        matches = filesystem.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matches)
 
     def make_folder(self) -> None:
         filesystem, path = self._resolve()

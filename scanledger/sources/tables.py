@@ -64,7 +64,7 @@ class Versioned:
         return folder
 
     def _names(self) -> list[str]:
-        return [name for name in Location(self.spark, self.path).names() if _VERSION.fullmatch(name)]
+        return [name for name in Location(self.spark, self.path).names("v[0-9]*") if _VERSION.fullmatch(name)]
 
 
 class Table(Versioned):

@@ -6,7 +6,7 @@ import pytest
 from scanledger.operators.integrity import check_constraints
 from scanledger.operators.inventory import cap_inventory
 from scanledger.operators.progress import download_progress
-from scanledger.plans.publish import publish_inventory, snapshots
+from scanledger.plans.publish import publish_inventory, snapshots, write_spreadsheet
 from scanledger.plans.upkeep import cascade_delete
 from scanledger.queries.export import Export
 from scanledger.queries.sql import statement
@@ -88,6 +88,15 @@ def test_a_cap_keeps_the_first_rows_of_the_whole_order(spark, hostile_export, li
     b.assert_same_table(cap_inventory(*Export(spark, hostile_export).hierarchy(), limit).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_spreadsheet_is_one_ordered_file(catalog, tmp_path):
+    write_spreadsheet(catalog, f"{tmp_path}/sheet", limit=4)
+    (file,) = Path(tmp_path, "sheet").glob("*/part-*.csv")
+    lines = csv.DictReader(file.read_text().splitlines())
+    keys = [(line["Studies__studyinstanceuid"], line["Series__series_id"]) for line in lines]
+    assert keys == [("a1", "1"), ("a2", "2"), ("a2", "3"), ("b1", "2")]
+
+
 def test_no_snapshot_file_exceeds_the_row_limit(spark, catalog, tmp_path):
     publish_inventory(catalog, f"{tmp_path}/out", NOW, rows_per_file=4)
     (snapshot,) = snapshots(spark, f"{tmp_path}/out")

@@ -146,6 +146,18 @@ def test_families_are_tight_and_independent_of_partitioning(spark, any_export):
     assert rows(cluster_acquisitions(series.repartition(5))) == families
 
 
+def test_many_rare_settings_do_not_draw_the_families_away_from_the_common_ones(spark):
+    series = spark.range(500_000).selectExpr(
+        "id AS series_id",
+        "'CT' AS modality",
+        "if(id < 500, 9 + id / 100, 1 + id % 2) AS slice_thickness",
+        "100d + 20 * (id div 2 % 2) AS kvp",
+        "int(if(id < 500, 200 + id, 10 + 10 * (id div 4 % 2))) AS numberofimages",
+    )
+    common = cluster_acquisitions(series).filter("series_id >= 500")
+    assert common.select("family").distinct().count() >= 7
+
+
 @pytest.mark.parametrize("copies", [0, 3])
 def test_equal_settings_form_one_family(spark, copies):
     scans = [b.series(n, "st", modality="CT", slice_thickness=0.3, kvp=120.0, numberofimages=7) for n in range(copies)]
