@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import blank_as
-from scanledger.functions.times import epoch_micros, seconds_between, start_of_hour, start_of_minute
-from scanledger.operators.keyed import once_per_seq, skew_join
+from scanledger.functions.times import seconds_between, start_of_hour, start_of_minute
+from scanledger.operators.keyed import once_per_seq
 from scanledger.operators.ordered import sum_before, with_position, with_running
 from scanledger.schemas import DROPPED, FINISHED, REFUSED
 
@@ -111,61 +111,6 @@ def request_rate_peaks(attempts: DataFrame, ceiling: int = REQUEST_CEILING) -> D
     return hours.withColumn("over_limit", F.col("peak_per_minute") > ceiling)
 
 
-def double_claims(attempts: DataFrame) -> DataFrame:
-    """The pairs of attempts in which two workers were fetching the same series at the same time."""
-    connected = attempts.filter(F.col("outcome").isin(DROPPED, FINISHED) & (F.col("ended_at") > F.col("started_at")))
-    spans = connected.select(
-        "seriesinstanceuid",
-        "seq",
-        "worker",
-        (F.col("outcome") == FINISHED).alias("finished"),
-        epoch_micros("started_at").alias("start"),
-        epoch_micros("ended_at").alias("end"),
-    )
-    first, second = F.least("earlier", "later"), F.greatest("earlier", "later")
-    return _overlaps_between_workers(spans).select(
-        first["seq"].alias("first_seq"),
-        second["seq"].alias("second_seq"),
-        "seriesinstanceuid",
-        first["worker"].alias("first_worker"),
-        second["worker"].alias("second_worker"),
-        ((F.least("earlier.end", "later.end") - F.col("later.start")) / 1e6).alias("overlap_seconds"),
-        (F.col("earlier.finished") & F.col("later.finished")).alias("both_finished"),
-    )
-
-
-def _overlaps_between_workers(spans: DataFrame) -> DataFrame:
-    """Pairs of a series' spans, by different workers, of which `later` starts while `earlier` is running.
-
-    Each span lies on a time grid whose cell width is the power of eight just below its length, so it
-    covers at most nine cells. Each start is looked up once in every grid that its series uses. Only
-    neighbours in time meet, however many attempts a series has and however their lengths differ.
-    """
-    octal_digits = F.length(F.conv((F.col("end") - F.col("start")).cast("string"), 10, 8))
-    spans = spans.withColumn("width", F.pow(F.lit(8), octal_digits - 1).cast("long"))
-    contested = (
-        spans.groupBy("seriesinstanceuid")
-        .agg(F.collect_set("width").alias("widths"), (F.min("worker") != F.max("worker")).alias("contested"))
-        .filter("contested")
-    )
-    span = F.struct("seq", "worker", "finished", "start", "end")
-    candidates = skew_join(spans, contested, "seriesinstanceuid", "inner").distinct()
-
-    def cell(micros: str) -> Column:
-        return F.call_function("div", F.col(micros) - F.pmod(micros, "width"), F.col("width"))
-
-    covered = F.sequence(cell("start"), cell("end"))
-    running = candidates.select("seriesinstanceuid", "width", span.alias("earlier"), F.explode(covered).alias("cell"))
-    starting = candidates.withColumn("width", F.explode("widths")).select(
-        "seriesinstanceuid", "width", span.alias("later"), cell("start").alias("cell")
-    )
-    return running.join(starting.hint("merge"), ["seriesinstanceuid", "width", "cell"]).filter(
-        (F.col("earlier.worker") != F.col("later.worker"))
-        & (F.struct("earlier.start", "earlier.seq") < F.struct("later.start", "later.seq"))
-        & (F.col("later.start") < F.col("earlier.end"))
-    )
-
-
 def approx_transfer_quantiles(attempts: DataFrame, series: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Typical and slow durations of finished transfers per modality, within 1/`accuracy` in rank."""
     finished = attempts.filter((F.col("outcome") == FINISHED) & (F.col("ended_at") >= F.col("started_at")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions import numbers
-from scanledger.operators import link, progress, status, worklist
+from scanledger.operators import claims, link, progress, status, worklist
 from scanledger.plans import transfer
 from scanledger.queries.export import AS_OF, Export
 from scanledger.sources.catalog import PROGRESS_VIEW, register_views
@@ -114,7 +114,7 @@ def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts in which two workers fetched one series at the same time."""
-    return link.double_claims(Export(spark, data_dir)["transfer_attempts"])
+    return claims.double_claims(Export(spark, data_dir)["transfer_attempts"])
 
 
 def approx_transfer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from scanledger.operators import cohort, inventory, merge, records
 from scanledger.plans import sync
 from scanledger.queries.export import AS_OF, Export
 from scanledger.schemas import SERIES
-from scanledger.scratch import materialize
 from scanledger.sources import csv_files, responses
 
 
@@ -136,7 +135,7 @@ def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog run, from responses landed as JSON Lines. One row per record of the new catalog."""
     export = Export(spark, data_dir)
     responses.write_response_lines(export["responses"], export.output("landed"))
-    landed = materialize(responses.read_responses(spark, export.output("landed"), "json"))
+    landed = responses.read_responses(spark, export.output("landed"), "json")
     tables = sync.sync_catalog(export.catalog(), landed, export.cohort(), export.output("staged_studies"), AS_OF)
     return inventory.catalog_outline(*tables, "studyid", "numberofimages", "download_status", "action")
 

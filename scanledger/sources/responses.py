@@ -1,5 +1,7 @@
 """The remote archive's responses, as a query client lands them in Parquet or JSON Lines files."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -9,17 +11,25 @@ from scanledger.operators.records import ACQUISITION_TAGS, TagMap, patient_recor
 from scanledger.schemas import RESPONSES, TEXT, struct
 from scanledger.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "json")
 REQUIRED_FIELDS = ("seq", "run_id", "level", "status", "received_at")
 
 
 def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Landed responses, repeats included. Broken JSON lines give no row; `read_response_lines` shows them."""
+    """Landed responses, repeats included.
+
+    JSON Lines are parsed now, once. Broken lines give no row but a warning; `read_response_lines` shows them.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"format {file_format!r} is not one of {', '.join(FORMATS)}")
-    if file_format == "json":
-        return read_response_lines(spark, path).filter("whole").select(*RESPONSES.names)
-    return load(spark, path, RESPONSES)
+    if file_format == "parquet":
+        return load(spark, path, RESPONSES)
+    lines = materialize(read_response_lines(spark, path).select("whole", *RESPONSES.names))
+    if broken := lines.filter(~F.col("whole")).count():
+        log.warning("left out %d broken lines of %s", broken, path)
+    return lines.filter("whole").drop("whole")
 
 
 def read_response_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from scanledger.operators.progress import complete_patients, download_progress
 from scanledger.operators.status import apply_statuses, with_statuses
 from scanledger.plans.archive import existing_archives, write_archives
 from scanledger.plans.site import Site
-from scanledger.schemas import ARCHIVE_FILES, LONG, TEXT, struct
+from scanledger.schemas import ARCHIVE_FILES, LONG, STATUS_EVENTS, TEXT, struct
 from scanledger.scratch import materialize
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import Table
@@ -53,6 +53,7 @@ class AssemblyLine:
         self.responses = CatalogSyncStream(site.catalog, site.cohort, f"{site.state}/responses", clock)
         self.images = StoreInstancesStream(spark, site.downloads.root, f"{site.state}/images")
         self.events = LatestEventStream(spark, f"{site.state}/events")
+        self.recorded = Table(spark, f"{site.state}/recorded_events", STATUS_EVENTS, ["seriesinstanceuid"])
         self.earlier_archives = Table(spark, f"{site.state}/earlier_archives", ARCHIVE_FILES)
         self.archived = Table(spark, f"{site.state}/archived", ARCHIVED, ["archive_name"])
 
@@ -76,12 +77,16 @@ class AssemblyLine:
         self.events.start(self.feeds.events).awaitTermination()
 
     def record_statuses(self) -> None:
-        """Copy the transfer stage's statuses into the series table, also for series catalogued only since."""
+        """Copy each series' newest event into the series table, as soon as the series is catalogued.
+
+        An event is copied only once, so a series that has been put back on the queue stays there.
+        """
         series = self.catalog.series.read()
-        reported = self.events.result().join(series.select("seriesinstanceuid", "download_status"), "seriesinstanceuid")
-        news = reported.filter(~F.col("status").eqNullSafe(F.col("download_status")))
+        unrecorded = self.events.result().join(self.recorded.read(), ["seriesinstanceuid", "seq"], "left_anti")
+        news = unrecorded.join(series, "seriesinstanceuid", "left_semi")
         if not news.isEmpty():
             self.catalog.series.amend(apply_statuses(series, news, self.clock()).filter("updated"))
+            self.recorded.amend(news)
 
     def archive_pass(self) -> None:
         """Zip the complete patients. A zip of this line is made again if images have arrived for it since."""

@@ -64,9 +64,12 @@ class StreamJob(ABC):
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder."""
+    """A stream of the Parquet files that land in a folder.
+
+    By default Spark ignores files dated over a week before the newest, as a late copy that keeps its date is.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(folder)
 
 
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:

@@ -93,7 +93,12 @@ class ArchivesDueStream(StreamJob):
         self.announcements = self.table("announcements", ANNOUNCEMENTS, ["archive_name"])
 
     def prepare(self) -> None:
-        self._announce(download_progress(*self.catalog.read()), by_events=False)
+        """Announce those who are complete already, by the catalog alone or with the events of earlier runs."""
+        patients, studies, series = self.catalog.read()
+        self._announce(download_progress(patients, studies, series), by_events=False)
+        if self.completed.is_written():
+            with_events = with_statuses(series, self.completed.read())
+            self._announce(download_progress(patients, studies, with_events), by_events=True)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.filter(F.col("status") == COMPLETE).groupBy(*COMPLETIONS.names).count()

@@ -43,6 +43,12 @@ def test_broken_lines_are_kept_apart_and_a_rerun_adds_nothing(spark, tmp_path):
         ]
 
 
+def test_reading_json_lines_directly_warns_of_broken_ones(spark, tmp_path, caplog):
+    landing = write_tree(tmp_path, {"a.jsonl": f"{line(1)}\n{line(2)[:40]}".encode()})
+    assert rows(read_responses(spark, landing, "json"), "seq") == [(1,)]
+    assert "left out 1 broken lines" in caplog.text
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """A Derby database in the memory of the test's JVM. It opens no port."""

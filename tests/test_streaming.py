@@ -1,5 +1,6 @@
 """Each stream job is fed one delivery at a time, and stopped and started again in between."""
 
+import os
 import threading
 from datetime import timedelta
 from itertools import count
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from scanledger.operators.cohort import Cohort
 from scanledger.plans.sync import sync_catalog
+from scanledger.plans.transfer import requeue_series
 from scanledger.queries.export import Export
 from scanledger.schemas import TABLES
 from scanledger.streaming import status
@@ -154,6 +156,14 @@ def test_a_window_takes_rows_that_are_months_late(spark, landing, state):
     ]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, landing, state):
+    job, events = status.LatestEventStream(spark, state), landing("status_events")
+    job.drain(events.deliver(b.event(1, "s1", "complete")))
+    events.deliver(b.event(2, "s2", "complete"))
+    os.utime(events.folder / "1.parquet", (1e9, 1e9))
+    assert rows(job.drain(events.stream), "seq") == [(1,), (2,)]
+
+
 def test_only_a_newer_image_replaces_a_stored_one(spark, landing, state, tmp_path):
     job, inbox = StoreInstancesStream(spark, f"{tmp_path}/tree", state), landing("inbox_files")
     older, newer = b.image(instance="a", pixels=b"older!"), b.image(instance="b", pixels=b"newer!")
@@ -189,6 +199,17 @@ def test_the_line_converges_when_statuses_precede_series_and_images(catalog, lan
     assert sorted(members(tmp_path / "archives/P__seriesCount3.zip")) == ["P/Scan/a.dcm", "P/Scan/late.dcm"]
 
 
+def test_the_line_does_not_undo_a_requeue(spark, catalog, landing, tmp_path):
+    responses, events, inbox = map(landing, ("responses", "status_events", "inbox_files"))
+    line = AssemblyLine(b.site_in(tmp_path, catalog), Feeds(responses.stream, events.stream, inbox.stream))
+    line.events.drain(events.deliver(b.event(1, "s1", "in_progress")))
+    line.record_statuses()
+    logs = b.frame(spark, "transfer_attempts"), b.frame(spark, "responses")
+    assert rows(requeue_series(catalog, *logs, f"{tmp_path}/requeued", NOW), "seriesinstanceuid") == [("s1",)]
+    line.record_statuses()
+    assert rows(catalog.series.read(), "series_id", "download_status")[0] == (1, None)
+
+
 def test_stages_run_at_once_and_fail_apart():
     meeting, stop, passes = threading.Barrier(2, timeout=10), threading.Event(), count(1)
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from scanledger.operators import link, status, worklist
+from scanledger.operators import claims, status, worklist
 from scanledger.plans import transfer
 from scanledger.queries import downloads
 from scanledger.sources.tables import Table
@@ -147,4 +147,16 @@ def test_double_claims_stay_linear_in_a_series_with_very_many_attempts(spark):
         "'dropped' AS outcome",
     )
     expected = [(0, seq, 1.0) for seq in range(1, 1000)] + [(0, 1000, 0.5)]
-    assert rows(link.double_claims(attempts), "first_seq", "second_seq", "overlap_seconds") == expected
+    assert rows(claims.double_claims(attempts), "first_seq", "second_seq", "overlap_seconds") == expected
+
+
+def test_a_workers_own_overlapping_attempts_are_never_paired(spark):
+    attempts = spark.range(200_000).selectExpr(
+        "id AS seq",
+        "'hot' AS seriesinstanceuid",
+        "if(id = 0, 'other', 'stuck') AS worker",
+        "timestamp_ntz'2024-01-01' AS started_at",
+        "timestamp_ntz'2024-01-01 00:00:05' AS ended_at",
+        "'finished' AS outcome",
+    )
+    assert rows(claims.double_claims(attempts).groupBy("first_seq", "overlap_seconds").count()) == [(0, 5.0, 199_999)]
