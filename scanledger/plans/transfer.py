@@ -45,9 +45,12 @@ def transfer_series(
 ) -> DataFrame:
     """Store the images that arrived for pending series, then give those series their new status.
 
-    The catalog is written last. A stopped run therefore leaves its series pending, and no series is ever
-    complete without its images. Writes `worklist`, `refused_files` and `transfers` below `reports`, and
-    returns the last. `include_stalled` also takes up the series that an earlier run left in progress.
+    The catalog is written last, so a stopped run leaves its series pending and none is complete before its
+    images are stored. For the same reason, open a live attempt log before listing a live inbox. Every
+    attempt given counts, so leave out those from before a series was requeued.
+
+    `include_stalled` also takes up the series that an earlier run left in progress. Writes `worklist`,
+    `refused_files` and `transfers` below `reports`, and returns the last.
     """
     patients, studies, series = catalog.read()
     pending = save(worklist.download_worklist(patients, studies, series, include_stalled), f"{reports}/worklist")
