@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from scanledger import schemas
 from scanledger.cli.options import Run
-from scanledger.operators import integrity, worklist
+from scanledger.operators import integrity, requests, worklist
 from scanledger.operators.placement import LAYOUTS
 from scanledger.plans import archive, cycle, landing, publish, regroup, sync, transfer, upkeep, validate
 from scanledger.queries.registry import all_queries
@@ -82,6 +82,14 @@ def sync_catalog(run: Run) -> None:
     sync.sync_catalog(run.catalog(), run.responses(), run.cohort(), run.args.dump, run.now(), run.tag_map())
 
 
+@command(*CATALOG, *RESPONSES, "per-minute", "output")
+def request_worklist(run: Run) -> None:
+    """Write the requests for the next catalog run, paced by the minute."""
+    patients, studies, _ = run.catalog().read()
+    states = requests.request_states(run.responses(), patients, studies)
+    save(requests.request_worklist(states, run.args.per_minute), run.args.output)
+
+
 @command("dump", "output")
 def diagnose_study_ids(run: Run) -> None:
     """Count the study ids of a study dump, most frequent first."""

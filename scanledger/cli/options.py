@@ -11,6 +11,7 @@ from scanledger import schemas
 from scanledger.functions.names import DELIMITER
 from scanledger.operators.cohort import COHORT_LIMIT, Cohort
 from scanledger.operators.inventory import SPREADSHEET_ROWS
+from scanledger.operators.link import REQUEST_CEILING
 from scanledger.operators.placement import LAYOUTS
 from scanledger.operators.progress import STUDY_KEY
 from scanledger.operators.records import ACQUISITION_TAGS, Tag, TagMap
@@ -58,6 +59,7 @@ OPTIONS = {
         "choices": (STUDY_KEY, "studyinstanceuid"),
         "default": STUDY_KEY,
     },
+    "per-minute": {"help": "most requests per minute", "type": _positive, "default": REQUEST_CEILING},
     "dump": {"help": "CSV dump of the study batch"},
     "quarantine": {"help": "table of broken lines"},
     "attempts": {"help": "Parquet log of transfer attempts"},

@@ -1,4 +1,4 @@
-"""What a catalog run leaves out, overwrites or never hears about."""
+"""What a catalog run leaves out, overwrites or no longer hears about."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,11 @@ from scanledger.functions.codegen import compiled_apart
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import is_blank, labels_where
 from scanledger.operators.cohort import Cohort, cohort_filter, with_cohort_decision
-from scanledger.operators.keyed import flag_members, latest_per_key, once_per_seq, skew_join, stack
+from scanledger.operators.keyed import flag_members, latest_per_key, skew_join, stack
 from scanledger.operators.ordered import count_before, max_before, min_after, sum_after, with_running
 from scanledger.operators.records import (
     KEY_COLUMNS,
     SUCCESS_STATUS,
-    is_match,
     keep_match_responses,
     patient_records,
     record_key,
@@ -152,39 +151,5 @@ def vanished_records(responses: DataFrame, studies: DataFrame, series: DataFrame
     )
 
 
-def unanswered_requests(responses: DataFrame, patients: DataFrame, studies: DataFrame) -> DataFrame:
-    """The patients and studies whose latest request for their children got no full answer."""
-    wanted = stack(
-        _records_at(STUDY, patients, query_key="patient_id"),
-        _records_at(SERIES, studies, query_key="studyinstanceuid"),
-    )
-    requests = (
-        once_per_seq(responses.filter(F.col("level").isin(STUDY, SERIES)), "level", "query_key", "run_id", "status")
-        .groupBy("level", "query_key", "run_id")
-        .agg(
-            F.bool_or(F.col("status") == SUCCESS_STATUS).alias("succeeded"),
-            F.bool_or(~is_match()).alias("closed"),
-            F.count_if(is_match()).alias("n_matches"),
-        )
-    )
-    latest = requests.groupBy("level", "query_key").agg(
-        F.max(F.struct("run_id", "succeeded", "closed", "n_matches")).alias("last"),
-        F.max(F.when(F.col("succeeded"), F.col("run_id"))).alias("last_success_run"),
-    )
-    state = F.when(F.col("last").isNull(), "no_response").when(F.col("last.closed"), "failed").otherwise("cut_short")
-    return (
-        wanted.join(latest, ["level", "query_key"], "left")
-        .filter(~F.col("last.succeeded").eqNullSafe(True))
-        .select(
-            "level",
-            "query_key",
-            state.alias("state"),
-            "last.run_id",
-            or_zero("last.n_matches").alias("n_matches"),
-            "last_success_run",
-        )
-    )
-
-
 def _records_at(level: str, table: DataFrame, **columns: str) -> DataFrame:
     return table.select(F.lit(level).alias("level"), *[F.col(source).alias(name) for name, source in columns.items()])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scanledger.functions import names
-from scanledger.operators import identity, integrity, profile, sync_audit
+from scanledger.operators import identity, integrity, profile, requests, sync_audit
 from scanledger.operators import inventory as flat
 from scanledger.plans import publish, upkeep
 from scanledger.queries.export import AS_OF, Export
@@ -56,8 +56,12 @@ def vanished_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients and studies that must be asked for again."""
-    export = Export(spark, data_dir)
-    return sync_audit.unanswered_requests(export["responses"], export["patients"], export["studies"])
+    return requests.unanswered_requests(_request_states(Export(spark, data_dir)))
+
+
+def request_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next catalog run should ask the remote archive, paced below its request ceiling."""
+    return requests.request_worklist(_request_states(Export(spark, data_dir)))
 
 
 def study_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +108,7 @@ def snapshot_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each time at which series entered the catalog: how many, and the name of a snapshot taken then."""
     runs = Export(spark, data_dir)["series"].groupBy("date_created").count().withColumnRenamed("count", "n_series")
     return runs.withColumn("snapshot_name", names.snapshot_name("date_created"))
+
+
+def _request_states(export: Export) -> DataFrame:
+    return requests.request_states(export["responses"], export["patients"], export["studies"])

@@ -111,11 +111,13 @@ def test_stream_and_upkeep_commands_share_a_catalog(spark, export, run, tmp_path
 
     run("load-responses --source ~/lines --output ~/responses --quarantine ~/quarantine")
     run("sync-catalog --catalog ~/catalog --responses ~/responses --dump ~/dump")
+    run("request-worklist --catalog ~/catalog --responses ~/responses --per-minute 1 --output ~/to_ask")
     run("store-instances --inbox ~/inbox --downloads ~/downloads --output ~/manifest")
     run("stream-download-status --catalog ~/catalog --source ~/events --state ~/state --files-per-batch 9")
     run("validate-by-series --catalog ~/catalog --downloads ~/downloads --index ~/index --output ~/verdicts")
     run("cascade-delete --catalog ~/catalog --requests ~/requests --output ~/deletions")
 
+    assert rows(Table(spark, f"{tmp_path}/to_ask").read(), "minute", "query_key") == [(0, "st"), (1, "0001-A")]
     assert rows(Table(spark, f"{tmp_path}/verdicts").read()) == [("s1", 2, 1, 1, "failed")]
     assert [table.count() for table in Catalog(spark, f"{tmp_path}/catalog").read()] == [1, 0, 0]
 
