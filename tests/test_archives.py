@@ -1,5 +1,7 @@
+import io
 import os
 import random
+import zipfile
 from contextlib import closing
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanledger.plans.archive import archive_patients
 from scanledger.sources.downloads import DownloadTree
+from scanledger.sources.zip_records import directory_end, directory_entry
 from scanledger.sources.zips import write_zips
 from tests import builders as b
 from tests.builders import members, read_tree, rows, write_tree
@@ -77,3 +80,27 @@ def test_an_archive_joined_from_segments_equals_its_files(spark, tmp_path):
         assert second_reader.size() == 201
         for name in (min(files), max(files)):
             assert second_reader.getInputStream(second_reader.getEntry(name)).readAllBytes() == files[name]
+
+
+class Padded(io.BytesIO):
+    """Bytes that behave as if `padding` others came before them."""
+
+    def __init__(self, content, padding):
+        super().__init__(content)
+        self.padding = padding
+
+    def seek(self, offset, whence=io.SEEK_SET):
+        return self.padding + super().seek(offset - self.padding if whence == io.SEEK_SET else offset, whence)
+
+    def tell(self):
+        return self.padding + super().tell()
+
+
+def test_a_directory_reaches_members_beyond_four_gigabytes():
+    offset, segment = 5 << 30, io.BytesIO()
+    with zipfile.ZipFile(segment, "w") as archive:
+        archive.writestr("far.dcm", b"still found")
+        body, (member,) = segment.getvalue(), archive.infolist()
+    directory, start = directory_entry(member, offset), offset + len(body)
+    joined = zipfile.ZipFile(Padded(body + directory + directory_end(1, start, start + len(directory)), offset))
+    assert joined.getinfo("far.dcm").header_offset == offset and joined.read("far.dcm") == b"still found"

@@ -1,10 +1,11 @@
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from scanledger.operators import claims, status, worklist
+from scanledger.operators import claims, link, status, worklist
 from scanledger.plans import transfer
 from scanledger.queries import downloads
 from scanledger.sources.tables import Table
@@ -136,6 +137,15 @@ def test_shards_cover_the_whole_backlog(spark, sample_export):
     assert rows(worklist.balanced_download_shards(pending.limit(0))) == []
 
 
+def test_a_minute_of_requests_reaches_into_the_previous_hour_but_not_a_full_minute_back(spark):
+    starts = [NOW + timedelta(seconds=offset) for offset in (-50, -49.999999, 10, 10)]
+    log = [b.attempt(seq, "s1", "refused", started_at=start) for seq, start in enumerate(starts)]
+    assert rows(link.request_rate_peaks(b.frame(spark, "transfer_attempts", *log, *log), ceiling=2)) == [
+        (NOW - timedelta(hours=1), 2, 2, starts[1], False),
+        (NOW, 2, 3, starts[2], True),
+    ]
+
+
 def test_double_claims_stay_linear_in_a_series_with_very_many_attempts(spark):
     """All pairs of these attempts would be twenty billion. One long attempt overlaps the first thousand."""
     attempts = spark.range(200_000).selectExpr(
