@@ -28,11 +28,10 @@ Command = Callable[[Run], None]
 
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
-CATALOG = ("catalog", "seed")
 RESPONSES = ("responses", "format")
 COHORT = ("allowlist", "cohort-limit")
 INBOX = ("inbox", "packed")
-SITE = (*CATALOG, *COHORT, "downloads", "archives", "delimiter", "inventory", "state")
+SITE = ("catalog", *COHORT, "downloads", "archives", "delimiter", "inventory", "state")
 STREAM = ("source", "state", "every", "files-per-batch")
 
 
@@ -52,37 +51,43 @@ def load_responses(run: Run) -> None:
 
 @command("url", "db-schema", "properties", "connections", "output")
 def import_database(run: Run) -> None:
-    """Copy the catalog out of a relational database, as a seed."""
+    """Copy the catalog out of a relational database, as an export."""
     properties = json.loads(Path(run.args.properties).read_text("utf-8")) if run.args.properties else {}
     database = Database(run.spark, run.args.url, run.args.db_schema, properties, run.args.connections)
     landing.import_catalog_database(database, run.args.output)
 
 
-@command(*CATALOG, *RESPONSES, *COHORT, "now")
+@command("data-dir", "catalog")
+def init_catalog(run: Run) -> None:
+    """Start a new catalog from an export."""
+    landing.init_catalog(run.spark, run.args.data_dir, run.args.catalog)
+
+
+@command("catalog", *RESPONSES, *COHORT, "now")
 def sync_patients(run: Run) -> None:
     """Upsert the cohort's patients."""
     sync.sync_patients(run.catalog(), run.responses(), run.cohort(), run.now())
 
 
-@command(*CATALOG, *RESPONSES, "dump", "now")
+@command("catalog", *RESPONSES, "dump", "now")
 def sync_studies(run: Run) -> None:
     """Upsert the studies of catalogued patients."""
     sync.sync_studies(run.catalog(), run.responses(), run.args.dump, run.now())
 
 
-@command(*CATALOG, *RESPONSES, "tag", "now")
+@command("catalog", *RESPONSES, "tag", "now")
 def sync_series(run: Run) -> None:
     """Upsert the series of catalogued studies."""
     sync.sync_series(run.catalog(), run.responses(), run.now(), run.tag_map())
 
 
-@command(*CATALOG, *RESPONSES, *COHORT, "dump", "tag", "now")
+@command("catalog", *RESPONSES, *COHORT, "dump", "tag", "now")
 def sync_catalog(run: Run) -> None:
     """Upsert patients, then studies, then series."""
     sync.sync_catalog(run.catalog(), run.responses(), run.cohort(), run.args.dump, run.now(), run.tag_map())
 
 
-@command(*CATALOG, *RESPONSES, "per-minute", "output")
+@command("catalog", *RESPONSES, "per-minute", "output")
 def request_worklist(run: Run) -> None:
     """Write the requests for the next catalog run, paced by the minute."""
     patients, studies, _ = run.catalog().read()
@@ -96,32 +101,32 @@ def diagnose_study_ids(run: Run) -> None:
     sync.diagnose_study_ids(run.spark, run.args.dump, run.args.output)
 
 
-@command(*CATALOG, "name", "columns", "output")
+@command("catalog", "name", "columns", "output")
 def scan_catalog(run: Run) -> None:
     """Write chosen columns of a catalog table or view."""
     save(run.catalog().scan(run.args.name, run.args.columns), run.args.output)
 
 
-@command(*CATALOG, "output")
+@command("catalog", "output")
 def check_constraints(run: Run) -> None:
     """List the breaches of the catalog's key, parent and length rules."""
     save(integrity.check_constraints(*run.catalog().read()), run.args.output)
 
 
-@command(*CATALOG, "requests", "output")
+@command("catalog", "requests", "output")
 def cascade_delete(run: Run) -> None:
     """Withdraw patients or studies from the catalog, with all below them."""
     upkeep.cascade_delete(run.catalog(), load(run.spark, run.args.requests, schemas.DELETE_REQUESTS), run.args.output)
 
 
-@command(*CATALOG, "size", "shards", "output")
+@command("catalog", "size", "shards", "output")
 def next_download_batch(run: Run) -> None:
     """Write the next pending series as one worklist per worker."""
     pending = worklist.download_worklist(*run.catalog().read())
     transfer.write_shards(worklist.next_download_batch(pending, run.args.size, run.args.shards), run.args.output)
 
 
-@command(*CATALOG, "shards", "output")
+@command("catalog", "shards", "output")
 def balanced_download_shards(run: Run) -> None:
     """Write all pending series as worklists of equal image load."""
     pending = worklist.download_worklist(*run.catalog().read())
@@ -134,20 +139,20 @@ def store_instances(run: Run) -> None:
     transfer.store_instances(run.inbox(), run.args.downloads, run.args.output)
 
 
-@command(*CATALOG, "attempts", *INBOX, "downloads", "reports", "max-retries", "include-stalled", "now")
+@command("catalog", "attempts", *INBOX, "downloads", "reports", "max-retries", "include-stalled", "now")
 def transfer_series(run: Run) -> None:
     """Store the images of pending series and record how each transfer ended."""
     args, inputs = run.args, (run.catalog(), run.attempts(), run.inbox())
     transfer.transfer_series(*inputs, args.downloads, args.reports, run.now(), args.max_retries, args.include_stalled)
 
 
-@command(*CATALOG, "events", "now")
+@command("catalog", "events", "now")
 def set_download_status(run: Run) -> None:
     """Apply status events to the series table."""
     transfer.set_download_status(run.catalog(), load(run.spark, run.args.events, schemas.STATUS_EVENTS), run.now())
 
 
-@command(*CATALOG, "attempts", *RESPONSES, "output", "now")
+@command("catalog", "attempts", *RESPONSES, "output", "now")
 def requeue_series(run: Run) -> None:
     """Put stalled, failed and grown series back on the download queue."""
     transfer.requeue_series(run.catalog(), run.attempts(), run.responses(), run.args.output, run.now())
@@ -159,38 +164,38 @@ def refresh_file_index(run: Run) -> None:
     upkeep.refresh_file_index(run.spark, run.args.source, run.args.output)
 
 
-@command(*CATALOG, "downloads", "reports", "study-key", "now")
+@command("catalog", "downloads", "reports", "study-key", "now")
 def validate_slices(run: Run) -> None:
     """Validate newly downloaded series by the slices in their folders."""
     validate.validate_slices(run.catalog(), run.downloads(), run.args.reports, run.now(), run.args.study_key)
 
 
-@command(*CATALOG, "downloads", "index", "output", "now")
+@command("catalog", "downloads", "index", "output", "now")
 def validate_by_series(run: Run) -> None:
     """Validate newly downloaded series by the UIDs in their images."""
     validate.validate_by_series(run.catalog(), run.file_index(), run.args.output, run.now())
 
 
-@command(*CATALOG, "downloads", "archives", "delimiter", "output")
+@command("catalog", "downloads", "archives", "delimiter", "output")
 def archive_patients(run: Run) -> None:
     """Write a zip for each complete patient who has none for their series count."""
     args = run.args
     archive.archive_patients(run.catalog(), run.downloads(), args.archives, args.output, delimiter=args.delimiter)
 
 
-@command(*CATALOG, "inventory", "study-key", "now")
+@command("catalog", "inventory", "study-key", "now")
 def publish_inventory(run: Run) -> None:
     """Publish the catalog as a timestamped CSV snapshot."""
     publish.publish_inventory(run.catalog(), run.args.inventory, run.now(), study_key=run.args.study_key)
 
 
-@command(*CATALOG, "limit", "study-key", "output")
+@command("catalog", "limit", "study-key", "output")
 def cap_inventory(run: Run) -> None:
     """Write as much of the inventory as fits into one spreadsheet, as one CSV file."""
     publish.write_spreadsheet(run.catalog(), run.args.output, run.args.limit, run.args.study_key)
 
 
-@command(*CATALOG, "output")
+@command("catalog", "output")
 def export_catalog(run: Run) -> None:
     """Write the catalog as plain Parquet tables, which the query command can read."""
     publish.export_catalog(run.catalog(), run.args.output)
@@ -211,25 +216,25 @@ def full_cycle(run: Run) -> None:
     cycle.full_cycle(run.site(), run.responses(), run.attempts(), run.inbox(), run.now(), run.args.include_stalled)
 
 
-@command(*CATALOG, *COHORT, *STREAM)
+@command("catalog", *COHORT, *STREAM)
 def stream_catalog_sync(run: Run) -> None:
     """Fold landing responses into the catalog."""
     _stream(run, CatalogSyncStream(run.catalog(), run.cohort(), run.args.state), schemas.RESPONSES)
 
 
-@command(*CATALOG, *STREAM)
+@command("catalog", *STREAM)
 def stream_download_status(run: Run) -> None:
     """Apply landing status events to the series table."""
     _stream(run, status.DownloadStatusStream(run.catalog(), run.args.state), schemas.STATUS_EVENTS)
 
 
-@command(*CATALOG, *STREAM)
+@command("catalog", *STREAM)
 def stream_download_progress(run: Run) -> None:
     """Keep per-patient progress current from landing status events."""
     _stream(run, status.DownloadProgressStream(run.catalog(), run.args.state), schemas.STATUS_EVENTS)
 
 
-@command(*CATALOG, "archives", "delimiter", *STREAM)
+@command("catalog", "archives", "delimiter", *STREAM)
 def stream_archives_due(run: Run) -> None:
     """Announce each archive once, when landing status events complete its patient."""
     existing = list_archives(run.spark, run.args.archives)
@@ -261,7 +266,7 @@ def stream_store_instances(run: Run) -> None:
     _stream(run, StoreInstancesStream(run.spark, run.args.downloads, run.args.state), schemas.INBOX_FILES)
 
 
-@command(*CATALOG, *STREAM)
+@command("catalog", *STREAM)
 def stream_slice_counts(run: Run) -> None:
     """Count each series' slices from landing rows of the file index."""
     _stream(run, SliceCountStream(run.catalog(), run.args.state), schemas.FILE_INDEX)

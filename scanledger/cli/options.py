@@ -43,7 +43,6 @@ def _positive(text: str) -> int:
 # An option without a default is required.
 OPTIONS = {
     "catalog": {"help": "folder of the catalog tables"},
-    "seed": {"help": "export that unwritten catalog tables start from", "default": None},
     "now": {
         "help": "ISO time to stamp rows with (default: the clock)",
         "type": datetime.fromisoformat,
@@ -85,7 +84,7 @@ OPTIONS = {
     "reports": {"help": "folder for the run's reports"},
     "state": {"help": "folder for checkpoints, indexes and reports"},
     "output": {"help": "where to write the result"},
-    "name": {"help": "which one"},
+    "name": {"help": "name of the table, view or query"},
     "columns": {"help": "the columns to keep", "nargs": "+", "default": ["*"]},
     "data-dir": {"help": "export with one <table>.parquet per table"},
     "url": {"help": "JDBC URL"},
@@ -113,7 +112,7 @@ class Run:
         return self.args.now or datetime.now()
 
     def catalog(self) -> Catalog:
-        return Catalog(self.spark, self.args.catalog, self.args.seed)
+        return Catalog(self.spark, self.args.catalog)
 
     def site(self) -> Site:
         folders = self.args.archives, self.args.inventory, self.args.state

@@ -95,12 +95,14 @@ def layout_folder_strip(patient: ColumnOrName, description: ColumnOrName, uid: C
 def layout_path_tail(
     patient: ColumnOrName, description: ColumnOrName, uid: ColumnOrName, name: ColumnOrName
 ) -> Column:
+    """A file's path in its `layout_folder_tail`."""
     return _below(layout_folder_tail(patient, description, uid), name)
 
 
 def layout_path_strip(
     patient: ColumnOrName, description: ColumnOrName, uid: ColumnOrName, name: ColumnOrName
 ) -> Column:
+    """A file's path in its `layout_folder_strip`."""
     return _below(layout_folder_strip(patient, description, uid), name)
 
 

@@ -26,6 +26,7 @@ def blank_to_null(text: ColumnOrName) -> Column:
 
 
 def blank_as(text: ColumnOrName, label: str = "(none)") -> Column:
+    """The text, or `label` if it is blank."""
     return F.coalesce(blank_to_null(text), F.lit(label))
 
 

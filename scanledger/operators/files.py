@@ -8,6 +8,7 @@ from scanledger.operators.keyed import stack
 
 
 def is_image(ignore_case: bool = True, suffix: str = IMAGE_SUFFIX) -> Column:
+    """Whether a row is a file with an image's suffix, whatever it holds."""
     return ~F.col("is_dir") & has_suffix("path", suffix, ignore_case)
 
 

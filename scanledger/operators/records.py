@@ -69,6 +69,7 @@ def record_key() -> Column:
 
 
 def tag(key: str, dtype: str = "string") -> Column:
+    """One tag of a response."""
     return tag_value("tags", key, dtype)
 
 

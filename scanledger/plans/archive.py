@@ -36,6 +36,7 @@ def existing_archives(spark: SparkSession, archive_folder: str, shipped: DataFra
 
 
 def due_patients(catalog: Catalog, existing: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """The complete patients for whose series count `existing` has no whole zip, with the name to give it."""
     return archives.archives_due(catalog.scan(COMPLETE_VIEW), existing, delimiter).filter("due").drop("state", "due")
 
 

@@ -18,6 +18,7 @@ from scanledger.operators.records import (
     studies_of_known_patients,
     study_records,
 )
+from scanledger.scratch import materialize
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.csv_files import scan_studies_csv, write_studies_csv, write_study_counts_csv
 
@@ -32,7 +33,7 @@ def sync_patients(catalog: Catalog, responses: DataFrame, cohort: Cohort, now: d
 
 def sync_studies(catalog: Catalog, responses: DataFrame, dump_path: str, now: datetime) -> DataFrame:
     """Upsert the studies of catalogued patients, after dumping the batch as CSV for diagnosis."""
-    batch = studies_of_known_patients(study_records(responses), catalog.patients.read())
+    batch = materialize(studies_of_known_patients(study_records(responses), catalog.patients.read()))
     write_studies_csv(staged_studies(batch), dump_path)
     return catalog.studies.replace(upsert_studies(catalog.studies.read(), batch, now))
 

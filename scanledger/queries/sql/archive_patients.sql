@@ -5,7 +5,7 @@ SELECT d.patient_id, total_series, d.archive_name,
        min(f.path) AS first_member, max(f.path) AS last_member
 FROM archives_due d
 LEFT JOIN stored_files home ON home.is_dir AND home.path = d.patient_id
-LEFT JOIN files f ON split_part(f.path, '/', 1) = split_part(home.path, '/', 1) AND starts_with(f.path,
-    home.path || '/')
+LEFT JOIN files f ON split_part(f.path, '/', 1) = split_part(home.path, '/', 1)
+                 AND starts_with(f.path, home.path || '/')
 WHERE due
 GROUP BY d.patient_id, total_series, d.archive_name

@@ -3,8 +3,8 @@ WITH cells AS (
     FROM patients UNPIVOT INCLUDE NULLS (value FOR column_name IN (patient_id, patient_name, patient_sex))
     UNION ALL
     SELECT 'studies', column_name, value
-    FROM studies UNPIVOT INCLUDE NULLS (value FOR column_name IN (studyinstanceuid, studyid, patient_id,
-        accession_number))
+    FROM studies UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+        studyinstanceuid, studyid, patient_id, accession_number))
     UNION ALL
     SELECT 'series', column_name, value
     FROM series UNPIVOT INCLUDE NULLS (value FOR column_name IN (

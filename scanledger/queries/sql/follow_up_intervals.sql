@@ -4,9 +4,9 @@ SELECT studyinstanceuid, patient_id, study_datetime, CAST(row_number() OVER visi
        coalesce(total_series, 0) AS total_series, coalesce(downloaded = total_series, false) AS ready
 FROM studies
 LEFT JOIN (SELECT studyinstanceuid, count(*) AS total_series,
-    count(*) FILTER (download_status = 'complete') AS downloaded
+                  count(*) FILTER (download_status = 'complete') AS downloaded
            FROM series GROUP BY 1) USING (studyinstanceuid)
 WHERE study_datetime IS NOT NULL
-  AND patient_id IN (SELECT patient_id FROM patients EXCEPT SELECT patient_id FROM cohort_allowlist
-      WHERE reason = 'phantom')
+  AND patient_id IN (SELECT patient_id FROM patients
+                     EXCEPT SELECT patient_id FROM cohort_allowlist WHERE reason = 'phantom')
 WINDOW visits AS (PARTITION BY patient_id ORDER BY study_datetime, studyinstanceuid)

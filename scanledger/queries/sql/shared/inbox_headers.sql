@@ -6,16 +6,18 @@ WITH RECURSIVE dumps AS (
     UNION ALL
     SELECT path,
            CASE WHEN at_pixels THEN position WHEN undefined THEN start ELSE start + size END,
-           depth + CASE WHEN at_pixels THEN 0 WHEN undefined THEN 1 WHEN id IN ('FFFEE00D', 'FFFEE0DD') THEN -1
-               ELSE 0 END,
+           depth + CASE WHEN at_pixels THEN 0
+                        WHEN undefined THEN 1
+                        WHEN id IN ('FFFEE00D', 'FFFEE0DD') THEN -1
+                        ELSE 0 END,
            if(id = '00020010', trimmed, syntax),
            if(depth = 0, id, ''),
            trimmed
     FROM (SELECT path, position, depth, syntax,
                  rpad(substr(dump, 2 * position + 1, 24), 24, '0') AS head,
                  head[3:4] || head[1:2] || head[7:8] || head[5:6] AS id,
-                 CASE WHEN id LIKE 'FFFE%' OR (id NOT LIKE '0002%'
-                     AND syntax = hex('1.2.840.10008.1.2')) THEN 'implicit'
+                 CASE WHEN id LIKE 'FFFE%' THEN 'implicit'
+                      WHEN id NOT LIKE '0002%' AND syntax = hex('1.2.840.10008.1.2') THEN 'implicit'
                       WHEN CAST(unhex(head[9:12]) AS VARCHAR) SIMILAR TO 'O[BDFLVW]|S[QV]|U[CNRTV]' THEN 'long'
                       ELSE 'short' END AS form,
                  CASE form WHEN 'implicit' THEN head[9:16] WHEN 'long' THEN head[17:24] ELSE head[13:16] || '0000' END

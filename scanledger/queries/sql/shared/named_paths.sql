@@ -13,8 +13,9 @@ WITH named AS (
     SELECT *, 'tail', name, stem || if(len(parts) = 1, parts[1], parts[-2] || '.' || parts[-1]) FROM named
     UNION ALL
     SELECT *, 'strip', name,
-           stem || CASE WHEN len(parts) = 1 THEN parts[1] WHEN len(parts) <= 6 THEN ''
-               ELSE array_to_string(parts[7:], '.') END
+           stem || CASE WHEN len(parts) = 1 THEN parts[1]
+                        WHEN len(parts) <= 6 THEN ''
+                        ELSE array_to_string(parts[7:], '.') END
     FROM named
 )
 SELECT *, folder || '/' || new_name AS dest,

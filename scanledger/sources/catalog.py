@@ -16,8 +16,8 @@ COMPLETE_VIEW = "patients_with_complete_downloads"
 class Catalog:
     """The three catalog tables below `root`.
 
-    `seed` names a folder with `patients.parquet`, `studies.parquet` and `series.parquet`. A table
-    starts from that export, without copying it, until its first version is written.
+    `seed` names a folder with `patients.parquet`, `studies.parquet` and `series.parquet`. The tables
+    start from that export without copying it, which suits trial runs. The same seed must then be given every time.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -25,7 +25,6 @@ class Catalog:
             return Table(spark, f"{root}/{name}", TABLES[name], [key], f"{seed}/{name}.parquet" if seed else None)
 
         self.spark = spark
-        self.root = root
         self.patients = table("patients", "patient_id")
         self.studies = table("studies", "studyinstanceuid")
         self.series = table("series", "seriesinstanceuid")
@@ -47,6 +46,7 @@ class Catalog:
 
 
 def views(patients: DataFrame, studies: DataFrame, series: DataFrame) -> dict[str, DataFrame]:
+    """Each patient's progress, and the patients who are complete, by view name."""
     progress = download_progress(patients, studies, series)
     return {PROGRESS_VIEW: progress, COMPLETE_VIEW: complete_patients(progress)}
 

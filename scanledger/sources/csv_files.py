@@ -21,6 +21,7 @@ _NULL_MARKER = "\0null\0"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files `read_csv` reads back unchanged."""
     return rows.write.format("csv").options(**_DIALECT)
 
 

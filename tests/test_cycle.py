@@ -80,10 +80,13 @@ def test_the_commands_take_a_patient_from_response_to_archive(spark, export, run
     run("diagnose-study-ids --dump ~/dump --output ~/counts")
     run("query --name transfer_outcomes --data-dir ~/export --output ~/outcomes")
     run(f"export-catalog {catalog} --output ~/now")
+    run("init-catalog --data-dir ~/now --catalog ~/copy")
+    run("init-catalog --data-dir ~/export --catalog ~/copy")
     run("query --name download_worklist --data-dir ~/now --output ~/pending")
     run("list-superseded --source ~/catalog/patients")
 
     assert rows(Table(spark, f"{tmp_path}/scan").read()) == [("Scan", "failed", NOW)]
+    assert [table.count() for table in Catalog(spark, f"{tmp_path}/copy").read()] == [1, 1, 1]
     sizes = {"batch": 1, "shards": 1, "requeued": 1, "breaches": 0, "removable": 1, "outcomes": 1, "pending": 1}
     assert {name: Table(spark, f"{tmp_path}/{name}").read().count() for name in sizes} == sizes
     assert members(tmp_path / "zips/0001-A__seriesCount1.zip") == {"0001-A/Scan/i1.dcm": IMAGE}
