@@ -22,7 +22,7 @@ from scanledger.streaming.assembly_line import AssemblyLine, Feeds
 from scanledger.streaming.attempts import RetryBudgetStream, TransferWindowStream
 from scanledger.streaming.catalog import CatalogSyncStream
 from scanledger.streaming.images import SliceCountStream, StoreInstancesStream
-from scanledger.streaming.job import StreamJob, read_landed
+from scanledger.streaming.job import StreamJob
 
 Command = Callable[[Run], None]
 
@@ -32,7 +32,7 @@ RESPONSES = ("responses", "format")
 COHORT = ("allowlist", "cohort-limit")
 INBOX = ("inbox", "packed")
 SITE = ("catalog", *COHORT, "downloads", "archives", "delimiter", "inventory", "state")
-STREAM = ("source", "state", "every", "files-per-batch")
+STREAM = ("source", "state", "every", "files-per-batch", "result")
 
 
 def command(*options: str) -> Callable[[Command], Command]:
@@ -216,7 +216,7 @@ def full_cycle(run: Run) -> None:
     cycle.full_cycle(run.site(), run.responses(), run.attempts(), run.inbox(), run.now(), run.args.include_stalled)
 
 
-@command("catalog", *COHORT, *STREAM)
+@command("catalog", *COHORT, *STREAM, "format")
 def stream_catalog_sync(run: Run) -> None:
     """Fold landing responses into the catalog."""
     _stream(run, CatalogSyncStream(run.catalog(), run.cohort(), run.args.state), schemas.RESPONSES)
@@ -272,14 +272,14 @@ def stream_slice_counts(run: Run) -> None:
     _stream(run, SliceCountStream(run.catalog(), run.args.state), schemas.FILE_INDEX)
 
 
-@command(*SITE, "responses", "events", "inbox", "every", "files-per-batch")
+@command(*SITE, *RESPONSES, "events", "inbox", "every", "files-per-batch")
 def concurrent_stages(run: Run) -> None:
-    """Run catalog sync, transfer and archiving side by side on landing Parquet files, until SIGTERM or SIGINT."""
+    """Run catalog sync, transfer and archiving side by side on landing files, until SIGTERM or SIGINT."""
     args = run.args
     feeds = Feeds(
-        responses=read_landed(run.spark, args.responses, schemas.RESPONSES, args.files_per_batch),
-        events=read_landed(run.spark, args.events, schemas.STATUS_EVENTS, args.files_per_batch),
-        inbox=read_landed(run.spark, args.inbox, schemas.INBOX_FILES, args.files_per_batch),
+        responses=run.landing(args.responses, schemas.RESPONSES),
+        events=run.landing(args.events, schemas.STATUS_EVENTS),
+        inbox=run.landing(args.inbox, schemas.INBOX_FILES),
     )
     line = AssemblyLine(run.site(), feeds)
     if args.every is None:
@@ -309,5 +309,7 @@ def list_superseded(run: Run) -> None:
 
 
 def _stream(run: Run, job: StreamJob, schema: StructType) -> None:
-    source = read_landed(run.spark, run.args.source, schema, run.args.files_per_batch)
+    source = run.landing(run.args.source, schema)
     job.start(source, f"{run.args.every} seconds" if run.args.every else None).awaitTermination()
+    if run.args.result:
+        save(job.result(), run.args.result)

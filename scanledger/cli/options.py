@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scanledger import schemas
 from scanledger.functions.names import DELIMITER
@@ -25,6 +26,7 @@ from scanledger.sources.listing import list_inbox
 from scanledger.sources.responses import FORMATS, read_responses
 from scanledger.sources.tables import load
 from scanledger.sources.trees import index_tree
+from scanledger.streaming.feeds import read_landed, read_landed_response_lines
 
 
 def _tag(text: str) -> tuple[str, Tag]:
@@ -92,6 +94,7 @@ OPTIONS = {
     "properties": {"help": "local JSON file of connection properties, such as user and password", "default": None},
     "connections": {"help": "parallel connections", "type": _positive, "default": 8},
     "every": {"help": "keep running, with so many seconds between batches", "type": _positive, "default": None},
+    "result": {"help": "where to write the whole result when the stream ends", "default": None},
     "files-per-batch": {"help": "most landed files per batch", "type": _positive, "default": None},
 }
 
@@ -139,6 +142,12 @@ class Run:
             return load(self.spark, self.args.inbox, schemas.INBOX_FILES)
         return list_inbox(self.spark, self.args.inbox)
 
+    def landing(self, folder: str, schema: StructType) -> DataFrame:
+        """A stream of Parquet files, or for responses of the chosen format."""
+        if schema is schemas.RESPONSES and self.args.format == "json":
+            return read_landed_response_lines(self.spark, folder, self.args.files_per_batch)
+        return read_landed(self.spark, folder, schema, self.args.files_per_batch)
+
     def file_index(self) -> DataFrame:
         if self.args.index:
             return refresh_file_index(self.spark, self.args.downloads, self.args.index)

@@ -10,7 +10,7 @@ from scanledger.schemas import TABLES
 from scanledger.scratch import scratch_folder
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.trees import unpack_files
-from scanledger.streaming.job import replay
+from scanledger.streaming.feeds import replay
 
 # The time that queries stamp rows with. It is fixed so that the same export gives the same result.
 AS_OF = datetime(2024, 7, 1)

@@ -34,14 +34,17 @@ def read_responses(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def read_response_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of the JSON Lines files with its `file`, its response columns, and whether it is `whole`.
+    """Every line of the JSON Lines files, parsed, with its `file`."""
+    lines = spark.read.text(path, lineSep="\n")
+    return parse_response_lines(lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+
+
+def parse_response_lines(lines: DataFrame) -> DataFrame:
+    """Add the response columns of each `line`, and whether it is `whole`. Works on streams too.
 
     A line is parsed as the only element of an array. By itself, Spark would accept a line on which
     more text follows the first object, and lose that text.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
-    )
     parsed = F.from_json(
         F.concat(F.lit('{"objects":['), "line", F.lit("]}")),
         struct(objects=ArrayType(RESPONSES), unparsed=TEXT),
@@ -53,7 +56,7 @@ def read_response_lines(spark: SparkSession, path: str) -> DataFrame:
     for name in REQUIRED_FIELDS:
         whole &= response[name].isNotNull()
     fields = [response[name].alias(name) for name in RESPONSES.names]
-    return objects.select("file", "line", whole.alias("whole"), *fields)
+    return objects.select(*lines.columns, whole.alias("whole"), *fields)
 
 
 def response_line() -> Column:

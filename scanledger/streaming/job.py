@@ -61,23 +61,3 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
-
-
-def read_landed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder.
-
-    By default Spark ignores files dated over a week before the newest, as a late copy that keeps its date is.
-    """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(folder)
-
-
-def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Land an existing table, unchanged, in a new folder and stream it in `batches` parts, to backfill a job.
-
-    Rows are dealt out in no particular order, on which no job depends.
-    """
-    spark = rows.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_landed(spark, folder, rows.schema, files_per_batch)

@@ -125,6 +125,17 @@ def test_stream_and_upkeep_commands_share_a_catalog(spark, export, run, tmp_path
     assert [table.count() for table in Catalog(spark, f"{tmp_path}/catalog").read()] == [1, 0, 0]
 
 
+def test_the_catalog_stream_reads_json_lines(spark, export, run, tmp_path):
+    write_response_lines(export["responses"], f"{tmp_path}/lines")
+    (tmp_path / "lines/cut.jsonl").write_text('{"seq": 9, "lev')
+    run("stream-catalog-sync --catalog ~/catalog --source ~/lines --format json --state ~/state --result ~/result")
+    assert rows(Table(spark, f"{tmp_path}/result").read(), "last_seq", "record_key") == [
+        (1, "0001-A"),
+        (2, "st"),
+        (3, "s1"),
+    ]
+
+
 @pytest.mark.parametrize("line", ["sync-series --catalog c", "sync-series --catalog c --responses r --tag colour=1"])
 def test_bad_arguments_stop_before_spark_starts(line):
     with pytest.raises(SystemExit):

@@ -18,8 +18,8 @@ from scanledger.streaming import status
 from scanledger.streaming.assembly_line import AssemblyLine, Feeds, run_side_by_side
 from scanledger.streaming.attempts import RetryBudgetStream, TransferWindowStream
 from scanledger.streaming.catalog import CatalogSyncStream
+from scanledger.streaming.feeds import read_landed
 from scanledger.streaming.images import SliceCountStream, StoreInstancesStream
-from scanledger.streaming.job import read_landed
 from tests import builders as b
 from tests.builders import BEFORE, LATER, NOW, members, rows
 
