@@ -17,7 +17,7 @@ def once_per_seq(log: DataFrame, *columns: str) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """The row that sorts last by `order` for each key.
 
-    Unlike a ranking window, this reduces each key to one row per task before the shuffle.
+    As an aggregate, this reduces each key to one row per task before the shuffle, and works on streams.
     """
     values = F.struct(*[name for name in rows.columns if name not in key])
     return rows.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("row")).select(*key, "row.*")

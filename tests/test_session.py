@@ -3,12 +3,17 @@ from types import SimpleNamespace
 import pytest
 
 from scanledger.scratch import scratch_folder, temporary_folder
-from scanledger.session import shuffles_sized_to_cluster
+from scanledger.session import build_session, shuffles_sized_to_cluster
 from scanledger.sources.locations import Location
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def test_default_settings_give_way_to_chosen_ones(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
