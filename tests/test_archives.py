@@ -3,6 +3,7 @@ import os
 import random
 import zipfile
 from contextlib import closing
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_a_file_that_cannot_be_opened_stops_only_its_own_archive(run_archive, tm
 
 
 def test_a_cut_zip_is_made_again(run_archive, tmp_path):
-    write_tree(tmp_path / "zips", {"A-v1.zip": b"PK\3\4 and no more"})
+    write_tree(tmp_path / "zips", {"A-v1.zip": b"PK\3\4 and no more", "a folder/notes": b""})
     run_archive(delimiter="-v")
     assert len(members(tmp_path / "zips/A-v1.zip")) == 2
 
@@ -76,6 +77,9 @@ def test_an_archive_joined_from_segments_equals_its_files(spark, tmp_path):
     assert rows(counts) == [("P.zip", 201, sum(map(len, files.values())), min(files), max(files))]
     assert list(read_tree(tmp_path)) == ["P.zip"] and members(tmp_path / "P.zip") == files
 
+    in_archive_order = list(members(tmp_path / "P.zip"))
+    assert sum(name > following for name, following in pairwise(in_archive_order)) >= 10, "each segment is sorted apart"
+
     with closing(spark._jvm.java.util.zip.ZipFile(f"{tmp_path}/P.zip")) as second_reader:
         assert second_reader.size() == 201
         for name in (min(files), max(files)):

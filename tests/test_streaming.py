@@ -92,6 +92,19 @@ def test_children_wait_for_their_parents_and_older_responses_lose(catalog, landi
     assert rows(job.held.read()) == [] and catalog.series.read().count() == 4
 
 
+def test_series_follow_when_a_newer_response_renumbers_a_new_study(catalog, landing, state):
+    job, responses = CatalogSyncStream(catalog, Cohort(), state), landing("responses")
+    child = b.response(2, "SERIES", "new", SeriesInstanceUID="s4")
+    job.drain(responses.deliver(b.response(1, "STUDY", "P", StudyInstanceUID="new", StudyID="1"), child))
+    renumbered = [
+        b.response(seq, "STUDY", "P", StudyInstanceUID=uid, StudyID="2") for seq, uid in ((3, "new"), (4, "st"))
+    ]
+    job.drain(responses.deliver(*renumbered, b.response(5, "PATIENT", PatientID="outside the cohort")))
+    assert rows(catalog.series.read(), "series_id", "studyid")[:2] == [(1, "st"), (2, "st")]
+    assert rows(catalog.series.read(), "seriesinstanceuid", "studyid")[-1] == ("s4", "2")
+    assert rows(job.held.read()) == []
+
+
 def test_the_stream_ends_with_the_same_tables_as_one_batch_sync(spark, hostile_export, state):
     in_batch, in_stream = Export(spark, hostile_export), Export(spark, hostile_export)
     sync_catalog(in_batch.catalog(), in_batch["responses"], in_batch.cohort(), in_batch.output("dump"), NOW)
@@ -109,6 +122,7 @@ def test_a_late_older_status_loses(catalog, landing, state):
         (2, None, BEFORE),
         (3, "in_progress", LATER),
     ]
+    assert rows(catalog.spark.read.parquet(catalog.series.current_folders()[0]), "series_id") == [(1,)]
 
 
 def test_progress_rises_and_falls(catalog, landing, state):
@@ -129,6 +143,22 @@ def test_an_archive_is_announced_once_in_the_batch_that_completes_it(spark, cata
     assert rows(everything_written, "patient_id", "by_events") == [("DONE", False), ("P", True)]
 
 
+def test_a_series_catalogued_after_its_completion_is_announced_at_the_next_start(spark, catalog, landing, state):
+    job, events = status.ArchivesDueStream(catalog, b.frame(spark, "archive_files"), state), landing("status_events")
+    job.drain(events.deliver(b.event(1, "s4", "complete")))
+    catalog.series.amend(b.frame(spark, "series", b.series(4, "done")))
+    assert rows(job.drain(events.stream), "total_series", "by_events") == [(1, False), (2, True)]
+
+
+def test_an_old_event_leaves_later_pairs_alone(spark, landing, state):
+    job, events = status.TransferTimeoutStream(spark, state), landing("status_events")
+    start, end = (BEFORE + timedelta(seconds=seconds) for seconds in (2000, 4000))
+    job.drain(events.deliver(b.event(1, "s1", "in_progress", start), b.event(2, "s1", "complete", end)))
+    final = job.drain(events.deliver(b.event(3, "s1", "in_progress")))
+    assert rows(final, "start_seq", "completed_at") == [(1, end), (3, None)]
+    assert rows(spark.read.parquet(job.pairs.current_folders()[-1]), "start_seq") == [(3,)]
+
+
 def test_a_late_completion_revises_a_timeout(spark, landing, state):
     job, events = status.TransferTimeoutStream(spark, state), landing("status_events")
     early = job.drain(events.deliver(b.event(1, "s1", "in_progress"), b.event(2, "s2", "complete")))
@@ -144,6 +174,7 @@ def test_retries_count_once_and_run_out_in_log_order(spark, landing, state):
     assert rows(job.drain(attempts.deliver(drops[5], drops[9]))) == [("s1", 2, 0, drops[9]["started_at"], "exhausted")]
     final = drain_with_repeat(job, attempts.deliver(drops[1], drops[9], b.attempt(2, "s1", "finished")))
     assert rows(final) == [("s1", 3, 0, drops[5]["started_at"], "recovered")]
+    assert rows(job.budgets.read(), "first_drops.seq") == [([1, 5],)]
 
 
 def test_a_window_takes_rows_that_are_months_late(spark, landing, state):
@@ -173,6 +204,12 @@ def test_only_a_newer_image_replaces_a_stored_one(spark, landing, state, tmp_pat
     assert rows(job.rejected.read()) == [("e", "unreadable")]
 
 
+def test_a_blocked_image_is_rejected_and_not_listed_as_stored(spark, landing, state, tmp_path):
+    job = StoreInstancesStream(spark, b.write_tree(tmp_path / "tree", {"P": b"a file"}), state)
+    assert rows(job.drain(landing("inbox_files").deliver(b.received("a", b.image())))) == []
+    assert rows(job.rejected.read()) == [("a", "blocked_path")]
+
+
 def test_a_copy_of_an_instance_adds_no_slices(catalog, landing, state):
     job, files = SliceCountStream(catalog, state), landing("stored_files")
     first = b.stored("a.dcm", seriesinstanceuid="s1", sopinstanceuid="i1", number_of_frames=2)

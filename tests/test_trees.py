@@ -100,11 +100,16 @@ def test_nothing_is_written_outside_a_root(tmp_path, path):
 
 
 def test_storing_twice_gives_the_same_tree(spark, tmp_path):
-    inbox = write_tree(tmp_path / "inbox", {"a": FIRST, "b": SECOND, "c": image(description=None), "d": b""})
+    inbox = write_tree(tmp_path / "inbox", {"a": FIRST, "b": SECOND, "c": image(description=None), "d/e": b""})
     os.utime(f"{inbox}/b", (0, 0))
     for action in ("stored", "replaced"):
         manifest = store_instances(listing.list_inbox(spark, inbox), f"{tmp_path}/tree", f"{tmp_path}/manifest")
-        assert rows(manifest, "src", "action") == [("a", action), ("b", "superseded"), ("c", action), ("d", "rejected")]
+        assert rows(manifest, "src", "action") == [
+            ("a", action),
+            ("b", "superseded"),
+            ("c", action),
+            ("d/e", "rejected"),
+        ]
         assert read_tree(tmp_path / "tree") == {
             "P/Scan/i1.dcm": FIRST,
             "P/Unknown_Series/i1.dcm": image(description=None),
