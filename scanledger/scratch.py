@@ -5,9 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unique folder that every executor can reach."""
@@ -26,6 +29,20 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside the block when the block ends.
+
+    A result that has to outlive the block must be written somewhere, or passed through `checkpoint`.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet, and read them back in their own session or in `spark`.
 
@@ -33,7 +50,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     That matters after a Python step, whose output Spark would take to be as small as its input.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    scope = _SCOPE.get()
+    path = f"{scope}/rows-{uuid.uuid4().hex}" if scope else scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
