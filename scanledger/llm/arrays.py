@@ -132,3 +132,33 @@ def whole_windows(bounds: np.ndarray, width: int) -> np.ndarray:
 def look_up(keys: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.ndarray:
     """The place of each key in `known`, or -1."""
     return pc.index_in(keys, value_set=pa.array(known)).fill_null(-1).to_numpy()
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order in which they first occur, and the place of each key among them."""
+    encoded = pc.dictionary_encode(keys)
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def least_by(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each number from 0, the least of the values that have it."""
+    least = np.full(numbers.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, numbers, values)
+    return least
+
+
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true flags starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def rows_at(bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rows of a ragged array that hold these places."""
+    return bounds.searchsorted(places, "right") - 1
+
+
+def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """These ranges of an array of bytes. They may overlap."""
+    view = memoryview(data)
+    return pa.array((view[start:end] for start, end in zip(starts.tolist(), ends.tolist())), pa.binary())

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.llm import bpe, line_chunks, packing, quality
-from scanledger.llm.documents import tokenizer_file
+from scanledger.llm import bpe, class_lm, line_chunks, neighbours, packing, quality, toxicity
+from scanledger.llm.documents import WORD, tokenizer_file
+from scanledger.llm.jaccard_join import jaccard_join
+from scanledger.llm.phrase_dedup import remove_repeated_phrases
+from scanledger.llm.suffix_dedup import remove_repeated_bytes
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -18,22 +21,73 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.assign_sequences(summed)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for each embedding whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, placed in sequences of 2,048 tokens."""
     return packing_manifest(read_table(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of them are held out, so that the scores can be judged."""
+    docs, held_out = read_table(spark, data_dir), _fold(3) == 1
+    scored = toxicity.score(docs, toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses", "worst_clause")
+
+
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier in the corpus."""
     cleaned = line_chunks.remove_repeated_chunks(read_table(spark, data_dir))
     return cleaned.select("doc_id", "n_removed_chunks", "n_removed_lines", "text")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier documents, with a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a similarity of 0.9 in three-word shingles."""
+    return jaccard_join(read_table(spark, data_dir), shingle_words=3, percent=90, count_links=False)
+
+
+def class_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class-based model from which a seventh of them is held out."""
+    docs, held_out = read_table(spark, data_dir), _fold(7) == 2
+    model = class_lm.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return class_lm.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes among those of its language and source."""
     return quality.judge_quality(read_table(spark, data_dir))
 
 
+def phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 20-word runs that start earlier, with a digest of the rest."""
+    cleaned = remove_repeated_phrases(read_table(spark, data_dir))
+    return cleaned.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0)).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))
