@@ -33,7 +33,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes inside the block when the block ends.
 
-    A result that has to outlive the block must be written somewhere, or passed through `checkpoint`.
+    A result that has to outlive the block must be written somewhere, or passed through `keep`.
     """
     with temporary_folder(spark, "scope") as folder:
         token = _SCOPE.set(folder)
@@ -58,6 +58,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows."""
+    return keep(rows)
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but the rows outlive any `scratch_scope`."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
