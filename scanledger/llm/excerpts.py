@@ -23,7 +23,7 @@ from scanledger.llm import arrays
 from scanledger.llm.blocks import Blocks, Recurring, Sightings, with_recurring
 from scanledger.llm.documents import share_count, share_of, store
 from scanledger.llm.spill import Spill
-from scanledger.scratch import checkpoint, scratch_scope
+from scanledger.scratch import keep, scratch_scope
 
 _STRETCH = 1 << 13
 _EXCERPT_WINDOWS = 1 << 11
@@ -144,7 +144,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, block_bytes: int, shard_by
         excerpts = excerpts.join(split, "owner", "left").withColumn("is_split", F.col("parts").isNotNull())
         first = judged(excerpts, "owner", share_of(F.col("parts"), "doc_id", "start"))
         second = judged(first.where("data IS NOT NULL").withColumn("is_split", F.lit(False)), "data")
-        return checkpoint(_merged(first.where("data IS NULL").union(second)))
+        return keep(_merged(first.where("data IS NULL").union(second)))
 
 
 def spans_or_none(fact: Column) -> Column:

@@ -24,7 +24,7 @@ from scanledger.llm.region_join import SLACK, join_tile
 from scanledger.llm.shingles import screen
 from scanledger.operators.identity import connected_components
 from scanledger.operators.keyed import skew_join, stack
-from scanledger.scratch import checkpoint, scratch_scope
+from scanledger.scratch import keep, scratch_scope
 
 # A point counts for at least this many shingles in a tile, which bounds the pairs in a tile of short texts.
 _LEAST_WEIGHT = 512
@@ -65,7 +65,7 @@ def jaccard_join(
         per_point = store(_per_point(equals, links, joined))
         linked = candidates.select("doc_id", "n_shingles", "digest").join(per_point, "digest").drop("digest")
         alone = sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
-        return checkpoint(linked.union(alone) if count_links else linked.union(alone).drop("n_links"))
+        return keep(linked.union(alone) if count_links else linked.union(alone).drop("n_links"))
 
 
 def _regions(points: DataFrame, limit: float) -> DataFrame:

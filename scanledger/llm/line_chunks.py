@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.documents import documents, store, with_facts
-from scanledger.scratch import checkpoint, scratch_scope
+from scanledger.scratch import keep, scratch_scope
 
 # A line break before a line with a word. Blank lines thus stay with the line above them.
 _LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
@@ -70,7 +70,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         firsts = store(nominated.groupBy("hash", "chunk").agg(F.min(place).alias("first")))
         repeats = nominated.join(firsts, ["hash", "chunk"]).where(place > F.col("first"))
         numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-        removed = checkpoint(repeats.groupBy("doc_id").agg(F.collect_list(numbers).alias("chunks")))
+        removed = keep(repeats.groupBy("doc_id").agg(F.collect_list(numbers).alias("chunks")))
     return with_facts(docs, removed, _without_chunks)
 
 

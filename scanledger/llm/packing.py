@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from scanledger.llm import arrays
 from scanledger.llm.documents import share_of, texts
-from scanledger.scratch import checkpoint
+from scanledger.scratch import keep
 
 CAPACITY = 2048
 END_ID = 1
@@ -112,7 +112,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, lane_pieces: i
     long document nor a common length makes a lane larger, and the result does not depend on partitioning.
     Ids of sequences are unique but have gaps.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
+    pieces = keep(pieces.drop("sequence_id", "offset"))
     lanes = max(1, math.ceil(pieces.count() / lane_pieces))
 
     def pack(key: tuple, lane: pa.Table) -> pa.Table:

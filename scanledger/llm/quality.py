@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scanledger.llm.documents import WORD, documents, store
 from scanledger.llm.robust import chi_square_quantile, fit_mcd, with_distance
-from scanledger.scratch import checkpoint, scratch_scope
+from scanledger.scratch import keep, scratch_scope
 
 SYMBOLS = "#*$%&|<>"
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -103,4 +103,4 @@ def judge_quality(
         is_outlier = F.coalesce(F.col("distance") > chi_square_quantile(1 - false_alarms, size), F.lit(False))
         kept = (~F.col("base_failed") & ~is_outlier).alias("kept")
         judged = statistics.join(distances, "doc_id", "left")
-        return checkpoint(judged.select("doc_id", *BASE_COUNTS, "base_failed", kept, "distance"))
+        return keep(judged.select("doc_id", *BASE_COUNTS, "base_failed", kept, "distance"))
