@@ -14,14 +14,14 @@ from scanledger.llm.line_chunks import remove_repeated_chunks
 from scanledger.llm.quality import judge_quality
 from scanledger.llm.queries import packing_manifest, read_table
 from scanledger.llm.suffix_dedup import remove_repeated_bytes
-from scanledger.scratch import checkpoint, scratch_scope
+from scanledger.scratch import keep, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or outliers for their language and source."""
-    return _keep(docs, judge_quality(docs).where("kept"))
+    return _only(docs, judge_quality(docs).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a similarity of 0.8 in five-word shingles, keep the document with the least id."""
-    return _keep(docs, jaccard_join(docs, count_links=False).where("doc_id = component_id"))
+    return _only(docs, jaccard_join(docs, count_links=False).where("doc_id = component_id"))
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_scope(spark):
         for _, stage in STAGES:
             docs = store(stage(spark, docs, sf_dir))
-        return checkpoint(docs)
+        return keep(docs)
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return documents(docs.select(*COLUMNS)).join(chosen.select("doc_id"), "doc_id", "left_semi")
 
 
