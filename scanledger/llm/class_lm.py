@@ -198,7 +198,7 @@ def _contexts(neighbours: DataFrame, of_unit: np.ndarray, classes: int) -> np.nd
 
 def _cluster(neighbours: DataFrame, units: int, classes: int, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit and the counts of class bigrams. Passes go on while the likelihood rises."""
-    of_unit, best, best_likelihood = np.minimum(np.arange(units), classes - 1), None, -np.inf
+    of_unit, best, best_likelihood = np.append(0, 1 + np.arange(units - 1) % (classes - 1)), None, -np.inf
     for passes_left in range(max_passes, -1, -1):
         contexts = _contexts(neighbours, of_unit, classes)
         pairs = np.zeros((classes, classes))

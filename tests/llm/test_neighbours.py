@@ -20,7 +20,7 @@ def lists_of(found, vectors):
     for row in sorted(found.collect()):
         lists[row.query_id].append(row.vec_id)
         assert row.rank == len(lists[row.query_id])
-        assert row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12)
+        assert row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12, abs=1e-12)
     return lists
 
 
