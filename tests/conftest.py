@@ -45,6 +45,8 @@ def many_partitions(configured):
 
 @pytest.fixture(scope="session")
 def sample_export():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample export sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
