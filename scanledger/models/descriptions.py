@@ -1,110 +1,137 @@
 """Maps hand-typed series descriptions to standard names."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import blank_to_null
 from scanledger.models.features import fold_text
-from scanledger.models.vocabulary import VOCABULARY, WITHOUT_CONTRAST, Vocabulary
-from scanledger.operators.keyed import skew_join
+from scanledger.models.vocabulary import VOCABULARY, standard_glossary
+from scanledger.operators.keyed import skew_join, stack
 from scanledger.scratch import checkpoint
 
+FACETS = list(VOCABULARY)
+
 _THICKNESS = r"[0-9]+[.,][0-9]+(?: ?mm)?|[0-9]+ ?mm"
 _WORD = r"[\p{L}\p{N}]+(?:=[0-9]+|[*%])?"
 
-# Only words of this length are checked for typing errors: shorter ones are too close to each other.
-_TYPO_LENGTHS = (5, 30)
+# Short words are too close to each other to be taken for typing errors, as "pain" is to "plain".
+# Both words must have so many letters, and one of them more.
+_TYPO_LETTERS = 5
+
+# How the facets that have a single value read in a name.
+_WORDINGS = {
+    "side": {"left": "Left", "right": "Right", "both": "Bilateral"},
+    "contrast": {"with": "Contrast", "without": "Non-contrast", "both": "Pre- and post-contrast"},
+}
 
 
-def harmonize_descriptions(
-    series: DataFrame, vocabulary: Vocabulary = VOCABULARY, routine_share: float = 0.002, routine_count: int = 3
-) -> DataFrame:
+def harmonize_descriptions(series: DataFrame, glossary: DataFrame | None = None) -> DataFrame:
     """One row per distinct description, with its `standard_name`, searchable facets and number of series.
 
-    Case, accents, punctuation and word order are ignored. Words are translated by the vocabulary,
-    allowing one typing error. A word outside it stays in the name if it is a local term, that is, part
-    of a routine description: one that at least `routine_share` and `routine_count` of the series have.
-    Other words are `remarks`, unless the name would have no words without them.
+    A name depends only on the description and the `glossary` of `term`, `facet` and `meaning`, by default the
+    built-in one. Case, accents, punctuation, the order of terms and one typing error per word are ignored. A
+    term inside a longer one does not count. `side` and `contrast` have one value, which is 'both' if the
+    terms differ; contrast is 'unknown' unless the description says. Words outside any term are `remarks`,
+    unless the name would have no words without them.
     """
-    descriptions = checkpoint(series.groupBy("seriesdescription").agg(F.count("*").alias("n_series")))
-    total = descriptions.agg(F.sum("n_series")).first()[0] or 0
-
-    text = F.regexp_replace(fold_text("seriesdescription"), WITHOUT_CONTRAST, " noncontrast ")
-    tokens = F.regexp_extract_all(text, F.lit(f"{_THICKNESS}|{_WORD}"), 0)
-    words = descriptions.withColumn("word", F.explode_outer(F.array_distinct(tokens)))
-    usage = words.groupBy("word").agg((F.max("n_series") >= max(routine_share * total, routine_count)).alias("routine"))
-    meanings = _with_terms(usage, _spellings(series.sparkSession, vocabulary))
-
-    is_thickness = F.col("word").rlike(rf"\A(?:{_THICKNESS})\z")
-    millimetres = F.translate("word", ",m ", ".").try_cast("double")
-    is_other = F.col("term").isNull() & ~is_thickness
+    glossary = standard_glossary(series.sparkSession) if glossary is None else glossary
+    terms = glossary.filter(F.col("facet").isin(FACETS)).select(_words("term").alias("term"), "facet", "meaning")
+    descriptions = series.groupBy("seriesdescription").agg(F.count("*").alias("n_series"))
+    corrected = checkpoint(_corrected(descriptions, terms.select(F.explode("term").alias("spelling")).distinct()))
     parsed = (
-        skew_join(words, meanings, "word")
+        stack(corrected, _longest_terms(corrected, terms))
         .groupBy("seriesdescription", "n_series")
-        .agg(
-            F.sort_array(F.collect_set("term")).alias("terms"),
-            F.sort_array(F.collect_set(F.when(is_other & F.col("routine"), F.col("word")))).alias("local"),
-            F.sort_array(F.collect_set(F.when(is_other & ~F.col("routine"), F.col("word")))).alias("rare"),
-            F.max(F.when(is_thickness, millimetres)).alias("thickness_mm"),
-        )
+        .agg(F.max("typed").alias("typed"), F.collect_set("found").alias("found"))
     )
-    return _named(parsed, list(vocabulary))
+    return _named(parsed)
+
+
+def _words(text: str) -> Column:
+    return F.coalesce(F.regexp_extract_all(fold_text(text), F.lit(f"{_THICKNESS}|{_WORD}"), 0), F.array())
 
 
-def _spellings(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    terms = [(facet, name, spellings) for facet, names in vocabulary.items() for name, spellings in names.items()]
-    rows = [
-        {"spelling": spelling, "rank": rank, "facet": facet, "name": name}
-        for rank, (facet, name, spellings) in enumerate(terms)
-        for spelling in spellings.split()
-    ]
-    term = F.struct("rank", "facet", "name").alias("term")
-    return spark.createDataFrame(pa.Table.from_pylist(rows)).select("spelling", term)
+def _corrected(descriptions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Add the `typed` words, and the same `words` with their typing errors mended."""
+    uses = descriptions.withColumn("word", F.explode_outer(F.array_distinct(_words("seriesdescription"))))
+    fixes = _nearest_spellings(uses.select("word").distinct(), spellings)
+    entry = F.when(F.col("spelling").isNotNull(), F.struct("word", "spelling"))
+    return (
+        skew_join(uses, fixes, "word")
+        .groupBy(*descriptions.columns)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("fixes"))
+        .withColumn("typed", _words("seriesdescription"))
+        .withColumn("words", F.transform("typed", lambda word: F.coalesce(F.col("fixes")[word], word)))
+        .drop("fixes")
+    )
 
 
-def _with_terms(words: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Add each word's nearest `term`, if it is at most one changed, missing, extra or moved letter away.
+def _nearest_spellings(words: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each word's nearest `spelling`, if that is at most one changed, missing, extra or moved letter away.
 
     Two words that close become equal when at most one letter is dropped from each, so an equi-join on
-    those variants finds them. The vocabulary is a constant, and so is the broadcast side.
+    those variants finds them. A word two letters longer than every spelling is close to none.
     """
     word, spelling = F.col("word"), F.col("spelling")
-    distance = F.levenshtein(word, spelling)
+    lengths, distance = (F.length(word), F.length(spelling)), F.levenshtein(word, spelling)
     same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(spelling, ""))
-    is_close = (word.substr(1, 1) == spelling.substr(1, 1)) & ((distance <= 1) | same_letters)
+    long_enough = (F.least(*lengths) >= _TYPO_LETTERS) & (F.greatest(*lengths) > _TYPO_LETTERS)
+    is_close = long_enough & (word.substr(1, 1) == spelling.substr(1, 1)) & ((distance <= 1) | same_letters)
     return (
-        words.withColumn("variant", F.explode(_variants(word)))
-        .join(F.broadcast(spellings.withColumn("variant", F.explode(_variants(spelling)))), "variant", "left")
-        .groupBy(*words.columns)
-        .agg(F.min(F.when(is_close, F.struct(distance, "term")))["term"].alias("term"))
+        words.filter(F.length(word) <= spellings.agg(F.max(F.length(spelling))).scalar() + 1)
+        .withColumn("variant", F.explode(_variants(word)))
+        .join(spellings.withColumn("variant", F.explode(_variants(spelling))), "variant")
+        .filter((word == spelling) | is_close)
+        .groupBy("word")
+        .agg(F.min(F.struct(distance, spelling))["spelling"].alias("spelling"))
     )
 
 
 def _variants(word: Column) -> Column:
-    one_dropped = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1))
-    return F.when(F.length(word).between(*_TYPO_LENGTHS), F.array_append(one_dropped, word)).otherwise(F.array(word))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
 
 
-def _named(parsed: DataFrame, facets: list[str]) -> DataFrame:
+def _longest_terms(descriptions: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per term `found` in a description, unless it overlaps a longer one."""
+    starts = descriptions.select("seriesdescription", "n_series", "words", F.posexplode("words").alias("start", "word"))
+    length = F.size("term")
+    places = F.sequence("start", F.col("start") + length - 1)
+    longest_here = F.max(length).over(Window.partitionBy("seriesdescription", "place"))
+    return (
+        starts.join(terms.withColumn("word", F.get("term", 0)), "word")
+        .filter(F.slice("words", F.col("start") + 1, length) == F.col("term"))
+        .select("*", F.struct("facet", "meaning", places.alias("places")).alias("found"), F.explode(places).alias("place"))
+        .withColumn("is_longest", length == longest_here)
+        .groupBy("seriesdescription", "n_series", "found")
+        .agg(F.bool_and("is_longest").alias("is_longest"))
+        .filter("is_longest")
+    )
+
+
+def _named(parsed: DataFrame) -> DataFrame:
     def joined(words: Column) -> Column:
         return blank_to_null(F.array_join(words, " "))
 
-    def terms_of(facet: str) -> Column:
-        return joined(F.filter("terms", lambda term: term["facet"] == facet)["name"]).alias(facet)
+    def value_of(facet: str) -> Column:
+        meanings = F.array_sort(F.array_distinct(F.filter("found", lambda term: term["facet"] == facet)["meaning"]))
+        return F.when(F.lit(facet in _WORDINGS) & (F.size(meanings) > 1), "both").otherwise(joined(meanings))
 
-    is_known = F.size("terms") + F.size("local") > 0
-    name = F.concat_ws(
-        " ",
-        joined(F.col("terms.name")),
-        F.initcap(joined(F.when(is_known, F.col("local")).otherwise(F.col("rare")))),
-        F.concat(F.col("thickness_mm").cast("string"), F.lit(" mm")),
-    )
-    return parsed.select(
-        "seriesdescription",
-        blank_to_null(name).alias("standard_name"),
-        *[terms_of(facet) for facet in facets],
-        "thickness_mm",
-        F.when(is_known, joined(F.col("rare"))).alias("remarks"),
-        "n_series",
+    def wording(facet: str) -> Column:
+        known = [F.when(F.col(facet) == value, text) for value, text in _WORDINGS.get(facet, {}).items()]
+        return F.coalesce(*known, F.col(facet))
+
+    def is_thickness(word: Column) -> Column:
+        return word.rlike(rf"\A(?:{_THICKNESS})\z")
+
+    def is_other(word: Column, place: Column) -> Column:
+        return ~is_thickness(word) & ~F.array_contains(F.flatten("found.places"), place)
+
+    millimetres = F.transform(F.filter("typed", is_thickness), lambda word: F.translate(word, ",m ", ".").cast("double"))
+    others, is_known = joined(F.filter("typed", is_other)), F.size("found") > 0
+    thickness = F.concat(F.col("thickness_mm").cast("string"), F.lit(" mm"))
+    name = F.concat_ws(" ", *map(wording, FACETS), F.when(~is_known, F.initcap(others)), thickness)
+    return (
+        parsed.withColumns({**{facet: value_of(facet) for facet in FACETS}, "thickness_mm": F.array_max(millimetres)})
+        .withColumns({"standard_name": blank_to_null(name), "remarks": F.when(is_known, others)})
+        .select("seriesdescription", "standard_name", *FACETS, "thickness_mm", "remarks", "n_series")
+        .fillna({"contrast": "unknown"})
     )

@@ -1,61 +1,89 @@
-"""Standard terms for series descriptions, each with its abbreviations and translations.
+"""Standard terms for series descriptions, each with its abbreviations and translations."""
 
-Spellings are in lower case without accents. A standard name lists its terms in the order given here.
-"""
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from collections.abc import Mapping
-
-Vocabulary = Mapping[str, Mapping[str, str]]
-
-VOCABULARY: Vocabulary = {
+# By facet and meaning, the ways to write it. A term may have several words and several meanings.
+VOCABULARY = {
+    "level": {
+        "Cervical": "cervical spine, C-spine, columna cervical, coluna cervical, HWS",
+        "Thoracic": "thoracic spine, T-spine, columna dorsal, coluna torácica, BWS",
+        "Lumbar": "lumbar, lombar, L-spine, LWS",
+    },
     "region": {
-        "Head": "head cabeza cabeca kopf tete",
-        "Brain": "brain cerebro cerebral encefalo gehirn cerveau",
-        "Skull": "skull craneo cranio cranium schadel",
-        "Neck": "neck cuello pescoco hals",
-        "Chest": "chest thorax torax",
-        "Lung": "lung pulmon pulmao lunge poumon",
-        "Mediastinum": "mediastinum mediastino",
-        "Heart": "heart cardiac cardiaco corazon herz coeur",
-        "Aorta": "aorta aortic",
-        "Abdomen": "abdomen abd abdo abdominal",
-        "Liver": "liver higado figado leber foie",
-        "Pelvis": "pelvis becken bassin",
-        "Spine": "spine vertebrae columna coluna rachis",
-        "Hip": "hip cadera hufte hanche",
-        "Femur": "femur femoral",
-        "Knee": "knee rodilla joelho knie genou",
+        "Head": "head, cabeza, cabeça, Kopf, tête",
+        "Brain": "brain, cerebro, cerebral, encéfalo, Gehirn, cerveau",
+        "Skull": "skull, cráneo, crânio, cranium, Schädel",
+        "Neck": "neck, cuello, pescoço, Hals",
+        "Shoulder": "shoulder, hombro, ombro, Schulter, épaule",
+        "Chest": "chest, thorax, tórax",
+        "Lung": "lung, pulmón, pulmão, Lunge, poumon",
+        "Mediastinum": "mediastinum, mediastino",
+        "Heart": "heart, cardiac, cardíaco, corazón, Herz, coeur",
+        "Aorta": "aorta, aortic",
+        "Abdomen": "abdomen, abd, abdo, abdominal",
+        "Liver": "liver, hígado, fígado, Leber, foie",
+        "Pelvis": "pelvis, Becken, bassin",
+        "Spine": "spine, vertebrae, columna, coluna, rachis, cervical spine, C-spine, columna cervical, "
+        "coluna cervical, HWS, thoracic spine, T-spine, columna dorsal, coluna torácica, BWS, L-spine, LWS",
+        "Hip": "hip, femoral head, femoral neck, cadera, cuello femoral, Hüfte, hanche",
+        "Femur": "femur, femoral",
+        "Knee": "knee, rodilla, joelho, Knie, genou",
+    },
+    "side": {
+        "left": "left, LT, izquierda, izquierdo, esquerda, esquerdo, links, gauche",
+        "right": "right, derecha, derecho, direita, direito, rechts, droit, droite",
+        "both": "bilateral, beidseits",
     },
     "technique": {
-        "Scout": "scout topogram topo localizer localizador scanogram surview",
-        "Dose": "dose dosis",
-        "Report": "report summary informe resumen",
-        "Calcium": "calcium calcio",
-        "Angiography": "angiography angio angiografia cta mra",
-        "Density": "density densidad densitometry bmd",
-        "Bone": "bone hueso osso knochen",
-        "Fat": "fat grasa gordura",
-        "T1": "t1 t1w",
-        "T2": "t2 t2w",
-        "T2*": "t2* t2star",
-        "PD": "pd pdw",
-        "FLAIR": "flair",
-        "Diffusion": "diffusion dwi",
-        "3D": "3d",
-        "Volume": "volume vol",
-        "Gated": "gated gating ecg",
-        "Reformat": "reformat ref mpr",
+        "Scout": "scout, topogram, topo, localizer, localizador, scanogram, surview",
+        "Dose report": "dose report, dose summary, informe de dosis, resumen de dosis",
+        "Treatment plan": "RT plan, treatment plan",
+        "Calibration": "phantom, calibration",
+        "Density rods": "density rods",
+        "Water": "water",
+        "Resolution": "resolution",
+        "Calcium": "calcium, calcio",
+        "Angiography": "angiography, angio, angiografía, CTA, MRA",
+        "Density": "density, densidad, densitometry, BMD",
+        "Bone": "bone, hueso, osso, Knochen",
+        "Fat": "fat, grasa, gordura",
+        "T1": "T1, T1w",
+        "T2": "T2, T2w",
+        "T2*": "T2*, T2 star, T2star",
+        "PD": "PD, PDw, proton density",
+        "Spin echo": "spin echo",
+        "FLAIR": "FLAIR",
+        "Diffusion": "diffusion, DWI",
+        "3D": "3D",
+        "Volume": "volume, vol",
+        "Gated": "gated, gating, ECG",
+        "Reformat": "reformat, ref, MPR",
     },
     "plane": {
-        "Axial": "axial ax tra transverse transversal",
-        "Coronal": "coronal cor",
-        "Sagittal": "sagittal sag",
+        "Axial": "axial, ax, tra, transverse, transversal",
+        "Coronal": "coronal, cor",
+        "Sagittal": "sagittal, sag",
     },
     "contrast": {
-        "Contrast": "contrast kontrastmittel",
-        "Non-contrast": "noncontrast unenhanced native plain",
+        "with": "with contrast, w/ contrast, post contrast, contrast enhanced, con contraste, com contraste, "
+        "avec contraste, mit Kontrastmittel",
+        "without": "without contrast, w/o contrast, wo contrast, no contrast, non-contrast, noncontrast, pre contrast, "
+        "non-contrast enhanced, unenhanced, native, plain, sin contraste, sem contraste, sans contraste, "
+        "ohne Kontrastmittel",
+        "both": "with and without contrast, without and with contrast, with/without contrast, w/wo contrast, "
+        "w/ and w/o contrast, pre and post contrast, con y sin contraste, sin y con contraste, com e sem contraste, "
+        "avec et sans contraste, mit und ohne Kontrastmittel",
     },
 }
 
-# "Without contrast" in the same languages. It is joined into one word before the text is split.
-WITHOUT_CONTRAST = r"(?<!\p{L})(w/o|wo|without|no|non|sin|sem|sans|ohne)[ _-]*[ck]ontrast\p{L}*"
+
+def standard_glossary(spark: SparkSession) -> DataFrame:
+    """The vocabulary as a table of `term`, `facet` and `meaning`."""
+    rows = [
+        {"term": term, "facet": facet, "meaning": meaning}
+        for facet, meanings in VOCABULARY.items()
+        for meaning, terms in meanings.items()
+        for term in terms.split(", ")
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

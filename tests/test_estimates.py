@@ -186,6 +186,43 @@ def test_descriptions_meet_across_languages_and_spellings(spark):
     assert rows(mapping.filter("remarks = 'pillow'"), "region", "plane", "thickness_mm") == [("Skull", None, 2.0)]
 
 
+def described(spark, *texts):
+    return b.frame(spark, "series", *[b.series(n, "st", seriesdescription=text) for n, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_names_invent_nothing_and_do_not_depend_on_other_series(spark, unrelated):
+    expected = {
+        "Chest pain": ("Chest", "unknown"),
+        "RT plan": ("Treatment plan", "unknown"),
+        "T1 spin echo": ("Spin echo T1", "unknown"),
+        "Spike artefact": ("Spike Artefact", "unknown"),
+        "Chest with and without contrast": ("Chest Pre- and post-contrast", "both"),
+        "Liver native, post contrast": ("Liver Pre- and post-contrast", "both"),
+        "Chest w/o contrast contraste": ("Chest Non-contrast", "without"),
+        "Head, contrast allergy": ("Head", "unknown"),
+        "Femoral neck": ("Hip", "unknown"),
+        "Knee left": ("Knee Left", "unknown"),
+        "Knee right": ("Knee Right", "unknown"),
+        "Knee left + right": ("Knee Bilateral", "unknown"),
+        "Lumbar spine": ("Lumbar Spine", "unknown"),
+        "Cervical spine": ("Cervical Spine", "unknown"),
+    }
+    mapping = harmonize_descriptions(described(spark, *expected, *["Scout"] * unrelated))
+    named = rows(mapping.filter("seriesdescription != 'Scout'"), "seriesdescription", "standard_name", "contrast")
+    assert {text: (name, contrast) for text, name, contrast in named} == expected
+
+
+def test_a_site_can_bring_its_own_glossary(spark):
+    # Made-up terms, and a description with a typing error on purpose.
+    long_word = "Bestrahlungsplanungscomputertomographie"
+    terms = [(long_word, "technique", "Planning"), ("+/-", "contrast", "both"), ("CAP", "colour", "Blue")]
+    terms += [("CAP", "region", region) for region in ("Chest", "Abdomen", "Pelvis", "Chest")]
+    glossary = spark.createDataFrame(terms, "term string, facet string, meaning string")
+    mapping = harmonize_descriptions(described(spark, f"cap {long_word.replace('tomo', 'tmoo')}"), glossary)
+    assert rows(mapping, "standard_name", "contrast") == [("Abdomen Chest Pelvis Planning", "unknown")]
+
+
 def test_harmonizing_covers_every_series_with_far_fewer_names(spark, sample):
     mapping = rows(research.harmonize_descriptions(spark, sample.folder), "standard_name", "n_series")
     assert sum(count for _, count in mapping) == sample["series"].count()
