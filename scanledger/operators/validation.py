@@ -111,14 +111,21 @@ def set_validation_status(
 def _verdict_per_name(series: DataFrame, studies: DataFrame, verdicts: DataFrame, study_key: str) -> DataFrame:
     """One verdict per study key and description; 'failed' wins if patients who share the key differ.
 
-    Starting from the pairs that occur in `series` avoids pairing all of a patient's studies with all
-    of their descriptions.
+    A study key may have very many patients and descriptions, and so may a patient have studies and
+    verdicts. Each pair of key and patient is therefore expanded from the shorter of its two lists, the
+    key's descriptions or the patient's verdicts, and checked against the other.
     """
-    names = series.select(study_key, "seriesdescription").distinct()
-    owners = studies.select(study_key, "patient_id").distinct()
+    name, folder = [study_key, "seriesdescription"], ["patient_id", "seriesdescription"]
+    verdicts = checkpoint(verdicts.filter(F.col("verdict").isNotNull()).select(*folder, "verdict"))
+    names = series.select(*name).distinct()
+    per_key = names.groupBy(study_key).agg(F.count("*").alias("names"))
+    per_patient = verdicts.groupBy("patient_id").agg(F.count("*").alias("verdicts"))
+    owners = skew_join(studies.select(study_key, "patient_id").distinct(), per_patient, "patient_id", "inner")
+    owners = checkpoint(skew_join(owners, per_key, study_key, "inner"))
+    from_key = owners.filter("names <= verdicts").join(names, study_key).join(verdicts, folder)
+    from_patient = owners.filter("names > verdicts").join(verdicts, "patient_id").join(names, name, "left_semi")
     return (
-        names.join(owners, study_key)
-        .join(verdicts.filter(F.col("verdict").isNotNull()), ["patient_id", "seriesdescription"])
+        stack(from_key, from_patient)
         .groupBy(study_key, "seriesdescription")
         .agg(F.when(F.bool_or(F.col("verdict") == FAILED), FAILED).otherwise(COMPLETE).alias("verdict"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.keyed import skew_join
 from scanledger.operators.progress import download_progress
+from scanledger.operators.validation import validation_targets
 from scanledger.queries import archiving, catalog, downloads, images, ingest, research, slices
 from scanledger.queries.sql import statement
 from scanledger.sources import file_tasks, listing, trees, zips
@@ -65,6 +66,16 @@ def test_progress_counts_the_pairs_of_a_shared_study_id_without_forming_them(spa
     assert rows(download_progress(patients, studies, series)) == [(key, 5 * 10**11, 125 * 10**9, 25) for key in "01"]
 
 
+@pytest.mark.parametrize("decided", [1, 100_000])
+@pytest.mark.parametrize("patient, study", [("string(id)", "'1'"), ("'P'", "string(id)")], ids=["one id", "one patient"])
+def test_verdicts_reach_their_series_without_pairing_all_with_all(spark, patient, study, decided):
+    columns = f"{patient} AS patient_id", f"{study} AS studyid", "string(id) AS seriesdescription", "id AS series_id"
+    everything = spark.range(100_000).selectExpr(*columns)
+    verdicts = everything.filter(F.col("series_id") < decided).withColumn("verdict", F.lit("failed"))
+    targets = validation_targets(everything.drop("patient_id"), everything, verdicts)
+    assert rows(targets.agg(F.count("*"), F.max("series_id"))) == [(decided, decided - 1)]
+
+
 @pytest.mark.parametrize("query", [images.organize_images, images.store_instances, archiving.archive_patients])
 def test_file_jobs_give_the_same_result_when_every_task_runs_twice(spark, hostile_export, monkeypatch, query):
     def map_and_die_once(table, work, schema):
