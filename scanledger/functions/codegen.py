@@ -1,19 +1,9 @@
-"""Keeping wide or costly projections fast."""
+"""Keeping costly projections fast."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def compiled_apart(value: Column) -> Column:
-    """The same value, by way of a lambda, which keeps its projection out of whole-stage code generation.
-
-    Fused into one method, expressions over all series columns exceed the 8,000 bytes that the JVM will
-    compile, and run about ten times slower than as a method each. Unlike the `hugeMethodLimit` setting,
-    this also works in a session that someone else has configured.
-    """
-    return F.get(F.transform(F.array(value), lambda same: same), 0)
-
-
 def computed_once(fields: Column) -> Column:
     """The fields of a struct as columns, by way of a generator.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.functions.codegen import compiled_apart
 from scanledger.functions.numbers import or_zero
 from scanledger.functions.text import is_blank, labels_where
 from scanledger.operators.cohort import Cohort, cohort_filter, with_cohort_decision
@@ -77,7 +76,7 @@ def _differences(level: str, table: DataFrame, records: DataFrame) -> DataFrame:
     return different.select(
         F.lit(level).alias("level"),
         F.col(key).alias("record_key"),
-        compiled_apart(F.col("seq")).alias("seq"),
+        "seq",
         labels_where(changed).alias("changed_columns"),
         sum(erased).alias("n_erased"),
     )
