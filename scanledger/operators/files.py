@@ -1,11 +1,15 @@
 """Selections and counts over a file index: one row per file or folder of a tree, with its header tags."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.paths import IMAGE_SUFFIX, folder_of, has_suffix, name_of
 from scanledger.operators.keyed import stack
 
+WHOLE = "whole"
+
 
 def is_image(ignore_case: bool = True, suffix: str = IMAGE_SUFFIX) -> Column:
     """Whether a row is a file with an image's suffix, whatever it holds."""
@@ -27,6 +31,25 @@ def slices() -> Column:
     return F.when(F.col("error").isNull(), frames()).otherwise(0)
 
 
+def pixel_states(extents: DataFrame, plain_syntaxes: Sequence[str]) -> DataFrame:
+    """Each file's `state`: 'unreadable', 'no_pixels', 'cut', 'short' of what its dimensions need, or 'whole'.
+
+    Only uncompressed pixel data can be short. A missing or malformed dimension counts as 1.
+    """
+    needed_bits = frames().cast("decimal(38,0)")
+    for dimension in ("samples", "rows", "columns", "bits"):
+        needed_bits *= F.coalesce(dimension, F.lit(1))
+    state = (
+        F.when(F.col("error").isNotNull(), "unreadable")
+        .when(~F.col("has_pixels"), "no_pixels")
+        .when(F.col("pixel_bytes").isNull(), "cut")
+        .when(F.col("transfer_syntax").isin(*plain_syntaxes) & (F.col("pixel_bytes") * 8 < needed_bits), "short")
+        .otherwise(WHOLE)
+    )
+    details = "transfer_syntax", "seriesinstanceuid", "number_of_frames", "pixel_bytes"
+    return extents.select("path", state.alias("state"), *details)
+
+
 def with_digest(files: DataFrame) -> DataFrame:
     """Files with a `digest` in place of their `content`, so that copies compare without shuffling bytes."""
     if "digest" in files.columns:

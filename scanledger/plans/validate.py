@@ -1,21 +1,25 @@
 """Validation runs: compare expected with stored slices, and write the verdicts to the catalog."""
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.paths import download_folder
 from scanledger.operators import validation
+from scanledger.operators.files import WHOLE, pixel_states
 from scanledger.operators.merge import update_rows
 from scanledger.operators.placement import ingest_routes, ingest_winners
 from scanledger.operators.progress import STUDY_KEY
 from scanledger.scratch import materialize
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.csv_files import CsvReport
+from scanledger.sources.dicom import COMPRESSED_SYNTAXES, PLAIN_SYNTAXES
 from scanledger.sources.downloads import DownloadTree
+from scanledger.sources.listing import list_inbox
 from scanledger.sources.tables import save
-from scanledger.sources.trees import copy_files, index_tree, read_headers
+from scanledger.sources.trees import copy_files, index_tree, read_headers, read_pixel_extents
 
 
 def validate_slices(
@@ -56,3 +60,15 @@ def validate_received_tree(series: DataFrame, attempts: DataFrame, inbox: DataFr
     routes = materialize(ingest_routes(read_headers(inbox)))
     copy_files(ingest_winners(routes).select("src", "dest"), inbox, root)
     return validation.delivery_verdicts(series, attempts, index_tree(series.sparkSession, root))
+
+
+def check_pixel_data(
+    spark: SparkSession, root: str, report_path: str, syntaxes: Collection[str] = PLAIN_SYNTAXES + COMPRESSED_SYNTAXES
+) -> DataFrame:
+    """The state of the pixel data of every file below `root`. Those that are not whole are written as a report.
+
+    Validation counts an image by its header, so it passes one whose pixels are missing, cut off or too few.
+    """
+    states = materialize(pixel_states(read_pixel_extents(list_inbox(spark, root), syntaxes), PLAIN_SYNTAXES))
+    save(states.filter(F.col("state") != WHOLE), report_path)
+    return states

@@ -7,7 +7,7 @@ from scanledger.functions import paths
 from scanledger.operators import placement, storage
 from scanledger.operators.files import is_image, readable_images
 from scanledger.operators.keyed import stack
-from scanledger.plans import regroup, transfer, upkeep
+from scanledger.plans import regroup, transfer, upkeep, validate
 from scanledger.queries.export import Export
 from scanledger.scratch import materialize
 from scanledger.sources import listing, trees
@@ -34,6 +34,12 @@ def refresh_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.drop("modified_at", "root")
 
 
+def check_pixel_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the pixel data of each file of the later inbox, compressed or not, is missing, cut, short or whole."""
+    export = Export(spark, data_dir)
+    return validate.check_pixel_data(spark, export.tree("later_inbox_files"), export.output("damaged_images"))
+
+
 def store_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """File every received image in the download tree, and say what became of it."""
     export = Export(spark, data_dir)

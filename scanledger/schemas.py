@@ -121,10 +121,12 @@ STORED_FILES = struct(FILE_INDEX, content=BYTES)
 
 INBOX_FILES = struct(path=TEXT, received_at=TIME, content=BYTES)
 
-ORGANIZED_FILES = struct(path=TEXT, modified_at=TIME, content=BYTES)
+PACKED_FILES = struct(path=TEXT, modified_at=TIME, content=BYTES)
 
 ARCHIVE_FILES = struct(file_name=TEXT, length=LONG, modified_at=TIME, incomplete=FLAG)
 
+GLOSSARY = struct(term=TEXT, facet=TEXT, meaning=TEXT)
+
 STAGED_STUDIES = struct(
     StudyID=TEXT,
     PatientID=TEXT,
@@ -146,6 +148,7 @@ TABLES = {
     "status_events": STATUS_EVENTS,
     "stored_files": STORED_FILES,
     "inbox_files": INBOX_FILES,
-    "organized_files": ORGANIZED_FILES,
+    "later_inbox_files": PACKED_FILES,
+    "organized_files": PACKED_FILES,
     "archive_files": ARCHIVE_FILES,
 }

@@ -1,10 +1,11 @@
 """Reads the few header tags that the jobs need from a DICOM file (PS3.5 and PS3.10).
 
-Only uncompressed little-endian files are read. Pixel data is never touched.
+Only little-endian files are read. Pixel data is at most measured, never decoded.
 """
 
 import struct
-from typing import BinaryIO
+from collections.abc import Collection
+from typing import Any, BinaryIO
 
 # Tag numbers, as group << 16 | element.
 TAGS = {
@@ -15,43 +16,101 @@ TAGS = {
     0x0020_0013: "instance_number",
     0x0028_0008: "number_of_frames",
 }
+DIMENSIONS = {0x0028_0002: "samples", 0x0028_0010: "rows", 0x0028_0011: "columns", 0x0028_0100: "bits"}
 META_GROUP = 0x0002
 TRANSFER_SYNTAX = 0x0002_0010
 CHARACTER_SET = 0x0008_0005
 PIXEL_DATA = 0x7FE0_0010
 ITEM_GROUP = 0xFFFE
-DELIMITERS = (0xFFFE_E00D, 0xFFFE_E0DD)
+ITEM = 0xFFFE_E000
+ITEM_END, SEQUENCE_END = DELIMITERS = (0xFFFE_E00D, 0xFFFE_E0DD)
 
 PREAMBLE_BYTES = 128
 UNDEFINED_LENGTH = 0xFFFF_FFFF
 
-# The readable transfer syntaxes, and whether their elements state a value representation.
-EXPLICIT_BY_SYNTAX = {b"1.2.840.10008.1.2": False, b"1.2.840.10008.1.2.1": True}
+# Transfer syntaxes. Elements state a value representation in all but the first. The compressed ones are
+# RLE, JPEG, JPEG-LS and JPEG 2000.
+IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
+PLAIN_SYNTAXES = (IMPLICIT_SYNTAX, "1.2.840.10008.1.2.1")
+COMPRESSED_SYNTAXES = ("1.2.840.10008.1.2.5", *(f"1.2.840.10008.1.2.4.{n}" for n in (50, 51, 57, 70, 80, 81, 90, 91)))
 
 # The value representations that are followed by two reserved bytes and a four-byte length.
 LONG_FORMS = frozenset(b"OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
 
-_KEPT = frozenset({*TAGS, TRANSFER_SYNTAX, CHARACTER_SET})
+_KEPT = frozenset({*TAGS, *DIMENSIONS, TRANSFER_SYNTAX, CHARACTER_SET})
 
 
 class UnreadableHeader(ValueError):
     """The file is not DICOM, has another encoding, or is cut off before its pixel data."""
 
 
-def read_tags(stream: BinaryIO, size: int) -> dict[str, str]:
+def read_tags(stream: BinaryIO, size: int, syntaxes: Collection[str] = PLAIN_SYNTAXES) -> dict[str, str]:
     """The top-level `TAGS` that a file of `size` bytes has, as text without trailing padding."""
+    return _as_text(_read_header(stream, size, syntaxes)[1])
+
+
+def measure_pixels(stream: BinaryIO, size: int, syntaxes: Collection[str]) -> dict[str, Any]:
+    """The tags, well-formed `DIMENSIONS`, `transfer_syntax` and `has_pixels`, and `pixel_bytes` unless they are cut."""
+    syntax, values = _read_header(stream, size, syntaxes)
+    numbers = {name: values[tag] for tag, name in DIMENSIONS.items() if len(values.get(tag, b"")) == 2}
+    return {
+        **_as_text(values),
+        **{name: int.from_bytes(number, "little") for name, number in numbers.items()},
+        "transfer_syntax": syntax,
+        "has_pixels": stream.tell() < size,
+        "pixel_bytes": _pixel_bytes(stream, size, explicit=syntax != IMPLICIT_SYNTAX),
+    }
+
+
+def _read_header(stream: BinaryIO, size: int, syntaxes: Collection[str]) -> tuple[str, dict[int, bytes]]:
+    """The transfer syntax and the kept values. The stream is left at the pixel data, or at its end."""
     if stream.read(PREAMBLE_BYTES + 4)[PREAMBLE_BYTES:] != b"DICM":
         raise UnreadableHeader("not a DICOM file")
     try:
         meta = _read_elements(stream, size, explicit=True, only_group=META_GROUP)
-        syntax = meta.get(TRANSFER_SYNTAX)
-        if syntax not in EXPLICIT_BY_SYNTAX:
+        syntax = _unpadded(meta, TRANSFER_SYNTAX).decode("latin-1")
+        if syntax not in syntaxes:
             raise UnreadableHeader("unsupported transfer syntax")
-        values = _read_elements(stream, size, EXPLICIT_BY_SYNTAX[syntax])
+        return syntax, _read_elements(stream, size, explicit=syntax != IMPLICIT_SYNTAX)
     except struct.error:
         raise UnreadableHeader("cut off inside an element") from None
-    encoding = "utf-8" if values.get(CHARACTER_SET) == b"ISO_IR 192" else "latin-1"
-    return {name: values[tag].decode(encoding, "replace") for tag, name in TAGS.items() if tag in values}
+
+
+def _unpadded(values: dict[int, bytes], tag: int) -> bytes:
+    return values.get(tag, b"").rstrip(b" \0")
+
+
+def _as_text(values: dict[int, bytes]) -> dict[str, str]:
+    encoding = "utf-8" if _unpadded(values, CHARACTER_SET) == b"ISO_IR 192" else "latin-1"
+    return {name: _unpadded(values, tag).decode(encoding, "replace") for tag, name in TAGS.items() if tag in values}
+
+
+def _pixel_bytes(stream: BinaryIO, size: int, explicit: bool) -> int | None:
+    """The length of the element at the stream's position, or of its fragments; None unless it is whole."""
+    position = stream.tell()
+    try:
+        _, length, head_bytes = _element_head(stream.read(12), explicit)
+        position += head_bytes
+        if length != UNDEFINED_LENGTH:
+            return length if position + length <= size else None
+        items = []
+        while True:
+            stream.seek(min(position, size))
+            group, element, length = struct.unpack("<HHI", stream.read(8))
+            if group << 16 | element != ITEM:
+                # The first item is a table of offsets, not a fragment.
+                return sum(items[1:]) if group << 16 | element == SEQUENCE_END else None
+            items.append(length)
+            position += 8 + length
+    except struct.error:
+        return None
+
+
+def _element_head(head: bytes, explicit: bool) -> tuple[bytes | None, int, int]:
+    """An element's value representation, the length of its value, and the bytes that come before that value."""
+    form = head[4:6] if explicit else None
+    layout = "<4xI" if form is None else "<8xI" if form in LONG_FORMS else "<6xH"
+    return form, struct.unpack_from(layout, head)[0], struct.calcsize(layout)
 
 
 def _read_elements(stream: BinaryIO, size: int, explicit: bool, only_group: int | None = None) -> dict[int, bytes]:
@@ -71,10 +130,8 @@ def _read_elements(stream: BinaryIO, size: int, explicit: bool, only_group: int
         if not enclosing and (tag == PIXEL_DATA or only_group not in (None, group)):
             break
 
-        form = head[4:6] if explicit and group != ITEM_GROUP else None
-        layout = "<4xI" if form is None else "<8xI" if form in LONG_FORMS else "<6xH"
-        (length,) = struct.unpack_from(layout, head)
-        position += struct.calcsize(layout)
+        form, length, head_bytes = _element_head(head, explicit and group != ITEM_GROUP)
+        position += head_bytes
 
         if tag in DELIMITERS and enclosing:
             explicit = enclosing.pop()
@@ -86,7 +143,7 @@ def _read_elements(stream: BinaryIO, size: int, explicit: bool, only_group: int
         else:
             if tag in _KEPT and not enclosing:
                 stream.seek(position)
-                values[tag] = stream.read(length).rstrip(b" \0")
+                values[tag] = stream.read(length)
             position += length
     stream.seek(position)
     return values

@@ -5,9 +5,11 @@ or, where there is none, in its `content` column. So the same jobs work on folde
 packed files, and on a mix of both.
 """
 
+import errno
 import io
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
@@ -26,11 +28,12 @@ from scanledger.session import task_count
 
 Record = dict[str, Any]
 
-# A file is written under this suffix and renamed when whole. Listings leave such names out.
+# A file is written under a random name with this suffix, and renamed when whole. Listings leave out just those names.
 PARTIAL_SUFFIX = ".scanledger-partial"
+_PARTIAL_NAME = re.compile(r"\.[0-9a-f]{32}" + re.escape(PARTIAL_SUFFIX))
 
-# Linux allows 4,096 bytes, of which the name of a partial file needs some.
-_MAX_PATH_BYTES = 4000
+# How the error of a file begins if its bytes were never seen.
+UNOPENABLE = "cannot be opened"
 
 CHUNK_BYTES = 1 << 20
 _BUFFER_BYTES = 1 << 16
@@ -56,10 +59,13 @@ def shared_out(files: DataFrame) -> DataFrame:
 
     Packed files are left where they are if they keep the cores busy there, which spares shuffling their bytes.
     """
-    spark = files.sparkSession
-    if "content" in files.columns and files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return files
-    return files.repartition(task_count(spark), "path")
+    return files if keeps_cores_busy(files) else files.repartition(task_count(files.sparkSession), "path")
+
+
+def keeps_cores_busy(files: DataFrame) -> bool:
+    """Whether these are packed files that already lie in a partition per core."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return "content" in files.columns and files.rdd.getNumPartitions() >= cores
 
 
 def byte_columns(files: DataFrame) -> list[Column]:
@@ -105,12 +111,12 @@ class Tree:
         else:
             infos = self._files.get_file_info(fs.FileSelector(self._full(folder), allow_not_found=True))
             found = (_entry(posixpath.join(folder, info.base_name), info) for info in infos)
-        return (entry for entry in found if not entry.path.endswith(PARTIAL_SUFFIX))
+        return (entry for entry in found if not _PARTIAL_NAME.fullmatch(posixpath.basename(entry.path)))
 
     def look_up(self, path: str) -> Entry | None:
-        if self._is_too_long(path):
-            return None
-        info = self._files.get_file_info(self._full(path))
+        """None if nothing is there. Raises `PathTooLong` if the file system cannot tell."""
+        with _naming_long_paths():
+            info = self._files.get_file_info(self._full(path))
         return None if info.type == fs.FileType.NotFound else _entry(path, info)
 
     def has_file(self, path: str) -> bool:
@@ -119,13 +125,19 @@ class Tree:
 
     def is_blocked(self, path: str) -> bool:
         """Whether no file can be made at `path`, because it is too long, is a folder or lies below a file."""
-        segments, entry = path.split("/"), self.look_up(path)
+        try:
+            entry = self.look_up(path)
+            self.look_up(_partial_beside(path))
+        except PathTooLong:
+            return True
+        segments = path.split("/")
         parents = ("/".join(segments[:depth]) for depth in range(1, len(segments)))
-        return self._is_too_long(path) or (entry is not None and entry.is_dir) or any(map(self.has_file, parents))
+        return (entry is not None and entry.is_dir) or any(map(self.has_file, parents))
 
     def open(self, path: str) -> BinaryIO:
         if self._is_mounted:
-            return open(self._full(path).encode(), "rb")
+            with _naming_long_paths():
+                return open(self._full(path).encode(), "rb")
         return io.BufferedReader(self._files.open_input_file(self._full(path)), _BUFFER_BYTES)
 
     def make_folder(self, path: str) -> None:
@@ -136,9 +148,8 @@ class Tree:
     @contextmanager
     def create(self, path: str) -> Iterator[BinaryIO]:
         """Write a file that appears under its name only when whole, so that tasks can be retried."""
-        folder = posixpath.dirname(path)
-        self.make_folder(folder)
-        partial = self._full(posixpath.join(folder, f".{uuid.uuid4().hex}{PARTIAL_SUFFIX}"))
+        self.make_folder(posixpath.dirname(path))
+        partial = self._full(_partial_beside(path))
         try:
             with self._files.open_output_stream(partial, compression=None, buffer_size=_BUFFER_BYTES) as stream:
                 yield stream
@@ -155,9 +166,6 @@ class Tree:
                 if is_dir or entry.is_file():
                     yield Entry(posixpath.join(folder, entry.name.decode(errors="replace")), is_dir)
 
-    def _is_too_long(self, path: str) -> bool:
-        return len(self._full(path).encode()) > _MAX_PATH_BYTES
-
     def _full(self, path: str) -> str:
         if path.startswith("/") or ".." in path.split("/"):
             raise ValueError("a path must stay below its root")
@@ -168,6 +176,24 @@ def _entry(path: str, info: fs.FileInfo) -> Entry:
     return Entry(path, info.type == fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000)
 
 
+def _partial_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}{PARTIAL_SUFFIX}")
+
+
+class PathTooLong(OSError):
+    """The file system refuses a path for its length. A file may lie there all the same."""
+
+
+@contextmanager
+def _naming_long_paths() -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            raise PathTooLong from error
+        raise
+
+
 class UnopenableFile(Exception):
     """A listed file is gone or may not be read. Unlike other I/O failures, a retry would not help."""
 
@@ -186,5 +212,5 @@ class FileOpener:
             self._trees[root] = Tree(root)
         try:
             return self._trees[root].open(file["path"])
-        except (FileNotFoundError, PermissionError) as cause:
-            raise UnopenableFile(f"cannot be opened: {type(cause).__name__}") from cause
+        except (FileNotFoundError, PermissionError, PathTooLong) as cause:
+            raise UnopenableFile(f"{UNOPENABLE}: {type(cause).__name__}") from cause

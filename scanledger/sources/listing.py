@@ -17,7 +17,7 @@ from scanledger.operators.files import describe_listing
 from scanledger.operators.keyed import stack
 from scanledger.schemas import FLAG, INT, LONG, TEXT, TIME, struct
 from scanledger.scratch import materialize
-from scanledger.sources.file_tasks import Entry, Record, Tree, map_records, shared_out
+from scanledger.sources.file_tasks import Entry, PathTooLong, Record, Tree, map_records, shared_out
 from scanledger.sources.locations import Location
 
 LISTING = struct(path=TEXT, is_dir=FLAG, length=LONG, modified_at=TIME)
@@ -101,11 +101,15 @@ def _walk(uri: str, budget: int, files_per_folder: int, work: Iterator[Record])
 def _looked_up(tree: Tree, entry: Entry) -> Entry | None:
     """The entry with its size and time, or None if it is gone.
 
-    A name that was not UTF-8 cannot be found again. It stays in the listing, so that jobs report it.
+    A name that is not UTF-8, or a path too long for the file system, cannot be addressed. It is listed as a
+    file without a size, even if it is a folder, so that jobs report it rather than pass over what it holds.
     """
     if entry.length is not None:
         return entry
-    found = tree.look_up(entry.path)
+    try:
+        found = tree.look_up(entry.path)
+    except PathTooLong:
+        return Entry(entry.path, is_dir=False)
     if found is None:
-        return entry if "\N{REPLACEMENT CHARACTER}" in entry.path and not entry.is_dir else None
+        return Entry(entry.path, is_dir=False) if "\N{REPLACEMENT CHARACTER}" in entry.path else None
     return found if found.is_dir == entry.is_dir else None

@@ -2,26 +2,31 @@
 
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scanledger.functions.tags import parse_integer
 from scanledger.operators.keyed import stack
-from scanledger.schemas import BYTES, FILE_INDEX, LONG, TEXT, struct
+from scanledger.schemas import BYTES, FILE_INDEX, FLAG, INT, LONG, TEXT, struct
 from scanledger.scratch import materialize
 from scanledger.session import task_count
-from scanledger.sources.dicom import TAGS, UnreadableHeader, read_tags
+from scanledger.sources import dicom
 from scanledger.sources.file_tasks import (
     CHUNK_BYTES,
+    UNOPENABLE,
     FileOpener,
+    PathTooLong,
     Record,
     Tree,
     UnopenableFile,
     byte_columns,
+    keeps_cores_busy,
     map_records,
     shared_out,
 )
@@ -29,30 +34,49 @@ from scanledger.sources.listing import LISTING, list_tree
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import empty_frame
 
+# The session setting by which all jobs of a site read the headers of compressed images too.
+ACCEPT_COMPRESSED = "spark.scanledger.acceptCompressed"
+
+# Up to so many packed files are written by the tasks that read them, however few those are.
+_FILES_FOR_ONE_TASK = 500
+
 
 def read_headers(files: DataFrame) -> DataFrame:
     """The rows of a file table without `content`, but with their `length`, header tags and `error`.
 
     A file that is no readable DICOM gets an error and null tags. Only headers are read from a tree.
+    Compressed images count as unreadable unless the session sets `ACCEPT_COMPRESSED`.
     """
-    replaced = {"content", "length", "error", *TAGS.values()}
-    kept = struct(**{field.name: field.dataType for field in files.schema if field.name not in replaced})
-    schema = struct(kept, length=LONG, **dict.fromkeys(TAGS.values(), TEXT), error=TEXT)
+    accepts = files.sparkSession.conf.get(ACCEPT_COMPRESSED, "false").lower() == "true"
+    syntaxes = dicom.PLAIN_SYNTAXES + (dicom.COMPRESSED_SYNTAXES if accepts else ())
+    return _parsed(files, partial(dicom.read_tags, syntaxes=syntaxes), struct())
+
+
+def read_pixel_extents(files: DataFrame, syntaxes: Collection[str]) -> DataFrame:
+    """Like `read_headers` for these transfer syntaxes, with each image's dimensions and the size of its pixel data."""
+    dimensions = dict.fromkeys(dicom.DIMENSIONS.values(), INT)
+    extents = struct(transfer_syntax=TEXT, **dimensions, has_pixels=FLAG, pixel_bytes=LONG)
+    return _parsed(files, partial(dicom.measure_pixels, syntaxes=syntaxes), extents)
+
+
+def _parsed(files: DataFrame, parse: Callable[[BinaryIO, int], Record], extra: StructType) -> DataFrame:
+    found = struct(struct(length=LONG, **dict.fromkeys(dicom.TAGS.values(), TEXT), error=TEXT), extra)
+    kept = files.drop("content", *found.names).schema
     sources = shared_out(files).select(*[name for name in kept.names if name != "root"], *byte_columns(files))
-    return map_records(sources, _read_headers, schema).withColumns(
+    return map_records(sources, partial(_parse_all, parse), struct(kept, found)).withColumns(
         {name: parse_integer(name) for name in ("instance_number", "number_of_frames")}
     )
 
 
-def _read_headers(files: Iterator[Record]) -> Iterator[Record]:
+def _parse_all(parse: Callable[[BinaryIO, int], Record], files: Iterator[Record]) -> Iterator[Record]:
     opener = FileOpener()
     for file in files:
         try:
             with opener.open(file) as stream:
                 file["length"] = stream.seek(0, io.SEEK_END)
                 stream.seek(0)
-                file |= read_tags(stream, file["length"])
-        except (UnreadableHeader, UnopenableFile) as problem:
+                file |= parse(stream, file["length"])
+        except (dicom.UnreadableHeader, UnopenableFile) as problem:
             file["error"] = str(problem)
         del file["content"]
         yield file
@@ -64,9 +88,13 @@ def index_tree(spark: SparkSession, root: str, previous: DataFrame | None = None
 
 
 def index_listing(listing: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Add each file's header tags. Files that a `previous` index has with the same size and time are not opened."""
+    """Add each file's header tags. Files that a `previous` index has with the same size and time are not opened.
+
+    A file that could not be opened is tried again, since mending its permissions changes neither.
+    """
     parts, files = [listing.filter("is_dir")], listing.filter(~F.col("is_dir"))
     if previous is not None:
+        previous = previous.filter(F.col("error").isNull() | ~F.col("error").startswith(UNOPENABLE))
         parts.append(files.join(previous.select(*FILE_INDEX.names), LISTING.names))
         files = files.join(previous, LISTING.names, "left_anti")
     return stack(*parts, read_headers(files)).select(*FILE_INDEX.names, "root")
@@ -98,7 +126,10 @@ def existing_destinations(routes: DataFrame, root: str) -> DataFrame:
 
 def _keep_existing(uri: str, files: Iterator[Record]) -> Iterator[Record]:
     tree = Tree(uri)
-    return (file for file in files if tree.has_file(file["path"]))
+    for file in files:
+        with suppress(PathTooLong):
+            if tree.has_file(file["path"]):
+                yield file
 
 
 def copy_files(routes: DataFrame, files: DataFrame, root: str, overwrite: bool = True) -> DataFrame:
@@ -108,8 +139,11 @@ def copy_files(routes: DataFrame, files: DataFrame, root: str, overwrite: bool =
     null if the destination is blocked. Other failures are raised, so that Spark retries the task.
     """
     sources = files.select(F.col("path").alias("src"), "path", *byte_columns(files))
-    # The routes are the hash side: packed bytes cross the network once, and are not sorted or broadcast.
-    work = routes.repartition(task_count(routes.sparkSession), "src").hint("shuffle_hash").join(sources, "src")
+    # Knowing the true size of the narrow routes, Spark sends them to the packed bytes for as long as they are small.
+    routes = materialize(routes)
+    work = sources.join(routes, "src")
+    if not keeps_cores_busy(files) and ("content" not in files.columns or routes.count() > _FILES_FOR_ONE_TASK):
+        work = work.repartition(task_count(routes.sparkSession), "src")
     return _write_files(work, routes.columns, root, overwrite)
 
 

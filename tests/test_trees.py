@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanledger.operators.placement import LENIENT, STRICT, layout_dry_run
 from scanledger.operators.storage import duplicate_instances
@@ -20,12 +21,13 @@ def test_a_listing_hides_nothing_but_partial_files(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(listing, "ROOT_PASS_ENTRIES", 3)
     monkeypatch.setattr(listing, "PASS_ENTRIES", 4)
     files = {f"_d{n % 3}/.e {n % 2}/[é]%20:/{n}.dcm": bytes(n) for n in range(30)}
-    write_tree(tmp_path, files | {f"left{PARTIAL_SUFFIX}": b""})
+    partial = f".{'0a' * 16}{PARTIAL_SUFFIX}"
+    write_tree(tmp_path, files | {partial: b"", f"a user's own{PARTIAL_SUFFIX}": b""})
     (tmp_path / "empty/inside").mkdir(parents=True)
     expected = [
         (str(path.relative_to(tmp_path)), path.is_dir(), len(files.get(str(path.relative_to(tmp_path)), b"")))
         for path in tmp_path.rglob("*")
-        if path.suffix != PARTIAL_SUFFIX
+        if path.name != partial
     ]
     (tmp_path / "loop").symlink_to(tmp_path)
     assert rows(listing.list_tree(spark, str(tmp_path)), "path", "is_dir", "length") == sorted(expected)
@@ -85,6 +87,55 @@ def test_refreshing_an_index_opens_only_changed_files(spark, tmp_path):
     assert rows(index, "path", "patient_id") == [("changed.dcm", "B"), ("new.dcm", "B"), ("same.dcm", "A")]
 
 
+def test_refreshing_an_index_tries_unopened_files_again(spark, tmp_path):
+    root = write_tree(tmp_path, {"locked.dcm": image("A")})
+    locked = {"error": F.lit("cannot be opened: PermissionError"), "patient_id": F.lit(None).cast("string")}
+    index = trees.index_tree(spark, root, previous=trees.index_tree(spark, root).withColumns(locked))
+    assert rows(index, "patient_id", "error") == [("A", None)]
+
+
+def filler(length):
+    """Nested folder names of so many bytes in all."""
+    return ("x" * 99 + "/") * (length // 100 - 1) + "x" * (100 + length % 100)
+
+
+@pytest.mark.parametrize("length", [4020, 4040, 4095])
+def test_a_very_long_path_is_listed_and_not_overwritten(spark, tmp_path, length):
+    description = filler(length - len(f"{tmp_path}/out/P/___s1/x.dcm"))
+    path = f"P/{description}___s1/x.dcm"
+    source = write_tree(tmp_path / "in", {"x.dcm": image(description=description)})
+    dest = write_tree(tmp_path / "out", {path: b"there"})
+    assert rows(listing.list_image_files(spark, dest).filter("dcm_exact"), "path", "length") == [(path, 5)]
+    assert rows(regroup_images(spark, source, dest, f"{tmp_path}/manifest"), "action") == [("drop_source",)]
+    assert read_tree(dest) == {path: b"there"}
+
+
+def test_a_path_beyond_the_file_system_is_reported(spark, tmp_path, monkeypatch):
+    folder = tmp_path / filler(4000 - len(str(tmp_path)))
+    folder.mkdir(parents=True)
+    with monkeypatch.context() as patch:
+        patch.chdir(folder)
+        write_tree(".", {"f" * 200: image(), f"{'d' * 200}/inside": image()})
+    index = trees.index_tree(spark, str(tmp_path)).filter("NOT is_dir")
+    assert rows(index, "error") == [("cannot be opened: PathTooLong",)] * 2
+
+
+def test_a_few_packed_files_are_copied_without_moving_the_others(spark, sample_export, tmp_path, monkeypatch):
+    plans, write_files = [], trees._write_files
+
+    def note_plan(work, *arguments):
+        plans.append(work._jdf.queryExecution().executedPlan().toString())
+        return write_files(work, *arguments)
+
+    monkeypatch.setattr(trees, "_write_files", note_plan)
+    inbox = spark.read.parquet(f"{sample_export}/inbox_files.parquet")
+    routes = trees.read_headers(inbox).selectExpr("path AS src", "md5(path) AS dest").orderBy("src").limit(5)
+    trees.copy_files(routes, inbox, str(tmp_path))
+    packed_side, sent_side = plans[0].split("Exchange")
+    assert "content" in packed_side and "content" not in sent_side
+    assert len(read_tree(tmp_path)) == 5
+
+
 def test_an_interrupted_write_leaves_the_old_file(tmp_path):
     tree = Tree(f"file:{write_tree(tmp_path, {'a/x': b'old'})}")
     with pytest.raises(InterruptedError), tree.create("a/x") as stream:
