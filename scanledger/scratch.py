@@ -31,7 +31,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes inside the block when the block ends.
+    """Remove what this thread materializes or checkpoints inside the block when the block ends.
 
     A result that has to outlive the block must be written somewhere, or passed through `keep`.
     """
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows."""
-    return keep(rows)
+    return materialize(rows) if _SCOPE.get() else keep(rows)
 
 
 def keep(rows: DataFrame) -> DataFrame:

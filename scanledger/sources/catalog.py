@@ -3,31 +3,57 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanledger.operators.progress import complete_patients, download_progress
-from scanledger.schemas import TABLES
-from scanledger.sources.tables import Table
+from scanledger.schemas import TABLES, TEXT, TIME, struct
+from scanledger.sources.tables import Table, from_newest_folder
 
 TABLE_NAMES = ("patients", "studies", "series")
 PROGRESS_VIEW = "series_download_status"
 COMPLETE_VIEW = "patients_with_complete_downloads"
 
+_STATUS = "status"
+_STATUS_CHANGES = struct(seriesinstanceuid=TEXT, download_status=TEXT, date_modified=TIME)
+_REQUEUES = struct(seriesinstanceuid=TEXT, requeued_at=TIME)
+
+
+class SeriesTable(Table):
+    """Also takes narrow status changes, which are written without reading the table and applied on read."""
+
+    def set_statuses(self, changes: DataFrame) -> None:
+        """Set `download_status` and `date_modified` by series UID. An unknown UID changes nothing, then or later."""
+        self.amend(changes.select(*_STATUS_CHANGES.names), _STATUS)
+
+    def _rows_of(self, folders: list[str]) -> DataFrame:
+        narrow = [folder for folder in folders if folder.endswith(f"-{_STATUS}")]
+        series = super()._rows_of([folder for folder in folders if folder not in narrow])
+        if not narrow:
+            return series
+        # Whole rows have these columns too, so one that was written after a change wins over it.
+        since = self.spark.read.schema(_STATUS_CHANGES).parquet(*folders[folders.index(narrow[0]) :])
+        newest = from_newest_folder(since, self.key).select(*self.key, F.struct("*").alias("change"))
+        change = F.col("change")
+        values = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in since.columns[1:]}
+        return series.join(newest, self.key, "left").withColumns(values).select(*series.columns)
+
 
 class Catalog:
-    """The three catalog tables below `root`.
+    """The three catalog tables below `root`, and when each series was last put back on the queue.
 
     `seed` names a folder with `patients.parquet`, `studies.parquet` and `series.parquet`. The tables
     start from that export without copying it, which suits trial runs. The same seed must then be given every time.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
-        def table(name: str, key: str) -> Table:
-            return Table(spark, f"{root}/{name}", TABLES[name], [key], f"{seed}/{name}.parquet" if seed else None)
+        def table(name: str, key: str, kind: type[Table] = Table) -> Table:
+            return kind(spark, f"{root}/{name}", TABLES[name], [key], f"{seed}/{name}.parquet" if seed else None)
 
         self.spark = spark
         self.patients = table("patients", "patient_id")
         self.studies = table("studies", "studyinstanceuid")
-        self.series = table("series", "seriesinstanceuid")
+        self.series = table("series", "seriesinstanceuid", SeriesTable)
+        self.requeues = Table(spark, f"{root}/requeues", _REQUEUES, ["seriesinstanceuid"])
 
     def read(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Patients, studies and series as they are now."""

@@ -9,15 +9,20 @@ import re
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scanledger.operators.keyed import restrict_to
 from scanledger.sources.locations import Location
 
 # A keyed table is written whole again once it has so many amendments, which bounds the cost of a read.
 MAX_AMENDMENTS = 16
 
+# Up to so many keys are looked up in the page index of a keyed table, whose pages have so many rows.
+LOOKUP_KEYS = 256
+_PAGE_ROWS = 256
+
 _VERSION = re.compile(r"v([0-9]{10})-.+")
 _WHOLE = "whole"
 _MARKER = "_SUCCESS"
@@ -71,7 +76,8 @@ class Table(Versioned):
     """A versioned Parquet table.
 
     With a `key`, an amendment replaces the rows that have its keys; without one, it adds rows. `seed`
-    is a plain Parquet path that stands in for the first whole version and is only ever read.
+    is a plain Parquet path that stands in for the first whole version and is only ever read. An `indexed`
+    table is written sorted by its key and in small pages, which makes `read_like` cheap.
 
     A table is meant to have one writer at a time. As a safety net, not a lock, a write fails if someone
     else has written since this thread last read the table.
@@ -84,11 +90,13 @@ class Table(Versioned):
         schema: StructType | None = None,
         key: Sequence[str] = (),
         seed: str | None = None,
+        indexed: bool = False,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.key = list(key)
         self.seed = seed
+        self.indexed = indexed
         self._last_read = threading.local()
 
     def read(self) -> DataFrame:
@@ -96,6 +104,17 @@ class Table(Versioned):
         self._last_read.folders = folders = self.current_folders()
         return self._rows_of(folders)
 
+    def read_like(self, others: DataFrame) -> DataFrame:
+        """The rows that agree with one of `others` in the first key column.
+
+        A few values become a filter, by which Parquet skips all other pages. Many are joined instead.
+        """
+        column = self.key[0]
+        values = [row[0] for row in others.select(column).distinct().take(LOOKUP_KEYS + 1)]
+        if len(values) > LOOKUP_KEYS:
+            return restrict_to(self.read(), others, column)
+        return self.read().filter(_equals_any(column, values) if values else F.lit(False))
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as written.
 
@@ -115,7 +134,10 @@ class Table(Versioned):
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         based_on = getattr(self._last_read, "folders", None)
-        folder = self._commit(rows.write.format("parquet").partitionBy(*partition_by), kind, based_on)
+        writer = rows.write
+        if self.indexed:
+            writer = rows.sortWithinPartitions(*self.key).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        folder = self._commit(writer.format("parquet").partitionBy(*partition_by), kind, based_on)
         self._last_read.folders = None
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
@@ -124,7 +146,7 @@ class Table(Versioned):
         if not amendments or not self.key:
             return self._scan([base, *amendments] if base else amendments)
         amended = self._scan(amendments)
-        newest = _from_newest_folder(amended, self.key) if len(amendments) > 1 else amended
+        newest = from_newest_folder(amended, self.key) if len(amendments) > 1 else amended
         return newest.unionByName(self._scan([base]).join(amended, self.key, "left_anti")) if base else newest
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -140,7 +162,13 @@ def _is_whole(folder: str) -> bool:
     return folder.endswith(f"-{_WHOLE}")
 
 
-def _from_newest_folder(amendments: DataFrame, key: list[str]) -> DataFrame:
+def _equals_any(column: str, values: list) -> Column:
+    """Unlike a long IN list, of which Parquet's page index sees only the two ends."""
+    half = len(values) // 2
+    return _equals_any(column, values[:half]) | _equals_any(column, values[half:]) if half else F.col(column) == values[0]
+
+
+def from_newest_folder(amendments: DataFrame, key: list[str]) -> DataFrame:
     """A key has at most one row per amendment, so its window is small."""
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_folder")))
     located = amendments.withColumn("_folder", F.substring_index("_metadata.file_path", "/", -2))

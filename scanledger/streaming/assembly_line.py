@@ -21,7 +21,7 @@ from scanledger.operators.status import apply_statuses, with_statuses
 from scanledger.plans.archive import existing_archives, write_archives
 from scanledger.plans.site import Site
 from scanledger.schemas import ARCHIVE_FILES, LONG, STATUS_EVENTS, TEXT, struct
-from scanledger.scratch import materialize
+from scanledger.scratch import materialize, scratch_scope
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import Table
 from scanledger.streaming.catalog import CatalogSyncStream
@@ -36,11 +36,14 @@ ARCHIVED = struct(archive_name=TEXT, patient_id=TEXT, total_series=LONG, outcome
 
 @dataclass(frozen=True)
 class Feeds:
-    """The streams that outside clients land: responses, status events and received files."""
+    """The streams that outside clients land: responses, status events and received files.
+
+    `inbox` is a stream of packed files, or the path of a folder in which loose files appear.
+    """
 
     responses: DataFrame
     events: DataFrame
-    inbox: DataFrame
+    inbox: DataFrame | str
 
 
 class AssemblyLine:
@@ -73,7 +76,10 @@ class AssemblyLine:
 
     def transfer_pass(self) -> None:
         """Images come first, so that a completion is not seen before the images that landed with it."""
-        self.images.start(self.feeds.inbox).awaitTermination()
+        if isinstance(self.feeds.inbox, str):
+            self.images.take_in(self.feeds.inbox)
+        else:
+            self.images.start(self.feeds.inbox).awaitTermination()
         self.events.start(self.feeds.events).awaitTermination()
 
     def record_statuses(self) -> None:
@@ -82,28 +88,30 @@ class AssemblyLine:
         An event is copied only once, so a series that has been put back on the queue stays there.
         """
         series = self.catalog.series.read()
-        unrecorded = self.events.result().join(self.recorded.read(), ["seriesinstanceuid", "seq"], "left_anti")
-        news = unrecorded.join(series, "seriesinstanceuid", "left_semi")
+        news = self._unrecorded_events().join(series, "seriesinstanceuid", "left_semi")
         if not news.isEmpty():
             self.catalog.series.amend(apply_statuses(series, news, self.clock()).filter("updated"))
             self.recorded.amend(news)
 
     def archive_pass(self) -> None:
-        """Zip the complete patients. A zip of this line is made again if images have arrived for it since."""
+        """Zip the complete patients.
+
+        A zip that failed is tried again, and one of this line is made again if images have arrived for it since.
+        """
         site = self.site
-        if not self.earlier_archives.is_written():
-            Location(self.spark, site.downloads.root).make_folder()
-            self.earlier_archives.replace(existing_archives(self.spark, site.archives, site.shipped))
-        states = archives_due(complete_patients(self._progress()), self.earlier_archives.read(), site.delimiter)
-        wanted = self._with_arrivals(materialize(states.filter("due")))
-        due = materialize(wanted.join(self.archived.read(), ["archive_name", "arrivals"], "left_anti"))
-        if not due.isEmpty():
-            self.archived.amend(write_archives(due, site.downloads, site.archives))
+        with scratch_scope(self.spark):
+            if not self.earlier_archives.is_written():
+                Location(self.spark, site.downloads.root).make_folder()
+                self.earlier_archives.replace(existing_archives(self.spark, site.archives, site.shipped))
+            states = archives_due(complete_patients(self._progress()), self.earlier_archives.read(), site.delimiter)
+            wanted = self._with_arrivals(materialize(states.filter("due")))
+            due = materialize(wanted.join(self._written(), ["archive_name", "arrivals"], "left_anti"))
+            if not due.isEmpty():
+                self.archived.amend(write_archives(due, site.downloads, site.archives))
 
     def report(self) -> DataFrame:
         """Each patient's progress, and for complete ones the current zip if this line wrote it."""
-        written = self.archived.read().filter(F.col("outcome") == WRITTEN)
-        zips = written.select(
+        zips = self._written().select(
             "patient_id",
             "total_series",
             F.col("total_series").alias("series_downloaded"),
@@ -112,9 +120,18 @@ class AssemblyLine:
         )
         return self._progress().join(zips, ["patient_id", "total_series", "series_downloaded"], "left")
 
+    def _written(self) -> DataFrame:
+        return self.archived.read().filter(F.col("outcome") == WRITTEN)
+
+    def _unrecorded_events(self) -> DataFrame:
+        recorded = self.recorded.read()
+        return self.events.result().join(recorded, ["seriesinstanceuid", "seq"], "left_anti")
+
     def _progress(self) -> DataFrame:
+        """By the catalog and the events still on their way into it. Those are read first, so none is missed."""
+        news = self._unrecorded_events()
         patients, studies, series = self.catalog.read()
-        return download_progress(patients, studies, with_statuses(series, self.events.result()))
+        return download_progress(patients, studies, with_statuses(series, news))
 
     def _with_arrivals(self, patients: DataFrame) -> DataFrame:
         """Add `arrivals`, a fingerprint of the images that this line has stored for the patient."""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scanledger.operators.keyed import restrict_to, stack
+from scanledger.operators.keyed import stack
 from scanledger.operators.link import transfer_windows
 from scanledger.operators.status import MAX_RETRIES
-from scanledger.schemas import DROPPED, FINISHED, FLAG, LONG, TEXT, TIME, struct
+from scanledger.schemas import DROPPED, FINISHED, FLAG, INT, LONG, TEXT, TIME, struct
 from scanledger.scratch import materialize
 from scanledger.streaming.job import StreamJob
 
@@ -15,7 +15,13 @@ WINDOWS = struct(
     window_start=TIME, window_end=TIME, worker=TEXT, attempts=LONG, finished=LONG, failed=LONG, images=LONG
 )
 BUDGETS = struct(
-    seriesinstanceuid=TEXT, dropped=LONG, finished=FLAG, first_drops=ArrayType(struct(seq=LONG, started_at=TIME))
+    seriesinstanceuid=TEXT,
+    dropped=LONG,
+    retries_left=INT,
+    exhausted_at=TIME,
+    state=TEXT,
+    finished=FLAG,
+    first_drops=ArrayType(struct(seq=LONG, started_at=TIME)),
 )
 
 
@@ -46,7 +52,7 @@ class RetryBudgetStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_retries: int = MAX_RETRIES):
         super().__init__(spark, folder)
         self.max_retries = max_retries
-        self.budgets = self.table("budgets", BUDGETS, ["seriesinstanceuid"])
+        self.budgets = self.table("budgets", BUDGETS, ["seriesinstanceuid"], indexed=True)
 
     def transform(self, source: DataFrame) -> DataFrame:
         connected = source.filter(F.col("outcome").isin(DROPPED, FINISHED))
@@ -60,8 +66,7 @@ class RetryBudgetStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The series with at least one dropped attempt."""
-        troubled = self._with_state(self.budgets.read()).filter(F.col("dropped") > 0)
-        return troubled.select("seriesinstanceuid", "dropped", "retries_left", "exhausted_at", "state")
+        return self.budgets.read().filter(F.col("dropped") > 0).drop("finished", "first_drops")
 
     def _merged(self, attempts: DataFrame) -> DataFrame:
         was_dropped = F.col("outcome") == DROPPED
@@ -71,7 +76,7 @@ class RetryBudgetStream(StreamJob):
             (~was_dropped).alias("finished"),
             F.when(was_dropped, F.array(F.struct("seq", "started_at"))).alias("first_drops"),
         )
-        parts = stack(restrict_to(self.budgets.read(), attempts, "seriesinstanceuid"), arrived)
+        parts = stack(self.budgets.read_like(attempts), arrived)
 
         counts = parts.groupBy("seriesinstanceuid").agg(
             F.sum("dropped").alias("dropped"), F.bool_or("finished").alias("finished")

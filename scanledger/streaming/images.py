@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators.files import frames, readable_images
-from scanledger.operators.keyed import restrict_to, stack
+from scanledger.operators.keyed import stack
 from scanledger.operators.placement import ingest_routes, ingest_winners
 from scanledger.operators.records import require_keys
 from scanledger.schemas import INT, LONG, TEXT, TIME, struct
-from scanledger.scratch import materialize
+from scanledger.scratch import materialize, scratch_scope
 from scanledger.sources.catalog import Catalog
+from scanledger.sources.listing import list_tree
 from scanledger.sources.trees import copy_files, read_headers
 from scanledger.streaming.job import StreamJob
 
 STORED = struct(dest=TEXT, src=TEXT, seriesinstanceuid=TEXT, n_bytes=LONG, dest_md5=TEXT, received_at=TIME)
 REJECTED = struct(src=TEXT, reason=TEXT)
+TAKEN = struct(path=TEXT, length=LONG, modified_at=TIME)
 INSTANCES = struct(seriesinstanceuid=TEXT, sopinstanceuid=TEXT, frames=INT, arrived_at=TIME)
-COUNTS = struct(seriesinstanceuid=TEXT, instances=LONG, slices=LONG, last_arrival=TIME, expected=INT, state=TEXT)
+COUNTS = struct(seriesinstanceuid=TEXT, instances=LONG, slices=LONG, last_arrival=TIME)
 
 
 class StoreInstancesStream(StreamJob):
@@ -25,13 +27,27 @@ class StoreInstancesStream(StreamJob):
     def __init__(self, spark: SparkSession, download_root: str, folder: str):
         super().__init__(spark, folder)
         self.download_root = download_root
-        self.stored = self.table("stored", STORED, ["dest"])
+        self.stored = self.table("stored", STORED, ["dest"], indexed=True)
         self.rejected = self.table("rejected", REJECTED, ["src"])
+        self.taken = self.table("taken_files", TAKEN, ["path"])
+
+    def take_in(self, inbox: str) -> None:
+        """Store the loose files below `inbox` that are new or changed since the last call, whatever their names.
+
+        Spark's own file streams would skip hidden names, so this lists the folder and makes one batch of them.
+        """
+        with scratch_scope(self.spark):
+            version = F.struct(*TAKEN.names).alias("version")
+            files = list_tree(self.spark, inbox).filter(~F.col("is_dir")).select("*", version)
+            fresh = materialize(files.join(self.taken.read().select(version), "version", "left_anti"))
+            if not fresh.isEmpty():
+                self.commit(fresh.select("path", F.col("modified_at").alias("received_at"), "root"), batch_id=0)
+                self.taken.amend(fresh.select(*TAKEN.names))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         routes = materialize(ingest_routes(read_headers(batch)), self.spark)
         rank = F.struct("received_at", "src")
-        holders = self.stored.read().select("dest", rank.alias("holder"))
+        holders = self.stored.read_like(routes).select("dest", rank.alias("holder"))
         winners = ingest_winners(routes).join(holders, "dest", "left")
         newer = winners.filter(F.col("holder").isNull() | (rank > F.col("holder"))).drop("holder")
         written = copy_files(newer, batch, self.download_root)
@@ -53,7 +69,7 @@ class SliceCountStream(StreamJob):
     def __init__(self, catalog: Catalog, folder: str):
         super().__init__(catalog.spark, folder)
         self.series = catalog.series
-        self.instances = self.table("instances", INSTANCES, ["seriesinstanceuid", "sopinstanceuid"])
+        self.instances = self.table("instances", INSTANCES, ["seriesinstanceuid", "sopinstanceuid"], indexed=True)
         self.counts = self.table("counts", COUNTS, ["seriesinstanceuid"])
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -65,7 +81,7 @@ class SliceCountStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.instances.amend(batch)
         counts = (
-            restrict_to(self.instances.read(), changed, "seriesinstanceuid")
+            self.instances.read_like(changed)
             .groupBy("seriesinstanceuid")
             .agg(
                 F.count("*").alias("instances"),
@@ -73,13 +89,14 @@ class SliceCountStream(StreamJob):
                 F.max("arrived_at").alias("last_arrival"),
             )
         )
+        self.counts.amend(counts)
+
+    def result(self) -> DataFrame:
+        """The counts, beside what the catalog expects now. A series that has grown since is short again."""
         expected = self.series.read().select("seriesinstanceuid", F.col("numberofimages").alias("expected"))
         state = (
             F.when(F.col("expected").isNull(), "unknown")
             .when(F.col("slices") < F.col("expected"), "short")
             .otherwise("reached")
         )
-        self.counts.amend(counts.join(expected, "seriesinstanceuid", "left").withColumn("state", state))
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().join(expected, "seriesinstanceuid", "left").withColumn("state", state)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from scanledger.scratch import scratch_scope
 from scanledger.session import shuffles_sized_to_cluster
 from scanledger.sources.tables import Table
 
@@ -32,7 +33,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(source)
             .writeStream.outputMode("update")
-            .foreachBatch(self.commit)
+            .foreachBatch(self._commit_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
@@ -59,5 +60,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last batch."""
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(self, name: str, schema: StructType, key: Sequence[str] = (), indexed: bool = False) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, indexed=indexed)
+
+    def _commit_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.commit(batch, batch_id)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from scanledger.functions.names import DELIMITER
+from scanledger.functions.times import timestamp
 from scanledger.operators.archives import archives_due
 from scanledger.operators.keyed import restrict_to, skew_join
 from scanledger.operators.progress import complete_patients, download_progress
-from scanledger.operators.status import NETWORK_TIMEOUT, apply_statuses, latest_events, transfer_timeouts, with_statuses
+from scanledger.operators.status import NETWORK_TIMEOUT, latest_events, transfer_timeouts, with_statuses
 from scanledger.schemas import COMPLETE, DOUBLE, FLAG, LONG, STATUS_EVENTS, TEXT, TIME, struct
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.tables import save
@@ -42,7 +43,7 @@ class LatestEventStream(StreamJob):
 
 
 class DownloadStatusStream(LatestEventStream):
-    """Keeps `download_status` in the series table current."""
+    """Keeps `download_status` in the series table current. A batch reads nothing but its own events."""
 
     def __init__(self, catalog: Catalog, folder: str, clock: Clock = datetime.now):
         super().__init__(catalog.spark, folder)
@@ -50,8 +51,8 @@ class DownloadStatusStream(LatestEventStream):
         self.clock = clock
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.latest.amend(batch)
-        self.series.amend(apply_statuses(self.series.read(), changed, self.clock()).filter("updated"))
+        changed = self.latest.amend(batch).withColumnRenamed("status", "download_status")
+        self.series.set_statuses(changed.withColumn("date_modified", timestamp(self.clock())))
 
     def result(self) -> DataFrame:
         """Each series' status, and the event that it comes from."""
@@ -135,7 +136,7 @@ class TransferTimeoutStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, timeout: timedelta = NETWORK_TIMEOUT):
         super().__init__(spark, folder)
         self.timeout = timeout
-        self.log = self.table("events", STATUS_EVENTS, ["seriesinstanceuid", "seq"])
+        self.log = self.table("events", STATUS_EVENTS, ["seriesinstanceuid", "seq"], indexed=True)
         self.pairs = self.table("pairs", PAIRS, ["start_seq"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +144,7 @@ class TransferTimeoutStream(StreamJob):
         stretches = arrived.groupBy("seriesinstanceuid").agg(
             (F.min("ts") - self.timeout).alias("first_start"), F.max("ts").alias("last_start")
         )
-        nearby = skew_join(self.log.read(), stretches, "seriesinstanceuid", "inner").filter(
+        nearby = skew_join(self.log.read_like(arrived), stretches, "seriesinstanceuid", "inner").filter(
             F.col("ts").between(F.col("first_start"), F.col("last_start") + self.timeout)
             & ((F.col("status") == COMPLETE) | (F.col("ts") <= F.col("last_start")))
         )

@@ -14,6 +14,8 @@ from scanledger.plans.sync import sync_catalog
 from scanledger.plans.transfer import requeue_series
 from scanledger.queries.export import Export
 from scanledger.schemas import TABLES
+from scanledger.sources import tables
+from scanledger.sources.locations import Location
 from scanledger.streaming import status
 from scanledger.streaming.assembly_line import AssemblyLine, Feeds, run_side_by_side
 from scanledger.streaming.attempts import RetryBudgetStream, TransferWindowStream
@@ -122,7 +124,28 @@ def test_a_late_older_status_loses(catalog, landing, state):
         (2, None, BEFORE),
         (3, "in_progress", LATER),
     ]
-    assert rows(catalog.spark.read.parquet(catalog.series.current_folders()[0]), "series_id") == [(1,)]
+    first_change = catalog.spark.read.parquet(catalog.series.current_folders()[0])
+    assert rows(first_change) == [("s1", "complete", LATER), ("unknown", "complete", LATER)]
+
+
+def test_status_changes_and_whole_rows_apply_in_the_order_written(spark, catalog, monkeypatch):
+    def complete(*numbers):
+        changes = [b.series(number, None, download_status="complete", date_modified=NOW) for number in numbers]
+        catalog.series.set_statuses(b.frame(spark, "series", *changes))
+
+    complete(1, 2, 4)
+    catalog.series.amend(b.frame(spark, "series", b.series(2, "moved"), b.series(4, "st"), b.series(5, "st")))
+    expected = [
+        (1, "st", "complete", NOW),
+        (2, "moved", None, BEFORE),
+        (3, "done", "complete", BEFORE),
+        (4, "st", None, BEFORE),
+        (5, "st", "complete", NOW),
+    ]
+    for most_amendments in (16, 1):
+        monkeypatch.setattr(tables, "MAX_AMENDMENTS", most_amendments)
+        complete(5)
+        assert rows(catalog.series.read(), "series_id", "studyid", "download_status", "date_modified") == expected
 
 
 def test_progress_rises_and_falls(catalog, landing, state):
@@ -177,6 +200,20 @@ def test_retries_count_once_and_run_out_in_log_order(spark, landing, state):
     assert rows(job.budgets.read(), "first_drops.seq") == [([1, 5],)]
 
 
+def test_twenty_batches_keep_the_stored_states_and_leave_no_scratch(spark, landing, state):
+    job, attempts = RetryBudgetStream(spark, state, max_retries=1), landing("transfer_attempts")
+    job.drain(attempts.deliver(b.attempt(0, "s0", "dropped")))
+    scratch = Location(spark, spark.sparkContext.getCheckpointDir())
+    after_one = scratch.names("*")
+    for seq in range(1, 20):
+        attempts.deliver(b.attempt(seq, f"s{seq}", "dropped"))
+    job.drain(read_landed(spark, str(attempts.folder), TABLES["transfer_attempts"], files_per_batch=1))
+    as_stored = spark.read.option("mergeSchema", True).parquet(*job.budgets.current_folders())
+    assert job.budgets.superseded_folders()
+    assert rows(as_stored, "retries_left", "exhausted_at", "state") == [(0, BEFORE, "exhausted")] * 20
+    assert scratch.names("*") == after_one
+
+
 def test_a_window_takes_rows_that_are_months_late(spark, landing, state):
     job, attempts = TransferWindowStream(spark, state), landing("transfer_attempts")
     job.drain(attempts.deliver(b.attempt(1, "s1", "finished"), b.attempt(2, "s1", "finished", started_at=NOW)))
@@ -247,6 +284,37 @@ def test_the_line_does_not_undo_a_requeue(spark, catalog, landing, tmp_path):
     assert rows(catalog.series.read(), "series_id", "download_status")[0] == (1, None)
 
 
+def test_a_requeued_series_holds_back_its_zip_and_a_failed_zip_is_tried_again(spark, catalog, landing, tmp_path):
+    responses, events, inbox = map(landing, ("responses", "status_events", "inbox_files"))
+    line = AssemblyLine(b.site_in(tmp_path, catalog), Feeds(responses.stream, events.stream, inbox.stream))
+    b.write_tree(tmp_path / "downloads", {"P/Scan/a.dcm": b"a"})
+    line.events.drain(events.deliver(b.event(1, "s1", "complete"), b.event(2, "s2", "complete")))
+    line.record_statuses()
+    grown = b.response(1, "SERIES", "st", SeriesInstanceUID="s1", NumberOfSeriesRelatedInstances="9")
+    logs = b.frame(spark, "transfer_attempts"), b.frame(spark, "responses", grown)
+    requeue_series(catalog, *logs, f"{tmp_path}/requeued", NOW)
+    line.archive_pass()
+    assert rows(line.archived.read(), "patient_id", "outcome") == [("DONE", "no_folder")]
+
+    b.write_tree(tmp_path / "downloads", {"DONE/Scan/b.dcm": b"b"})
+    line.archive_pass()
+    assert list(b.read_tree(tmp_path / "archives")) == ["DONE__seriesCount1.zip"]
+    assert rows(line.report(), "patient_id", "percentage_downloaded") == [("DONE", 100), ("P", 50)]
+
+
+def test_loose_files_dropped_between_passes_are_each_stored_once(catalog, landing, tmp_path):
+    inbox = b.write_tree(tmp_path / "inbox", {".hidden": b.image(instance="a"), "growing": b.image(instance="c")[:140]})
+    feeds = Feeds(landing("responses").stream, landing("status_events").stream, inbox)
+    line = AssemblyLine(b.site_in(tmp_path, catalog), feeds)
+    line.transfer_pass()
+    b.write_tree(inbox, {"_sub/b.dcm": b.image(instance="b"), "growing": b.image(instance="c")})
+    line.transfer_pass()
+    line.transfer_pass()
+    assert b.read_tree(tmp_path / "downloads") == {f"P/Scan/{name}.dcm": b.image(instance=name) for name in "abc"}
+    everything_written = catalog.spark.read.parquet(*line.images.stored.current_folders())
+    assert rows(everything_written, "src") == [(".hidden",), ("_sub/b.dcm",), ("growing",)]
+
+
 def test_stages_run_at_once_and_fail_apart():
     meeting, stop, passes = threading.Barrier(2, timeout=10), threading.Event(), count(1)
 

@@ -66,6 +66,26 @@ def test_amendments_are_folded_in_and_old_folders_stay(table, pairs, monkeypatch
     assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
 
 
+def rows_scanned(table):
+    """Runs the plan, and sums what its Parquet scans delivered."""
+    table.collect()
+    scans = table._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+def test_a_few_keys_cost_the_same_in_a_table_thirty_times_the_size(spark, tmp_path, pairs, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    wanted, costs = [(key, str(key)) for key in range(0, 20_000, 1500)], []
+    for size in (20_000, 600_000):
+        table = Table(spark, f"{tmp_path}/{size}", SCHEMA, ["key"], indexed=True)
+        table.replace(spark.range(size).selectExpr("id AS key", "string(id) AS value").repartition(2))
+        costs.append(rows_scanned(table.read_like(pairs(*wanted))))
+        table.amend(pairs((0, "amended"), (1, "unwanted")))
+        assert rows(table.read_like(pairs(*wanted, (None, None)))) == [(0, "amended"), *wanted[1:]]
+    assert costs[1] < 1.2 * costs[0] < 12_000
+    assert table.read_like(spark.range(1000).toDF("key")).count() == 1000 and rows(table.read_like(pairs())) == []
+
+
 def test_a_seed_is_read_but_never_written(spark, tmp_path, pairs):
     pairs((1, "a"), (2, "b")).write.parquet(f"{tmp_path}/seed")
     table = Table(spark, f"{tmp_path}/table", SCHEMA, ["key"], seed=f"{tmp_path}/seed")
