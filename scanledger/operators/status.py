@@ -46,6 +46,12 @@ def transfer_outcomes(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> Da
     )
 
 
+def since_requeue(attempts: DataFrame, requeues: DataFrame) -> DataFrame:
+    """The attempts that did not start before their series was last put back on the queue."""
+    joined = attempts.join(requeues, "seriesinstanceuid", "left")
+    return joined.filter("requeued_at IS NULL OR started_at >= requeued_at").select(*attempts.columns)
+
+
 def latest_events(events: DataFrame) -> DataFrame:
     """Each series' newest event by `ts`, then `seq`, so that a late arrival loses. Works on streams too."""
     return latest_per_key(events, ["seriesinstanceuid"], ["ts", "seq"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.names import DELIMITER
+from scanledger.functions.names import DELIMITER, archive_name
 from scanledger.operators import archives
 from scanledger.operators.keyed import stack
 from scanledger.scratch import materialize
@@ -25,19 +25,26 @@ def archive_patients(
 
     Older versions stay. Returns the manifest, which has one row per due patient.
     """
-    due = due_patients(catalog, existing_archives(catalog.spark, archive_folder, shipped), delimiter)
+    due = due_patients(catalog, archive_folder, shipped, delimiter)
     return save(write_archives(due, downloads, archive_folder), manifest_path)
 
 
-def existing_archives(spark: SparkSession, archive_folder: str, shipped: DataFrame | None = None) -> DataFrame:
-    """The zips in the folder, and those in the listing `shipped`, which count although they lie elsewhere."""
-    present = list_archives(spark, archive_folder)
+def existing_archives(
+    spark: SparkSession, archive_folder: str, shipped: DataFrame | None = None, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The `wanted` zips in the folder, and those in the listing `shipped`, which count although they lie elsewhere."""
+    present = list_archives(spark, archive_folder, wanted)
     return present if shipped is None else stack(present, shipped)
 
 
-def due_patients(catalog: Catalog, existing: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
-    """The complete patients for whose series count `existing` has no whole zip, with the name to give it."""
-    return archives.archives_due(catalog.scan(COMPLETE_VIEW), existing, delimiter).filter("due").drop("state", "due")
+def due_patients(
+    catalog: Catalog, archive_folder: str, shipped: DataFrame | None = None, delimiter: str = DELIMITER
+) -> DataFrame:
+    """The complete patients who have no whole zip for their series count, with the name to give it."""
+    complete = catalog.scan(COMPLETE_VIEW)
+    names = complete.select(archive_name("patient_id", "total_series", delimiter))
+    existing = existing_archives(catalog.spark, archive_folder, shipped, names)
+    return archives.archives_due(complete, existing, delimiter).filter("due").drop("state", "due")
 
 
 def write_archives(due: DataFrame, downloads: DownloadTree, archive_folder: str) -> DataFrame:

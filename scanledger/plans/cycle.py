@@ -10,13 +10,14 @@ from scanledger.functions.numbers import or_zero
 from scanledger.operators.archives import WRITTEN
 from scanledger.operators.keyed import skew_join
 from scanledger.operators.progress import is_downloaded
-from scanledger.plans.archive import due_patients, existing_archives, write_archives
+from scanledger.plans.archive import due_patients, write_archives
 from scanledger.plans.publish import publish_inventory
 from scanledger.plans.site import Site
 from scanledger.plans.sync import sync_catalog
 from scanledger.plans.transfer import transfer_series
 from scanledger.plans.validate import validate_slices
 from scanledger.schemas import FAILED
+from scanledger.scratch import scratch_scope
 from scanledger.sources.locations import Location
 from scanledger.sources.tables import Table
 
@@ -28,6 +29,7 @@ def full_cycle(
     inbox: DataFrame,
     now: datetime,
     include_stalled: bool = False,
+    since_requeue: bool = False,
 ) -> DataFrame:
     """Sync, transfer, validate, archive and publish. Returns each patient's state afterwards.
 
@@ -39,12 +41,13 @@ def full_cycle(
     due, manifest = Table(spark, f"{run}/archives_due"), Table(spark, f"{run}/archive_manifest")
 
     def transfer() -> None:
-        transfer_series(catalog, attempts, inbox, site.downloads.root, run, now, include_stalled=include_stalled)
+        options = {"include_stalled": include_stalled, "since_requeue": since_requeue}
+        transfer_series(catalog, attempts, inbox, site.downloads.root, run, now, **options)
 
     def archive() -> None:
         # The list is kept, or a restart would take this run's first zips for old ones and not report them.
         if not due.is_written():
-            due.replace(due_patients(catalog, existing_archives(spark, site.archives, site.shipped), site.delimiter))
+            due.replace(due_patients(catalog, site.archives, site.shipped, site.delimiter))
         manifest.replace(write_archives(due.read(), site.downloads, site.archives))
 
     stages: dict[str, Callable[[], object]] = {
@@ -57,7 +60,8 @@ def full_cycle(
     for name, stage in stages.items():
         marker = Location(spark, f"{run}/{name}.done")
         if not marker.exists():
-            stage()
+            with scratch_scope(spark):
+                stage()
             marker.touch()
     return _patient_states(*catalog.read(), manifest.read())
 

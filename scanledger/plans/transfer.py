@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.times import timestamp
 from scanledger.operators import status, worklist
 from scanledger.operators.keyed import flag_members
 from scanledger.operators.placement import ingest_manifest, ingest_routes, ingest_winners, unroute_blocked
@@ -42,15 +43,16 @@ def transfer_series(
     now: datetime,
     max_retries: int = status.MAX_RETRIES,
     include_stalled: bool = False,
+    since_requeue: bool = False,
 ) -> DataFrame:
     """Store the images that arrived for pending series, then give those series their new status.
 
     The catalog is written last, so a stopped run leaves its series pending and none is complete before its
-    images are stored. For the same reason, open a live attempt log before listing a live inbox. Every
-    attempt given counts, so leave out those from before a series was requeued.
+    images are stored. For the same reason, open a live attempt log before listing a live inbox.
 
-    `include_stalled` also takes up the series that an earlier run left in progress. Writes `worklist`,
-    `refused_files` and `transfers` below `reports`, and returns the last.
+    `include_stalled` also takes up the series that an earlier run left in progress. With `since_requeue`, the
+    attempts from before a series was requeued do not count, so an old success cannot complete it again.
+    Writes `worklist`, `refused_files` and `transfers` below `reports`, and returns the last.
     """
     patients, studies, series = catalog.read()
     pending = save(worklist.download_worklist(patients, studies, series, include_stalled), f"{reports}/worklist")
@@ -60,6 +62,8 @@ def transfer_series(
     written = copy_files(ingest_winners(routes.filter("wanted")), inbox, download_root)
     save(_refused_files(routes, written), f"{reports}/refused_files")
 
+    if since_requeue:
+        attempts = status.since_requeue(attempts, catalog.requeues.read())
     outcomes = status.transfer_outcomes(attempts, max_retries)
     transfers = save(_transfers(pending, series, outcomes, written), f"{reports}/transfers")
     started = transfers.select("seriesinstanceuid", F.col("download_status").alias("status")).filter("status != ''")
@@ -109,5 +113,6 @@ def requeue_series(
     """Put stalled, failed and grown series back on the download queue, and report which and why."""
     series = catalog.series.read()
     requeued = save(worklist.series_to_requeue(series, attempts, responses, now), report_path)
+    catalog.requeues.amend(requeued.select("seriesinstanceuid", timestamp(now).alias("requeued_at")))
     catalog.series.replace(worklist.reset_to_pending(series, requeued, now))
     return requeued

@@ -3,12 +3,12 @@ import os
 import random
 import zipfile
 from contextlib import closing
-from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from scanledger.plans.archive import archive_patients
+from scanledger.sources import zips
 from scanledger.sources.downloads import DownloadTree
 from scanledger.sources.zip_records import directory_end, directory_entry
 from scanledger.sources.zips import write_zips
@@ -64,7 +64,27 @@ def test_a_cut_zip_is_made_again(run_archive, tmp_path):
     assert len(members(tmp_path / "zips/A-v1.zip")) == 2
 
 
-def test_an_archive_joined_from_segments_equals_its_files(spark, tmp_path):
+def test_superseded_zips_are_not_opened(run_archive, tmp_path, monkeypatch):
+    opened, map_records = [], zips.map_records
+
+    def note_paths(files, work, schema):
+        opened.extend(rows(files, "path") if work is zips._check_archives else [])
+        return map_records(files, work, schema)
+
+    monkeypatch.setattr(zips, "map_records", note_paths)
+    write_tree(tmp_path / "zips", {"A__seriesCount0.zip": b"", "A__seriesCount1.zip": b"", "X__seriesCount1.zip": b""})
+    run_archive()
+    assert opened == [("A__seriesCount1.zip",)]
+
+
+def test_an_archive_joined_from_segments_equals_its_files_in_order(spark, tmp_path, monkeypatch):
+    segments, join_segments = [], zips._join_segments
+
+    def note_segments(parts, *folders):
+        segments.extend(rows(parts, "segment"))
+        join_segments(parts, *folders)
+
+    monkeypatch.setattr(zips, "_join_segments", note_segments)
     chance = random.Random(5)
     files = {f"P/sé {n % 7}/{n}.dcm": chance.randbytes(chance.randrange(900)) * 3 for n in range(200)}
     files["P/large.dcm"] = chance.randbytes(3_000_000)
@@ -73,12 +93,11 @@ def test_an_archive_joined_from_segments_equals_its_files(spark, tmp_path):
     )
     packed = packed.withColumn("archive_name", F.lit("P.zip"))
 
-    counts = write_zips(packed.select("archive_name").distinct(), packed, str(tmp_path), segment_bytes=200_000)
+    counts = write_zips(packed.select("archive_name").distinct(), packed, str(tmp_path), segment_bytes=20_000)
     assert rows(counts) == [("P.zip", 201, sum(map(len, files.values())), min(files), max(files))]
     assert list(read_tree(tmp_path)) == ["P.zip"] and members(tmp_path / "P.zip") == files
 
-    in_archive_order = list(members(tmp_path / "P.zip"))
-    assert sum(name > following for name, following in pairwise(in_archive_order)) >= 10, "each segment is sorted apart"
+    assert len(segments) >= 10 and list(members(tmp_path / "P.zip")) == sorted(files)
 
     with closing(spark._jvm.java.util.zip.ZipFile(f"{tmp_path}/P.zip")) as second_reader:
         assert second_reader.size() == 201

@@ -44,6 +44,20 @@ def run_transfer(spark, catalog, tmp_path):
     return lambda root: transfer.transfer_series(catalog, attempts, inbox, root, f"{tmp_path}/reports", NOW)
 
 
+@pytest.mark.parametrize("since_requeue, expected", [(False, "complete"), (True, None)])
+def test_an_old_success_completes_a_requeued_series_only_by_default(spark, catalog, tmp_path, since_requeue, expected):
+    def run(*attempts):
+        inputs = catalog, b.frame(spark, "transfer_attempts", *attempts), b.frame(spark, "inbox_files")
+        transfer.transfer_series(*inputs, f"{tmp_path}/tree", f"{tmp_path}/reports", LATER, since_requeue=since_requeue)
+        return dict(rows(catalog.series.read(), "seriesinstanceuid", "download_status"))
+
+    old = [b.attempt(1, "s1", "finished"), b.attempt(2, "s4", "finished")]
+    logs = b.frame(spark, "transfer_attempts", *old), b.frame(spark, "responses")
+    transfer.requeue_series(catalog, *logs, f"{tmp_path}/requeued", NOW)
+    assert run(*old) == {"s1": "complete", "s2": "", "s3": None, "s4": expected}
+    assert run(*old, b.attempt(3, "s4", "finished", started_at=NOW))["s4"] == "complete"
+
+
 def test_a_transfer_stores_images_and_then_statuses(spark, catalog, run_transfer, tmp_path):
     run_transfer(f"{tmp_path}/tree")
     assert b.read_tree(tmp_path / "tree") == {"P/Scan/i1.dcm": b.image(pixels=b"newer!")}
