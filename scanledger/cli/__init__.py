@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from scanledger.cli.commands import COMMANDS
 from scanledger.cli.options import Run, add_options
+from scanledger.scratch import scratch_scope
 from scanledger.session import build_session
+from scanledger.sources.trees import ACCEPT_COMPRESSED
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -16,6 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         epilog="@FILE stands for the arguments in that file, one per line.",
         fromfile_prefix_chars="@",
     )
+    add_options(parser, ["accept-compressed"])
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), options)
@@ -23,4 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     job, _ = COMMANDS[arguments.command]
-    job(Run(build_session(), arguments))
+    spark = build_session()
+    if arguments.accept_compressed:
+        spark.conf.set(ACCEPT_COMPRESSED, "true")
+    with scratch_scope(spark):
+        job(Run(spark, arguments))

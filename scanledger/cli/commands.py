@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 
 from scanledger import schemas
 from scanledger.cli.options import Run
+from scanledger.models import descriptions
 from scanledger.operators import integrity, requests, worklist
 from scanledger.operators.placement import LAYOUTS
-from scanledger.plans import archive, cycle, landing, publish, regroup, sync, transfer, upkeep, validate
+from scanledger.plans import archive, cycle, landing, publish, regroup, restore, sync, transfer, upkeep, validate
 from scanledger.queries.registry import all_queries
 from scanledger.sources.database import Database
 from scanledger.sources.tables import Versioned, load, save
 from scanledger.sources.zips import list_archives
 from scanledger.streaming import status
-from scanledger.streaming.assembly_line import AssemblyLine, Feeds
+from scanledger.streaming.assembly_line import AssemblyLine, Feeds, run_side_by_side
 from scanledger.streaming.attempts import RetryBudgetStream, TransferWindowStream
 from scanledger.streaming.catalog import CatalogSyncStream
 from scanledger.streaming.images import SliceCountStream, StoreInstancesStream
@@ -31,6 +32,7 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 RESPONSES = ("responses", "format")
 COHORT = ("allowlist", "cohort-limit")
 INBOX = ("inbox", "packed")
+RETRIES = ("include-stalled", "since-requeue")
 SITE = ("catalog", *COHORT, "downloads", "archives", "delimiter", "inventory", "state")
 STREAM = ("source", "state", "every", "files-per-batch", "result")
 
@@ -139,11 +141,12 @@ def store_instances(run: Run) -> None:
     transfer.store_instances(run.inbox(), run.args.downloads, run.args.output)
 
 
-@command("catalog", "attempts", *INBOX, "downloads", "reports", "max-retries", "include-stalled", "now")
+@command("catalog", "attempts", *INBOX, "downloads", "reports", "max-retries", *RETRIES, "now")
 def transfer_series(run: Run) -> None:
     """Store the images of pending series and record how each transfer ended."""
     args, inputs = run.args, (run.catalog(), run.attempts(), run.inbox())
-    transfer.transfer_series(*inputs, args.downloads, args.reports, run.now(), args.max_retries, args.include_stalled)
+    retries = args.max_retries, args.include_stalled, args.since_requeue
+    transfer.transfer_series(*inputs, args.downloads, args.reports, run.now(), *retries)
 
 
 @command("catalog", "events", "now")
@@ -176,6 +179,12 @@ def validate_by_series(run: Run) -> None:
     validate.validate_by_series(run.catalog(), run.file_index(), run.args.output, run.now())
 
 
+@command("source", "syntaxes", "output")
+def check_pixel_data(run: Run) -> None:
+    """Report the images of a tree whose pixel data is missing, cut off or too short."""
+    validate.check_pixel_data(run.spark, run.args.source, run.args.output, run.args.syntaxes)
+
+
 @command("catalog", "downloads", "archives", "delimiter", "output")
 def archive_patients(run: Run) -> None:
     """Write a zip for each complete patient who has none for their series count."""
@@ -183,6 +192,21 @@ def archive_patients(run: Run) -> None:
     archive.archive_patients(run.catalog(), run.downloads(), args.archives, args.output, delimiter=args.delimiter)
 
 
+@command("archives", "downloads", "delimiter", "reports")
+def restore_archives(run: Run) -> None:
+    """Rebuild the download tree from each patient's newest undamaged zip."""
+    args = run.args
+    patients = restore.restore_archives(run.spark, args.archives, args.downloads, args.reports, args.delimiter)
+    save(patients, f"{args.reports}/restored_patients")
+
+
+@command("catalog", "glossary", "output")
+def harmonize_descriptions(run: Run) -> None:
+    """Write a standard name and search facets for each series description."""
+    glossary = load(run.spark, run.args.glossary, schemas.GLOSSARY) if run.args.glossary else None
+    save(descriptions.harmonize_descriptions(run.catalog().series.read(), glossary), run.args.output)
+
+
 @command("catalog", "inventory", "study-key", "now")
 def publish_inventory(run: Run) -> None:
     """Publish the catalog as a timestamped CSV snapshot."""
@@ -210,10 +234,11 @@ def regroup_images(run: Run) -> None:
         save(regroup.removable_sources(manifest, args.source, args.dest), args.removable)
 
 
-@command(*SITE, *RESPONSES, "attempts", *INBOX, "include-stalled", "now")
+@command(*SITE, *RESPONSES, "attempts", *INBOX, *RETRIES, "now")
 def full_cycle(run: Run) -> None:
     """Sync, transfer, validate, archive and publish. The same --now resumes a stopped run."""
-    cycle.full_cycle(run.site(), run.responses(), run.attempts(), run.inbox(), run.now(), run.args.include_stalled)
+    inputs = run.site(), run.responses(), run.attempts(), run.inbox()
+    cycle.full_cycle(*inputs, run.now(), run.args.include_stalled, run.args.since_requeue)
 
 
 @command("catalog", *COHORT, *STREAM, "format")
@@ -260,10 +285,16 @@ def stream_transfer_windows(run: Run) -> None:
     _stream(run, TransferWindowStream(run.spark, run.args.state), schemas.TRANSFER_ATTEMPTS)
 
 
-@command("downloads", *STREAM)
+@command("downloads", *STREAM, "loose")
 def stream_store_instances(run: Run) -> None:
-    """File landing packed images in the download tree."""
-    _stream(run, StoreInstancesStream(run.spark, run.args.downloads, run.args.state), schemas.INBOX_FILES)
+    """File landing images in the download tree."""
+    args = run.args
+    job = StoreInstancesStream(run.spark, args.downloads, args.state)
+    if args.loose:
+        run_side_by_side({"images": lambda: job.take_in(args.source)}, _stop_request(run), args.every)
+        _write_result(run, job)
+    else:
+        _stream(run, job, schemas.INBOX_FILES)
 
 
 @command("catalog", *STREAM)
@@ -272,23 +303,16 @@ def stream_slice_counts(run: Run) -> None:
     _stream(run, SliceCountStream(run.catalog(), run.args.state), schemas.FILE_INDEX)
 
 
-@command(*SITE, *RESPONSES, "events", "inbox", "every", "files-per-batch")
+@command(*SITE, *RESPONSES, "events", "inbox", "loose", "every", "files-per-batch")
 def concurrent_stages(run: Run) -> None:
     """Run catalog sync, transfer and archiving side by side on landing files, until SIGTERM or SIGINT."""
     args = run.args
     feeds = Feeds(
         responses=run.landing(args.responses, schemas.RESPONSES),
         events=run.landing(args.events, schemas.STATUS_EVENTS),
-        inbox=run.landing(args.inbox, schemas.INBOX_FILES),
+        inbox=args.inbox if args.loose else run.landing(args.inbox, schemas.INBOX_FILES),
     )
-    line = AssemblyLine(run.site(), feeds)
-    if args.every is None:
-        line.run()
-        return
-    stop = threading.Event()
-    for request in (signal.SIGTERM, signal.SIGINT):
-        signal.signal(request, lambda *_: stop.set())
-    line.run(stop, args.every)
+    AssemblyLine(run.site(), feeds).run(_stop_request(run), args.every)
 
 
 @command("name", "data-dir", "output")
@@ -311,5 +335,19 @@ def list_superseded(run: Run) -> None:
 def _stream(run: Run, job: StreamJob, schema: StructType) -> None:
     source = run.landing(run.args.source, schema)
     job.start(source, f"{run.args.every} seconds" if run.args.every else None).awaitTermination()
+    _write_result(run, job)
+
+
+def _write_result(run: Run, job: StreamJob) -> None:
     if run.args.result:
         save(job.result(), run.args.result)
+
+
+def _stop_request(run: Run) -> threading.Event | None:
+    """For a command that keeps running, the event that SIGTERM and SIGINT set."""
+    if run.args.every is None:
+        return None
+    stop = threading.Event()
+    for request in (signal.SIGTERM, signal.SIGINT):
+        signal.signal(request, lambda *_: stop.set())
+    return stop

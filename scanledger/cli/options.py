@@ -21,6 +21,7 @@ from scanledger.operators.worklist import BATCH_SIZE, SHARDS
 from scanledger.plans.cycle import Site
 from scanledger.plans.upkeep import refresh_file_index
 from scanledger.sources.catalog import Catalog
+from scanledger.sources.dicom import COMPRESSED_SYNTAXES, PLAIN_SYNTAXES
 from scanledger.sources.downloads import DownloadTree
 from scanledger.sources.listing import list_inbox
 from scanledger.sources.responses import FORMATS, read_responses
@@ -68,10 +69,15 @@ OPTIONS = {
     "requests": {"help": "Parquet table of delete requests"},
     "max-retries": {"help": "dropped attempts that a series may have", "type": _positive, "default": MAX_RETRIES},
     "include-stalled": {"help": "also take up series left in progress", "action": "store_true", "default": False},
+    "since-requeue": {"help": "ignore attempts from before a requeue", "action": "store_true", "default": False},
     "size": {"help": "series per batch", "type": _positive, "default": BATCH_SIZE},
     "shards": {"help": "number of workers", "type": _positive, "default": SHARDS},
     "inbox": {"help": "received image files"},
     "packed": {"help": "the inbox is a Parquet table of files, not a tree", "action": "store_true", "default": False},
+    "loose": {"help": "images land as files of a tree, not in Parquet", "action": "store_true", "default": False},
+    "accept-compressed": {"help": "also read headers of compressed images", "action": "store_true", "default": False},
+    "syntaxes": {"help": "accepted transfer syntaxes", "nargs": "+", "default": PLAIN_SYNTAXES + COMPRESSED_SYNTAXES},
+    "glossary": {"help": "Parquet table of term, facet and meaning (default: the built-in one)", "default": None},
     "downloads": {"help": "root of the download tree"},
     "index": {"help": "index of the download tree to keep, so that only new files are opened", "default": None},
     "archives": {"help": "folder of the patient zips"},
