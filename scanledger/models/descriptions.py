@@ -99,7 +99,8 @@ def _longest_terms(descriptions: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         starts.join(terms.withColumn("word", F.get("term", 0)), "word")
         .filter(F.slice("words", F.col("start") + 1, length) == F.col("term"))
-        .select("*", F.struct("facet", "meaning", places.alias("places")).alias("found"), F.explode(places).alias("place"))
+        .withColumn("found", F.struct("facet", "meaning", places.alias("places")))
+        .withColumn("place", F.explode(places))
         .withColumn("is_longest", length == longest_here)
         .groupBy("seriesdescription", "n_series", "found")
         .agg(F.bool_and("is_longest").alias("is_longest"))
@@ -125,7 +126,7 @@ def _named(parsed: DataFrame) -> DataFrame:
     def is_other(word: Column, place: Column) -> Column:
         return ~is_thickness(word) & ~F.array_contains(F.flatten("found.places"), place)
 
-    millimetres = F.transform(F.filter("typed", is_thickness), lambda word: F.translate(word, ",m ", ".").cast("double"))
+    millimetres = F.transform(F.filter("typed", is_thickness), lambda mm: F.translate(mm, ",m ", ".").cast("double"))
     others, is_known = joined(F.filter("typed", is_other)), F.size("found") > 0
     thickness = F.concat(F.col("thickness_mm").cast("string"), F.lit(" mm"))
     name = F.concat_ws(" ", *map(wording, FACETS), F.when(~is_known, F.initcap(others)), thickness)

@@ -113,7 +113,7 @@ class Table(Versioned):
         values = [row[0] for row in others.select(column).distinct().take(LOOKUP_KEYS + 1)]
         if len(values) > LOOKUP_KEYS:
             return restrict_to(self.read(), others, column)
-        return self.read().filter(_equals_any(column, values) if values else F.lit(False))
+        return self.read().filter(_equals_any(column, values))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as written.
@@ -164,8 +164,9 @@ def _is_whole(folder: str) -> bool:
 
 def _equals_any(column: str, values: list) -> Column:
     """Unlike a long IN list, of which Parquet's page index sees only the two ends."""
-    half = len(values) // 2
-    return _equals_any(column, values[:half]) | _equals_any(column, values[half:]) if half else F.col(column) == values[0]
+    if half := len(values) // 2:
+        return _equals_any(column, values[:half]) | _equals_any(column, values[half:])
+    return F.col(column) == values[0] if values else F.lit(False)
 
 
 def from_newest_folder(amendments: DataFrame, key: list[str]) -> DataFrame:

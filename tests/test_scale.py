@@ -67,7 +67,7 @@ def test_progress_counts_the_pairs_of_a_shared_study_id_without_forming_them(spa
 
 
 @pytest.mark.parametrize("decided", [1, 100_000])
-@pytest.mark.parametrize("patient, study", [("string(id)", "'1'"), ("'P'", "string(id)")], ids=["one id", "one patient"])
+@pytest.mark.parametrize("patient, study", [("string(id)", "'1'"), ("'P'", "string(id)")], ids=["id", "patient"])
 def test_verdicts_reach_their_series_without_pairing_all_with_all(spark, patient, study, decided):
     columns = f"{patient} AS patient_id", f"{study} AS studyid", "string(id) AS seriesdescription", "id AS series_id"
     everything = spark.range(100_000).selectExpr(*columns)

@@ -24,10 +24,10 @@ def day(number, hour=0, minute=0, second=0):
 
 def test_archive_audit(answer):
     def archive(name, at=NOW, incomplete=False):
-        return {"file_name": name.replace("#", "__seriesCount"), "length": 1, "modified_at": at, "incomplete": incomplete}
+        return {"file_name": name.replace("#", "__seriesCount"), "modified_at": at, "incomplete": incomplete}
 
-    archives = [archive("A#9.zip", BEFORE), archive("A#10.zip"), archive("A#11.zip", incomplete=True), archive("B#01.zip")]
-    others = [archive(name) for name in ("X#1.zip", "A#1.ZIP", "#1.zip")]
+    archives = [archive("A#9.zip", BEFORE), archive("A#10.zip"), archive("A#11.zip", incomplete=True)]
+    others = [archive(name) for name in ("B#01.zip", "X#1.zip", "A#1.ZIP", "#1.zip")]
     files = [b.stored("A/same", modified_at=NOW), *[b.stored(p, modified_at=LATER) for p in ("A/d/", "AB/x", "B/d/x")]]
     patients = [b.patient("A"), b.patient("B")]
     assert answer(archiving.archive_audit, archive_files=archives + others, patients=patients, stored_files=files) == [
@@ -49,7 +49,8 @@ def test_backlog_by_day(answer):
     ]
     moments = [("s1", day(9)), ("s1", day(4)), ("s2", day(1)), ("unknown", day(20))]
     events = [b.event(seq, uid, "complete", at) for seq, (uid, at) in enumerate(moments)]
-    assert answer(downloads.backlog_by_day, series=series, status_events=[*events, b.event(9, "s3", "in_progress")]) == [
+    events.append(b.event(9, "s3", "in_progress"))
+    assert answer(downloads.backlog_by_day, series=series, status_events=events) == [
         (date(2024, 1, 1), 1, 0, 1, 10),
         (date(2024, 1, 2), 2, 1, 2, 10),
         (date(2024, 1, 3), 0, 0, 2, 10),
@@ -179,7 +180,10 @@ def test_latest_phantom_scan(answer):
         (7, "st", "x", day(9), "CT"),
         (8, "st", "", day(9), "CT"),
     ]
-    series = [b.series(n, uid, institutionname=site, series_datetime=at, modality=kind) for n, uid, site, at, kind in scans]
+    series = [
+        b.series(number, uid, institutionname=site, series_datetime=at, modality=kind)
+        for number, uid, site, at, kind in scans
+    ]
     studies = [b.study("st", "P"), b.study("ph", "PH")]
     assert answer(research.latest_phantom_scan, series=series, studies=studies, cohort_allowlist=PHANTOM) == [
         ("s4", "P", None, None, None),
@@ -198,7 +202,9 @@ def test_link_outages(answer):
         day(4): ["refused"] * 3,
     }
     tries = [(at, f"s{number}", outcome) for at, outcomes in minutes.items() for number, outcome in enumerate(outcomes)]
-    attempts = [b.attempt(seq, uid, outcome, started_at=at, worker=f"w{at.day}") for seq, (at, uid, outcome) in enumerate(tries)]
+    attempts = [
+        b.attempt(seq, uid, outcome, started_at=at, worker=f"w{at.day}") for seq, (at, uid, outcome) in enumerate(tries)
+    ]
     assert answer(downloads.link_outages, transfer_attempts=attempts * 2) == [
         (day(1, 23, 59), day(2, 0, 1), 2, 5, 4, 2),
         (day(4), day(4, 0, 1), 1, 3, 3, 1),
@@ -206,7 +212,7 @@ def test_link_outages(answer):
 
 
 def test_patient_dose_totals(answer):
-    comments = [("a", "DLP=n/a\nTotalDLP=10.5 DLP=99"), ("a", "DLP=9"), ("b", "DLP=2.x"), ("c", "dlp=5"), ("d", "DLP= 5")]
+    comments = zip("aabcd", ["DLP=n/a\nTotalDLP=10.5 DLP=99", "DLP=9", "DLP=2.x", "dlp=5", "DLP= 5"])
     series = [b.series(n, uid, comments_on_radiation_dose=text) for n, (uid, text) in enumerate(comments)]
     studies = [b.study(uid, key) for uid, key in zip("abcde", "PPPQX")]
     assert answer(research.patient_dose_totals, patients=map(b.patient, "PQR"), studies=studies, series=series) == [
@@ -303,9 +309,12 @@ def test_storage_rollup(answer):
 
 
 def test_study_id_collisions(answer):
-    studies = [b.study("1.9", "P", studyid="7"), b.study("1.10", None, studyid="7"), b.study("alone", "P", studyid="007")]
-    reports = [("Q", "1.9", "7"), ("P", "alone", "007"), ("", "a", "NA"), ("", "b", "NA"), ("P", "c", ""), ("P", "d", "")]
-    responses = [b.response(n, "STUDY", key, StudyInstanceUID=uid, StudyID=own) for n, (key, uid, own) in enumerate(reports)]
+    catalogued = [("P", "1.9", "7"), (None, "1.10", "7"), ("P", "x", "007")]
+    studies = [b.study(uid, key, studyid=own) for key, uid, own in catalogued]
+    reports = [("Q", "1.9", "7"), ("P", "x", "007"), ("", "a", "NA"), ("", "b", "NA"), ("P", "c", ""), ("P", "d", "")]
+    responses = [
+        b.response(seq, "STUDY", key, StudyInstanceUID=uid, StudyID=own) for seq, (key, uid, own) in enumerate(reports)
+    ]
     series = [b.series(number, None, studyid="7") for number in range(3)]
     assert answer(catalog.study_id_collisions, studies=studies, responses=responses * 2, series=series) == [
         ("7", 2, 2, 2, 3, "1.10"),
@@ -314,7 +323,8 @@ def test_study_id_collisions(answer):
 
 
 def test_study_key_mismatches(answer):
-    studies = [b.study("own", "P"), *[b.study(uid, key, studyid="7") for uid, key in zip("abcd", ["P", "Q", "Q", None])]]
+    sharing = zip("abcd", ["P", "Q", "Q", None])
+    studies = [b.study("own", "P"), *[b.study(uid, key, studyid="7") for uid, key in sharing]]
     keys = [("own", "own"), (None, None), ("gone", "7"), ("own", "007"), ("own", "7"), ("d", "7")]
     series = [b.series(number, uid, studyid=study_id) for number, (uid, study_id) in enumerate(keys)]
     assert answer(catalog.study_key_mismatches, studies=studies, series=series) == [
