@@ -53,8 +53,8 @@ def test_scores_equal_brute_force(spark, training, model):
     stream = [token for text in training.values() for token in tokens_of(text)]
     words = sorted({*stream, *(token for text in texts.values() for token in tokens_of(text))})
     of_word = dict(zip(words, model.classes.of_unit[model.classes.units.of(pa.array(words))]))
-    counts, sizes = Counter(stream), Counter(map(of_word.get, stream))
-    members, pairs = Counter(map(of_word.get, counts)), Counter(zip([0, *map(of_word.get, stream)], map(of_word.get, stream)))
+    counts, classes = Counter(stream), [of_word[token] for token in stream]
+    sizes, members, pairs = Counter(classes), Counter(map(of_word.get, counts)), Counter(zip([0, *classes], classes))
 
     def log_probability(previous, word):
         before, own = of_word[previous], of_word[word]

@@ -27,7 +27,7 @@ def test_chunks_cover_each_text_and_later_equal_ones_go(spark):
 
 def test_a_pasted_block_is_found_wherever_it_starts(spark):
     rng, block = random.Random(0), lines("shared", 40)
-    own = {doc_id: (lines(f"above {doc_id}", doc_id), lines(f"below {doc_id}", rng.randint(0, 9))) for doc_id in range(12)}
+    own = {key: (lines(f"above {key}", key), lines(f"below {key}", rng.randint(0, 9))) for key in range(12)}
     texts = {doc_id: "\n".join([*above, *block, *below]) for doc_id, (above, below) in own.items()}
     cleaned = by_id(remove_repeated_chunks(frame(spark, texts)), "text")
     assert cleaned.pop(0) == texts[0]

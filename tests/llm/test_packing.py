@@ -50,7 +50,7 @@ def test_sequences_hold_every_id_once(spark, name):
 
 def test_a_class_fills_its_bins_with_a_fixed_count_whatever_the_partitioning(spark):
     lengths = [60] * 3 + [34, 40, 45, 50] * 3 + [21, 25] * 8 + [10] * 3
-    pieces = spark.createDataFrame([(key, 0, n) for key, n in enumerate(lengths)], "doc_id long, start long, length long")
+    pieces = spark.createDataFrame([(key, 0, n) for key, n in enumerate(lengths)], ["doc_id", "start", "length"])
     placed = assign_sequences(pieces, 100).collect()
     classes = [[100 // piece.length for piece in bin] for bin in grouped(placed, "sequence_id", "offset").values()]
     assert sorted(classes) == [[1]] * 3 + [[2] * 2] * 6 + [[4] * 4] * 4 + [[10] * 3]

@@ -27,8 +27,8 @@ def test_statistics_equal_brute_force_without_python_on_the_executors(spark):
 
 def test_the_estimate_ignores_a_fifth_of_outliers_and_knows_the_correlation(spark):
     rng, covariance = np.random.default_rng(0), np.array([[1, 0.9], [0.9, 1]])
-    clean = rng.multivariate_normal([5, -5], covariance, 3000)
-    groups = {"clean": clean, "tainted": np.vstack([clean, rng.normal([8, -8], 0.3, (700, 2))]), "tied": np.ones((9, 2))}
+    clean, outliers = rng.multivariate_normal([5, -5], covariance, 3000), rng.normal([8, -8], 0.3, (700, 2))
+    groups = {"clean": clean, "tainted": np.vstack([clean, outliers]), "tied": np.ones((9, 2))}
     rows = [(name, point.tolist()) for name, points in groups.items() for point in points]
     points = spark.createDataFrame(rows, "group string, x array<double>")
     estimates = fit_mcd(points, [0.01, 0.01])
