@@ -24,7 +24,7 @@ from scanledger.llm.documents import texts
 # Splits a text into pre-tokens: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 4 << 20
 _NONE = -1
 
 
@@ -131,12 +131,24 @@ class Vocabulary:
         is_left = ids != _NONE
         return arrays.as_lists(ids[is_left], arrays.bounds_of(is_left)[bounds])
 
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids, bounds = arrays.from_lists(lists)
+        parts = [pa.array([], pa.binary())]
+        for first, last in arrays.slices(bounds, 1 << 18):
+            data, edges = arrays.from_binary(self.tokens.take(ids[bounds[first] : bounds[last]]))
+            parts.append(arrays.as_binary(data, edges[bounds[first : last + 1] - bounds[first]]))
+        return pa.concat_arrays(parts)
+
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, round_trip: bool = False
+) -> DataFrame:
     """`doc_id` and the token `ids` of each whole text; an empty or null text has none.
 
     Each match of `pattern` is encoded by itself. The lowest rank merges first, and of equal pairs the
-    leftmost. There are no special tokens. Other odd rows are treated as the package describes.
+    leftmost. There are no special tokens. `round_trip` adds the bytes that the ids are `decoded` to, in the
+    same pass. Other odd rows are treated as the package describes.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,22 +159,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
             merged = vocabulary.merge(pa.array(list(numbers), pa.string()))
             ids, bounds = arrays.from_lists(merged.take(np.concatenate(found)))
             per_text = bounds[arrays.bounds_of([len(pre_tokens) for pre_tokens in found])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.as_lists(ids, per_text)})
+            lists = arrays.as_lists(ids, per_text)
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
+            yield encoded.append_column("decoded", vocabulary.spell(lists)) if round_trip else encoded
 
-    return texts(docs).mapInArrow(encode_batches, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>"
+    return texts(docs).mapInArrow(encode_batches, f"{schema}, decoded binary" if round_trip else schema)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that `ids` stand for. Null gives no bytes, and an id outside the vocabulary is an error."""
-    tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        values, bounds = arrays.from_lists(lists)
-        parts = [pa.array([], pa.binary())]
-        for first, last in arrays.slices(bounds, 1 << 20):
-            data, edges = arrays.from_binary(tokens.take(values[bounds[first] : bounds[last]]))
-            parts.append(arrays.as_binary(data, edges[bounds[first : last + 1] - bounds[first]]))
-        return pa.concat_arrays(parts)
+        return vocabulary.spell(lists)
 
     return decoded(ids)

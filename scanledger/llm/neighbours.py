@@ -38,10 +38,10 @@ class Index:
 def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 32, sample_values: int = 1 << 22) -> Index:
     """Fit the tree on a sample of at most `sample_values` numbers, picked by a hash of the ids, and index all rows."""
     usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = commonest.n if commonest else 1
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == length)
-    sample = _matrix(_sample(usable, sample_values // length)) if commonest else np.ones((1, 1))
+    sample = _matrix(_sample(usable, count, max(sample_values // length, 1))) if count else np.ones((1, 1))
     tree = KMeansTree(sample, branching, leaf_size)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +67,9 @@ def search(
     `shard_rows` queries with one shard of that many vectors; a crowded leaf spreads over several shards.
     """
     queries = _usable(queries).where(F.size("embedding") == index.tree.centers.shape[1])
-    visits = calibrate(index, _sample(queries, calibration_queries), k, recall)
-    blocks = max(1, math.ceil(queries.count() / shard_rows))
+    count = queries.count()
+    visits = calibrate(index, _sample(queries, count, calibration_queries), k, recall)
+    blocks = max(1, math.ceil(count / shard_rows))
     tree, sizes, offsets = index.tree, index.sizes, arrays.bounds_of(index.sizes)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +178,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(size, 1)).toArrow()
+def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
+    """At most `size` of `count` rows. Thinning them out first keeps each task from sending that many."""
+    thinned = vectors.where(share_of(max(count // (2 * size), 1), "vec_id") == 0)
+    return thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
