@@ -29,6 +29,8 @@ END_ID = 1
 
 _BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1 << 20
+_AFTER_WORD = "\n"
+_ID_LISTS = pa.list_(pa.uint32())
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -39,27 +41,38 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spaced, *words = self._run(pa.array(["one,  two\n\tthree ", "one,", "two", "three"])).to_pylist()
-        self.ignores_spaces = spaced == list(chain(*words))
-        self.words = pa.array([], pa.string())
-        self.ids = self._run(self.words)
+        apart = chain.from_iterable(map(self._ids, ["one,", "two", "three"]))
+        self.ignores_spaces = self._ids("one,  two\n\tthree ") == list(apart)
+        if self.ignores_spaces:
+            # Many words then go through in one call, and this token shows where each of them ends.
+            self.tokenizer.add_special_tokens([_AFTER_WORD])
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         if not self.ignores_spaces:
-            return arrays.from_lists(self._run(batch))
+            return arrays.from_lists(pa.array(map(self._ids, batch.to_pylist()), _ID_LISTS))
         words, per_text = arrays.split_words(batch)
-        known = min(len(self.words), _REMEMBERED_WORDS)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self.words[:known], words]))
-        self.words = numbered.dictionary
-        self.ids = pa.concat_arrays([self.ids[:known], self._run(self.words[known:])])
-        ids, per_word = arrays.from_lists(self.ids.take(numbered.indices[known:]))
+        numbered = pc.dictionary_encode(words)
+        ids, per_word = arrays.from_lists(self._ids_of_words(numbered.dictionary).take(numbered.indices))
         return ids, per_word[per_text]
 
-    def _run(self, strings: pa.Array) -> pa.ListArray:
-        parts = (strings[first : first + 512].to_pylist() for first in range(0, len(strings), 512))
-        encodings = chain.from_iterable(self.tokenizer.encode_batch_fast(p, add_special_tokens=False) for p in parts)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+    def _ids_of_words(self, distinct: pa.Array) -> pa.ListArray:
+        asked, places = arrays.look_up(self.words, distinct), np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        parts = [self.word_ids]
+        for first in range(0, len(new), 1024):
+            ids = np.array(self._ids(_AFTER_WORD.join([*new[first : first + 1024].to_pylist(), ""])), np.uint32)
+            ends = np.flatnonzero(ids == ids[-1])
+            parts.append(arrays.as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
+        known = pa.concat_arrays(parts)
+        self.words, self.word_ids = pa.concat_arrays([self.words, new])[:_REMEMBERED_WORDS], known[:_REMEMBERED_WORDS]
+        return known.take(places)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def piece_lengths(tokens: int, capacity: int, max_waste: float) -> list[int]:
@@ -81,13 +94,14 @@ def cut_pieces(
     null text is one piece that holds only `end_id`. A document's last piece leaves at most `max_waste`
     times the document's length unused in its slot: more waste means fewer cuts.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it the encoder that its first task adds.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in arrays.text_slices(batches, _BATCH_BYTES):
-            encoder = encoder or _Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            ids, bounds = shared.value["encoder"].encode(batch["text"])
             ids, tokens = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             per_text = [piece_lengths(count, capacity, max_waste) for count in tokens.tolist()]
             text = np.repeat(np.arange(len(tokens)), [len(lengths) for lengths in per_text])
