@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from scanledger.llm.documents import documents, store, with_facts
 from scanledger.scratch import keep, scratch_scope
 
-# A line break before a line with a word. Blank lines thus stay with the line above them.
-_LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
+# A line with a word and the blank lines below it; for the first one, also those above it.
+_LINE = r"(?:\A|\n)([\x20\x09-\x0D]*+[^\n]*+(?:\n[\x20\x09\x0B-\x0D]*+(?=\n|\z))*+)"
 
 # The modulus and multiplier of the polynomial rolling hash.
 _MODULUS = (1 << 31) - 1
@@ -44,7 +44,7 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
         return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), text.alias("chunk"))
 
     return (
-        docs.select("doc_id", F.split("text", _LINE_BREAK).alias("lines"))
+        docs.select("doc_id", _lines().alias("lines"))
         .withColumn("hashes", F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_MODULUS))))
         .withColumn("rolled", F.transform(hashes, rolling_hash))
         .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(rolled)), is_cut))
@@ -74,6 +74,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     return with_facts(docs, removed, _without_chunks)
 
 
+def _lines() -> Column:
+    return F.regexp_extract_all("text", F.lit(_LINE), 1)
+
+
 def _without_chunks(removed: Column) -> dict[str, Column]:
     gone = F.flatten(removed.chunks)
 
@@ -82,7 +86,7 @@ def _without_chunks(removed: Column) -> dict[str, Column]:
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     # Passing the lines as a lambda's argument has the text split once, not once per kept line.
-    rewritten = F.transform(F.array(F.split("text", _LINE_BREAK)), kept_text)[0]
+    rewritten = F.transform(F.array(_lines()), kept_text)[0]
     return {
         "text": F.when(removed.isNull(), F.col("text")).otherwise(rewritten),
         "n_removed_chunks": F.coalesce(F.array_size(removed.chunks), F.lit(0)).cast("long"),
