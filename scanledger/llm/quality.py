@@ -14,8 +14,9 @@ SYMBOLS = "#*$%&|<>"
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # The statistics, transformed to be roughly normal, each with the least spread that is assumed for it.
+# Length enters in a form that levels off, since no text is bad for being long.
 _FEATURES = {
-    "ln(n_words)": 0.5,
+    "1 / sqrt(n_words)": 0.04,
     "ln(word_chars / n_words)": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_letters / word_chars))": 0.06,

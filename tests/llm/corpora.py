@@ -25,6 +25,7 @@ ODD_TEXTS = [
     "a" * 5000,
     "a" * 4999 + "b",
     "ab" * 300,
+    "top" + "\n" * 5000 + "bottom",
     "go " * 70,
     "go on " * 45,
 ]

@@ -90,7 +90,7 @@ def test_quality_outliers(spark, sample_export, texts):
     assert np.mean([kept[doc_id] == bool(good) for doc_id, good in labels.items() if doc_id in kept]) > 0.99
 
 
-def test_phrase_dedup(spark, sample_export, texts):
+def test_repeated_phrases(spark, sample_export, texts):
     result = by_id(queries.phrase_dedup(spark, sample_export), "n_words", "n_removed", "kept_sha256")
     expected = test_phrase_dedup.brute_force(texts, 20)
     assert result == {key: (gone + len(kept), gone, digest(" ".join(kept))) for key, (gone, kept) in expected.items()}
@@ -131,7 +131,7 @@ def test_each_pipeline_stage_takes_effect_and_keeps_clean_documents(spark):
         103: f"{before}[{passage}]{after}",
     }
     odd = {200 + number: text for number, text in enumerate(ODD_TEXTS)}
-    docs = messy_frame(spark, clean | planted | odd).selectExpr("*", "long(length(text)) AS n_chars")
+    docs = messy_frame(spark, clean | planted | odd).selectExpr("*", "bigint(length(text)) AS n_chars")
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, ""))
