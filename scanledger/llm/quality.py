@@ -74,7 +74,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     support: float = 0.75,
-    false_alarms: float = 1e-5,
+    false_alarms: float = 1e-9,
     min_peers: int = 40,
 ) -> DataFrame:
     """Per document: `doc_id`, the base counts, `base_failed`, `kept` and the squared Mahalanobis `distance`.
