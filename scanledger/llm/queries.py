@@ -14,10 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    summed = token_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.assign_sequences(summed)
 
 
