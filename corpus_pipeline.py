@@ -3,18 +3,24 @@
 Every stage but the last takes and returns `doc_id`, `text`, `lang`, `source` and `n_chars`; other columns
 are dropped. A stage that rewrites texts counts `n_chars` anew and drops the documents that have no word
 left. Odd rows are treated as `scanledger.llm` describes, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.llm.documents import WORD, documents, store
 from scanledger.llm.jaccard_join import jaccard_join
 from scanledger.llm.line_chunks import remove_repeated_chunks
+from scanledger.llm.packing import assign_sequences, pad_sequences
 from scanledger.llm.quality import judge_quality
-from scanledger.llm.queries import packing_manifest, read_table
+from scanledger.llm.queries import packing_manifest, read_table, token_pieces
 from scanledger.llm.suffix_dedup import remove_repeated_bytes
 from scanledger.scratch import keep, scratch_scope
+from scanledger.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -62,9 +68,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(docs)
 
 
+def prepare(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write each cleaning stage's documents, and then the padded `sequences` with their token ids, below `output`."""
+    docs = read_table(spark, data_dir)
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, data_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
+    pad_sequences(assign_sequences(token_pieces(docs))).write.parquet(f"{output}/sequences")
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return documents(docs.select(*COLUMNS)).join(chosen.select("doc_id"), "doc_id", "left_semi")
 
 
 def _rewritten(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=prepare.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the results")
+    prepare(build_session(), **vars(parser.parse_args()))
