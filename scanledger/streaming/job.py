@@ -28,7 +28,8 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as "1 minute"; without one, stop when the source is drained."""
-        self.prepare()
+        with scratch_scope(self.spark):
+            self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(source)

@@ -9,13 +9,15 @@ from pyspark.sql.types import DecimalType
 from scanledger.functions.names import DELIMITER
 from scanledger.functions.times import timestamp
 from scanledger.operators.archives import archives_due
-from scanledger.operators.keyed import restrict_to, skew_join
+from scanledger.operators.keyed import skew_join
 from scanledger.operators.progress import complete_patients, download_progress
 from scanledger.operators.status import NETWORK_TIMEOUT, latest_events, transfer_timeouts, with_statuses
 from scanledger.schemas import COMPLETE, DOUBLE, FLAG, LONG, STATUS_EVENTS, TEXT, TIME, struct
+from scanledger.scratch import materialize
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.tables import save
 from scanledger.streaming.job import Clock, StreamJob
+from scanledger.streaming.owners import OwnerIndex
 
 PROGRESS = struct(patient_id=TEXT, total_series=LONG, series_downloaded=LONG, percentage_downloaded=DecimalType(5, 2))
 COMPLETIONS = struct(seriesinstanceuid=TEXT, status=TEXT)
@@ -30,7 +32,7 @@ class LatestEventStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.latest = self.table("latest_events", STATUS_EVENTS, ["seriesinstanceuid"])
+        self.latest = self.table("latest_events", STATUS_EVENTS, ["seriesinstanceuid"], indexed=True)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return latest_events(source)
@@ -66,66 +68,65 @@ class DownloadProgressStream(LatestEventStream):
 
     def __init__(self, catalog: Catalog, folder: str):
         super().__init__(catalog.spark, folder)
-        self.catalog = catalog
+        self.owners = OwnerIndex(catalog, f"{folder}/owners")
         self.progress = self.table("progress", PROGRESS, ["patient_id"])
 
     def prepare(self) -> None:
-        """Count everyone, since the catalog may have changed while the stream was down."""
-        patients, studies, series = self.catalog.read()
-        save(download_progress(patients, studies, with_statuses(series, self.latest.read())), self.progress.path)
+        self.owners.follow_catalog(self._count_everyone)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.latest.amend(batch)
-        self.progress.amend(_progress_of_owners(self.catalog, changed, self.latest.read()))
+        self.owners.follow_catalog(self._count_everyone)
+        self.progress.amend(self.owners.progress_of_owners(changed, self.latest))
 
     def result(self) -> DataFrame:
         return self.progress.read()
 
+    def _count_everyone(self, patients: DataFrame, studies: DataFrame, series: DataFrame) -> None:
+        save(download_progress(patients, studies, with_statuses(series, self.latest.read())), self.progress.path)
+
 
 class ArchivesDueStream(StreamJob):
     """Announces each archive once, in the batch that completes its patient. A completion is never taken back."""
 
     def __init__(self, catalog: Catalog, archives: DataFrame, folder: str, delimiter: str = DELIMITER):
         super().__init__(catalog.spark, folder)
-        self.catalog = catalog
+        self.owners = OwnerIndex(catalog, f"{folder}/owners")
         self.archives = archives
         self.delimiter = delimiter
-        self.completed = self.table("completed_series", COMPLETIONS, ["seriesinstanceuid"])
-        self.announcements = self.table("announcements", ANNOUNCEMENTS, ["archive_name"])
+        self.completed = self.table("completed_series", COMPLETIONS, ["seriesinstanceuid"], indexed=True)
+        self.announcements = self.table("announcements", ANNOUNCEMENTS, ["archive_name"], indexed=True)
 
     def prepare(self) -> None:
-        """Announce those who are complete already, by the catalog alone or with the events of earlier runs."""
-        patients, studies, series = self.catalog.read()
-        self._announce(download_progress(patients, studies, series), by_events=False)
-        if self.completed.is_written():
-            with_events = with_statuses(series, self.completed.read())
-            self._announce(download_progress(patients, studies, with_events), by_events=True)
+        self.owners.follow_catalog(self._announce_everyone)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.filter(F.col("status") == COMPLETE).groupBy(*COMPLETIONS.names).count()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.completed.amend(batch)
-        self._announce(_progress_of_owners(self.catalog, changed, self.completed.read()), by_events=True)
+        self.owners.follow_catalog(self._announce_everyone)
+        self._announce(self.owners.progress_of_owners(changed, self.completed), by_events=True)
 
     def result(self) -> DataFrame:
         return self.announcements.read()
 
+    def _announce_everyone(self, patients: DataFrame, studies: DataFrame, series: DataFrame) -> None:
+        """Announce those who are complete already, by the catalog alone or with the events so far."""
+        self._announce(download_progress(patients, studies, series), by_events=False)
+        if self.completed.is_written():
+            with_events = with_statuses(series, self.completed.read())
+            self._announce(download_progress(patients, studies, with_events), by_events=True)
+
     def _announce(self, progress: DataFrame, by_events: bool) -> None:
-        due = archives_due(complete_patients(progress), self.archives, self.delimiter).filter("due")
-        fresh = due.join(self.announcements.read(), "archive_name", "left_anti")
+        complete = materialize(complete_patients(progress))
+        if complete.isEmpty():
+            return
+        due = archives_due(complete, self.archives, self.delimiter).filter("due")
+        fresh = due.join(self.announcements.read_like(due), "archive_name", "left_anti")
         self.announcements.amend(fresh.withColumn("by_events", F.lit(by_events)).select(*ANNOUNCEMENTS.names))
 
 
-def _progress_of_owners(catalog: Catalog, changed: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The progress of the patients who own a `changed` series, with `statuses` in place of the catalog's."""
-    patients, studies, series = catalog.read()
-    changed_studies = restrict_to(studies, series.join(changed, "seriesinstanceuid", "left_semi"), "studyid")
-    their_studies = restrict_to(studies, changed_studies, "patient_id")
-    their_series = restrict_to(series, their_studies, "studyid")
-    return download_progress(patients, their_studies, with_statuses(their_series, statuses))
-
-
 class TransferTimeoutStream(StreamJob):
     """Pairs transfer starts with their completions.
 
