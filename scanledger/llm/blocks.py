@@ -35,7 +35,9 @@ class Blocks:
 
         return self.rows.groupBy("block").applyInArrow(ask_block, f"bucket int, {lists}, block int")
 
-    def finish(self, answers: DataFrame, work: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def finish(
+        self, answers: DataFrame, work: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """`work` applied to each block and the unpacked `answers` for it."""
 
         def finish_block(block: pa.Table, answered: pa.Table) -> pa.Table:
@@ -75,15 +77,24 @@ class Sightings(NamedTuple):
 
 
 class Recurring(NamedTuple):
-    """The fingerprints of a block that recur anywhere in the corpus, and their owners."""
+    """The short forms of those fingerprints of a block that recur anywhere in the corpus."""
 
-    fingerprints: np.ndarray
+    keys: np.ndarray
     owners: np.ndarray
+    counts: np.ndarray
+    buckets: int
+
+    def find(self, fingerprints: np.ndarray) -> np.ndarray:
+        """The place of each fingerprint in these arrays, or -1 if it is unique."""
+        return arrays.look_up(_shortened(fingerprints, self.buckets), self.keys)
+
+
+def _shortened(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket followed by 32 bits, which are all that is sent there.
 
-    def find(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of `fingerprints` recur, and the owners of those."""
-        places = arrays.look_up(fingerprints, self.fingerprints)
-        return places >= 0, self.owners[places[places >= 0]]
+    Buckets keep their size as the corpus grows, so about one fingerprint in 10,000 always seems to recur by chance.
+    """
+    return (arrays.mixed(fingerprints) % np.uint64(buckets << 32)).view(np.int64)
 
 
 def with_recurring(
@@ -97,24 +108,24 @@ def with_recurring(
 
     def report(block: pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
         seen = sight(block)
-        distinct, numbers = arrays.numbered(seen.fingerprints)
-        twice = np.zeros(len(distinct), bool)
-        twice[numbers[seen.places != arrays.least_by(numbers, seen.places)[numbers]]] = True
+        distinct, numbers = arrays.numbered(_shortened(seen.fingerprints, buckets))
+        elsewhere = numbers[seen.places != arrays.least_by(numbers, seen.places)[numbers]]
+        counts = 1 + np.bincount(elsewhere, minlength=len(distinct)).astype(np.int32)
         owners = arrays.least_by(numbers, seen.claims)
-        return pa.table({"fingerprint": distinct.view(np.int64), "owner": owners, "twice": twice}), distinct % buckets
+        return pa.table({"key": distinct.astype(np.int32), "owner": owners, "count": counts}), distinct >> 32
 
     def settle(bucket: pa.Table) -> pa.Table:
         reports = unpack(bucket.drop_columns("bucket"))
-        fingerprints = reports["fingerprint"].to_numpy()
-        _, numbers = arrays.numbered(fingerprints)
-        recurs = (np.bincount(numbers)[numbers] > 1) | reports["twice"].to_numpy()
-        owners = arrays.least_by(numbers, reports["owner"].to_numpy())[numbers[recurs]]
-        answers = pa.table({"fingerprint": fingerprints[recurs], "owner": owners})
-        return pack(answers, reports["block"].to_numpy()[recurs], "block")
+        keys = reports["key"].to_numpy().view(np.uint32) + np.int64(bucket["bucket"][0].as_py() << 32)
+        _, numbers = arrays.numbered(keys)
+        counts = np.bincount(numbers, reports["count"].to_numpy()).astype(np.int64)[numbers]
+        owners = arrays.least_by(numbers, reports["owner"].to_numpy())[numbers]
+        answers = pa.table({"key": keys, "owner": owners, "count": counts}).filter(counts > 1)
+        return pack(answers, reports["block"].to_numpy()[counts > 1], "block")
 
     def finish(block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
-        return work(block, Recurring(answers["fingerprint"].to_numpy().view(np.uint64), answers["owner"].to_numpy()))
+        return work(block, Recurring(*(answers[name].to_numpy() for name in ("key", "owner", "count")), buckets))
 
-    lists = "fingerprint array<long>, owner array<long>"
-    reports = blocks.ask(report, f"{lists}, twice array<boolean>")
-    return blocks.finish(reports.groupBy("bucket").applyInArrow(settle, f"block int, {lists}"), finish, schema)
+    reports = blocks.ask(report, "key array<int>, owner array<long>, count array<int>").groupBy("bucket")
+    answers = reports.applyInArrow(settle, "block int, key array<long>, owner array<long>, count array<long>")
+    return blocks.finish(answers, finish, schema)

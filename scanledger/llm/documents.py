@@ -50,6 +50,11 @@ def share_of(shares: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(shares)).cast("int")
 
 
+def hash_side(narrow: DataFrame) -> DataFrame:
+    """The narrow side of a join with texts. It grows with the corpus, and this way the texts need no sorting."""
+    return narrow.hint("shuffle_hash")
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Set `columns(fact)` on each document, where `fact` is its row of `facts` as a struct, or null."""
     name = "fact" + "_" * max(map(len, docs.columns))

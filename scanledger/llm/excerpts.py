@@ -84,8 +84,8 @@ class Windows:
     def excerpt(self, block: pa.RecordBatch, recurring: Recurring) -> pa.Table:
         units = self.units(block["text"])
         anchors, starts, ends = self._anchor_runs(units)
-        recurs, owners = recurring.find(anchors)
-        starts, ends = starts[recurs], ends[recurs]
+        places = recurring.find(anchors)
+        starts, ends, owners = starts[places >= 0], ends[places >= 0], recurring.owners[places[places >= 0]]
         begins = arrays.changes(owners)
         begins[1:] |= starts[1:] != ends[:-1]
         starts, ends, owners = starts[begins], ends[np.roll(begins, -1)], owners[begins]

@@ -2,24 +2,23 @@
 
 With d = 1 - similarity and e the greatest distance of a link:
 
-1. Equal sets count as one point, and sets that can have no partner are screened out (`shingles`).
-2. Pivots are elected until every point has one nearby. A point's *home* is its nearest pivot, and the
-   points of one home are a Voronoi region.
+1. Equal sets count as one point, and each group of similar points elects its most typical one as a pivot.
+2. A point's *home* is its nearest pivot, and the points of one home are a Voronoi region.
 3. By the triangle inequality, x can link into the region of p only if d(x, p) is at most both
    d(x, home) + 2e and the region's radius + e. It is replicated into exactly those regions.
 4. Each region is joined by itself, recursively and exactly (`region_join`). One that is too large for a
    task is cut into tiles first.
 
-Unrelated texts are all about 1 apart, so a fixed number of pivots would leave every point in every
-window. There is about one pivot per group of similar texts instead, and a point finds those within its
-window through their shingles rather than by measuring its distance to all of them.
+Unrelated texts are all about 1 apart, so a few pivots for the whole corpus would leave every point in every
+window, and measuring every point against very many would be quadratic. Steps 2 and 3 are therefore taken
+within each circle (`shingles`), among the pivots of its members. No link leaves all circles.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.llm.blocks import BLOCK_BYTES
-from scanledger.llm.documents import share_of, store, texts
+from scanledger.llm.documents import hash_side, share_of, store, texts
 from scanledger.llm.region_join import SLACK, join_tile
 from scanledger.llm.shingles import screen
 from scanledger.operators.identity import connected_components
@@ -29,6 +28,8 @@ from scanledger.scratch import keep, scratch_scope
 # A point counts for at least this many shingles in a tile, which bounds the pairs in a tile of short texts.
 _LEAST_WEIGHT = 512
 
+_JOINED = "doc_id long, root long, n_links long"
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -36,7 +37,7 @@ def jaccard_join(
     percent: int = 80,
     count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
-    tile_shingles: int = 1 << 19,
+    tile_shingles: int = 1 << 18,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, its number of partners `n_links`.
 
@@ -53,112 +54,103 @@ def jaccard_join(
     with scratch_scope(docs.sparkSession):
         sets = store(screen(texts(docs), shingle_words, percent, block_bytes))
         candidates = sets.where("digest IS NOT NULL")
-        equals = store(candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        points = store(candidates.drop("digest").join(equals, "doc_id"))
+        shingles = candidates.select("doc_id", "shingles")
+        equal_sets = candidates.groupBy("digest", "n_shingles", "circles", "nominee", "centrality")
+        points = store(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-        members = _regions(points, 1 - percent / 100)
-        probing = members.withColumn("is_left", F.col("is_home") if count_links else ~is_linked)
-        tiles = _tiles(probing, points, tile_shingles).groupBy("pivot", "row", "column")
-        joined = store(tiles.applyInArrow(lambda tile: join_tile(tile, percent), "doc_id long, root long, n_links long"))
+        members = _regions(_measured(_pivots_of_circles(points), shingles), 1 - percent / 100)
+        sides = members.withColumn("is_left", F.col("is_home") if count_links else ~is_linked)
+        tiles = _tiles(sides, shingles, tile_shingles).groupBy("pivot", "row", "column")
+        joined = store(tiles.applyInArrow(lambda tile: join_tile(tile, percent), _JOINED))
 
         links = joined.select("doc_id", "root").union(members.where(is_linked).select("doc_id", "pivot"))
-        per_point = store(_per_point(equals, links, joined))
+        per_point = store(_per_point(points, links, joined))
         linked = candidates.select("doc_id", "n_shingles", "digest").join(per_point, "digest").drop("digest")
         alone = sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
         return keep(linked.union(alone) if count_links else linked.union(alone).drop("n_links"))
 
 
-def _regions(points: DataFrame, limit: float) -> DataFrame:
-    """Each point with every `pivot` whose region it belongs to (`is_home`) or is replicated into."""
-    cover = min(0.6, 0.75 * (1 - limit))
-    elected = store(_elect_pivots(points, cover))
-    reach = F.least(F.col("distance") + 2 * limit, F.lit(cover + limit)) + SLACK
-    others = _measured(_pivots_in_reach(points, elected.withColumn("reach", reach)), points)
-
-    home = F.min(F.struct("distance", "pivot")).over(Window.partitionBy("doc_id"))
-    near = stack(elected, others).withColumn("home", home).withColumn("is_home", F.expr("pivot = home.pivot"))
-    near = store(near.where(F.col("distance") <= F.col("home.distance") + 2 * limit + SLACK))
-    radii = near.where("is_home").groupBy("pivot").agg(F.max("distance").alias("radius"))
-    return store(skew_join(near, radii, "pivot", "inner").where(F.col("distance") <= F.col("radius") + limit + SLACK))
+def _pivots_of_circles(points: DataFrame) -> DataFrame:
+    """Each point with every `pivot` that a member of its `circles` has elected. A circle of one point is left out."""
+    most_typical = F.max_by("doc_id", F.struct("centrality", "copies", "doc_id")).alias("pivot")
+    voters = skew_join(points, points.groupBy("nominee").agg(most_typical), "nominee", "inner")
+    votes = voters.select(F.explode("circles").alias("circle"), "pivot").groupBy("circle", "pivot").count()
+    pivots = votes.withColumn("members", F.sum("count").over(Window.partitionBy("circle"))).where("members > 1")
+    pairs = skew_join(points.withColumn("circle", F.explode("circles")), pivots, "circle", "inner")
+    return pairs.groupBy("doc_id", "copies", "pivot").agg(F.collect_set("circle").alias("circles"))
 
 
-def _elect_pivots(points: DataFrame, cover: float) -> DataFrame:
-    """One pivot within `cover` of each point: its nominee, or itself if that is too far or if it is a pivot too."""
-    claims = points.select(F.col("claim").alias("nominee"), F.col("doc_id").alias("pivot"))
-    nominations = points.where("nominee != claim").join(claims, "nominee").select("doc_id", "pivot")
-    covered = store(_measured(nominations, points).where(F.col("distance") <= cover))
-    selves = points.selectExpr("doc_id", "doc_id AS pivot", "n_shingles", "1 AS shared", "1 AS union", "0D AS distance")
-    chosen = covered.select(F.col("pivot").alias("doc_id"), F.lit(True).alias("is_chosen"))
-    choice = F.struct(*selves.columns[1:])
-    best = F.when(F.bool_or("is_chosen"), F.min_by(choice, "distance")).otherwise(F.max_by(choice, "distance"))
-    return stack(selves, covered, chosen).groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
+def _measured(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Pairs of `doc_id` and `pivot` with their exact overlap and `distance`."""
+    return (
+        shingles.join(hash_side(pairs), "doc_id")
+        .join(shingles.toDF("pivot", "others").hint("merge"), "pivot")
+        .withColumns({"n_shingles": F.size("shingles"), "shared": F.size(F.array_intersect("shingles", "others"))})
+        .withColumn("union", F.col("n_shingles") + F.size("others") - F.col("shared"))
+        .withColumn("distance", 1 - F.col("shared") / F.col("union"))
+        .drop("shingles", "others")
+    )
 
 
-def _pivots_in_reach(points: DataFrame, elected: DataFrame) -> DataFrame:
-    """Pairs of `doc_id` and `pivot` that include every further pivot within the point's `reach`.
+def _regions(measured: DataFrame, limit: float) -> DataFrame:
+    """Each point with every `pivot` that `is_home` to it in some circle, or whose window it lies in.
 
-    Such a pivot lacks at most reach * n of the point's n shingles, so among any more than that it holds one.
-    The point looks at twice as many and passes over those that the most pivots hold.
+    A pair may thus meet in several regions. `regions` and `earlier_homes` let all but the first know that.
     """
-    pivots = points.join(elected.where("doc_id = pivot"), "doc_id", "left_semi")
-    postings = pivots.select(F.col("doc_id").alias("other"), F.size("shingles").alias("size"), F.explode("shingles"))
-    holders = postings.groupBy("col").agg(F.count("*").alias("holders"), F.min("other").alias("holder"))
-
-    needed = (F.floor(F.col("reach") * F.col("n_shingles")) + 1).cast("int")
-    sample = F.slice("shingles", 1, 2 * needed)
-    probes = elected.join(points.select("doc_id", "shingles"), "doc_id").select(
-        "doc_id", "pivot", (F.size(sample) - needed).alias("spare"), F.explode(sample)
+    home = F.min(F.struct("distance", "pivot")).over(Window.partitionBy("doc_id", "circle"))
+    near = store(
+        measured.withColumn("circle", F.explode("circles"))
+        .drop("circles")
+        .withColumn("home", home)
+        .withColumn("is_home", F.expr("pivot = home.pivot"))
+        .where(F.col("distance") <= F.col("home.distance") + 2 * limit + SLACK)
     )
-    foreign = skew_join(probes, holders, "col", "inner").where("holders > 1 OR holder != pivot")
-    commonest_first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "col"))
-    rare = store(foreign.withColumn("place", commonest_first).where("place > spare").select("doc_id", "col"))
-
-    sizes_allow = F.least("size", "n_shingles") >= (1 - F.col("reach")) * F.greatest("size", "n_shingles")
-    found = rare.join(elected, "doc_id").join(postings, "col").where(sizes_allow & F.expr("other != pivot"))
-    return store(found.select("doc_id", F.col("other").alias("pivot")).distinct())
-
-
-def _measured(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs of `doc_id` and `pivot` with their exact overlap and `distance`."""
-    pivots = points.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("others"))
-    return (
-        pairs.join(points.select("doc_id", "n_shingles", "shingles"), "doc_id")
-        .join(pivots, "pivot")
-        .withColumn("shared", F.size(F.array_intersect("shingles", "others")))
-        .withColumn("union", F.size("shingles") + F.size("others") - F.col("shared"))
-        .selectExpr("doc_id", "pivot", "n_shingles", "shared", "union", "1 - shared / union AS distance")
+    radii = near.where("is_home").groupBy("circle", "pivot").agg(F.max("distance").alias("radius"))
+    own = Window.partitionBy("doc_id")
+    earlier = own.orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
+    return store(
+        skew_join(near, radii, ["circle", "pivot"], "inner")
+        .where(F.col("distance") <= F.col("radius") + limit + SLACK)
+        .repartition("doc_id")
+        .groupBy("doc_id", "copies", "n_shingles", "pivot", "shared", "union")
+        .agg(F.bool_or("is_home").alias("is_home"))
+        .withColumn("regions", F.collect_list("pivot").over(own))
+        .withColumn("earlier_homes", F.collect_list(F.when(F.col("is_home"), F.col("pivot"))).over(earlier))
     )
 
 
-def _tiles(members: DataFrame, points: DataFrame, tile_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, shingles: DataFrame, tile_shingles: int) -> DataFrame:
     """Regions as grids of tiles: a left member is in one row of tiles, and every member in one column."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / tile_shingles
-    grids = members.groupBy("pivot").agg(
-        F.least(F.ceil(F.sum(F.when(F.col("is_left"), weight))), F.count_if("is_left")).cast("int").alias("rows"),
-        F.least(F.ceil(F.sum(weight)), F.count("*")).cast("int").alias("columns"),
-        F.count("*").alias("members"),
-    )
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+
+    def tiles_for(condition: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(condition, weight)) / tile_shingles), F.count_if(condition)).cast("int")
 
     def cell(row: Column, column: Column, is_left: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(is_left).alias("is_left"))
 
+    grids = members.groupBy("pivot").agg(
+        tiles_for(F.col("is_left")).alias("rows"), tiles_for(F.lit(True)).alias("columns"), F.count("*").alias("size")
+    )
     row, column = share_of(F.col("rows"), "doc_id"), share_of(F.col("columns"), "doc_id")
     in_row = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda each: cell(row, each, True))
     in_column = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda each: cell(each, column, False))
     cells = F.when(F.col("is_left"), F.concat(in_row, in_column)).otherwise(in_column)
+    placed = skew_join(members, grids.where("rows > 0 AND size > 1"), "pivot", "inner")
     return (
-        skew_join(members, grids.where("rows > 0 AND members > 1"), "pivot", "inner")
-        .join(points.select("doc_id", "copies", "shingles"), "doc_id")
-        .select("pivot", "doc_id", "copies", "shingles", F.inline(cells))
+        shingles.join(hash_side(placed), "doc_id")
+        .select("pivot", "doc_id", "copies", "shingles", "regions", "earlier_homes", F.inline(cells))
+        .withColumn("regions", F.when(F.col("is_left"), F.col("earlier_homes")).otherwise(F.col("regions")))
+        .drop("earlier_homes")
     )
 
 
-def _per_point(equals: DataFrame, links: DataFrame, joined: DataFrame) -> DataFrame:
+def _per_point(points: DataFrame, links: DataFrame, joined: DataFrame) -> DataFrame:
     """`digest`, `component_id` and `n_links` of each distinct set."""
     labels = connected_components(links).toDF("doc_id", "label")
     least = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     facts = stack(
-        equals.selectExpr("doc_id", "digest", "doc_id AS component_id", "copies - 1 AS n_links"),
+        points.selectExpr("doc_id", "digest", "doc_id AS component_id", "copies - 1 AS n_links"),
         skew_join(labels, least, "label", "inner"),
         joined.select("doc_id", "n_links"),
     )

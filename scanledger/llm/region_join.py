@@ -19,15 +19,20 @@ def join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Links between the rows that are `is_left` and the others.
 
     Gives each `doc_id` with the least one that these links connect it to, as `root`, and for a left row
-    `n_links`, the summed `copies` of its partners.
+    `n_links`, the summed `copies` of its partners. A pair whose `regions` overlap is counted there instead.
     """
     tile = tile.sort_by("doc_id")
     doc_ids, copies, is_left = (tile[name].to_numpy() for name in ["doc_id", "copies", "is_left"])
     distinct, nodes = arrays.numbered(doc_ids)
     roots, counts = np.arange(len(distinct)), np.zeros(len(tile), np.int64)
-    for left, right in _Sets(tile["shingles"], percent).links(np.flatnonzero(is_left), np.flatnonzero(~is_left)):
-        np.add.at(counts, left, copies[right] * (nodes[left] != nodes[right]))
-        _unite(roots, nodes[left], nodes[right])
+    regions = _Sets(tile["regions"], percent)
+    for left, right, linked in _Sets(tile["shingles"], percent).links(*map(np.flatnonzero, (is_left, ~is_left))):
+        counted = linked & (nodes[left, None] != nodes[right])
+        if regions.sizes[left].any():
+            counted &= regions.overlaps(left, right)[0] == 0
+        counts[left] += counted @ copies[right]
+        rows, columns = np.nonzero(linked)
+        _unite(roots, nodes[left[rows]], nodes[right[columns]])
     return pa.table({"doc_id": doc_ids, "root": distinct[roots[nodes]], "n_links": counts})
 
 
@@ -37,28 +42,27 @@ class _Sets:
         self.sizes = np.diff(self.bounds)
         self.percent = percent
 
-    def links(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every linked pair of a left and a right row, once."""
+    def links(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The left rows, right rows and matrix of links of each innermost region. Every link is in just one."""
         pairs = len(left) * len(right)
         regions = list(self._regions(left, right)) if pairs > _LEAF_PAIRS and len(left) > 2 * _PIVOTS else []
         if regions and sum(len(inner) * len(around) for inner, around in regions) < 0.7 * pairs:
             for inner, around in regions:
                 yield from self.links(inner, around)
         elif pairs:
-            shared, union = self._overlaps(left, right)
-            rows, columns = np.nonzero(100 * shared >= self.percent * union)
-            yield left[rows], right[columns]
+            shared, union = self.overlaps(left, right)
+            yield left, right, 100 * shared >= self.percent * union
 
     def _regions(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The left rows nearest to each pivot, and the right rows within the window around them."""
         pivots, limit = left[:: len(left) // _PIVOTS], 1 - self.percent / 100 + SLACK
-        from_left, from_right = (1 - np.divide(*self._overlaps(side, pivots)) for side in (left, right))
+        from_left, from_right = (1 - np.divide(*self.overlaps(side, pivots)) for side in (left, right))
         homes, nearest = from_left.argmin(axis=1), from_right.min(axis=1)
         for pivot in np.unique(homes):
             window = np.minimum(nearest + 2 * limit, from_left[homes == pivot, pivot].max() + limit)
             yield left[homes == pivot], right[from_right[:, pivot] <= window]
 
-    def _overlaps(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def overlaps(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sizes of intersections and unions, as a product of incidence matrices over the shingles of both sides."""
         shingles = [self.values[arrays.ranges(self.bounds[side], self.sizes[side])] for side in (left, right)]
         in_both, _ = arrays.numbered(shingles[0][arrays.look_up(*shingles) >= 0])

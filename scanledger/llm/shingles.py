@@ -1,17 +1,46 @@
-"""Sets of word shingles, and a lossless screen for the documents that cannot be similar to any other."""
+"""Sets of word shingles, and the *circles* of documents within which the metric-space join looks for pivots.
+
+The range of shingle hashes is cut into more parts than two linked sets can differ in, so linked sets agree
+on whole parts. A part's content is its *signature*. If a set can differ from a partner in h parts, both
+have their rarest common signature among their own rarest h + 1. Each such signature names a circle, after
+the least document that has it. Linked sets therefore always share a circle, and a set whose rarest
+signatures are unique has no partner. A signature covers several shingles, so it hardly ever recurs by
+chance, however large the corpus is.
+"""
 
 import hashlib
+from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanledger.llm import arrays
 from scanledger.llm.blocks import Blocks, Recurring, Sightings, with_recurring
 
-_SCREENED = "doc_id long, n_shingles long, claim long, nominee long, digest binary, shingles array<long>"
+_SCREENED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_shingles": pa.int64(),
+        "digest": pa.binary(),
+        "circles": pa.list_(pa.int64()),
+        "nominee": pa.int64(),
+        "centrality": pa.int64(),
+        "shingles": pa.list_(pa.int64()),
+    }
+)
+
+
+class _Partition(NamedTuple):
+    """A set's signatures for one class of sizes, and in how many of them a partner can differ."""
+
+    row: int
+    signatures: np.ndarray
+    differing: int
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -29,44 +58,64 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def screen(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """Each document's `n_shingles` and, unless it is provably unlike all others, its `shingles` and their `digest`.
+    """Each document's `n_shingles` and, unless it can have no partner, its `shingles`, their `digest` and `circles`.
 
-    A set of n shingles shares at least t = n * percent / 100 with any partner, so the lowest j of the
-    shared ones are among its own lowest n - t + j. Every document reports that many, and one for which too
-    few of them recur has no partner. `nominee` is the `claim` of the smallest set that holds most of them.
+    `nominee` is the document that names most of its signatures. `centrality` is higher the commoner even
+    its rarest signatures are, that is, the more typical it is of its circles.
     """
 
-    def least_shared(sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes * percent // 100)
-
-    def witnesses(sizes: np.ndarray) -> np.ndarray:
-        return sizes // 7 + 4
-
-    def lowest(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        sizes = np.array([len(shingles) for shingles in sets])
-        counts = np.minimum(sizes, sizes - least_shared(sizes) + witnesses(sizes))
-        reported = np.concatenate([shingles[:count] for shingles, count in zip(sets, counts)])
-        claims = sizes << 32 | np.array([shingles.sum() >> np.uint64(32) for shingles in sets], np.int64)
-        return reported, np.repeat(np.arange(len(sets)), counts), sizes, claims
-
     def sight(block: pa.RecordBatch) -> Sightings:
-        reported, rows, _, claims = lowest(shingle_sets(block["text"], width))
-        return Sightings(reported, rows, claims[rows])
+        partitions = _partitions(shingle_sets(block["text"], width), percent)
+        signatures, bounds = _flattened(partitions)
+        rows = np.repeat(np.array([partition.row for partition in partitions], np.int64), np.diff(bounds))
+        return Sightings(signatures, rows, block["doc_id"].to_numpy()[rows])
 
     def judge(block: pa.RecordBatch, recurring: Recurring) -> pa.Table:
         sets = shingle_sets(block["text"], width)
-        reported, rows, sizes, claims = lowest(sets)
-        recurs, owners = recurring.find(reported)
-        bounds = arrays.bounds_of(np.bincount(rows[recurs], minlength=len(sets)))
-        needed = np.minimum(least_shared(sizes), witnesses(least_shared(sizes)))
-        nominees, digests, kept = claims.copy(), [None] * len(sets), [None] * len(sets)
-        for row in np.flatnonzero(np.diff(bounds) >= np.maximum(needed, 1)):
-            candidates, votes = np.unique(owners[bounds[row] : bounds[row + 1]], return_counts=True)
-            nominees[row] = candidates[votes.argmax()]
-            digests[row], kept[row] = hashlib.sha256(sets[row]).digest(), sets[row].view(np.int64)
-        known = {"doc_id": block["doc_id"], "n_shingles": sizes, "claim": claims, "nominee": nominees}
-        return pa.table(
-            {**known, "digest": pa.array(digests, pa.binary()), "shingles": pa.array(kept, pa.list_(pa.int64()))}
-        )
-
-    return with_recurring(Blocks(docs, block_bytes), sight, judge, _SCREENED)
+        rows = [{"doc_id": key, "n_shingles": len(own)} for key, own in zip(block["doc_id"].to_pylist(), sets)]
+        partitions = _partitions(sets, percent)
+        signatures, bounds = _flattened(partitions)
+        for (row, own, differing), places in zip(partitions, np.split(recurring.find(signatures), bounds[1:-1])):
+            wanted, shared = differing + 1 - np.count_nonzero(places < 0), places[places >= 0]
+            if wanted > 0:
+                rarest = shared[np.lexsort([own[places >= 0], recurring.counts[shared]])[:wanted]]
+                owners, votes = np.unique_counts(recurring.owners[shared])
+                rows[row] |= {
+                    "digest": hashlib.sha256(sets[row]).digest(),
+                    "circles": sorted({*rows[row].get("circles", []), *recurring.owners[rarest].tolist()}),
+                    "nominee": owners[votes == votes.max()].min(),
+                    "centrality": recurring.counts[rarest].sum() // (differing + 1),
+                    "shingles": sets[row].view(np.int64),
+                }
+        return pa.Table.from_pylist(rows, _SCREENED)
+
+    return with_recurring(Blocks(docs, block_bytes), sight, judge, from_arrow_schema(_SCREENED).toDDL())
+
+
+def _partitions(sets: list[np.ndarray], percent: int) -> list[_Partition]:
+    """Sizes are classed by their number of binary digits, and a pair is cut as the class of its smaller set is."""
+
+    def differing(size: int) -> int:
+        return size * (100 - percent) // percent
+
+    @cache
+    def parts(digits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least hash of each part, and a value that sets its signatures apart from those of other parts."""
+        count = (3 * differing(2**digits - 1) + 3) // 2
+        numbers = np.arange(count, dtype=np.uint64)
+        return numbers * np.uint64((2**64 - 1) // count), arrays.mixed(numbers * np.uint64(64) + np.uint64(digits))
+
+    partitions = []
+    for row, shingles in enumerate(sets):
+        sums, size = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)]), len(shingles)
+        smallest_partner = max(-(-size * percent // 100), 1)
+        for digits in range(smallest_partner.bit_length(), size.bit_length() + 1):
+            starts, salts = parts(digits)
+            edges = sums[np.append(shingles.searchsorted(starts), size)]
+            partitions.append(_Partition(row, edges[1:] - edges[:-1] + salts, differing(min(size, 2**digits - 1))))
+    return partitions
+
+
+def _flattened(partitions: list[_Partition]) -> tuple[np.ndarray, np.ndarray]:
+    signatures = [partition.signatures for partition in partitions]
+    return np.concatenate([np.empty(0, np.uint64), *signatures]), arrays.bounds_of(list(map(len, signatures)))

@@ -63,9 +63,9 @@ def test_a_region_of_many_clusters_is_joined_exactly_by_recursion():
     rng = random.Random(0)
     sets = {key: set(rng.sample(range(key % 40 * 30, key % 40 * 30 + 54), 50)) for key in range(400)}
     rows = [
-        {"doc_id": key, "copies": 1, "shingles": list(shingles), "is_left": is_left}
+        {"doc_id": key, "copies": 1, "shingles": list(shingles), "is_left": left, "regions": [] if left else [0]}
         for key, shingles in sets.items()
-        for is_left in (True, False)
+        for left in (True, False)
     ]
     joined = join_tile(pa.Table.from_pylist(rows), 90).group_by(["doc_id", "root"]).aggregate([("n_links", "sum")])
     assert {row["doc_id"]: (row["root"], row["n_links_sum"]) for row in joined.to_pylist()} == linked_groups(sets, 90)
