@@ -12,7 +12,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.llm.documents import WORD, documents, store
+from scanledger.functions.codegen import computed_once
+from scanledger.llm.documents import WORD, documents, hash_side, store
 from scanledger.llm.jaccard_join import jaccard_join
 from scanledger.llm.line_chunks import remove_repeated_chunks
 from scanledger.llm.packing import assign_sequences, pad_sequences
@@ -78,11 +79,12 @@ def prepare(spark: SparkSession, data_dir: str, output: str) -> None:
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return documents(docs.select(*COLUMNS)).join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return documents(docs.select(*COLUMNS)).join(hash_side(chosen.select("doc_id")), "doc_id", "left_semi")
 
 
 def _rewritten(docs: DataFrame) -> DataFrame:
-    return docs.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    docs = docs.select(computed_once(F.struct(*COLUMNS)))
+    return docs.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 if __name__ == "__main__":
