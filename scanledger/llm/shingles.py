@@ -60,8 +60,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def screen(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """Each document's `n_shingles` and, unless it can have no partner, its `shingles`, their `digest` and `circles`.
 
-    `nominee` is the document that names most of its signatures. `centrality` is higher the commoner even
-    its rarest signatures are, that is, the more typical it is of its circles.
+    Sets with the same `nominee` elect one pivot. `centrality` is higher the commoner even a set's rarest
+    signatures are, that is, the more typical it is of its circles.
     """
 
     def sight(block: pa.RecordBatch) -> Sightings:
@@ -79,11 +79,10 @@ def screen(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataF
             wanted, shared = differing + 1 - np.count_nonzero(places < 0), places[places >= 0]
             if wanted > 0:
                 rarest = shared[np.lexsort([own[places >= 0], recurring.counts[shared]])[:wanted]]
-                owners, votes = np.unique_counts(recurring.owners[shared])
                 rows[row] |= {
                     "digest": hashlib.sha256(sets[row]).digest(),
                     "circles": sorted({*rows[row].get("circles", []), *recurring.owners[rarest].tolist()}),
-                    "nominee": owners[votes == votes.max()].min(),
+                    "nominee": _nominee(recurring, shared, most_votes=recurring.counts[rarest[-1]]),
                     "centrality": recurring.counts[rarest].sum() // (differing + 1),
                     "shingles": sets[row].view(np.int64),
                 }
@@ -92,6 +91,15 @@ def screen(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataF
     return with_recurring(Blocks(docs, block_bytes), sight, judge, from_arrow_schema(_SCREENED).toDDL())
 
 
+def _nominee(recurring: Recurring, shared: np.ndarray, most_votes: int) -> int:
+    """A signature has a vote for each set that has it, up to the size of this set's largest circle.
+
+    The members of a large circle thus agree on few pivots, even where each has a closer partner of its own.
+    """
+    owners, numbers = np.unique_inverse(recurring.owners[shared])
+    return owners[np.bincount(numbers, np.minimum(recurring.counts[shared], most_votes)).argmax()]
+
+
 def _partitions(sets: list[np.ndarray], percent: int) -> list[_Partition]:
     """Sizes are classed by their number of binary digits, and a pair is cut as the class of its smaller set is."""
 

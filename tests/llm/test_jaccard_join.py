@@ -6,6 +6,7 @@ import pytest
 
 from scanledger.llm.jaccard_join import jaccard_join
 from scanledger.llm.region_join import join_tile
+from scanledger.llm.shingles import screen
 from tests.llm.corpora import by_id, edited, frame, lower_words, messy_frame, prose, repetitive_corpus
 
 
@@ -59,6 +60,15 @@ def test_the_threshold_itself_links_and_empty_texts_do_not(spark):
     assert joined == {1: (1, 1), 2: (1, 1), 3: (3, 0), 4: (4, 0), 5: (5, 0), 6: (6, 0), 7: (7, 0)}
 
 
+def test_pages_of_one_template_elect_few_pivots_although_each_has_a_copy(spark):
+    rng = random.Random(0)
+    template = prose(rng, 228)
+    texts = [f"{template} {prose(rng, 24)}" for _ in range(200)] * 2 + [prose(rng, 250) for _ in range(100)]
+    rows = sorted(screen(frame(spark, dict(enumerate(texts))), 3, 90, 1 << 20).collect())
+    assert len({row.nominee for row in rows[:400] if len(row.circles) > 1}) in range(1, 5)
+    assert all(row.shingles is None for row in rows[400:])
+
+
 def test_a_region_of_many_clusters_is_joined_exactly_by_recursion():
     rng = random.Random(0)
     sets = {key: set(rng.sample(range(key % 40 * 30, key % 40 * 30 + 54), 50)) for key in range(400)}
