@@ -87,13 +87,17 @@ class Entry(NamedTuple):
     modified_at: int | None = None
 
 
+def is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
+
+
 class Tree:
     """A folder on a mounted, Hadoop or cloud file system, given by its full URI."""
 
     def __init__(self, uri: str):
         scheme, _, rest = uri.partition(":")
         self._last_folder: str | None = None
-        self._is_mounted = scheme == "file"
+        self._is_mounted = is_mounted(uri)
         if self._is_mounted:
             self._files, self._base = fs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
@@ -159,6 +163,17 @@ class Tree:
                 self._files.delete_file(partial)
             raise
 
+    def open_draft(self, path: str, new: bool = False) -> BinaryIO:
+        """A file of a mounted folder into which several tasks write, each at its own offsets."""
+        self.make_folder(posixpath.dirname(path))
+        return open(self._full(path).encode(), "wb" if new else "r+b")
+
+    def publish_draft(self, draft: str, path: str) -> None:
+        """Give a finished draft its name. A retried task finds that done."""
+        if self.has_file(draft) or not self.has_file(path):
+            self.make_folder(posixpath.dirname(path))
+            self._files.move(self._full(draft), self._full(path))
+
     def _mounted_entries(self, folder: str) -> Iterator[Entry]:
         with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._full(folder).encode()) as entries:
             for entry in entries:

@@ -77,7 +77,9 @@ def test_superseded_zips_are_not_opened(run_archive, tmp_path, monkeypatch):
     assert opened == [("A__seriesCount1.zip",)]
 
 
-def test_an_archive_joined_from_segments_equals_its_files_in_order(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_an_archive_joined_from_segments_equals_its_files_in_order(spark, tmp_path, monkeypatch, in_place):
+    monkeypatch.setattr(zips, "is_mounted", lambda uri: in_place)
     segments, join_segments = [], zips._join_segments
 
     def note_segments(parts, *folders):

@@ -86,6 +86,7 @@ def test_file_jobs_give_the_same_result_when_every_task_runs_twice(spark, hostil
 
         return file_tasks.map_records(table, dying, schema)
 
+    monkeypatch.setattr(zips, "SEGMENT_FILES", 2)
     for module in (listing, trees, zips):
         monkeypatch.setattr(module, "map_records", map_and_die_once)
     assert_same_table(query(spark, hostile_export).toArrow(), run_sql(hostile_export, statement(query.__name__)))
