@@ -10,6 +10,7 @@ An owner with more text than a shard holds is split over several. The windows th
 kind in such a part are dealt once more, each by its own content, so no repeat is lost.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from scanledger.llm.blocks import Blocks, Recurring, Sightings, with_recurring
 from scanledger.llm.documents import share_count, share_of, store
 from scanledger.llm.spill import Spill
 from scanledger.scratch import keep, scratch_scope
+from scanledger.session import task_count
 
 _STRETCH = 1 << 13
 _EXCERPT_WINDOWS = 1 << 11
@@ -130,20 +132,27 @@ def repeated_spans(docs: DataFrame, windows: Windows, block_bytes: int, shard_by
     spark = docs.sparkSession
     size = F.sum(F.octet_length("data"))
 
-    def judged(excerpts: DataFrame, *keys: Column | str) -> DataFrame:
-        total = excerpts.agg(size).first()[0]
-        if not total:
+    def sharding(excerpts: DataFrame) -> tuple[int, int]:
+        """The number and size of the shards. They are smaller where that gives more tasks something to do."""
+        total = excerpts.agg(size).first()[0] or 0
+        each = min(shard_bytes, max(total // task_count(spark), shard_bytes // 16) + 1)
+        return math.ceil(total / each), each
+
+    def judged(excerpts: DataFrame, shards: int, *keys: Column | str) -> DataFrame:
+        if not shards:
             return excerpts.select("doc_id", "start", "end", "data").limit(0)
-        dealt = excerpts.withColumn("shard", share_of(share_count(spark, total, shard_bytes), *keys))
+        dealt = excerpts.withColumn("shard", share_of(shards, *keys)).repartitionById(shards, "shard")
         return store(_judge_shards(dealt, windows))
 
     with scratch_scope(spark):
         blocks = Blocks(docs, block_bytes)
         excerpts = store(with_recurring(blocks, windows.sight, windows.excerpt, f"{_SPANS}, owner long"))
-        split = store(excerpts.groupBy("owner").agg(F.ceil(size / shard_bytes).alias("parts")).where("parts > 1"))
+        shards, each = sharding(excerpts)
+        split = store(excerpts.groupBy("owner").agg(F.ceil(size / each).alias("parts")).where("parts > 1"))
         excerpts = excerpts.join(split, "owner", "left").withColumn("is_split", F.col("parts").isNotNull())
-        first = judged(excerpts, "owner", share_of(F.col("parts"), "doc_id", "start"))
-        second = judged(first.where("data IS NOT NULL").withColumn("is_split", F.lit(False)), "data")
+        first = judged(excerpts, shards, "owner", share_of(F.col("parts"), "doc_id", "start"))
+        undecided = first.where("data IS NOT NULL").withColumn("is_split", F.lit(False))
+        second = judged(undecided, sharding(undecided)[0], "data")
         return keep(_merged(first.where("data IS NULL").union(second)))
 
 
@@ -159,7 +168,7 @@ def _judge_shards(excerpts: DataFrame, windows: Windows) -> DataFrame:
     """Of equal excerpts in a shard only the earliest needs judging: all windows of the others repeat it."""
     place = ["doc_id", "start"] if windows.within_document else ["doc_id"]
     is_copy = F.rank().over(Window.partitionBy("shard", "data").orderBy(*place)) > 1
-    ranked = excerpts.repartition("shard").withColumn("data", F.when(~is_copy, F.col("data")))
+    ranked = excerpts.withColumn("data", F.when(~is_copy, F.col("data")))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies = windows.spill.spool(np.int64)

@@ -17,7 +17,7 @@ class Spill:
     their task, and nothing outside that task ever depends on them.
     """
 
-    array_bytes: int = 32 << 20
+    array_bytes: int = 4 << 20
     chunk: int = 1 << 15
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:

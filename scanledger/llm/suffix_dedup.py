@@ -26,7 +26,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 50,
     block_bytes: int = BLOCK_BYTES,
-    shard_bytes: int = 6 << 20,
+    shard_bytes: int = 4 << 20,
     spill: Spill = Spill(),
 ) -> DataFrame:
     """The documents without each byte that lies in a string of `min_bytes` that one with a smaller id holds.
@@ -40,7 +40,8 @@ def remove_repeated_bytes(
     """
     docs = documents(docs)
     judge = partial(_repeated_starts, width=min_bytes, spill=spill)
-    windows = Windows(min_bytes, (min_bytes + 1) // 2, False, _bytes, judge, spill)
+    # Shorter seeds mean fewer anchors, but in a large corpus too many of them would recur by chance.
+    windows = Windows(min_bytes, 2 * min_bytes // 3, False, _bytes, judge, spill)
 
     @F.arrow_udf("binary")
     def kept_bytes(data: pa.Array, spans: pa.Array) -> pa.Array:
