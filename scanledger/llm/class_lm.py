@@ -3,7 +3,7 @@
 Every word has its exact count from all training texts. That vocabulary stays a table and is never
 collected or broadcast. Classes come from exchange clustering, which moves *units*: a frequent word is a
 unit by itself, and the other words, too rare to be placed on their own evidence, move together with those
-that have the same ending. The driver sees only tables of units by classes, whose size is fixed.
+that have the same ending. Only tables of units by classes are collected, and their size is fixed.
 """
 
 from collections.abc import Iterator

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scanledger.llm import arrays
 from scanledger.llm.blocks import Blocks, Recurring, Sightings, with_recurring
-from scanledger.llm.documents import share_count, share_of, store
+from scanledger.llm.documents import share_of, store
 from scanledger.llm.spill import Spill
 from scanledger.scratch import keep, scratch_scope
 from scanledger.session import task_count
@@ -156,11 +156,13 @@ def repeated_spans(docs: DataFrame, windows: Windows, block_bytes: int, shard_by
         return keep(_merged(first.where("data IS NULL").union(second)))
 
 
-def spans_or_none(fact: Column) -> Column:
+def spans_of(fact: Column) -> Column:
+    """The spans in a document's row of `repeated_spans`, and none if it has no such row."""
     return F.coalesce(fact.spans, F.array())
 
 
 def covered(spans: Column) -> Column:
+    """The number of units in these spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
@@ -190,7 +192,8 @@ def _judge_shards(excerpts: DataFrame, windows: Windows) -> DataFrame:
 
 def _gather(batches: Iterator[pa.RecordBatch], spill: Spill) -> Shard:
     spools = Shard(*map(spill.spool, [np.uint8, np.int64, np.int64, np.int64, bool]))
-    spools.bounds.append([size := 0])
+    size = 0
+    spools.bounds.append([size])
     for batch in batches:
         data, bounds = arrays.from_binary(batch["data"])
         for spool, part in zip(spools, [data, bounds[1:] + size, batch["doc_id"], batch["start"], batch["is_split"]]):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scanledger.llm import arrays
 from scanledger.llm.blocks import BLOCK_BYTES
 from scanledger.llm.documents import WORD, documents, with_facts
-from scanledger.llm.excerpts import Shard, Units, Windows, covered, repeated_spans, spans_or_none
+from scanledger.llm.excerpts import Shard, Units, Windows, covered, repeated_spans, spans_of
 
 
 def remove_repeated_phrases(
@@ -46,7 +46,7 @@ def remove_repeated_phrases(
         return pa.array(map(_without_words, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     def results(fact: Column) -> dict[str, Column]:
-        spans, changed = spans_or_none(fact), F.when(fact.isNotNull(), F.col("text")).otherwise("")
+        spans, changed = spans_of(fact), F.when(fact.isNotNull(), F.col("text")).otherwise("")
         text = F.when(fact.isNull(), F.col("text")).otherwise(kept_text(changed, spans))
         return {"text": text, "n_removed": covered(spans), "spans": spans}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scanledger.llm import arrays
 from scanledger.llm.blocks import BLOCK_BYTES
 from scanledger.llm.documents import documents, with_facts
-from scanledger.llm.excerpts import Shard, Units, Windows, covered, repeated_spans, spans_or_none
+from scanledger.llm.excerpts import Shard, Units, Windows, covered, repeated_spans, spans_of
 from scanledger.llm.induced_sort import sort_suffixes
 from scanledger.llm.spill import Spill
 
@@ -53,7 +53,7 @@ def remove_repeated_bytes(
         return pa.array(decoded, pa.string())
 
     def results(fact: Column) -> dict[str, Column]:
-        data, spans = F.col("text").cast("binary"), spans_or_none(fact)
+        data, spans = F.col("text").cast("binary"), spans_of(fact)
         changed = F.when(fact.isNotNull(), data).otherwise(F.lit(b""))
         return {
             "text": F.when(fact.isNull(), F.col("text")).otherwise(kept_text(changed, spans)),
