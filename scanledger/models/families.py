@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.numbers import finite
-from scanledger.scratch import checkpoint
+from scanledger.scratch import checkpoint, keep
 
 FAMILIES = 8
 SETTINGS = ["slice_thickness", "kvp", "numberofimages"]
@@ -73,7 +73,7 @@ def _training_set(points: DataFrame, distinct: int, total: int) -> DataFrame:
     pieces = F.ceil(F.col("weight") * (size / total))
     cut = points.withColumns({"piece": F.explode(F.sequence(F.lit(1), pieces)), "weight": F.col("weight") / pieces})
     partitions, layout = (size + distinct) // PIECES_PER_PARTITION + 1, [*SETTINGS, "piece"]
-    return checkpoint(cut.repartition(partitions, *layout).sortWithinPartitions(*layout))
+    return keep(cut.repartition(partitions, *layout).sortWithinPartitions(*layout))
 
 
 def _best_model(training: DataFrame, families: int) -> KMeansModel:

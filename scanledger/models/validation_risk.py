@@ -10,7 +10,7 @@ from scanledger.functions.text import blank_to_null, is_blank
 from scanledger.models.features import PLACES, split_examples
 from scanledger.operators.progress import is_downloaded
 from scanledger.schemas import COMPLETE, DROPPED, FAILED, FINISHED, REFUSED
-from scanledger.scratch import checkpoint
+from scanledger.scratch import keep
 
 
 def predict_validation_failure(series: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _predict(training: DataFrame, unknown: DataFrame, signs: list[str]) -> DataF
 
     # The signs are yes or no, so any number of series counts down to at most 128 weighted rows.
     profiles = training.groupBy(F.col("failed").cast("double").alias("label"), *signs).count()
-    profiles = checkpoint(profiles.repartition(1).sortWithinPartitions(*profiles.columns))
+    profiles = keep(profiles.repartition(1).sortWithinPartitions(*profiles.columns))
     assembler = VectorAssembler(inputCols=signs, outputCol="features")
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4)
     scored = regression.fit(assembler.transform(profiles)).transform(assembler.transform(unknown))

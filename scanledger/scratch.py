@@ -57,12 +57,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows."""
+    """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows, outside a scope."""
     return materialize(rows) if _SCOPE.get() else keep(rows)
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but the rows outlive any `scratch_scope`."""
+    """Like `checkpoint`, but the rows outlive any `scratch_scope` and always keep their partitions."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
