@@ -58,7 +58,7 @@ def hash_side(narrow: DataFrame) -> DataFrame:
 def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Set `columns(fact)` on each document, where `fact` is its row of `facts` as a struct, or null."""
     name = "fact" + "_" * max(map(len, docs.columns))
-    packed = facts.select("doc_id", F.struct("*").alias(name))
+    packed = hash_side(facts.select("doc_id", F.struct("*").alias(name)))
     return docs.join(packed, "doc_id", "left").withColumns(columns(F.col(name))).drop(name)
 
 

@@ -8,7 +8,7 @@ texts at different places is cut the same way in both.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.documents import documents, store, with_facts
+from scanledger.llm.documents import documents, hash_side, store, with_facts
 from scanledger.scratch import keep, scratch_scope
 
 # A line with a word and the blank lines below it; for the first one, also those above it.
@@ -66,7 +66,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
     with scratch_scope(docs.sparkSession):
         # Both joins read stored sides, which lets adaptive execution split a chunk that is everywhere.
-        nominated = store(chunks.join(store(recurring), "hash", "left_semi"))
+        nominated = store(chunks.join(hash_side(store(recurring)), "hash", "left_semi"))
         firsts = store(nominated.groupBy("hash", "chunk").agg(F.min(place).alias("first")))
         repeats = nominated.join(firsts, ["hash", "chunk"]).where(place > F.col("first"))
         numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
