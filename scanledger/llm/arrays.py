@@ -160,5 +160,6 @@ def rows_at(bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """These ranges of an array of bytes. They may overlap."""
-    view = memoryview(data)
-    return pa.array((view[start:end] for start, end in zip(starts.tolist(), ends.tolist())), pa.binary())
+    # PyArrow never releases a memory view that it is given, and with it all of `data`.
+    whole = data.tobytes()
+    return pa.array((whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())), pa.binary())

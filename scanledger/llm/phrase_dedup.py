@@ -28,14 +28,14 @@ def remove_repeated_phrases(
     min_words: int = 20,
     block_bytes: int = BLOCK_BYTES,
     shard_bytes: int = 1 << 20,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 1 << 18,
 ) -> DataFrame:
     """The documents without each word that lies in a run of `min_words` words that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Runs are judged on the
     input and may overlap; the white space between words does not count. What remains of `text` keeps its
     layout. Adds `n_removed` and the maximal removed `spans`, both in words. Other odd rows are treated as
-    the package describes. One automaton holds about `automaton_bytes` of passages.
+    the package describes. One automaton holds about `automaton_bytes` of passages, in 80 times that memory.
     """
     docs = documents(docs)
     judge = partial(_repeated_starts, width=min_words, automaton_bytes=automaton_bytes)
@@ -72,8 +72,8 @@ def _repeated_starts(shard: Shard, width: int, automaton_bytes: int) -> np.ndarr
     passages = units.cut(firsts, firsts + windows + width - 1)
 
     # Read as Latin-1, each byte is one character. The line break keeps a match from joining two excerpts.
-    text = b" " + b"\n ".join(excerpts.to_pylist())
-    matches = chain.from_iterable(found.iter(text.decode("latin-1")) for found in _automata(passages, automaton_bytes))
+    text = " " + b"\n ".join(excerpts.to_pylist()).decode("latin-1")
+    matches = chain.from_iterable(automaton.iter(text) for automaton in _automata(passages, automaton_bytes))
     ends, found = np.fromiter(matches, np.dtype((np.int64, 2))).T
     word_ends = np.flatnonzero(shard.data == ord(" ")) + 2 * arrays.row_numbers(units.bounds) + 1
     starts = word_ends.searchsorted(ends) - (windows[found] + width - 2)
