@@ -3,8 +3,13 @@
 Documents are dealt into blocks of a few megabytes. A block reduces its keys, such as words or fingerprints,
 to the distinct ones and sends them in lists to buckets by hash. Each bucket answers each block in one row.
 A key that is in every document therefore reaches its bucket once per block, not once per document.
+
+Among very many blocks these lists would shrink to single keys, and even once per block would be too often.
+Blocks then form *teams* and buckets *lanes*, each about as many as the square root of the number of blocks.
+One *relay* per team and lane merges its blocks' keys, asks as if it were a block, and hands the answers back.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,12 +17,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanledger.llm import arrays
 from scanledger.llm.documents import share_count, share_of, text_bytes
 
 BLOCK_BYTES = 4 << 20
 
+# Beyond so many blocks a list holds only a handful of keys, and its row costs more than a second hop would.
+DIRECT_BLOCKS = 1 << 14
+
+KeysOf = Callable[[pa.RecordBatch], tuple[pa.Table, np.ndarray]]
+
+
+class Inquiry(NamedTuple):
+    """What blocks ask of buckets.
+
+    - `keys_of` gives a block's table of keys and the bucket of each; `lists` is that table's schema as lists.
+    - `answer` turns rows of `bucket`, `block` and these lists into rows that `reply` has made.
+    - `merge` reduces the keys of several blocks to what a single one would have asked, with their `bucket`.
+    - `spread` takes those keys and the answers to their merged form, and gives the answers of each `block`.
+    """
+
+    keys_of: KeysOf
+    lists: str
+    answer: Callable[[DataFrame], DataFrame]
+    merge: Callable[[pa.Table], pa.Table]
+    spread: Callable[[pa.Table, pa.Table], pa.Table]
+
 
 class Blocks:
     """Documents in blocks. Passes that belong to one job share one shuffle of the texts."""
@@ -26,24 +53,48 @@ class Blocks:
         self.count = share_count(docs.sparkSession, text_bytes(docs), block_bytes)
         self.rows = docs.select(share_of(self.count, "doc_id").alias("block"), "doc_id", "text").repartition("block")
 
-    def ask(self, keys_of: Callable[[pa.RecordBatch], tuple[pa.Table, np.ndarray]], lists: str) -> DataFrame:
-        """Rows of `bucket`, `block` and the columns `lists`, from a table of keys and the bucket of each."""
+    def consult(self, inquiry: Inquiry, work: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """`work` applied to each block and the unpacked answers to its keys. Relays change no answer."""
+        if self.count <= DIRECT_BLOCKS:
+            answers = inquiry.answer(self._ask(inquiry.keys_of, inquiry.lists, "bucket")).drop("bucket")
+        else:
+            answers = self._relayed(inquiry)
 
+        def finish_block(block: pa.Table, answered: pa.Table) -> pa.Table:
+            return work(_as_batch(block), unpack(answered))
+
+        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema)
+
+    def _ask(self, keys_of: KeysOf, lists: str, target: str) -> DataFrame:
         def ask_block(block: pa.Table) -> pa.Table:
-            packed = pack(*keys_of(_as_batch(block)), "bucket")
-            return packed.append_column("block", pa.repeat(block["block"][0], len(packed)))
+            return _signed(pack(*keys_of(_as_batch(block)), target), "block", block["block"][0])
 
-        return self.rows.groupBy("block").applyInArrow(ask_block, f"bucket int, {lists}, block int")
+        return self.rows.groupBy("block").applyInArrow(ask_block, f"{target} int, {lists}, block int")
 
-    def finish(
-        self, answers: DataFrame, work: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """`work` applied to each block and the unpacked `answers` for it."""
+    def _relayed(self, inquiry: Inquiry) -> DataFrame:
+        keys_of, lists, answer, merge, spread = inquiry
+        side = math.isqrt(self.count)
 
-        def finish_block(block: pa.Table, answered: pa.Table) -> pa.Table:
-            return work(_as_batch(block), unpack(answered))
+        def keys_by_lane(block: pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
+            keys, buckets = keys_of(block)
+            return keys.append_column("bucket", pa.array(buckets, pa.int32())), buckets % side
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema)
+        def forward(asked: pa.Table) -> pa.Table:
+            return _signed(_pack_by(merge(unpack(asked.sort_by("block"))), "bucket"), "block", asked["team"][0])
+
+        def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            return _pack_by(spread(unpack(asked.sort_by("block")), unpack(answered)), "block")
+
+        lanes = self._ask(keys_by_lane, f"{lists}, bucket array<int>", "lane")
+        relays = lanes.withColumn("team", F.col("block") % side).repartition("team", "lane").groupBy("team", "lane")
+        answers = answer(relays.applyInArrow(forward, f"bucket int, {lists}, block int"))
+        returned = answers.withColumn("lane", F.col("bucket") % side).withColumnRenamed("block", "team")
+        return relays.cogroup(returned.groupBy("team", "lane")).applyInArrow(hand_back, answers.drop("bucket").schema)
+
+
+def reply(answers: pa.Table, asked: pa.Table) -> pa.Table:
+    """A bucket's `answers` to the rows that `asked`: one row per `block`, with lists and then the `bucket`."""
+    return _signed(_pack_by(answers, "block"), "bucket", pc.min(asked["bucket"]))
 
 
 def pack(table: pa.Table, targets: np.ndarray, name: str) -> pa.Table:
@@ -63,6 +114,14 @@ def unpack(packed: pa.Table) -> pa.Table:
     return pa.table(columns, packed.column_names)
 
 
+def _pack_by(table: pa.Table, name: str) -> pa.Table:
+    return pack(table.drop_columns(name), table[name].to_numpy(), name)
+
+
+def _signed(rows: pa.Table, name: str, sender: pa.Scalar) -> pa.Table:
+    return rows.append_column(name, pa.repeat(sender, len(rows)))
+
+
 def _as_batch(block: pa.Table) -> pa.RecordBatch:
     """In the order of the ids, so that every pass sees the same block."""
     return block.sort_by("doc_id").combine_chunks().to_batches()[0]
@@ -115,17 +174,42 @@ def with_recurring(
         return pa.table({"key": distinct.astype(np.int32), "owner": owners, "count": counts}), distinct >> 32
 
     def settle(bucket: pa.Table) -> pa.Table:
-        reports = unpack(bucket.drop_columns("bucket"))
-        keys = reports["key"].to_numpy().view(np.uint32) + np.int64(bucket["bucket"][0].as_py() << 32)
-        _, numbers = arrays.numbered(keys)
-        counts = np.bincount(numbers, reports["count"].to_numpy()).astype(np.int64)[numbers]
-        owners = arrays.least_by(numbers, reports["owner"].to_numpy())[numbers]
-        answers = pa.table({"key": keys, "owner": owners, "count": counts}).filter(counts > 1)
-        return pack(answers, reports["block"].to_numpy()[counts > 1], "block")
+        reports = unpack(bucket)
+        keys = _reported_keys(reports)
+        _, numbers, owners, counts = _totals(keys, reports)
+        answers = pa.table({"key": keys, "owner": owners[numbers], "count": counts[numbers], "block": reports["block"]})
+        return reply(answers.filter(counts[numbers] > 1), bucket)
+
+    def answer(reports: DataFrame) -> DataFrame:
+        lists = "key array<long>, owner array<long>, count array<long>"
+        return reports.groupBy("bucket").applyInArrow(settle, f"block int, {lists}, bucket int")
 
     def finish(block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         return work(block, Recurring(*(answers[name].to_numpy() for name in ("key", "owner", "count")), buckets))
 
-    reports = blocks.ask(report, "key array<int>, owner array<long>, count array<int>").groupBy("bucket")
-    answers = reports.applyInArrow(settle, "block int, key array<long>, owner array<long>, count array<long>")
-    return blocks.finish(answers, finish, schema)
+    inquiry = Inquiry(report, "key array<int>, owner array<long>, count array<int>", answer, _merged, _spread)
+    return blocks.consult(inquiry, finish, schema)
+
+
+def _reported_keys(reports: pa.Table) -> np.ndarray:
+    return reports["bucket"].to_numpy().astype(np.int64) << 32 | reports["key"].to_numpy().view(np.uint32)
+
+
+def _totals(keys: np.ndarray, reports: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the place of each report among them, and their owners and counts."""
+    distinct, numbers = arrays.numbered(keys)
+    counts = np.bincount(numbers, reports["count"].to_numpy()).astype(np.int64)
+    return distinct, numbers, arrays.least_by(numbers, reports["owner"].to_numpy()), counts
+
+
+def _merged(reports: pa.Table) -> pa.Table:
+    """Counts only rank the fingerprints that recur, so one team's may level off where 32 bits end."""
+    distinct, _, owners, counts = _totals(_reported_keys(reports), reports)
+    counts = np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
+    return pa.table({"key": distinct.astype(np.int32), "owner": owners, "count": counts, "bucket": distinct >> 32})
+
+
+def _spread(reports: pa.Table, answers: pa.Table) -> pa.Table:
+    places = arrays.look_up(_reported_keys(reports), answers["key"].to_numpy())
+    found = answers.select(["key", "owner", "count"]).take(places[places >= 0])
+    return found.append_column("block", reports["block"].filter(places >= 0))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm import arrays
-from scanledger.llm.blocks import BLOCK_BYTES, Blocks, pack, unpack
+from scanledger.llm.blocks import BLOCK_BYTES, Blocks, Inquiry, pack, reply, unpack
 from scanledger.llm.documents import share_count, store, text_bytes, texts
 from scanledger.scratch import scratch_scope
 
@@ -25,6 +25,7 @@ END = "\n"
 
 _BATCH_BYTES = 8 << 20
 _WORD_COUNTS = "bucket int, word array<string>, count array<long>"
+_KNOWN_COUNTS = "block int, slot array<int>, count array<long>, bucket int"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -111,11 +112,10 @@ def score(docs: DataFrame, model: ClassModel, block_bytes: int = BLOCK_BYTES) ->
         asked = pa.table({"word": words, "slot": np.arange(len(words), dtype=np.int32)})
         return asked, _bucket_of(words, buckets) * copies + block["block"][0].as_py() % copies
 
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        asked, known = unpack(asked), unpack(known)
-        counts = known["count"].take(pc.index_in(asked["word"], known["word"]))
-        found = asked.select(["block", "slot"]).append_column("count", counts).drop_null()
-        return pack(found.drop_columns("block"), found["block"].to_numpy(), "block")
+    def answer(asked: DataFrame) -> DataFrame:
+        first_copy = F.col("bucket") * copies
+        known = model.vocabulary.withColumn("bucket", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+        return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_known_counts, _KNOWN_COUNTS)
 
     def finish(block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         words, tokens, bounds = _tokenize(block["text"])
@@ -129,13 +129,32 @@ def score(docs: DataFrame, model: ClassModel, block_bytes: int = BLOCK_BYTES) ->
         sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in terms.items()}
         return pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(bounds), **sums})
 
-    first_copy = F.col("bucket") * copies
-    known = model.vocabulary.withColumn("bucket", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
-    asked = blocks.ask(ask, "word array<string>, slot array<int>").groupBy("bucket").cogroup(known.groupBy("bucket"))
-    scores = blocks.finish(asked.applyInArrow(answer, "block int, slot array<int>, count array<long>"), finish, _SCORES)
+    inquiry = Inquiry(ask, "word array<string>, slot array<int>", answer, _merged_words, _spread_counts)
+    scores = blocks.consult(inquiry, finish, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _known_counts(bucket: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    asked, known = unpack(bucket), unpack(vocabulary)
+    counts = known["count"].take(pc.index_in(asked["word"], known["word"]))
+    return reply(asked.select(["block", "slot"]).append_column("count", counts).drop_null(), bucket)
+
+
+def _first_mentions(asked: pa.Table) -> np.ndarray:
+    """For each row, the first row that asks for its word. That serves as the word's slot when blocks ask together."""
+    return pc.index_in(asked["word"], asked["word"]).to_numpy()
+
+
+def _merged_words(asked: pa.Table) -> pa.Table:
+    slots = np.unique(_first_mentions(asked))
+    return asked.select(["bucket", "word"]).take(slots).append_column("slot", [slots])
+
+
+def _spread_counts(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    counts = answers["count"].take(pc.index_in(_first_mentions(asked), answers["slot"]))
+    return asked.select(["block", "slot"]).append_column("count", counts).drop_null()
+
+
 def _tokenize(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, and all texts as a ragged array of numbers into them."""
     words, bounds = arrays.split_words(pc.ascii_lower(batch))
