@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scanledger.llm.documents import WORD, documents, store
 from scanledger.llm.robust import chi_square_quantile, fit_mcd, with_distance
+from scanledger.operators.keyed import restrict_to, skew_join
 from scanledger.scratch import keep, scratch_scope
 
 SYMBOLS = "#*$%&|<>"
@@ -89,19 +90,28 @@ def judge_quality(
     """
     too_short = F.col("n_words") < max(min_words, 1)
     failed = too_short | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    size = len(_FEATURES)
+    limit = chi_square_quantile(1 - false_alarms, len(_FEATURES))
     with scratch_scope(docs.sparkSession):
         statistics = store(text_statistics(docs).withColumn("base_failed", failed))
-        circles = [F.to_json(F.struct("lang", "source")), F.to_json(F.array("lang")), F.lit("corpus")]
-        points = statistics.where("NOT base_failed").select(
-            "doc_id",
-            F.array(*map(F.expr, _FEATURES)).alias("x"),
-            F.posexplode(F.array(*circles)).alias("breadth", "group"),
-        )
-        estimates = store(fit_mcd(points, list(_FEATURES.values()), support).where(F.col("size") >= min_peers))
-        measured = with_distance(points.join(estimates, "group"), size)
-        distances = measured.groupBy("doc_id").agg(F.min_by("distance", "breadth").alias("distance"))
-        is_outlier = F.coalesce(F.col("distance") > chi_square_quantile(1 - false_alarms, size), F.lit(False))
+        distances = peer_distances(statistics.where("NOT base_failed"), support, min_peers)
+        is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
         kept = (~F.col("base_failed") & ~is_outlier).alias("kept")
         judged = statistics.join(distances, "doc_id", "left")
         return keep(judged.select("doc_id", *BASE_COUNTS, "base_failed", kept, "distance"))
+
+
+def peer_distances(statistics: DataFrame, support: float, min_peers: int) -> DataFrame:
+    """`doc_id` and `distance` of each text, within the narrowest of its circles that has `min_peers` texts.
+
+    Only the circles that judge some text are fitted, so a long tail of tiny sources costs no estimates.
+    """
+    circles = [F.to_json(F.struct("lang", "source")), F.to_json(F.array("lang")), F.lit("corpus")]
+    points = statistics.select(
+        "doc_id", F.array(*map(F.expr, _FEATURES)).alias("x"), F.posexplode(F.array(*circles)).alias("breadth", "group")
+    )
+    large = store(points.groupBy("group").count().where(F.col("count") >= min_peers))
+    narrowest = F.min_by(F.struct("group", "x"), "breadth").alias("point")
+    judged = store(restrict_to(points, large, "group").groupBy("doc_id").agg(narrowest).select("doc_id", "point.*"))
+    peers = store(restrict_to(points.select("group", "x"), store(judged.select("group").distinct()), "group"))
+    estimates = store(fit_mcd(peers, list(_FEATURES.values()), support))
+    return with_distance(skew_join(judged, estimates, "group", "inner"), len(_FEATURES)).select("doc_id", "distance")

@@ -6,6 +6,7 @@ concentration steps of Rousseeuw and Van Driessen: keep the points nearest to th
 
 One step is one pass. Points are summed into thin shells of equal distance before the shuffle, so a group
 of any size shrinks to a few hundred rows, and the innermost shells are then taken up to the wanted share.
+Where the estimates are too many to be broadcast, the join that hands them out splits the large groups.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.llm.documents import store
+from scanledger.operators.keyed import skew_join
 
 _SHELLS_PER_LOG = 64
 
@@ -68,7 +70,8 @@ def with_distance(rows: DataFrame, size: int) -> DataFrame:
 def _concentrate(points: DataFrame, estimates: DataFrame, floors: list[float], support: float) -> DataFrame:
     size = len(floors)
     shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
-    shells = with_distance(points.join(estimates, "group"), size).groupBy("group", "start", shell).agg(*_moments(size))
+    measured = with_distance(skew_join(points, estimates, "group", "inner"), size)
+    shells = measured.groupBy("group", "start", shell).agg(*_moments(size))
     whole = Window.partitionBy("group", "start")
     nearer = F.sum("size").over(whole.orderBy("shell")) - F.col("size")
     # The shell in which the share is reached counts in part, so that ties favour none of their points.

@@ -3,6 +3,8 @@ from collections import Counter
 
 import numpy as np
 
+from scanledger.llm import quality, robust
+from scanledger.llm.documents import store
 from scanledger.llm.quality import BASE_COUNTS, judge_quality, text_statistics
 from scanledger.llm.robust import fit_mcd, with_distance
 from tests.llm.corpora import by_id, frame, messy_frame, prose, repetitive_corpus, words_of
@@ -61,3 +63,39 @@ def test_outliers_are_judged_among_their_own_peers(spark):
     verdicts = by_id(judge_quality(frame(spark, texts | junk | failing, groups)), "base_failed", "kept")
     expected = dict.fromkeys(texts, (False, True)) | dict.fromkeys(junk, (False, False))
     assert verdicts == expected | dict.fromkeys(failing, (True, False))
+
+
+def test_a_hot_group_is_split_when_the_estimates_are_too_many_to_broadcast(spark, configured, monkeypatch):
+    configured(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    plans = []
+
+    def store_and_note_plan(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(robust, "store", store_and_note_plan)
+    columns = "string(if(id % 4 > 0, -1, id % 400)) AS `group`", "array(sin(id), cos(3 * id)) AS x"
+    fit_mcd(spark.range(40_000, numPartitions=8).selectExpr(*columns), [0.01, 0.01], max_steps=1)
+    assert "skew=true" in plans[-1]
+
+
+def test_only_the_circles_that_judge_a_text_are_fitted(spark, monkeypatch):
+    rng, fitted = random.Random(0), {}
+
+    def fit_and_count(points, *settings):
+        fitted.update(points.groupBy("group").count().collect())
+        return fit_mcd(points, *settings, max_steps=1)
+
+    monkeypatch.setattr(quality, "fit_mcd", fit_and_count)
+    texts = {doc_id: prose(rng, 80) for doc_id in range(70)}
+    verdicts = judge_quality(frame(spark, texts, {doc_id: ("xx", f"site {doc_id}") for doc_id in range(30)}))
+    assert fitted == {'{"lang":"xx","source":"web"}': 40, '["xx"]': 70}
+    assert None not in by_id(verdicts, "distance").values()
