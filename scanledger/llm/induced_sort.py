@@ -17,6 +17,9 @@ import numpy as np
 from scanledger.llm import arrays
 from scanledger.llm.spill import Spill
 
+# Runs of one symbol are queued in one step once they would otherwise take about so many.
+_LONG_RUN = 4
+
 
 def sort_suffixes(text: np.ndarray, alphabet: int, depth: int, spill: Spill) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of `text` in order, and how many symbols, up to `depth`, each shares with the one before."""
@@ -39,6 +42,8 @@ class _Queue:
     def __init__(self, sizes: np.ndarray, level: "_Level"):
         self.tails = level.spill.zeros(len(sizes) + 1, level.index_type)
         np.cumsum(sizes, dtype=level.index_type, out=self.tails[1:])
+        self.ends = level.spill.zeros(len(sizes), level.index_type)
+        self.ends[:] = self.tails[1:]
         self.suffixes = level.spill.zeros(int(self.tails[-1]), level.index_type)
         self.suffixes.fill(-1)
         self.common = level.spill.zeros(len(self.suffixes) + 1, level.common_type)
@@ -138,6 +143,26 @@ class _Level:
                 self._mend_seams(queue, head, suffixes)
                 common = minima.induced(queue.common[head : head + len(suffixes) + 1], head, priorities, inducers)
             queue.push(priorities, suffixes[inducers] - 1, common)
+            if head + len(suffixes) < len(queue.suffixes):
+                self._unroll_runs(queue, head + len(suffixes))
+
+    def _unroll_runs(self, queue: _Queue, head: int) -> None:
+        """Write ahead what the suffixes at `head` will push to their own priority, so that it pops in one batch.
+
+        In a run of one symbol each suffix induces the next one to be popped. Periodic text has such runs at
+        some level, and would cost a batch per symbol. The runs simply take turns until each is used up.
+        """
+        priority = self.priorities.item(queue.suffixes.item(head))
+        tail = queue.tails.item(priority)
+        unfilled, waiting = queue.ends.item(priority) - tail, queue.suffixes[head:tail]
+        if min(unfilled, self.spill.chunk) < _LONG_RUN * (len(waiting) + 1):
+            return
+        turns = waiting - np.arange(1, min(unfilled, self.spill.chunk // len(waiting)) + 1)[:, None]
+        in_run = (turns >= 0) & (self.priorities.take(turns, mode="clip") == priority)
+        suffixes = turns[np.logical_and.accumulate(in_run)]
+        before, slots = np.append(waiting[-1], suffixes[:-1]), slice(tail, tail + len(suffixes))
+        shorter_run = np.minimum(self.repeats[before], self.repeats[suffixes])
+        queue.suffixes[slots], queue.common[slots] = suffixes, self._extend(before, suffixes, shorter_run, self.depth)
 
     def _mend_seams(self, queue: _Queue, head: int, suffixes: np.ndarray) -> None:
         """The first suffix of a priority shares with the one before it at most the run of their first symbol."""

@@ -1,12 +1,14 @@
 import os
 import random
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scanledger.llm import induced_sort
 from scanledger.llm.induced_sort import sort_suffixes
 from scanledger.llm.spill import Spill
 from scanledger.llm.suffix_dedup import remove_repeated_bytes
@@ -14,6 +16,7 @@ from tests.llm.corpora import by_id, frame, messy_frame, prose, repetitive_corpu
 
 _FEW_SYMBOLS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=80).map(bytes)
 _PERIODIC = st.builds(lambda unit, times, tail: unit[:5] * times + tail, _FEW_SYMBOLS, st.integers(1, 30), _FEW_SYMBOLS)
+_SEVERAL_RUNS = st.lists(_PERIODIC, min_size=2, max_size=4).map(lambda parts: b"".join(parts + parts[:2]))
 
 
 def brute_force(texts, width):
@@ -34,9 +37,9 @@ def outcome(cleaned):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    _FEW_SYMBOLS | _PERIODIC | st.binary(min_size=1),
+    _FEW_SYMBOLS | _PERIODIC | _SEVERAL_RUNS | st.binary(min_size=1),
     st.sampled_from([1, 4, 300]),
-    st.sampled_from([Spill(), Spill(array_bytes=16, chunk=5), Spill(chunk=1)]),
+    st.sampled_from([Spill(), Spill(array_bytes=16, chunk=5), Spill(chunk=1), Spill(chunk=17)]),
 )
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(text, depth, spill):
     suffixes, common = sort_suffixes(np.frombuffer(text, np.uint8), 256, depth, spill)
@@ -45,6 +48,16 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(text, depth, spill):
     assert common.tolist() == [min(depth, len(os.path.commonprefix(pair))) for pair in zip([b"", *expected], expected)]
 
 
+@pytest.mark.parametrize("unit", [b"a", b"go ", b"again and "])
+def test_periodic_text_is_induced_in_few_batches(monkeypatch, unit):
+    pops, batches = induced_sort._Queue.pops, []
+    monkeypatch.setattr(induced_sort._Queue, "pops", lambda queue: (batches.append(1) or pop for pop in pops(queue)))
+    text = unit * 900 + b"z" + unit * 700 + b"!" + unit * 700
+    suffixes, _ = sort_suffixes(np.frombuffer(text, np.uint8), 256, 50, Spill())
+    assert len(suffixes) == len(text) and all(text[a:] < text[b:] for a, b in pairwise(suffixes))
+    assert len(batches) < 100
+
+
 def test_a_shard_is_sorted_in_less_memory_than_its_own_text():
     text = np.frombuffer(prose(random.Random(0), 60_000).encode(), np.uint8)
     tracemalloc.start()
