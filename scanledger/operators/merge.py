@@ -25,14 +25,17 @@ def upsert_studies(studies: DataFrame, batch: DataFrame, now: datetime) -> DataF
     return upsert(studies, batch, "studyinstanceuid", now, insert_only=["studyid"])
 
 
-def upsert_series(series: DataFrame, batch: DataFrame, now: datetime) -> DataFrame:
-    """Upsert by series UID. A known series keeps its id and its download and validation state."""
+def upsert_series(series: DataFrame, batch: DataFrame, now: datetime, all_series: DataFrame | None = None) -> DataFrame:
+    """Upsert by series UID. A known series keeps its id and its download and validation state.
+
+    Where `series` is only the part of the table that the batch names, new ids go on from those of `all_series`.
+    """
     return upsert(
         series,
         batch.drop("series_id", "download_status", "validation"),
         "seriesinstanceuid",
         now,
-        complete_new=lambda new_rows: assign_series_ids(series, new_rows),
+        complete_new=lambda new_rows: assign_series_ids(series if all_series is None else all_series, new_rows),
     )
 
 

@@ -26,6 +26,8 @@ class CatalogSyncStream(StreamJob):
     A study or series whose parent is not catalogued yet is held and tried again with every batch. The
     `seq` last applied to each record is kept, so that an older response that comes late changes nothing.
     Studies from before the stream keep their `studyid`; the others take that of their newest response.
+
+    A batch merges only the catalog rows that it names, and leaves alone the levels that it has no response for.
     """
 
     def __init__(self, catalog: Catalog, cohort: Cohort, folder: str, clock: Clock = datetime.now):
@@ -33,9 +35,11 @@ class CatalogSyncStream(StreamJob):
         self.catalog = catalog
         self.cohort = cohort
         self.clock = clock
-        self.applied = self.table("applied", struct(level=TEXT, record_key=TEXT, last_seq=LONG), RECORD)
+        applied = struct(level=TEXT, record_key=TEXT, last_seq=LONG)
+        earlier = struct(studyinstanceuid=TEXT, earlier_id=TEXT)
+        self.applied = self.table("applied", applied, ["record_key", "level"], indexed=True)
         self.held = self.table("held", struct(RESPONSES, record_key=TEXT))
-        self.earlier_studies = self.table("earlier_studies", struct(studyinstanceuid=TEXT, earlier_id=TEXT))
+        self.earlier_studies = self.table("earlier_studies", earlier, ["studyinstanceuid"], indexed=True)
 
     def prepare(self) -> None:
         if not self.earlier_studies.is_written():
@@ -54,12 +58,13 @@ class CatalogSyncStream(StreamJob):
         return records.require_keys(matches, "record_key").filter(usable)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        newest_per_parent = latest_per_key(stack(self.held.read(), batch), [*RECORD, "query_key"])
-        responses, now = materialize(_newer_than(newest_per_parent, self.applied.read())), self.clock()
+        newest = materialize(latest_per_key(stack(self.held.read(), batch), [*RECORD, "query_key"]))
+        responses, now = materialize(_newer_than(newest, self.applied.read_like(newest))), self.clock()
+        present = responses.agg(F.collect_set("level")).first()[0]
         levels = {PATIENT: self._amend_patients, STUDY: self._amend_studies, SERIES: self._amend_series}
-        written = [_applied_at(level, amend(responses, now)) for level, amend in levels.items()]
-        applied = self.applied.amend(stack(*written))
-        self.held.replace(_newer_than(responses.filter(F.col("level") != PATIENT), applied))
+        written = [_applied_at(level, amend(responses, now)) for level, amend in levels.items() if level in present]
+        waiting = _newer_than(responses, self.applied.amend(stack(*written))) if written else responses
+        self.held.replace(waiting.filter(F.col("level") != PATIENT))
 
     def result(self) -> DataFrame:
         """Every record of the catalog, with the `seq` last applied to it."""
@@ -67,34 +72,41 @@ class CatalogSyncStream(StreamJob):
 
     def _amend_patients(self, responses: DataFrame, now: datetime) -> DataFrame:
         batch = cohort_filter(records.patient_records(responses), self.cohort)
-        return _amend(self.catalog.patients, merge.upsert_patients(self.catalog.patients.read(), batch, now))
+        patients = self.catalog.patients
+        return _amend(patients, merge.upsert_patients(patients.read_like(batch), batch, now))
 
     def _amend_studies(self, responses: DataFrame, now: datetime) -> DataFrame:
-        studies, earlier = self.catalog.studies, self.earlier_studies.read()
+        sent = records.study_records(responses)
+        known = materialize(self.catalog.studies.read_like(sent))
         batch = (
-            records.studies_of_known_patients(records.study_records(responses), self.catalog.patients.read())
-            .join(earlier, "studyinstanceuid", "left")
+            records.studies_of_known_patients(sent, self.catalog.patients.read_like(sent))
+            .join(self.earlier_studies.read_like(sent), "studyinstanceuid", "left")
             .withColumn("studyid", F.coalesce("earlier_id", "studyid"))
         )
-        written = _amend(studies, merge.upsert(studies.read(), batch, "studyinstanceuid", now))
-        self._pass_on_study_ids(written.join(earlier, "studyinstanceuid", "left_anti"), now)
-        return written
+        merged = materialize(merge.upsert(known, batch, "studyinstanceuid", now))
+        updated = merged.filter(F.col("action") == merge.UPDATED)
+        # The series go first: once the study is written, a repeated batch could not tell that its id has changed.
+        self._pass_on_study_ids(updated.join(known, ["studyinstanceuid", "studyid"], "left_anti"), now)
+        return _amend(self.catalog.studies, merged)
 
-    def _pass_on_study_ids(self, studies: DataFrame, now: datetime) -> None:
+    def _pass_on_study_ids(self, renumbered: DataFrame, now: datetime) -> None:
         """Correct the series that took a study's id before a newer response changed it."""
-        streamed = self.applied.read().filter(F.col("level") == SERIES)
-        stale = (
+        if renumbered.isEmpty():
+            return
+        of_studies = materialize(
             self.catalog.series.read()
-            .join(studies.select("studyinstanceuid", F.col("studyid").alias("new_id")), "studyinstanceuid")
+            .join(renumbered.select("studyinstanceuid", F.col("studyid").alias("new_id")), "studyinstanceuid")
             .filter(F.col("studyid") != F.col("new_id"))
-            .join(streamed, F.col("seriesinstanceuid") == F.col("record_key"), "left_semi")
+            .withColumns({"level": F.lit(SERIES), "record_key": F.col("seriesinstanceuid")})
         )
+        stale = of_studies.join(self.applied.read_like(of_studies), RECORD, "left_semi").drop(*RECORD)
         if not stale.isEmpty():
             self.catalog.series.amend(stale.withColumns({"studyid": F.col("new_id"), "date_modified": timestamp(now)}))
 
     def _amend_series(self, responses: DataFrame, now: datetime) -> DataFrame:
-        batch = records.attach_study_id(records.series_records(responses), self.catalog.studies.read())
-        return _amend(self.catalog.series, merge.upsert_series(self.catalog.series.read(), batch, now))
+        series, sent = self.catalog.series, records.series_records(responses)
+        batch = records.attach_study_id(sent, self.catalog.studies.read_like(sent))
+        return _amend(series, merge.upsert_series(series.read_like(sent), batch, now, all_series=series.read()))
 
 
 def _amend(table: Table, merged: DataFrame) -> DataFrame:

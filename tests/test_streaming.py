@@ -107,6 +107,31 @@ def test_series_follow_when_a_newer_response_renumbers_a_new_study(catalog, land
     assert rows(job.held.read()) == []
 
 
+def test_series_follow_a_renumbered_study_when_the_batch_stops_halfway(catalog, landing, state):
+    job, responses = CatalogSyncStream(catalog, Cohort(), state), landing("responses")
+    child = b.response(2, "SERIES", "new", SeriesInstanceUID="s4")
+    job.drain(responses.deliver(b.response(1, "STUDY", "P", StudyInstanceUID="new", StudyID="1"), child))
+    source = responses.deliver(b.response(3, "STUDY", "P", StudyInstanceUID="new", StudyID="2"))
+
+    def stop(applied):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(job.applied, "amend", stop)
+        job.drain(source)
+    job.drain(source)
+    assert rows(catalog.series.read(), "seriesinstanceuid", "studyid")[-1] == ("s4", "2")
+
+
+def test_a_new_series_touches_no_other_table_and_is_numbered_above_all_others(spark, tmp_path, landing, state):
+    seed = {"patients": [b.patient("P")], "studies": [b.study("st", "P")], "series": [b.series(10**6, "st")]}
+    catalog = b.seeded_catalog(spark, tmp_path, **seed)
+    source = landing("responses").deliver(b.response(1, "SERIES", "st", SeriesInstanceUID="new"))
+    CatalogSyncStream(catalog, Cohort(), state).drain(source)
+    assert rows(catalog.series.read().filter("series_id > 1000000"), "seriesinstanceuid") == [("new",)]
+    assert not catalog.patients.is_written() and not catalog.studies.is_written()
+
+
 def test_the_stream_ends_with_the_same_tables_as_one_batch_sync(spark, hostile_export, state):
     in_batch, in_stream = Export(spark, hostile_export), Export(spark, hostile_export)
     sync_catalog(in_batch.catalog(), in_batch["responses"], in_batch.cohort(), in_batch.output("dump"), NOW)
