@@ -1,13 +1,16 @@
 """A Brown class-based bigram model: P(word | previous) = P(class | previous class) * P(word | class).
 
 Every word has its exact count from all training texts. That vocabulary stays a table and is never
-collected or broadcast. Classes come from exchange clustering, which moves *units*: a frequent word is a
-unit by itself, and the other words, too rare to be placed on their own evidence, move together with those
-that have the same ending. Only tables of units by classes are collected, and their size is fixed.
+collected or broadcast. Classes come from exchange clustering, which moves *units*: every word that reaches
+a least count is a unit by itself, and the other words, too rare to be placed on their own evidence, move
+together with those that have the same ending. The units' neighbour counts stay in buckets, where they are
+moved. What all tasks share is the table of counts by class, and one class number per unit.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,41 +18,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm import arrays
+from scanledger.llm import arrays, tallies
 from scanledger.llm.blocks import BLOCK_BYTES, Blocks, Inquiry, pack, reply, unpack
-from scanledger.llm.documents import share_count, store, text_bytes, texts
+from scanledger.llm.documents import store, text_bytes, texts
 from scanledger.scratch import scratch_scope
 
 # Ends every text, and is the context of its first word. No word can equal it. It is unit 0, alone in class 0.
 END = "\n"
 
 _BATCH_BYTES = 8 << 20
+
+# Buckets decide which units move side by side, so their number must not depend on the cluster.
+_LEAST_BUCKETS = 8
+
+# A unit with this share of an average class's tokens is heavy: its move changes what is best for the others.
+_HEAVY_SHARE = 0.02
+
 _WORD_COUNTS = "bucket int, word array<string>, count array<long>"
-_KNOWN_COUNTS = "block int, slot array<int>, count array<long>, bucket int"
+_KNOWN_WORDS = "block int, slot array<int>, count array<long>, unit array<int>, bucket int"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
-class Units:
-    """The `frequent` words, END first, and after them `endings` groups of all other words."""
+class Vocabulary:
+    """`table` has lists of `word`, `count` and own `unit` (or -1) for each of `buckets` hash buckets."""
 
-    frequent: pa.Array
+    table: DataFrame
+    buckets: int
     endings: int
 
-    def __len__(self) -> int:
-        return len(self.frequent) + self.endings
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        endings = arrays.string_hashes(pc.utf8_slice_codeunits(words, -2)) % np.uint64(self.endings)
-        own = arrays.look_up(words, self.frequent)
-        return np.where(own >= 0, own, len(self.frequent) + endings.astype(np.int32))
-
 
 @dataclass(frozen=True)
 class Classes:
     """The class of each unit, log10 of the transition probabilities, and each class's tokens and distinct words."""
 
-    units: Units
     of_unit: np.ndarray
     transitions: np.ndarray
     tokens: np.ndarray
@@ -58,10 +60,7 @@ class Classes:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has lists of words and counts for each of `buckets` hash buckets."""
-
-    vocabulary: DataFrame
-    buckets: int
+    vocabulary: Vocabulary
     classes: Classes
 
     @property
@@ -69,31 +68,41 @@ class ClassModel:
         return int(self.classes.tokens.sum())
 
 
+class _Tokenized(NamedTuple):
+    """A block's texts as a ragged array of numbers into `counts` and `units`, which describe its distinct words."""
+
+    doc_ids: pa.Array
+    tokens: np.ndarray
+    bounds: np.ndarray
+    counts: np.ndarray
+    units: np.ndarray
+
+
 def fit(
     docs: DataFrame,
     classes: int = 48,
-    frequent_words: int = 4096,
     min_count: int = 20,
     endings: int = 1024,
     max_passes: int = 6,
 ) -> ClassModel:
-    """Learn from all of `docs`. The `frequent_words` commonest words with `min_count` are clustered singly."""
+    """Learn from all of `docs`. Every word that occurs `min_count` times is placed by its own neighbours."""
     docs = texts(docs)
-    buckets = share_count(docs.sparkSession, text_bytes(docs), _BATCH_BYTES)
-    vocabulary = store(_count_words(docs, buckets))
-    words = vocabulary.select(F.inline(F.arrays_zip("word", "count")))
-    common = words.where((F.col("count") >= min_count) & (F.col("word") != END))
-    top = common.orderBy(F.desc("count"), "word").limit(frequent_words).collect()
-    units = Units(pa.array([END, *(row.word for row in top)]), endings)
+    buckets = max(math.ceil(text_bytes(docs) / _BATCH_BYTES), _LEAST_BUCKETS)
+    vocabulary = Vocabulary(store(_count_words(docs, buckets, min_count, endings)), buckets, endings)
+    words = vocabulary.table.select(F.inline(F.arrays_zip("unit", "count")))
+    last_unit, total = words.agg(F.max("unit"), F.sum("count")).fillna(0).first()
+    units = max(last_unit, endings) + 1
+    # At most four words per bucket can be this common.
+    hot = words.where(F.col("count") * 4 * buckets > total).toArrow()["unit"].to_numpy()
     with scratch_scope(docs.sparkSession):
-        of_unit, pairs = _cluster(store(_neighbours(docs, units)), len(units), classes, max_passes)
+        neighbours = store(_neighbours(docs, vocabulary, units, np.union1d(hot, np.arange(endings + 1))))
+        of_unit, pairs = _cluster(neighbours, units, buckets, classes, total, max_passes)
 
     tokens = pairs.sum(axis=0)
     # Each class lends its successors one imagined transition per class, spread as the classes are overall.
     smoothed = pairs + classes * (tokens + 1) / (tokens + 1).sum()
     transitions = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
-    distinct = _words_per_class(vocabulary, units, of_unit, classes)
-    return ClassModel(vocabulary, buckets, Classes(units, of_unit, transitions, tokens, distinct))
+    return ClassModel(vocabulary, Classes(of_unit, transitions, tokens, _words_per_class(vocabulary, of_unit, classes)))
 
 
 def score(docs: DataFrame, model: ClassModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -103,7 +112,32 @@ def score(docs: DataFrame, model: ClassModel, block_bytes: int = BLOCK_BYTES) ->
     is by an add-one unigram model. Within each class the emissions are add-one smoothed too, with one share for
     unknown words. Other odd rows are treated as the package describes.
     """
-    blocks, buckets, classes = Blocks(texts(docs), block_bytes), model.buckets, model.classes
+    classes = model.classes
+
+    def finish(block: _Tokenized) -> pa.Table:
+        doc_ids, tokens, bounds, counts, units = block
+        of_word = classes.of_unit[units]
+        base = np.log10((counts + 1) / (classes.tokens.sum() + classes.words.sum() + 1))
+        emission = np.log10((counts + 1) / (classes.tokens + classes.words + 1)[of_word])
+        transition = classes.transitions[np.roll(of_word[tokens], 1), of_word[tokens]]
+        terms = {"n_known": np.sign(counts)[tokens], "base_score": base[tokens], "score": emission[tokens] + transition}
+        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in terms.items()}
+        return pa.table({"doc_id": doc_ids, "n_tokens": np.diff(bounds), **sums})
+
+    scores = _consult(Blocks(texts(docs), block_bytes), model.vocabulary, finish, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def units_of(words: pa.Array, own: np.ndarray, endings: int) -> np.ndarray:
+    """Each word's `own` unit, or where that is -1, that of its ending. These are the units 1 to `endings`."""
+    units, rare = own.astype(np.int64), words.filter(own < 0)
+    units[own < 0] = np.where(pc.equal(rare, END), 0, 1 + _bucket_of(pc.utf8_slice_codeunits(rare, -2), endings))
+    return units
+
+
+def _consult(blocks: Blocks, vocabulary: Vocabulary, work: Callable[[_Tokenized], pa.Table], schema: str) -> DataFrame:
+    """`work` applied to each block, once the vocabulary has told it the counts and units of its words."""
+    buckets, endings = vocabulary.buckets, vocabulary.endings
     # A corpus much larger than the training texts asks several copies of each bucket.
     copies = max(1, blocks.count // (4 * buckets))
 
@@ -114,30 +148,27 @@ def score(docs: DataFrame, model: ClassModel, block_bytes: int = BLOCK_BYTES) ->
 
     def answer(asked: DataFrame) -> DataFrame:
         first_copy = F.col("bucket") * copies
-        known = model.vocabulary.withColumn("bucket", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
-        return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_known_counts, _KNOWN_COUNTS)
+        known = vocabulary.table.withColumn("bucket", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+        return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_known_words, _KNOWN_WORDS)
 
     def finish(block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         words, tokens, bounds = _tokenize(block["text"])
-        counts = np.zeros(len(words), np.int64)
-        counts[answers["slot"].to_numpy()] = answers["count"].to_numpy()
-        of_word = classes.of_unit[classes.units.of(words)]
-        base = np.log10((counts + 1) / (classes.tokens.sum() + classes.words.sum() + 1))
-        emission = np.log10((counts + 1) / (classes.tokens + classes.words + 1)[of_word])
-        transition = classes.transitions[np.roll(of_word[tokens], 1), of_word[tokens]]
-        terms = {"n_known": np.sign(counts)[tokens], "base_score": base[tokens], "score": emission[tokens] + transition}
-        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in terms.items()}
-        return pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(bounds), **sums})
+        counts, own, slots = np.zeros(len(words), np.int64), np.full(len(words), -1), answers["slot"].to_numpy()
+        counts[slots], own[slots] = answers["count"].to_numpy(), answers["unit"].to_numpy()
+        return work(_Tokenized(block["doc_id"], tokens, bounds, counts, units_of(words, own, endings)))
 
-    inquiry = Inquiry(ask, "word array<string>, slot array<int>", answer, _merged_words, _spread_counts)
-    scores = blocks.consult(inquiry, finish, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    inquiry = Inquiry(ask, "word array<string>, slot array<int>", answer, _merged_words, _spread_answers)
+    return blocks.consult(inquiry, finish, schema)
 
 
-def _known_counts(bucket: pa.Table, vocabulary: pa.Table) -> pa.Table:
+def _known_words(bucket: pa.Table, vocabulary: pa.Table) -> pa.Table:
     asked, known = unpack(bucket), unpack(vocabulary)
-    counts = known["count"].take(pc.index_in(asked["word"], known["word"]))
-    return reply(asked.select(["block", "slot"]).append_column("count", counts).drop_null(), bucket)
+    return reply(_answered(asked, known, pc.index_in(asked["word"], known["word"])), bucket)
+
+
+def _answered(asked: pa.Table, known: pa.Table, places: pa.Array) -> pa.Table:
+    facts = {name: known[name].take(places) for name in ("count", "unit")}
+    return pa.table({"block": asked["block"], "slot": asked["slot"], **facts}).drop_null()
 
 
 def _first_mentions(asked: pa.Table) -> np.ndarray:
@@ -150,9 +181,8 @@ def _merged_words(asked: pa.Table) -> pa.Table:
     return asked.select(["bucket", "word"]).take(slots).append_column("slot", [slots])
 
 
-def _spread_counts(asked: pa.Table, answers: pa.Table) -> pa.Table:
-    counts = answers["count"].take(pc.index_in(_first_mentions(asked), answers["slot"]))
-    return asked.select(["block", "slot"]).append_column("count", counts).drop_null()
+def _spread_answers(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answered(asked, answers, pc.index_in(_first_mentions(asked), answers["slot"]))
 
 
 def _tokenize(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -167,7 +197,7 @@ def _bucket_of(words: pa.Array, buckets: int) -> np.ndarray:
     return (arrays.string_hashes(words) % np.uint64(buckets)).astype(np.int64)
 
 
-def _count_words(docs: DataFrame, buckets: int) -> DataFrame:
+def _count_words(docs: DataFrame, buckets: int, min_count: int, endings: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, _BATCH_BYTES):
             words, tokens, _ = _tokenize(batch["text"])
@@ -176,90 +206,152 @@ def _count_words(docs: DataFrame, buckets: int) -> DataFrame:
 
     def total(bucket: pa.Table) -> pa.Table:
         sums = unpack(bucket).group_by(["bucket", "word"], use_threads=False).aggregate([("count", "sum")])
-        return pack(pa.table({"word": sums["word"], "count": sums["count_sum"]}), sums["bucket"].to_numpy(), "bucket")
+        is_placed = (sums["count_sum"].to_numpy() >= min_count) & pc.not_equal(sums["word"], END).to_numpy()
+        placed = sums.filter(is_placed).sort_by([("count_sum", "descending"), ("word", "ascending")])
+        sums = pa.concat_tables([placed, sums.filter(~is_placed)])
+        homes, ranks = sums["bucket"].to_numpy(), np.arange(len(sums))
+        own = np.where(ranks < len(placed), 1 + endings + ranks * buckets + homes, -1)
+        known = pa.table({"word": sums["word"], "count": sums["count_sum"], "unit": pa.array(own, pa.int32())})
+        return pack(known, homes, "bucket")
 
-    return docs.mapInArrow(count, _WORD_COUNTS).groupBy("bucket").applyInArrow(total, _WORD_COUNTS)
+    counted = docs.mapInArrow(count, _WORD_COUNTS)
+    return counted.groupBy("bucket").applyInArrow(total, f"{_WORD_COUNTS}, unit array<int>")
 
 
-def _neighbours(docs: DataFrame, units: Units) -> DataFrame:
-    """For each `unit` and `side` (0 after it, 1 before it), the units found there and how often."""
-    size = len(units)
+def _neighbours(docs: DataFrame, vocabulary: Vocabulary, units: int, hot: np.ndarray) -> DataFrame:
+    """Tallies by unit, side (0 after it, 1 before it) and the unit found there. `hot` units spread over all shares."""
+    shares = vocabulary.buckets
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, _BATCH_BYTES):
-            words, tokens, _ = _tokenize(batch["text"])
-            sequence = units.of(words).astype(np.int64)[tokens]
-            yield pa.record_batch(np.unique_counts(np.roll(sequence, 1) * size + sequence)._asdict())
+    def count(block: _Tokenized) -> pa.Table:
+        second = block.units[block.tokens]
+        first = np.roll(second, 1)
+        keys, counts = np.unique_counts(np.concatenate([2 * first * units + second, (2 * second + 1) * units + first]))
+        unit, other = keys // (2 * units), keys % units
+        return tallies.deal(keys, counts, (unit + np.isin(unit, hot) * other) % shares)
 
-    pairs = docs.mapInArrow(count, "values long, counts long").groupBy("values").agg(F.sum("counts").alias("n"))
-    first, second = f"int(values DIV {size})", f"int(values % {size})"
-    sides = pairs.selectExpr("n", f"stack(2, {first}, 0, {second}, {second}, 1, {first}) AS (unit, side, other)")
-    listed = sides.groupBy("unit", "side").agg(F.collect_list(F.struct("other", "n")).alias("found"))
-    return listed.select("unit", "side", "found.other", "found.n")
+    # Only the words with a unit of their own need an answer, and they lead their bucket's lists.
+    placed = F.size(F.array_remove("unit", -1))
+    table = vocabulary.table.withColumns({name: F.slice(name, 1, placed) for name in ("word", "count", "unit")})
+    return tallies.total(_consult(Blocks(docs), replace(vocabulary, table=table), count, tallies.SCHEMA))
 
 
-def _contexts(neighbours: DataFrame, of_unit: np.ndarray, classes: int) -> np.ndarray:
-    """Counts by unit, side and the class found on that side."""
+def _contexts(neighbours: DataFrame, of_unit: np.ndarray, buckets: int, classes: int) -> DataFrame:
+    """Tallies by unit, side and the class found on that side. All those of a unit are in one bucket."""
 
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others, bounds = arrays.from_lists(batch["other"])
-            cells = arrays.row_numbers(bounds) * classes + of_unit[others]
-            counts = np.bincount(cells, arrays.from_lists(batch["n"])[0], len(batch) * classes)
-            lists = arrays.as_lists(counts, np.arange(len(batch) + 1) * classes)
-            yield batch.select(["unit", "side"]).append_column("n", lists)
+    def by_class(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        sides, others = np.divmod(keys, len(of_unit))
+        begins = arrays.changes(sides)
+        sums = np.bincount((begins.cumsum() - 1) * classes + of_unit[others], counts)
+        found = np.flatnonzero(sums)
+        sides = sides[begins][found // classes]
+        return tallies.deal(sides * classes + found % classes, sums[found], sides // 2 % buckets)
 
-    table = neighbours.mapInArrow(by_class, "unit int, side int, n array<double>").toArrow()
-    contexts = np.zeros((len(of_unit), 2, classes))
-    contexts[table["unit"].to_numpy(), table["side"].to_numpy()] = arrays.from_lists(table["n"])[0].reshape(-1, classes)
-    return contexts
+    return tallies.total(tallies.apply(neighbours, by_class, tallies.SCHEMA))
 
 
-def _cluster(neighbours: DataFrame, units: int, classes: int, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
+def _by_unit(keys: np.ndarray, counts: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units in these tallies of contexts, and for each a row of its counts by side and class."""
+    units, rows = np.unique_inverse(keys // (2 * classes))
+    contexts = np.zeros((len(units), 2 * classes))
+    contexts[rows, keys % (2 * classes)] = counts
+    return units, contexts
+
+
+def _cluster(
+    neighbours: DataFrame, units: int, buckets: int, classes: int, tokens: int, max_passes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit and the counts of class bigrams. Passes go on while the likelihood rises."""
-    of_unit, best, best_likelihood = np.append(0, 1 + np.arange(units - 1) % (classes - 1)), None, -np.inf
+    of_unit = np.append(0, 1 + np.arange(units - 1) % (classes - 1)).astype(np.min_scalar_type(classes))
+    best, best_likelihood = None, -np.inf
     for passes_left in range(max_passes, -1, -1):
-        contexts = _contexts(neighbours, of_unit, classes)
-        pairs = np.zeros((classes, classes))
-        np.add.at(pairs, of_unit, contexts[:, 0])
-        likelihood = _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=0)).sum()
-        if likelihood <= best_likelihood:
-            break
-        best, best_likelihood = (of_unit, pairs), likelihood
-        if passes_left:
-            of_unit = _exchange(contexts.reshape(units, -1), of_unit, classes)
+        with scratch_scope(neighbours.sparkSession):
+            contexts = store(_contexts(neighbours, of_unit, buckets, classes))
+            table, heavy = _class_table(contexts, of_unit, classes, _HEAVY_SHARE * tokens / classes)
+            pairs = table[:, :classes]
+            likelihood = _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=0)).sum()
+            if likelihood <= best_likelihood:
+                break
+            best, best_likelihood = (of_unit, pairs), likelihood
+            if passes_left:
+                of_unit = _move_all(contexts, of_unit, table, heavy)
     return best
 
 
-def _exchange(contexts: np.ndarray, of_unit: np.ndarray, classes: int) -> np.ndarray:
-    """Move each unit in turn to the class where the likelihood gains most.
+def _class_table(
+    contexts: DataFrame, of_unit: np.ndarray, classes: int, heavy_tokens: float
+) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The contexts summed by class, and the units that have `heavy_tokens`, with their own contexts."""
+    width = 2 * classes
 
-    As in the distributed exchange algorithm of Uszkoreit and Brants, neighbours keep their classes until
-    the pass is over.
+    def report(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        units, rows = np.unique_inverse(keys // width)
+        is_heavy = np.bincount(rows, counts)[rows] >= 2 * heavy_tokens
+        sums = np.bincount(of_unit[units].astype(np.int64)[rows] * width + keys % width, counts, classes * width)
+        # The classes travel as the units just below 0.
+        cells = np.append(np.arange(-len(sums), 0), keys[is_heavy])
+        return pa.table({"key": cells, "n": np.append(sums, counts[is_heavy])})
+
+    found = tallies.apply(contexts, report, "key long, n double").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    units, rows = _by_unit(found["key"].to_numpy(), found["n"].to_numpy(), classes)
+    return rows[:classes] if len(rows) else np.zeros((classes, width)), (units[classes:], rows[classes:])
+
+
+def _move_all(
+    contexts: DataFrame, of_unit: np.ndarray, table: np.ndarray, heavy: tuple[np.ndarray, np.ndarray]
+) -> np.ndarray:
+    """The classes after one pass over all units.
+
+    The heavy units move first and in turn, since side by side they would all rush into the same class.
+    Then each bucket moves its other units against its own copy of the table.
     """
-    of_unit, table = of_unit.copy(), np.zeros((classes, contexts.shape[1]))
-    np.add.at(table, of_unit, contexts)
-    for unit in np.flatnonzero(contexts[1:].any(axis=1)) + 1:
-        table[of_unit[unit]] -= contexts[unit]
-        gains = _fit_of_classes(table[1:] + contexts[unit]) - _fit_of_classes(table[1:])
-        of_unit[unit] = 1 + gains.argmax()
-        table[of_unit[unit]] += contexts[unit]
-    return of_unit
+    (heavy_units, heavy_contexts), moved = heavy, of_unit.copy()
+    moved[heavy_units], table = _exchange(heavy_contexts, of_unit[heavy_units], table)
+
+    def move(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        units, rows = _by_unit(keys, counts, len(table))
+        is_light = ~np.isin(units, heavy_units)
+        units = units[is_light]
+        chosen, _ = _exchange(rows[is_light], of_unit[units], table)
+        return pa.table({"unit": units, "class": chosen.astype(np.int32)}).filter(chosen != of_unit[units])
 
+    changes = tallies.apply(contexts, move, "unit long, class int").toArrow()
+    moved[changes["unit"].to_numpy()] = changes["class"].to_numpy()
+    return moved
 
-def _fit_of_classes(table: np.ndarray) -> np.ndarray:
-    return _x_log_x(table).sum(axis=1) - _x_log_x(table.sum(axis=1))
+
+def _exchange(contexts: np.ndarray, chosen: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move each unit in turn, commonest first, to the class where the likelihood gains most; also gives the new table.
+
+    As in the distributed exchange algorithm of Uszkoreit and Brants, neighbours keep their classes until
+    the pass is over.
+    """
+    chosen, columns, totals, weights = chosen.copy(), table.T.copy(), table.sum(axis=1), contexts.sum(axis=1)
+    order = np.argsort(-weights, kind="stable")
+    for row in order[chosen[order] > 0]:
+        seen, weight = contexts[row].nonzero()[0], weights[row]
+        columns[:, chosen[row]] -= contexts[row]
+        totals[chosen[row]] -= weight
+        without = columns[seen]
+        gains = (_x_log_x(without + contexts[row, seen, None]) - _x_log_x(without)).sum(axis=0)
+        gains -= _x_log_x(totals + weight) - _x_log_x(totals)
+        chosen[row] = 1 + gains[1:].argmax()
+        columns[:, chosen[row]] += contexts[row]
+        totals[chosen[row]] += weight
+    return chosen, columns.T
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _words_per_class(vocabulary: DataFrame, units: Units, of_unit: np.ndarray, classes: int) -> np.ndarray:
+def _words_per_class(vocabulary: Vocabulary, of_unit: np.ndarray, classes: int) -> np.ndarray:
+    endings = vocabulary.endings
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in (bucket.values for batch in batches for bucket in batch["word"]):
-            counts = np.bincount(of_unit[units.of(words)], minlength=classes)
+        for words, own in (bucket for batch in batches for bucket in zip(batch["word"], batch["unit"])):
+            counts = np.bincount(of_unit[units_of(words.values, own.values.to_numpy(), endings)], minlength=classes)
             yield pa.record_batch({"class": np.arange(classes), "n": counts})
 
-    sums = dict(vocabulary.select("word").mapInArrow(count, "class long, n long").groupBy("class").sum("n").collect())
+    counted = vocabulary.table.select("word", "unit").mapInArrow(count, "class long, n long")
+    sums = dict(counted.groupBy("class").sum("n").collect())
     return np.array([sums.get(number, 0) for number in range(classes)])

@@ -24,6 +24,12 @@ def base_scores(training, texts):
     return {key: (len(c), sum(map(bool, c)), sum(log10((n + 1) / total) for n in c)) for key, c in known.items()}
 
 
+def classes_of(model, words):
+    known = {word: unit for row in model.vocabulary.table.collect() for word, unit in zip(row.word, row.unit)}
+    own = np.array([known.get(word, -1) for word in words])
+    return model.classes.of_unit[class_lm.units_of(pa.array(words), own, model.vocabulary.endings)].tolist()
+
+
 def sentences(rng, count):
     return " ".join(rng.choice(kind) for _ in range(count) for kind in KINDS).capitalize()
 
@@ -40,11 +46,22 @@ def model(spark, training):
 
 
 def test_exchange_finds_the_kinds_of_words(model):
-    classes = [set(model.classes.of_unit[model.classes.units.of(pa.array(kind))]) for kind in KINDS]
+    classes = [set(classes_of(model, kind)) for kind in KINDS]
     assert len(set.union(*classes)) == sum(map(len, classes))
     assert np.allclose((10**model.classes.transitions).sum(axis=1), 1)
 
 
+def test_every_word_with_min_count_is_placed_by_its_own_neighbours(spark):
+    # Made-up words that share one ending and occur 20 times each, so only their neighbours tell the kinds apart.
+    kinds = {lead: [f"w{number}{lead}xx" for number in range(2500)] for lead in ("the", "to")}
+    phrases = [f"{lead} {word} after-{lead}" for lead, words in kinds.items() for word in words]
+    model = class_lm.fit(frame(spark, dict.fromkeys(range(20), " ".join(phrases))))
+
+    swapped = [f"{lead} {word} after-{lead}" for lead, words in zip(("to", "the"), kinds.values()) for word in words]
+    scores = by_id(class_lm.score(frame(spark, dict(enumerate(phrases + swapped))), model), "score")
+    assert sum(scores[number] > scores[number + len(phrases)] + 2 for number in range(len(phrases))) == len(phrases)
+
+
 def test_scores_equal_brute_force(spark, training, model):
     texts = dict(enumerate([*ODD_TEXTS, sentences(random.Random(1), 20_000), "the cat runs", "runs cat the"]))
     scores = class_lm.score(messy_frame(spark, texts), model, block_bytes=3000)
@@ -52,7 +69,7 @@ def test_scores_equal_brute_force(spark, training, model):
 
     stream = [token for text in training.values() for token in tokens_of(text)]
     words = sorted({*stream, *(token for text in texts.values() for token in tokens_of(text))})
-    of_word = dict(zip(words, model.classes.of_unit[model.classes.units.of(pa.array(words))]))
+    of_word = dict(zip(words, classes_of(model, words)))
     counts, classes = Counter(stream), [of_word[token] for token in stream]
     sizes, members, pairs = Counter(classes), Counter(map(of_word.get, counts)), Counter(zip([0, *classes], classes))
 
