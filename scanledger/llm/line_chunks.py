@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends where that hash is lower than
 at the lines around it. A boundary depends only on nearby lines, so a block that was pasted into two
-texts at different places is cut the same way in both.
+texts at different places is cut the same way in both. Where hashes tie, as in a run of one repeated line,
+the run is cut into the shortest chunks allowed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
     The hash rolls over `window` lines, and a boundary is lower than at `radius` lines on either side. So
     a chunk has 2 * radius + 1 lines on average, and more than `radius` unless the whole text is shorter.
+    In a run of tied hashes, every place that leaves the chunk more than `radius` lines is a boundary.
     """
     lines, hashes, rolled, cuts = map(F.col, ["lines", "hashes", "rolled", "cuts"])
 
@@ -32,22 +34,31 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
             last = (last * _BASE + F.coalesce(F.get(hashes, line - back), F.lit(0))) % _MODULUS
         return last
 
-    def is_cut(cut: Column) -> Column:
+    def mark(cut: Column) -> Column:
         is_inner = (cut > radius) & (cut < F.size(rolled) - radius)
+        own, is_lowest, is_in_run = F.get(rolled, cut - 1), F.lit(True), F.lit(False)
         for step in range(1, radius + 1):
-            is_inner &= F.get(rolled, cut - 1) < F.least(F.get(rolled, cut - 1 - step), F.get(rolled, cut - 1 + step))
-        return (cut == 0) | (cut == F.size(rolled)) | is_inner
+            is_lowest &= own <= F.least(F.get(rolled, cut - 1 - step), F.get(rolled, cut - 1 + step))
+        # Two tied hashes cover window + 1 equal lines; the places between and around those belong to the run.
+        for step in range(-1, window + 1):
+            is_in_run |= F.get(rolled, cut + step) == F.get(rolled, cut + step - 1)
+        return F.when(is_inner & (is_lowest | is_in_run), "x").otherwise("-")
+
+    def place(marked: Column, cut: Column) -> Column:
+        return F.when((cut == 0) | (cut == F.size(rolled)) | (marked == "x"), cut)
 
     def chunk(end: Column, number: Column) -> Column:
         first = cuts[number]
         text = F.array_join(F.slice(lines, first + 1, end - first), "\n")
         return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), text.alias("chunk"))
 
+    ends_in_run = F.get(rolled, F.size(rolled) - 1) == F.get(rolled, F.size(rolled) - 2)
+    marks = _spaced(F.array_join(F.transform(F.sequence(F.lit(0), F.size(rolled)), mark), ""), ends_in_run, radius)
     return (
         docs.select("doc_id", _lines().alias("lines"))
         .withColumn("hashes", F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_MODULUS))))
         .withColumn("rolled", F.transform(hashes, rolling_hash))
-        .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(rolled)), is_cut))
+        .withColumn("cuts", F.filter(F.transform(F.split(marks, ""), place), F.isnotnull))
         .select("doc_id", F.inline_outer(F.transform(F.slice(cuts, 2, F.size(cuts)), chunk)))
     )
 
@@ -78,6 +89,16 @@ def _lines() -> Column:
     return F.regexp_extract_all("text", F.lit(_LINE), 1)
 
 
+def _spaced(marks: Column, ends_in_run: Column, radius: int) -> Column:
+    """Of a string with an "x" for each possible boundary, clear those that ties have put too close together.
+
+    A run is counted from its start, unless it ends the text, where leftover lines have no next chunk to join.
+    """
+    alone = "x" + "-" * radius
+    backwards = F.regexp_replace(F.reverse(marks), rf"\G(\A-{{{radius + 1}}})?x{{{radius + 1}}}", f"$1{alone}")
+    return F.regexp_replace(F.when(ends_in_run, F.reverse(backwards)).otherwise(marks), "x" + "." * radius, alone)
+
+
 def _without_chunks(removed: Column) -> dict[str, Column]:
     gone = F.flatten(removed.chunks)
 

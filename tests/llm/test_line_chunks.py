@@ -41,3 +41,25 @@ def test_copies_are_emptied_but_single_lines_stay(spark):
     texts = {1: long, 2: long, 3: "alone", 4: "alone", 5: "\n\nalone\n \n", 6: "\n\nalone\n \n"}
     cleaned = by_id(remove_repeated_chunks(frame(spark, texts)), "text", "n_removed_lines")
     assert cleaned == {**{doc_id: (text, 0) for doc_id, text in texts.items()}, 2: ("", 7)}
+
+
+def test_a_run_of_one_line_loses_its_repeats(spark):
+    texts = {0: "\n".join(["again"] * 100)}
+    around = {count: (lines(f"above {count}", count % 5), lines(f"below {count}", count % 3)) for count in range(6, 66)}
+    texts |= {n: "\n".join([*above, *[f"again {n}"] * n, *below]) for n, (above, below) in around.items()}
+    cleaned = by_id(remove_repeated_chunks(frame(spark, texts)), "text", "n_removed_lines")
+    assert cleaned.pop(0) == ("again\nagain", 98)
+    for count, (text, removed) in cleaned.items():
+        above, below = around[count]
+        assert text.split("\n") == [*above, *[f"again {count}"] * (count - removed), *below]
+        assert 2 <= count - removed <= 5
+
+
+def test_ties_leave_neither_long_nor_too_short_chunks(spark):
+    rng = random.Random(0)
+    runs = {key: [line for _ in range(20) for line in rng.choice("abc") * rng.randint(1, 7)] for key in range(30)}
+    docs = frame(spark, {key: "\n".join(text) for key, text in (runs | {-1: "a" * 99, -2: "ab" * 99}).items()})
+    for radius in (1, 2):
+        chunks = line_chunks(docs, radius=radius).collect()
+        assert min(row.n_lines for row in chunks) > radius
+        assert max(row.n_lines for row in chunks if row.doc_id < 0) <= 3 * radius + 1
