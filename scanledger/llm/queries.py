@@ -44,7 +44,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier in the corpus."""
+    """Each document's text without the runs of lines that occur earlier in the corpus.
+
+    Only whole chunks go, so the edges of a shared block can stay, and most lines of blocks of two to five do.
+    """
     cleaned = line_chunks.remove_repeated_chunks(read_table(spark, data_dir))
     return cleaned.select("doc_id", "n_removed_chunks", "n_removed_lines", "text")
 
