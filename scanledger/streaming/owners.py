@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from scanledger.operators.keyed import shuffled
 from scanledger.operators.progress import download_progress
 from scanledger.operators.status import with_statuses
 from scanledger.schemas import TEXT, struct
@@ -39,16 +40,22 @@ class OwnerIndex:
         if marker.exists():
             return
         patients, studies, series = self.catalog.read()
-        links = self.studies_by_id.replace(studies.join(patients, "patient_id", "left_semi").select(*_STUDIES.names))
-        self.studies_by_patient.replace(links)
+        links = studies.join(shuffled(patients), "patient_id", "left_semi").select(*_STUDIES.names)
+        self.studies_by_patient.replace(self.studies_by_id.replace(links))
         self.series_by_study.replace(self.series_by_uid.replace(series.select(*_SERIES.names)))
         recount(patients, studies, series)
         marker.touch()
 
     def progress_of_owners(self, changed: DataFrame, statuses: Table) -> DataFrame:
         """The progress of the patients who own a `changed` series, with `statuses` in place of the catalog's."""
-        owners = materialize(self.studies_by_id.read_like(self.series_by_uid.read_like(changed)))
-        studies = self.studies_by_patient.read_like(owners)
+        touched = materialize(self.series_by_uid.read_like(changed).select("studyid"))
+        owners = materialize(self.studies_by_id.read_like(touched).select("patient_id"))
+        studies = materialize(self.studies_by_patient.read_like(owners))
         series = materialize(self.series_by_study.read_like(studies))
-        patients = owners.select("patient_id").distinct()
-        return download_progress(patients, studies, with_statuses(series, statuses.read_like(series)))
+        current = with_statuses(series, statuses.read_like(series, as_lookup=True))
+        return progress_by_shuffle(owners.distinct(), studies, current)
+
+
+def progress_by_shuffle(patients: DataFrame, studies: DataFrame, series: DataFrame) -> DataFrame:
+    """`download_progress` without broadcasts, which a stream would pay for again in every batch."""
+    return download_progress(shuffled(patients), studies, shuffled(series))

@@ -9,15 +9,15 @@ from pyspark.sql.types import DecimalType
 from scanledger.functions.names import DELIMITER
 from scanledger.functions.times import timestamp
 from scanledger.operators.archives import archives_due
-from scanledger.operators.keyed import skew_join
-from scanledger.operators.progress import complete_patients, download_progress
+from scanledger.operators.keyed import shuffled, skew_join
+from scanledger.operators.progress import complete_patients
 from scanledger.operators.status import NETWORK_TIMEOUT, latest_events, transfer_timeouts, with_statuses
 from scanledger.schemas import COMPLETE, DOUBLE, FLAG, LONG, STATUS_EVENTS, TEXT, TIME, struct
 from scanledger.scratch import materialize
 from scanledger.sources.catalog import Catalog
 from scanledger.sources.tables import save
 from scanledger.streaming.job import Clock, StreamJob
-from scanledger.streaming.owners import OwnerIndex
+from scanledger.streaming.owners import OwnerIndex, progress_by_shuffle
 
 PROGRESS = struct(patient_id=TEXT, total_series=LONG, series_downloaded=LONG, percentage_downloaded=DecimalType(5, 2))
 COMPLETIONS = struct(seriesinstanceuid=TEXT, status=TEXT)
@@ -83,7 +83,8 @@ class DownloadProgressStream(LatestEventStream):
         return self.progress.read()
 
     def _count_everyone(self, patients: DataFrame, studies: DataFrame, series: DataFrame) -> None:
-        save(download_progress(patients, studies, with_statuses(series, self.latest.read())), self.progress.path)
+        with_events = with_statuses(series, shuffled(self.latest.read()))
+        save(progress_by_shuffle(patients, studies, with_events), self.progress.path)
 
 
 class ArchivesDueStream(StreamJob):
@@ -113,17 +114,17 @@ class ArchivesDueStream(StreamJob):
 
     def _announce_everyone(self, patients: DataFrame, studies: DataFrame, series: DataFrame) -> None:
         """Announce those who are complete already, by the catalog alone or with the events so far."""
-        self._announce(download_progress(patients, studies, series), by_events=False)
+        self._announce(progress_by_shuffle(patients, studies, series), by_events=False)
         if self.completed.is_written():
-            with_events = with_statuses(series, self.completed.read())
-            self._announce(download_progress(patients, studies, with_events), by_events=True)
+            with_events = with_statuses(series, shuffled(self.completed.read()))
+            self._announce(progress_by_shuffle(patients, studies, with_events), by_events=True)
 
     def _announce(self, progress: DataFrame, by_events: bool) -> None:
         complete = materialize(complete_patients(progress))
         if complete.isEmpty():
             return
-        due = archives_due(complete, self.archives, self.delimiter).filter("due")
-        fresh = due.join(self.announcements.read_like(due), "archive_name", "left_anti")
+        due = archives_due(complete, shuffled(self.archives), self.delimiter).filter("due")
+        fresh = due.join(self.announcements.read_like(due, as_lookup=True), "archive_name", "left_anti")
         self.announcements.amend(fresh.withColumn("by_events", F.lit(by_events)).select(*ANNOUNCEMENTS.names))
 
 

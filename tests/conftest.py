@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scanledger.session import build_session
 from tests.hostile_export import write_hostile_export
@@ -43,6 +44,19 @@ def many_partitions(configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that a test writes."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        open_writer(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_export():
     if "TEST_DATA_DIR" not in os.environ:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from scanledger.operators.keyed import skew_join
 from scanledger.operators.progress import download_progress
 from scanledger.operators.validation import validation_targets
-from scanledger.queries import archiving, catalog, downloads, images, ingest, research, slices
+from scanledger.queries import archiving, catalog, downloads, images, ingest, research, slices, streams
 from scanledger.queries.sql import statement
 from scanledger.sources import file_tasks, listing, trees, zips
+from tests import builders as b
 from tests.builders import assert_same_table, rows, run_sql
 
 
@@ -66,6 +67,20 @@ def test_progress_counts_the_pairs_of_a_shared_study_id_without_forming_them(spa
     assert rows(download_progress(patients, studies, series)) == [(key, 5 * 10**11, 125 * 10**9, 25) for key in "01"]
 
 
+def test_large_batches_of_completions_broadcast_nothing(spark, tmp_path, written_plans):
+    ids = [str(number) for number in range(36_000)]
+    export = b.write_export(
+        tmp_path,
+        patients=[b.patient(key) for key in ids],
+        studies=[b.study(key, key) for key in ids],
+        series=[b.series(int(key), key) for key in ids],
+        status_events=[b.event(int(key), f"s{key}", "complete") for key in ids[1:]],
+    )
+    announced = streams.stream_archives_due(spark, export)
+    assert rows(announced) == [(key, 1, f"{key}__seriesCount1.zip", True) for key in sorted(ids[1:])]
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 @pytest.mark.parametrize("decided", [1, 100_000])
 @pytest.mark.parametrize("patient, study", [("string(id)", "'1'"), ("'P'", "string(id)")], ids=["id", "patient"])
 def test_verdicts_reach_their_series_without_pairing_all_with_all(spark, patient, study, decided):

@@ -86,6 +86,14 @@ def test_a_few_keys_cost_the_same_in_a_table_thirty_times_the_size(spark, tmp_pa
     assert table.read_like(spark.range(1000).toDF("key")).count() == 1000 and rows(table.read_like(pairs())) == []
 
 
+def test_keys_behind_a_long_run_of_one_key_are_found(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", SCHEMA, ["key"], indexed=True)
+    table.replace(spark.range(1000).selectExpr("id AS key", "string(id) AS value"))
+    for distinct in (3, 500):
+        wanted = spark.range(-20_000, distinct, numPartitions=1).selectExpr("greatest(id, 0) AS key")
+        assert rows(table.read_like(wanted), "key") == [(key,) for key in range(distinct)]
+
+
 def test_a_seed_is_read_but_never_written(spark, tmp_path, pairs):
     pairs((1, "a"), (2, "b")).write.parquet(f"{tmp_path}/seed")
     table = Table(spark, f"{tmp_path}/table", SCHEMA, ["key"], seed=f"{tmp_path}/seed")
