@@ -87,11 +87,12 @@ class AssemblyLine:
 
         An event is copied only once, so a series that has been put back on the queue stays there.
         """
-        series = self.catalog.series.read()
-        news = self._unrecorded_events().join(series, "seriesinstanceuid", "left_semi")
-        if not news.isEmpty():
-            self.catalog.series.amend(apply_statuses(series, news, self.clock()).filter("updated"))
-            self.recorded.amend(news)
+        with scratch_scope(self.spark):
+            series = self.catalog.series.read()
+            news = materialize(self._unrecorded_events().join(series, "seriesinstanceuid", "left_semi"))
+            if not news.isEmpty():
+                self.catalog.series.amend(apply_statuses(series, news, self.clock()).filter("updated"))
+                self.recorded.amend(news)
 
     def archive_pass(self) -> None:
         """Zip the complete patients.

@@ -77,6 +77,15 @@ def test_superseded_zips_are_not_opened(run_archive, tmp_path, monkeypatch):
     assert opened == [("A__seriesCount1.zip",)]
 
 
+def test_only_the_wanted_branches_of_an_index_are_merged_with_the_folder(spark, tmp_path):
+    paths = ("A/", "A/old.dcm", "A/both.dcm", "AB/other.dcm", "C/D/deep.dcm")
+    index = b.frame(spark, "stored_files", *map(b.stored, paths))
+    tree = DownloadTree(write_tree(tmp_path, {"A/both.dcm": b"new"}), index)
+    files = tree.files_below(spark.createDataFrame([("A",), ("C/D",), (None,)], "patient_id string"))
+    assert rows(files, "path") == [("A",), ("A/both.dcm",), ("A/old.dcm",), ("C/D/deep.dcm",)]
+    assert rows(files.filter("path = 'A/both.dcm'"), "length") == [(3,)]
+
+
 @pytest.mark.parametrize("in_place", [True, False])
 def test_an_archive_joined_from_segments_equals_its_files_in_order(spark, tmp_path, monkeypatch, in_place):
     monkeypatch.setattr(zips, "is_mounted", lambda uri: in_place)
