@@ -10,15 +10,18 @@ from scanledger.functions.times import timestamp
 from scanledger.operators import merge, records
 from scanledger.operators.cohort import Cohort, cohort_filter
 from scanledger.operators.inventory import catalog_outline
-from scanledger.operators.keyed import latest_per_key, stack
+from scanledger.operators.keyed import latest_per_key, shuffled, stack
 from scanledger.schemas import LONG, PATIENT, RESPONSES, SERIES, STUDY, TEXT, struct
 from scanledger.scratch import materialize
 from scanledger.sources.catalog import Catalog
-from scanledger.sources.tables import Table
+from scanledger.sources.tables import Table, empty_frame
 from scanledger.streaming.job import Clock, StreamJob
 
 RECORD = ["level", "record_key"]
 
+_RECORD_AND_PARENT = [*RECORD, "query_key"]
+_SERIES_KEYS = {"record_key": "seriesinstanceuid", "query_key": "studyinstanceuid"}
+
 
 class CatalogSyncStream(StreamJob):
     """Folds responses into the catalog, and ends where one batch sync would, in whatever order they land.
@@ -28,6 +31,7 @@ class CatalogSyncStream(StreamJob):
     Studies from before the stream keep their `studyid`; the others take that of their newest response.
 
     A batch merges only the catalog rows that it names, and leaves alone the levels that it has no response for.
+    Series responses are most of the bytes, so they are typed early, and only those that must wait keep their tags.
     """
 
     def __init__(self, catalog: Catalog, cohort: Cohort, folder: str, clock: Clock = datetime.now):
@@ -58,18 +62,30 @@ class CatalogSyncStream(StreamJob):
         return records.require_keys(matches, "record_key").filter(usable)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        newest = materialize(latest_per_key(stack(self.held.read(), batch), [*RECORD, "query_key"]))
-        responses, now = materialize(_newer_than(newest, self.applied.read_like(newest))), self.clock()
-        present = responses.agg(F.collect_set("level")).first()[0]
-        levels = {PATIENT: self._amend_patients, STUDY: self._amend_studies, SERIES: self._amend_series}
-        written = [_applied_at(level, amend(responses, now)) for level, amend in levels.items() if level in present]
-        waiting = _newer_than(responses, self.applied.amend(stack(*written))) if written else responses
-        self.held.replace(waiting.filter(F.col("level") != PATIENT))
+        responses, now = stack(self.held.read(), batch), self.clock()
+        newest = materialize(latest_per_key(_at(responses, PATIENT, STUDY), _RECORD_AND_PARENT))
+        parents = materialize(_newer_than(newest, self._applied_to(newest, PATIENT, STUDY)))
+        present = parents.agg(F.collect_set("level")).first()[0]
+        levels = {PATIENT: self._amend_patients, STUDY: self._amend_studies}
+        written = [_applied_at(level, amend(parents, now)) for level, amend in levels.items() if level in present]
+
+        series, orphans = self._read_series(_at(responses, SERIES))
+        changed = self._changed_series(series)
+        if not changed.isEmpty():
+            written.append(_applied_at(SERIES, self._amend_series(series, changed, now)))
+        if written:
+            self.applied.amend(stack(*written))
+        children = stack(_at(parents, STUDY), orphans)
+        waiting = _newer_than(latest_per_key(children, _RECORD_AND_PARENT), self._applied_to(children, STUDY, SERIES))
+        self.held.replace(waiting)
 
     def result(self) -> DataFrame:
         """Every record of the catalog, with the `seq` last applied to it."""
         return catalog_outline(*self.catalog.read(), "numberofimages").join(self.applied.read(), RECORD, "left")
 
+    def _applied_to(self, responses: DataFrame, *levels: str) -> DataFrame:
+        return _at(self.applied.read_like(responses, as_lookup=True), *levels)
+
     def _amend_patients(self, responses: DataFrame, now: datetime) -> DataFrame:
         batch = cohort_filter(records.patient_records(responses), self.cohort)
         patients = self.catalog.patients
@@ -79,8 +95,8 @@ class CatalogSyncStream(StreamJob):
         sent = records.study_records(responses)
         known = materialize(self.catalog.studies.read_like(sent))
         batch = (
-            records.studies_of_known_patients(sent, self.catalog.patients.read_like(sent))
-            .join(self.earlier_studies.read_like(sent), "studyinstanceuid", "left")
+            records.studies_of_known_patients(sent, self.catalog.patients.read_like(sent, as_lookup=True))
+            .join(self.earlier_studies.read_like(sent, as_lookup=True), "studyinstanceuid", "left")
             .withColumn("studyid", F.coalesce("earlier_id", "studyid"))
         )
         merged = materialize(merge.upsert(known, batch, "studyinstanceuid", now))
@@ -93,20 +109,49 @@ class CatalogSyncStream(StreamJob):
         """Correct the series that took a study's id before a newer response changed it."""
         if renumbered.isEmpty():
             return
+        series = self.catalog.series
         of_studies = materialize(
-            self.catalog.series.read()
+            series.read()
             .join(renumbered.select("studyinstanceuid", F.col("studyid").alias("new_id")), "studyinstanceuid")
             .filter(F.col("studyid") != F.col("new_id"))
-            .withColumns({"level": F.lit(SERIES), "record_key": F.col("seriesinstanceuid")})
+            .select(F.lit(SERIES).alias("level"), F.col("seriesinstanceuid").alias("record_key"), "new_id")
+        )
+        streamed = of_studies.join(self.applied.read_like(of_studies), RECORD, "left_semi")
+        new_ids = materialize(streamed.select(F.col("record_key").alias("seriesinstanceuid"), "new_id").distinct())
+        if not new_ids.isEmpty():
+            stale = series.read_like(new_ids).join(new_ids, series.key).select(*series.schema.names, "new_id")
+            series.amend(stale.withColumns({"studyid": F.col("new_id"), "date_modified": timestamp(now)}))
+
+    def _read_series(self, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The typed records of the responses whose study is catalogued, and the other responses as they came."""
+        named = responses.withColumnsRenamed(_SERIES_KEYS)
+        studies = self.catalog.studies.read_like(named, as_lookup=True)
+        placed = (
+            records.attach_study_id(named, studies, keep_orphans=True)
+            .withColumnsRenamed({new: old for old, new in _SERIES_KEYS.items()})
+            .withColumn("response", F.when(F.col("is_orphan"), F.struct(*responses.columns)))
         )
-        stale = of_studies.join(self.applied.read_like(of_studies), RECORD, "left_semi").drop(*RECORD)
-        if not stale.isEmpty():
-            self.catalog.series.amend(stale.withColumns({"studyid": F.col("new_id"), "date_modified": timestamp(now)}))
-
-    def _amend_series(self, responses: DataFrame, now: datetime) -> DataFrame:
-        series, sent = self.catalog.series, records.series_records(responses)
-        batch = records.attach_study_id(sent, self.catalog.studies.read_like(sent))
-        return _amend(series, merge.upsert_series(series.read_like(sent), batch, now, all_series=series.read()))
+        typed = records.series_records(placed, keep=["studyid", "is_orphan", "response"])
+        sent = materialize(typed.drop("bad_columns"))
+        return sent.filter("NOT is_orphan").drop("is_orphan", "response"), sent.filter("is_orphan").select("response.*")
+
+    def _changed_series(self, sent: DataFrame) -> DataFrame:
+        """The UIDs that have a record newer than the one last applied to them."""
+        keys = sent.select(F.lit(SERIES).alias("level"), F.col("seriesinstanceuid").alias("record_key"), "seq")
+        newer = _newer_than(keys.groupBy(*RECORD).agg(F.max("seq").alias("seq")), self._applied_to(keys, SERIES))
+        return materialize(newer.select(F.col("record_key").alias("seriesinstanceuid")))
+
+    def _amend_series(self, sent: DataFrame, changed: DataFrame, now: datetime) -> DataFrame:
+        """The columns that the records overwrite are not read from the table."""
+        series = self.catalog.series
+        batch = latest_per_key(sent, series.key).join(shuffled(changed), series.key)
+        surviving = materialize(series.read_like(changed).drop(*sent.drop(*series.key).columns))
+        known = stack(empty_frame(self.spark, series.schema), surviving)
+        return _amend(series, merge.upsert_series(known, batch, now, all_series=series.read()))
+
+
+def _at(rows: DataFrame, *levels: str) -> DataFrame:
+    return rows.filter(F.col("level").isin(*levels))
 
 
 def _amend(table: Table, merged: DataFrame) -> DataFrame:

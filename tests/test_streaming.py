@@ -14,6 +14,7 @@ from scanledger.plans.sync import sync_catalog
 from scanledger.plans.transfer import requeue_series
 from scanledger.queries.export import Export
 from scanledger.schemas import TABLES
+from scanledger.scratch import materialize
 from scanledger.sources import tables
 from scanledger.sources.locations import Location
 from scanledger.streaming import status
@@ -94,6 +95,29 @@ def test_children_wait_for_their_parents_and_older_responses_lose(catalog, landi
     assert rows(job.held.read()) == [] and catalog.series.read().count() == 4
 
 
+def test_only_the_series_that_must_wait_are_stored_with_their_tags(catalog, landing, state, monkeypatch):
+    stored = []
+
+    def note_rows(table):
+        written = materialize(table)
+        stored.extend(map(str, written.collect()))
+        return written
+
+    monkeypatch.setattr("scanledger.streaming.catalog.materialize", note_rows)
+    job, responses = CatalogSyncStream(catalog, Cohort(), state), landing("responses")
+    sent = [
+        b.response(seq, "SERIES", study, SeriesInstanceUID="s1", SeriesDescription=str(seq), Unread=f"tag of {study}")
+        for seq, study in enumerate(["lost", "st", "st", "new", "new"])
+    ]
+    job.drain(responses.deliver(*sent, *sent))
+    assert stored and not any("tag of st" in row for row in stored)
+    assert rows(job.held.read(), "seq", "tags") == [(4, sent[4]["tags"])]
+    assert rows(catalog.series.read(), "series_id", "seriesdescription", "date_created")[0] == (1, "2", BEFORE)
+
+    job.drain(responses.deliver(*sent))
+    assert rows(job.held.read(), "seq") == [(4,)] and len(catalog.series.current_folders()) == 1
+
+
 def test_series_follow_when_a_newer_response_renumbers_a_new_study(catalog, landing, state):
     job, responses = CatalogSyncStream(catalog, Cohort(), state), landing("responses")
     child = b.response(2, "SERIES", "new", SeriesInstanceUID="s4")
